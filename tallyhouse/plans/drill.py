@@ -1,0 +1,37 @@
+"""A restart drill: prove on real data that a run which dies while writing can be continued."""
+
+from __future__ import annotations
+
+from contextlib import suppress
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.plans.assets import WAREHOUSE_ASSETS, derived_tables
+from tallyhouse.plans.run import Run, run_warehouse
+from tallyhouse.sources.export import Source
+from tallyhouse.sources.warehouse import Warehouse
+
+
+class RunStopped(RuntimeError):
+    """Ends the first start of a drill."""
+
+
+def stop_while_writing(victim: str, run: Run, source: Source) -> None:
+    """Start ``run``, finish the assets listed before ``victim``, and die with that one written in part."""
+    position = [asset.name for asset in WAREHOUSE_ASSETS].index(victim)
+    before, asset = WAREHOUSE_ASSETS[:position], WAREHOUSE_ASSETS[position]
+
+    def write_some_and_die(*inputs: DataFrame) -> DataFrame:
+        run.warehouse.table(victim).write_folders(asset.transform(*inputs).sample(0.1, seed=0))
+        raise RunStopped(f"Stopped while writing {victim}.")
+
+    run.start([*before, replace(asset, transform=write_some_and_die)], derived_tables(source), gated=False)
+
+
+def restart_drill(warehouse: Warehouse, source: Source, victim: str) -> Run:
+    """Stop a run at ``victim``, then continue it knowing nothing but its id."""
+    first = Run(warehouse)
+    with suppress(RunStopped):
+        stop_while_writing(victim, first, source)
+    return run_warehouse(Warehouse(warehouse.spark, warehouse.folder), source, gated=False, run_id=first.id)

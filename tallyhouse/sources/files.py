@@ -1,0 +1,55 @@
+"""Small file operations on any file system that Spark can reach: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds ``path``. Only names and short records pass through here."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualify(self, path: str) -> str:
+        """The absolute form of ``path``, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without those that Spark regards as hidden."""
+        if not self.exists(folder):
+            return []
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+            raise FileExistsError(f"{path} was written by someone else first.")
+
+    def remove(self, own_folder: str) -> None:
+        """Remove a scratch folder that the caller has just made."""
+        self._system.delete(self._path(own_folder), True)
+
+    def remove_at_exit(self, own_folder: str) -> None:
+        """Remove a scratch folder that the caller has just made once the application ends."""
+        self._system.deleteOnExit(self._path(own_folder))
