@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,10 +48,18 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} was written by someone else first.")
 
-    def remove(self, own_folder: str) -> None:
-        """Remove a scratch folder that the caller has just made."""
-        self._system.delete(self._path(own_folder), True)
+    def folder_until_exit(self, parent: str) -> str:
+        """A new path under ``parent``. Whatever is written there is removed when the application ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+        return folder
 
-    def remove_at_exit(self, own_folder: str) -> None:
-        """Remove a scratch folder that the caller has just made once the application ends."""
-        self._system.deleteOnExit(self._path(own_folder))
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new path under ``parent``. Whatever is written there is removed when the block ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -16,9 +16,13 @@ def non_negative(column: str, data_type: str) -> Column:
     return F.when(value < 0, F.lit(0).cast(data_type)).otherwise(value)
 
 
+def or_zero(value: Column | str) -> Column:
+    return F.coalesce(value, F.lit(0))
+
+
 def money(amount: Column | str) -> Column:
     """``amount`` in the type of a sum, with 0 for null."""
-    return F.coalesce(amount, F.lit(0)).cast(MONEY)
+    return or_zero(amount).cast(MONEY)
 
 
 def sum_money(amount: Column | str) -> Column:
@@ -28,7 +32,7 @@ def sum_money(amount: Column | str) -> Column:
 
 def price_of(units: Column | str, unit_price: Column | str) -> Column:
     """Units times a price, exactly."""
-    return (_column(units).cast("decimal(20,0)") * _column(unit_price)).cast(MONEY)
+    return (_column(units) * _column(unit_price)).cast(MONEY)
 
 
 def difference(left: Column | str, right: Column | str) -> Column:
@@ -38,12 +42,13 @@ def difference(left: Column | str, right: Column | str) -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str, if_zero: float | None = None) -> Column:
     """An unrounded quotient. Decimal division would keep only six digits, so both sides become doubles."""
-    divisor = _column(denominator).cast("double")
-    return F.when(divisor == 0, F.lit(if_zero).cast("double")).otherwise(_column(numerator).cast("double") / divisor)
+    dividend, divisor = _column(numerator).cast("double"), _column(denominator).cast("double")
+    return F.when(divisor == 0, F.lit(if_zero).cast("double")).otherwise(dividend / divisor)
 
 
-def stored_total(amount: Column) -> Column:
+def stored_total(amount: Column | str) -> Column:
     """``amount`` in the type of a stored total. One that does not fit fails the job, in ANSI mode or not."""
+    amount = _column(amount)
     narrowed = amount.try_cast(STORED_TOTAL)
     complaint = F.concat(F.lit("Amount "), amount.cast("string"), F.lit(f" does not fit {STORED_TOTAL}"))
     return F.when(amount.isNotNull() & narrowed.isNull(), F.raise_error(complaint)).otherwise(narrowed)

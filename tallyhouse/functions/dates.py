@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -25,15 +29,29 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3_600) * 3_600)
 
 
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """Elapsed time. Subtracting timestamps would compare wall clocks, which jump with daylight saving."""
+    return F.unix_micros(later) - F.unix_micros(earlier)
+
+
 def months_apart(earlier: Column | str, later: Column | str) -> Column:
     """Calendar months from one date to another."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def is_among(day: Column, days: Collection[date]) -> Column:
+    return F.unix_date(day).isin([(listed - EPOCH.date()).days for listed in days])
+
+
 def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def instant_at(micros: int) -> datetime:
+    """The instant that many microseconds after the epoch."""
+    return EPOCH + timedelta(microseconds=micros)
+
+
 def parse_instant(text: str, end_of_day: bool = False) -> datetime:
     """Read ISO 8601. A time without an offset is UTC; a bare date is its first or its last microsecond."""
     try:
@@ -45,37 +63,28 @@ def parse_instant(text: str, end_of_day: bool = False) -> datetime:
 
 @dataclass(frozen=True)
 class Interval:
-    """A span of time that includes both of its ends."""
+    """A span of time that includes both of its ends. An end that is None is open."""
 
-    start: datetime
-    end: datetime
+    start: datetime | None
+    end: datetime | None
 
     def __post_init__(self) -> None:
-        if self.start.tzinfo is None or self.end.tzinfo is None:
+        if any(edge is not None and edge.tzinfo is None for edge in (self.start, self.end)):
             raise ValueError("The ends of an interval need a time zone.")
-        if self.end < self.start:
+        if self.start and self.end and self.end < self.start:
             raise ValueError(f"The interval ends ({self.end}) before it starts ({self.start}).")
 
     @classmethod
-    def parse(cls, start: str, end: str) -> Interval:
-        return cls(parse_instant(start), parse_instant(end, end_of_day=True))
+    def parse(cls, start: str | None, end: str | None) -> Interval:
+        return cls(parse_instant(start) if start else None, parse_instant(end, end_of_day=True) if end else None)
 
-    def contains(self, instant: str) -> Column:
-        return F.col(instant).between(self.start, self.end)
-
-    @property
-    def days(self) -> int:
-        """How many UTC days the interval touches."""
-        return (self.end.astimezone(UTC).date() - self.start.astimezone(UTC).date()).days + 1
-
-    @property
-    def months(self) -> set[date]:
-        """The first days of the UTC months that the interval touches."""
-        first = self.start.astimezone(UTC).date()
-        return {(first + timedelta(days=offset)).replace(day=1) for offset in range(self.days)}
-
-
-def without_gaps(daily: DataFrame, day: str, zero: list[str]) -> DataFrame:
-    """Add the days missing between the first and the last of a daily table, with 0 in the ``zero`` columns."""
-    calendar = daily.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias(day))
-    return calendar.join(daily, day, "left").fillna(0, zero)
+    @classmethod
+    def month(cls, month: str) -> Interval:
+        """A UTC month, written like 2024-11."""
+        first = date.fromisoformat(f"{month}-01")
+        return cls.parse(f"{month}-01", f"{month}-{monthrange(first.year, first.month)[1]}")
+
+    def contains(self, column: str) -> Column:
+        instant = F.col(column)
+        started = instant >= self.start if self.start else instant.isNotNull()
+        return started & (instant <= self.end) if self.end else started

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The statuses an order can have, and those that mean that the money has come in.
-ORDER_STATUSES = ("pending", "paid", "cancelled", "shipped")
+# The statuses of an order in the order of its life, and those that mean that the money has come in.
+ORDER_STATUSES = ("pending", "paid", "shipped", "cancelled")
 PAID_STATUSES = ("paid", "shipped")
 
 # The one category that is sized in numbers, and the sizes on sale.
@@ -14,6 +14,9 @@ SHOES = "shoes"
 LETTER_SIZES = ("S", "M", "L", "XL")
 SHOE_SIZES = ("36", "38", "40", "42", "44")
 
+# Of two versions of an order the later one is newer; within one instant, the one written last.
+VERSION_ORDER = ("updated_at", "change_id")
+
 
 def is_paid() -> Column:
     return F.col("status").isin(*PAID_STATUSES)

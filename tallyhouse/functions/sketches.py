@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # 2^14 registers: a standard error of 0.8%, in at most 16 KB.
 LOG2_REGISTERS = 14
 
+MERGE_GROUPS = 256
+
 
 def distinct_sketch(column: str) -> Column:
     """Aggregate the non-null values of a column of any type. Hashing first also makes empty text count."""
@@ -21,3 +23,8 @@ def merged(sketch: Column | str) -> Column:
 
 def distinct_estimate(sketch: Column | str) -> Column:
     return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+
+
+def merge_group() -> Column:
+    """Group by this before sketching a whole table, so that no one task merges a sketch from every other."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import price_of
-from tallyhouse.functions.dates import utc_day, utc_month
+from tallyhouse.functions.dates import Interval, utc_day
 from tallyhouse.functions.shop import age_group, is_paid
 from tallyhouse.layers.sales import Sales
-from tallyhouse.sources.warehouse import Warehouse
-
-FACT_TABLE = "mart.order_line_facts"
+from tallyhouse.sources.warehouse import Table, Warehouse
 
 
 def line_facts(sales: Sales, customers: DataFrame) -> DataFrame:
@@ -49,13 +45,16 @@ def line_facts(sales: Sales, customers: DataFrame) -> DataFrame:
     )
 
 
-def publish_line_facts(
-    sales: Sales, customers: DataFrame, warehouse: Warehouse, months: Collection[date] | None = None
-) -> DataFrame:
-    """Write the table in month folders: all of it, or only the given months of an existing one."""
-    table = warehouse.table(FACT_TABLE, by_month_of="sale_date")
-    if months is None:
+def publish_line_facts(sales: Sales, customers: DataFrame, warehouse: Warehouse, month: str | None = None) -> DataFrame:
+    """Write the table in month folders: all of them, or only that of one ``month``, such as "2024-11"."""
+    table = fact_table(warehouse)
+    if month is None:
         return table.replace(line_facts(sales, customers))
-    in_months = replace(sales, orders=sales.orders.where(utc_month("order_date").isin(*months)))
-    table.replace_months(line_facts(in_months, customers), months)
+    in_month = replace(sales, orders=sales.orders.where(Interval.month(month).contains("order_date")))
+    table.replace_partitions(line_facts(in_month, customers), [month])
     return table.read()
+
+
+def fact_table(warehouse: Warehouse) -> Table:
+    """``fact_table(warehouse).read(["2024-11"])`` reads the files of that month alone."""
+    return warehouse.table("mart.order_line_facts", partition_by="date_format(sale_date, 'yyyy-MM')")

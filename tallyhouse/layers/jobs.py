@@ -1,6 +1,6 @@
 """Jobs that build one table: write it in place of the earlier one, check what was written, and return it.
 
-Each reads the export in ``data_dir`` and writes to ``warehouse_dir``, or without one to a new warehouse in
+Each reads the export in ``data_dir`` and writes to ``warehouse_dir``, or without one to a trial warehouse in
 the cluster's shared folder. The results of the checks are kept with the warehouse's other runs.
 """
 
@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layers.facts import publish_line_facts
+from tallyhouse.layers.history import status_history
 from tallyhouse.layers.sales import Sales
-from tallyhouse.plans.assets import ASSETS, SALES_TABLES, derived_tables
+from tallyhouse.plans.assets import ASSETS, derived_tables, open_tables
 from tallyhouse.plans.run import Run
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def build_table(name: str, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def _build_table(name: str, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run one asset straight from the export, without storing the tables in between."""
     warehouse = Warehouse(spark, warehouse_dir)
     Run(warehouse).start([ASSETS[name]], derived_tables(Export(spark, data_dir)))
@@ -25,70 +26,78 @@ def build_table(name: str, spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def stg_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the customers who have an email, trimmed and with unknown country and age filled in."""
-    return build_table("stg.customers", spark, data_dir, warehouse_dir)
+    return _build_table("stg.customers", spark, data_dir, warehouse_dir)
 
 
 def stg_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the products as they are, under the warehouse's column names."""
-    return build_table("stg.products", spark, data_dir, warehouse_dir)
+    return _build_table("stg.products", spark, data_dir, warehouse_dir)
 
 
 def stg_product_variants(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the variants of known products, with negative prices and stock as zero."""
-    return build_table("stg.product_variants", spark, data_dir, warehouse_dir)
+    return _build_table("stg.product_variants", spark, data_dir, warehouse_dir)
 
 
 def stg_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the orders, with negative totals as zero."""
-    return build_table("stg.orders", spark, data_dir, warehouse_dir)
+    return _build_table("stg.orders", spark, data_dir, warehouse_dir)
 
 
 def stg_order_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the order lines, with negative prices as zero."""
-    return build_table("stg.order_items", spark, data_dir, warehouse_dir)
+    return _build_table("stg.order_items", spark, data_dir, warehouse_dir)
 
 
 def mart_sales_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Orders, lines and paid revenue per day."""
-    return build_table("mart.sales_daily", spark, data_dir, warehouse_dir)
+    return _build_table("mart.sales_daily", spark, data_dir, warehouse_dir)
 
 
 def mart_product_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Units, revenue and average price per product, from paid orders."""
-    return build_table("mart.product_performance", spark, data_dir, warehouse_dir)
+    return _build_table("mart.product_performance", spark, data_dir, warehouse_dir)
 
 
 def mart_variant_profitability(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Revenue, cost, profit and margin per variant, flagging list prices below cost."""
-    return build_table("mart.variant_profitability", spark, data_dir, warehouse_dir)
+    return _build_table("mart.variant_profitability", spark, data_dir, warehouse_dir)
 
 
 def mart_customers_by_age(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Customers per age band."""
-    return build_table("mart.customers_by_age", spark, data_dir, warehouse_dir)
+    return _build_table("mart.customers_by_age", spark, data_dir, warehouse_dir)
 
 
 def mart_customers_by_country(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Customers per country."""
-    return build_table("mart.customers_by_country", spark, data_dir, warehouse_dir)
+    return _build_table("mart.customers_by_country", spark, data_dir, warehouse_dir)
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Units and revenue ordered per product, paid or not, straight from the raw tables."""
-    return build_table("mart.revenue_by_product", spark, data_dir, warehouse_dir)
+    return _build_table("mart.revenue_by_product", spark, data_dir, warehouse_dir)
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The categories ranked by revenue ordered, paid or not, straight from the raw tables."""
-    return build_table("mart.revenue_by_category", spark, data_dir, warehouse_dir)
+    return _build_table("mart.revenue_by_category", spark, data_dir, warehouse_dir)
 
 
 def revenue_by_product_variant(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Units and revenue per variant, from paid orders."""
-    return build_table("mart.revenue_by_product_variant", spark, data_dir, warehouse_dir)
+    return _build_table("mart.revenue_by_product_variant", spark, data_dir, warehouse_dir)
 
 
-def order_line_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish every order line with its order, product and customer, in one folder per month."""
-    tables = derived_tables(Export(spark, data_dir))
-    return publish_line_facts(Sales(*map(tables, SALES_TABLES)), tables("stg.customers"), Warehouse(spark, warehouse_dir))
+def order_line_facts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, month: str | None = None
+) -> DataFrame:
+    """Publish every order line with its order, product and customer; or replace only one ``month`` of them."""
+    tables = open_tables(spark, data_dir)
+    return publish_line_facts(Sales.of(tables), tables("stg.customers"), Warehouse(spark, warehouse_dir), month)
+
+
+def order_status_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Turn the feed of order versions into the periods that each order spent in each status."""
+    history = status_history(Export(spark, data_dir).read("order_changes"))
+    return Warehouse(spark, warehouse_dir).table("mart.order_status_history").replace(history)

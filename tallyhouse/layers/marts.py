@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import MONEY, difference, price_of, ratio
+from tallyhouse.functions.amounts import MONEY, difference, or_zero, price_of, ratio
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.shop import age_group, is_paid
 from tallyhouse.layers import staging
@@ -25,7 +25,7 @@ def sales_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy(utc_day("order_date").alias("sale_date"))
         .agg(
             F.count("*").alias("orders_count"),
-            F.coalesce(F.sum("lines"), F.lit(0)).alias("items_count"),
+            or_zero(F.sum("lines")).alias("items_count"),
             F.sum(F.when(is_paid(), F.col("total_amount")).otherwise(0)).cast(MONEY).alias("revenue"),
         )
     )

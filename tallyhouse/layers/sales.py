@@ -6,14 +6,19 @@ variant before they meet the catalogue, so a best seller arrives there as one ro
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import sum_money
+from tallyhouse.functions.dates import midnight
 from tallyhouse.functions.shop import is_paid
 
+SALES_TABLES = ("stg.orders", "stg.order_items", "stg.product_variants", "stg.products")
+
 
 @dataclass(frozen=True)
 class Sales:
@@ -24,6 +29,14 @@ class Sales:
     variants: DataFrame
     products: DataFrame
 
+    @classmethod
+    def of(cls, tables: Callable[[str], DataFrame]) -> Sales:
+        return cls(*map(tables, SALES_TABLES))
+
+    def before(self, day: date) -> Sales:
+        """Only the orders placed before ``day``."""
+        return replace(self, orders=self.orders.where(F.col("order_date") < midnight(day)))
+
     def paid_lines(self, *order_columns: str) -> DataFrame:
         """The lines of paid orders, with the named columns of their order. The variant may be unknown."""
         paid = self.orders.where(is_paid()).select("order_id", *order_columns)
@@ -32,6 +45,10 @@ class Sales:
     def catalog(self) -> DataFrame:
         return catalog(self.variants, self.products)
 
+    def paid_products(self, *order_columns: str) -> DataFrame:
+        """The paid lines of known variants, each with its ``product_id``."""
+        return self.paid_lines(*order_columns).join(self.variants.select("variant_id", "product_id"), "variant_id")
+
     def by_variant(self) -> DataFrame:
         """``items_sold`` and ``revenue`` of every variant that was paid for, next to its catalogue entry."""
         return units_and_revenue(self.paid_lines(), "variant_id").join(self.catalog(), "variant_id")

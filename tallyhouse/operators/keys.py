@@ -1,11 +1,11 @@
-"""Repeated keys: counting them, and choosing the newest row of each."""
+"""Repeated keys: counting them, summing them up, and choosing the newest row of each."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -14,20 +14,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def lookup_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate per key, for a join with rows in which one key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and it would join an ordinary
+    aggregate where it lies. Grouping by a hash of the key as well changes no group, but hides that layout.
+    """
+    return rows.groupBy(*keys, F.xxhash64(*keys).alias("_hash")).agg(*aggregates).drop("_hash")
+
+
 def count_repeats(rows: DataFrame, column: str) -> DataFrame:
     """One row with the number of ``rows`` and of ``repeats``: non-null values minus distinct ones.
 
     Whole numbers are packed 64 to a bit mask before the shuffle. Ids mostly follow one another, so this is
     exact at a sixty-fourth of the traffic.
     """
+    value = f"`{column}`"
     if not isinstance(rows.schema[column].dataType, IntegralType):
-        return rows.selectExpr("count(*) AS rows", f"count(`{column}`) - count(DISTINCT `{column}`) AS repeats")
+        return rows.selectExpr("count(*) AS rows", f"count({value}) - count(DISTINCT {value}) AS repeats")
     masks = rows.groupBy(F.shiftright(column, 6)).agg(
         F.expr("count(*) AS rows"),
-        F.expr(f"count(`{column}`) AS filled"),
-        F.expr(f"bit_or(shiftleft(1L, int(`{column}` & 63))) AS seen"),
+        F.expr(f"count({value}) - bit_count(bit_or(shiftleft(1L, int({value} & 63)))) AS repeats"),
     )
-    return masks.selectExpr("coalesce(sum(rows), 0) AS rows", "coalesce(sum(filled - bit_count(seen)), 0) AS repeats")
+    return masks.selectExpr("coalesce(sum(rows), 0) AS rows", "coalesce(sum(repeats), 0) AS repeats")
 
 
 def newest(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

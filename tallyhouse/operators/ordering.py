@@ -1,4 +1,4 @@
-"""Positions, running totals and previous values without sorting a large group in one task.
+"""Positions, running totals, previous values and medians without sorting a large group in one task.
 
 A window function handles each of its partitions in a single task. Here a large group, or a whole table, is
 first cut into slices that follow one another in sort order. The window runs within each slice, and a summary
@@ -8,17 +8,18 @@ of one row per slice carries the result across the cuts.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize
+from tallyhouse.scratch import materialize
 
 # The number of a row's slice; null for the rows of a group that is small enough to stay whole.
 SLICE = "_slice"
 
 # A group with more rows than this is spread over several tasks.
-HOT_GROUP_ROWS = 100_000
+HOT_GROUP_SETTING, DEFAULT_HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows", 100_000
 
 Order = Sequence[Column | str]
 
@@ -28,19 +29,27 @@ def slice_table(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """The keys that have more than ``max_rows`` rows."""
-    return rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")
+@dataclass(frozen=True)
+class HotGroups:
+    """The groups that are too large for one task. Usually there are none, and slicing costs nothing."""
 
+    keys: Sequence[str]
+    groups: DataFrame | None
 
-def slice_groups(rows: DataFrame, hot: DataFrame, order: Order) -> DataFrame:
-    """Cut only the groups listed in ``hot``. All others cost nothing extra."""
-    keys, hot = hot.columns, materialize(hot)
-    whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
-    if hot.isEmpty():
-        return whole
-    sliced = slice_table(rows.join(hot, keys, "left_semi"), [*keys, *order])
-    return whole.join(hot, keys, "left_anti").unionByName(sliced)
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+        groups = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
+        return cls(keys, None if groups.isEmpty() else groups)
+
+    def slice(self, rows: DataFrame, order: Order) -> DataFrame:
+        """Cut the hot groups of ``rows``. Rows that tie in ``order`` stay together, so it should have no ties."""
+        whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
+        if self.groups is None:
+            return whole
+        keys = list(self.keys)
+        sliced = slice_table(rows.join(self.groups, keys, "left_semi"), [*keys, *order])
+        return whole.join(self.groups, keys, "left_anti").unionByName(sliced)
 
 
 def with_previous(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
@@ -55,20 +64,33 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
 def with_running_totals(
     sliced: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Add each of ``totals`` summed over the group up to and including the row. ``order`` has no ties."""
-    sums = _cut_rows(sliced).groupBy(*keys, SLICE).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    """Sum each of ``totals`` over the group: up to and including the row, and as ``<name>_overall`` in full."""
     earlier = _across_slices(keys).rowsBetween(Window.unboundedPreceding, -1)
-    carried = sums.select(*keys, SLICE, *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals))
-    inside = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.sum(value).over(inside) + F.coalesce(f"_carried_{name}", F.lit(0)) for name, value in totals.items()
-    }
-    return sliced.join(carried, [*keys, SLICE], "left").withColumns(running).select(*sliced.columns, *totals)
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    per_slice, carried, added = [], [], {}
+    for name, value in totals.items():
+        per_slice.append(F.sum(value).alias(name))
+        carried.append(F.sum(name).over(earlier).alias(f"_earlier_{name}"))
+        carried.append(F.sum(name).over(_in_full(earlier)).alias(f"_overall_{name}"))
+        added[name] = F.sum(value).over(so_far) + F.coalesce(f"_earlier_{name}", F.lit(0))
+        added[f"{name}_overall"] = F.coalesce(f"_overall_{name}", F.sum(value).over(_in_full(so_far)))
+    summary = _cut_rows(sliced).groupBy(*keys, SLICE).agg(*per_slice).select(*keys, SLICE, *carried)
+    return sliced.join(summary, [*keys, SLICE], "left").withColumns(added).select(*sliced.columns, *added)
+
+
+def with_middle(sliced: DataFrame, keys: Sequence[str], order: Order, copies: Column) -> DataFrame:
+    """Add ``is_middle``, true for the one or two rows of a group whose mean is its median.
+
+    Each row stands for ``copies`` equal values.
+    """
+    counted = with_running_totals(sliced, keys, order, {"_seen": copies})
+    seen, overall = F.col("_seen"), F.col("_seen_overall")
+    return counted.select(*sliced.columns, overall.between((seen - copies) * 2, seen * 2).alias("is_middle"))
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1."""
-    return with_running_totals(slice_table(rows, order), [], order, {name: F.lit(1)}).drop(SLICE)
+    return with_running_totals(slice_table(rows, order), [], order, {name: F.lit(1)}).select(*rows.columns, name)
 
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
@@ -77,6 +99,12 @@ def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+    """The same for each group. Spark applies such a rank limit in every task before it shuffles."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
 def _cut_rows(sliced: DataFrame) -> DataFrame:
     return sliced.where(F.col(SLICE).isNotNull())
 
@@ -84,3 +112,7 @@ def _cut_rows(sliced: DataFrame) -> DataFrame:
 def _across_slices(keys: Sequence[str]) -> WindowSpec:
     """A window over summaries. There are no more slices than shuffle partitions, so it is always small."""
     return Window.partitionBy(*keys).orderBy(SLICE)
+
+
+def _in_full(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.files import Files
 from tallyhouse.functions.dates import Interval
 from tallyhouse.layers import marts, staging
+from tallyhouse.layers.sales import SALES_TABLES
 from tallyhouse.operators.keys import union_all
 from tallyhouse.quality import sizes
 from tallyhouse.quality.checks import ColumnRules, CustomCheck, check_columns, count_where
 from tallyhouse.quality.glossary import KEY, inherit, required
 from tallyhouse.sources.export import Export, Source
-from tallyhouse.sources.files import Files
 from tallyhouse.sources.warehouse import Warehouse
 
 # Looks a table up by its name, such as "stg.orders". "source.orders" is a table of the operational side.
@@ -26,7 +27,10 @@ LAYER_OF_PREFIX = {"raw": "raw", "stg": "staging", "mart": "mart"}
 
 @dataclass(frozen=True)
 class Asset:
-    """A table that ``transform`` makes from ``inputs``. ``after`` names tables it waits for but does not read."""
+    """A table that ``transform`` makes from ``inputs``.
+
+    ``after`` names tables that it waits for but does not read. A run replaces the table, unless it ``appends``.
+    """
 
     name: str
     transform: Callable[..., DataFrame]
@@ -34,6 +38,7 @@ class Asset:
     after: tuple[str, ...] = ()
     rules: ColumnRules = field(default_factory=dict)
     custom_checks: tuple[CustomCheck, ...] = ()
+    appends: bool = False
 
     @property
     def layer(self) -> str:
@@ -55,7 +60,6 @@ def _copy(table: str, after: tuple[str, ...] = ()) -> Asset:
     return Asset(f"raw.{table}", lambda rows: rows, (f"source.{table}",), after)
 
 
-SALES_TABLES = ("stg.orders", "stg.order_items", "stg.product_variants", "stg.products")
 RAW_CATALOG_TABLES = ("raw.order_items", "raw.product_variants", "raw.products")
 
 # The assets of a regular run, each after those it depends on.
@@ -138,8 +142,10 @@ def select_assets(layer: str | None = None, names: Sequence[str] = ()) -> list[A
     return [asset for asset in WAREHOUSE_ASSETS if layer in (None, asset.layer)]
 
 
-def within(interval: Interval, assets: Sequence[Asset]) -> list[Asset]:
-    """The same assets, copying only the orders placed in ``interval`` and the lines of those orders."""
+def within(interval: Interval | None, assets: Iterable[Asset]) -> list[Asset]:
+    """The same assets, copying only the orders placed in ``interval`` and their lines. None is all time."""
+    if interval is None:
+        return list(assets)
 
     def lines_of(items: DataFrame, orders: DataFrame) -> DataFrame:
         return items.join(orders, items.order_id == orders.id, "left_semi")
@@ -151,19 +157,20 @@ def within(interval: Interval, assets: Sequence[Asset]) -> list[Asset]:
     return [replace(asset, **changes.get(asset.name, {})) for asset in assets]
 
 
-def derived_tables(source: Source) -> Tables:
+def derived_tables(source: Source, interval: Interval | None = None) -> Tables:
     """Every asset as a plan over ``source``, for work that needs a table's rows but no stored copy of it."""
+    assets = {asset.name: asset for asset in within(interval, ASSETS.values())}
 
     @cache
     def tables(name: str) -> DataFrame:
         prefix, _, table = name.partition(".")
-        return source.read(table) if prefix == "source" else ASSETS[name].build(tables)
+        return source.read(table) if prefix == "source" else assets[name].build(tables)
 
     return tables
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The stored tables if ``folder`` is a warehouse, or else the same tables derived from the export there."""
-    if Files(spark, str(folder)).exists(f"{folder}/raw"):
+    if Files(spark, str(folder)).exists(f"{folder}/raw/orders/versions"):
         return Warehouse(spark, folder).read
     return derived_tables(Export(spark, folder))

@@ -1,6 +1,6 @@
 """Jobs that run the warehouse, or one layer of it, and report on the result.
 
-Each reads the export in ``data_dir`` and writes to ``warehouse_dir``, or without one to a new warehouse in
+Each reads the export in ``data_dir`` and writes to ``warehouse_dir``, or without one to a trial warehouse in
 the cluster's shared folder.
 """
 
@@ -10,17 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import MONEY, sum_money
-from tallyhouse.functions.dates import Interval
 from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.ordering import top
-from tallyhouse.plans.assets import Asset, derived_tables, select_assets
-from tallyhouse.plans.drill import restart_drill
-from tallyhouse.plans.run import run_warehouse
-from tallyhouse.quality.profile import copy_summary
+from tallyhouse.plans.assets import ASSETS, Asset, derived_tables, select_assets
+from tallyhouse.plans.run import Run, resume_run, run_warehouse
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.catalog import run_sql
-from tallyhouse.sources.export import Export, Source
-from tallyhouse.sources.schemas import SCHEMAS, SHOP_TABLES
+from tallyhouse.sources.catalog import may_use, run_sql
+from tallyhouse.sources.export import Export
+from tallyhouse.sources.schemas import SHOP_TABLES
 from tallyhouse.sources.warehouse import Warehouse
 
 # The key of each mart, and the column that sums it up.
@@ -70,29 +67,16 @@ def warehouse_run_window(
     all_time: bool = False,
 ) -> DataFrame:
     """The gated run for the orders placed from ``start`` to ``end``, unless ``all_time`` is switched on."""
-    interval = None if all_time else Interval.parse(start, end)
-    return run_warehouse(Warehouse(spark, warehouse_dir), Export(spark, data_dir), interval=interval).report()
+    window = {} if all_time else {"start": start, "end": end}
+    return run_warehouse(Warehouse(spark, warehouse_dir), Export(spark, data_dir), **window).report()
 
 
-def warehouse_run_resume(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stop_at: str = "stg.order_items"
-) -> DataFrame:
-    """Rehearse a restart: stop a run while it writes ``stop_at``, continue it, and show which start built what."""
-    run = restart_drill(Warehouse(spark, warehouse_dir), Export(spark, data_dir), stop_at)
+def warehouse_run_resume(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Continue the warehouse's latest run from where it was stopped, and show which start built each asset."""
+    run = resume_run(Run.latest(Warehouse(spark, warehouse_dir)), Export(spark, data_dir))
     return run.outcomes().selectExpr("asset", "start AS built_in_start", "row_count", "checks_failed")
 
 
-def ingest_raw_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Copy the five tables into the raw layer as a full refresh, and describe the copies."""
-    return copy_raw_layer(Warehouse(spark, warehouse_dir), Export(spark, data_dir))
-
-
-def copy_raw_layer(warehouse: Warehouse, source: Source) -> DataFrame:
-    """Run the raw layer from an export or a database, and describe each table as it was written."""
-    run_warehouse(warehouse, source, layer="raw")
-    return union_all(copy_summary(asset.name, warehouse.read(asset.name)) for asset in select_assets("raw"))
-
-
 def build_staging_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the staging layer alone. Where the warehouse has no raw table, the export's files serve as one."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -135,16 +119,19 @@ def preview_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def adhoc_sql_layers(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, sql: str = REVENUE_THROUGH_LAYERS
 ) -> DataFrame:
-    """Answer ``sql`` over the raw, staging and mart tables; by default, trace paid revenue through them."""
+    """Answer ``sql`` over the raw, staging and mart tables; by default, trace paid revenue through them.
+
+    A table that the warehouse does not have yet is built when a query first names it.
+    """
     warehouse, export = Warehouse(spark, warehouse_dir), Export(spark, data_dir)
     _adopt_raw_layer(warehouse, export)
-    _store_missing(select_assets("staging") + select_assets("mart"), warehouse, export)
+    _store_missing([asset for asset in ASSETS.values() if may_use(sql, asset.name)], warehouse, export)
     return run_sql(warehouse, sql)
 
 
 def _adopt_raw_layer(warehouse: Warehouse, export: Export) -> None:
     for table in SHOP_TABLES:
-        warehouse.table(f"raw.{table}").adopt(export.path(table), SCHEMAS[table])
+        export.seed(warehouse.table(f"raw.{table}"), table)
 
 
 def _store_missing(assets: list[Asset], warehouse: Warehouse, export: Export) -> None:

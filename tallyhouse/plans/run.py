@@ -1,12 +1,13 @@
 """A warehouse run: write each asset, check what was written, and hold back whatever depends on a failure.
 
-The outcome of every asset is stored the moment it is known. Starting a run again under the same id therefore
-builds only what is missing, and the report is a query over those records.
+What a run was asked to do is stored when it begins, and the outcome of every asset the moment it is known.
+A later start therefore builds only what is missing, and the report is a query over those records.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -22,6 +23,8 @@ from tallyhouse.plans.assets import Asset, Tables, select_assets, within
 from tallyhouse.sources.export import Source
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 PASSED, FAILED, SKIPPED = "PASS", "FAILED", "UPSTREAM FAILED"
 
 RECORD_SCHEMA = """
@@ -38,8 +41,15 @@ class Run:
 
     def __init__(self, warehouse: Warehouse, run_id: str | None = None) -> None:
         self.warehouse = warehouse
-        self.id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        self._folder = f"{warehouse.folder}/_runs/{self.id}"
+        self.id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:6]}"
+        self.folder = f"{warehouse.folder}/_runs/{self.id}"
+
+    @classmethod
+    def latest(cls, warehouse: Warehouse) -> Run:
+        run_ids = warehouse.files.names_in(f"{warehouse.folder}/_runs")
+        if not run_ids:
+            raise LookupError(f"Nothing has been run in {warehouse.folder} yet.")
+        return cls(warehouse, run_ids[-1])
 
     def start(self, assets: Sequence[Asset], upstream: Tables, gated: bool = True) -> Run:
         """Build the assets that this run has not finished yet, independent ones at the same time.
@@ -49,29 +59,31 @@ class Run:
         those that do not depend on it still finish before the error is raised here.
         """
         files, names = self.warehouse.files, {asset.name for asset in assets}
-        number = len(files.names_in(f"{self._folder}/starts")) + 1
-        files.publish_text(f"{self._folder}/starts/{number}.json", json.dumps({"assets": sorted(names)}))
+        number = len(files.names_in(f"{self.folder}/starts")) + 1
+        files.publish_text(f"{self.folder}/starts/{number}", datetime.now(UTC).isoformat())
 
         def tables(name: str) -> DataFrame:
             return self.warehouse.read(name) if name in names else upstream(name)
 
         def finish(asset: Asset, dependencies: list[Future[str]]) -> str:
             statuses = [dependency.result() for dependency in dependencies]
-            path = f"{self._folder}/assets/{asset.name}.json"
+            path = f"{self.folder}/assets/{asset.name}.json"
             if files.exists(path):
                 return json.loads(files.read_text(path))["status"]
-            held_back = gated and any(status != PASSED for status in statuses)
-            outcome = {"status": SKIPPED, "checks": []} if held_back else self._build(asset, tables)
-            files.publish_text(path, json.dumps({"asset": asset.name, "layer": asset.layer, "start": number, **outcome}))
-            return outcome["status"]
-
-        statuses: dict[str, Future[str]] = {}
+            record = {"asset": asset.name, "layer": asset.layer, "start": number, "status": SKIPPED, "checks": []}
+            if not gated or all(status == PASSED for status in statuses):
+                record |= self._build(asset, tables)
+            files.publish_text(path, json.dumps(record))
+            log.info("Run %s: %s %s", self.id, asset.name, record["status"])
+            return record["status"]
+
+        started: dict[str, Future[str]] = {}
         with ThreadPoolExecutor(max_workers=len(assets)) as pool:
             for asset in assets:
-                dependencies = [statuses[name] for name in asset.inputs + asset.after if name in names]
+                dependencies = [started[name] for name in asset.inputs + asset.after if name in names]
                 task = inheritable_thread_target(self.warehouse.spark)(finish)
-                statuses[asset.name] = pool.submit(task, asset, dependencies)
-        for status in statuses.values():
+                started[asset.name] = pool.submit(task, asset, dependencies)
+        for status in started.values():
             status.result()
         return self
 
@@ -96,18 +108,20 @@ class Run:
         return self._records().select(F.inline("checks"))
 
     def _build(self, asset: Asset, tables: Tables) -> dict[str, Any]:
-        stored = self.warehouse.table(asset.name).replace(asset.build(tables))
+        table = self.warehouse.table(asset.name)
+        write = table.append if asset.appends else table.replace
+        write(asset.build(tables))
         results = asset.check(tables)
         checks = [] if results is None else [row.asDict() for row in results.collect()]
         counted = [check["rows_checked"] for check in checks if check["rows_checked"] is not None]
         return {
             "status": PASSED if all(check["passed"] for check in checks) else FAILED,
-            "row_count": counted[0] if counted else stored.count(),
+            "row_count": counted[0] if counted else table.read().count(),
             "checks": checks,
         }
 
     def _records(self) -> DataFrame:
-        return self.warehouse.spark.read.schema(RECORD_SCHEMA).json(f"{self._folder}/assets")
+        return self.warehouse.spark.read.schema(RECORD_SCHEMA).json(f"{self.folder}/assets")
 
 
 def run_warehouse(
@@ -116,23 +130,33 @@ def run_warehouse(
     *,
     layer: str | None = None,
     names: Sequence[str] = (),
-    interval: Interval | None = None,
+    start: str | None = None,
+    end: str | None = None,
     gated: bool = True,
-    run_id: str | None = None,
 ) -> Run:
-    """Run all assets, one ``layer`` or the ``names`` given; over all time, or for one ``interval`` of orders.
+    """Run all assets, one ``layer`` or the ``names`` given; for all orders, or those from ``start`` to ``end``.
 
     Only raw assets need a ``source``. Any other input that the run does not build is read from the warehouse
-    as it stands. Pass the ``run_id`` of a run that was stopped to continue it.
+    as it stands.
     """
+    run = Run(warehouse)
+    selected = [asset.name for asset in select_assets(layer, names)]
+    request = {"assets": selected, "start": start, "end": end, "gated": gated}
+    warehouse.files.publish_text(f"{run.folder}/request.json", json.dumps(request))
+    return resume_run(run, source)
+
+
+def resume_run(run: Run, source: Source | None = None) -> Run:
+    """Do what ``run`` was asked to do and has not done yet. A finished run is left as it is."""
 
     def upstream(name: str) -> DataFrame:
         prefix, _, table = name.partition(".")
         if prefix != "source":
-            return warehouse.read(name)
+            return run.warehouse.read(name)
         if source is None:
             raise ValueError("The raw layer cannot be built without a source.")
         return source.read(table)
 
-    assets = select_assets(layer, names)
-    return Run(warehouse, run_id).start(within(interval, assets) if interval else assets, upstream, gated)
+    request = json.loads(run.warehouse.files.read_text(f"{run.folder}/request.json"))
+    interval = Interval.parse(request["start"], request["end"]) if request["start"] or request["end"] else None
+    return run.start(within(interval, select_assets(names=request["assets"])), upstream, request["gated"])

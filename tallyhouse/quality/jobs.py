@@ -1,6 +1,6 @@
 """Jobs that check the shop's data and show the rows behind a failure.
 
-``data_dir`` is an export or a warehouse. Jobs that write do so to ``warehouse_dir``, or without one to a new
+``data_dir`` is an export or a warehouse. Jobs that write do so to ``warehouse_dir``, or without one to a trial
 warehouse in the cluster's shared folder.
 """
 
@@ -15,7 +15,8 @@ from tallyhouse.plans.assets import WAREHOUSE_ASSETS, Asset, open_tables, select
 from tallyhouse.quality import rules, sizes
 from tallyhouse.quality.profile import column_profile
 from tallyhouse.quality.quarantine import split_table, with_failed_checks
-from tallyhouse.session import in_parallel, materialize
+from tallyhouse.scratch import materialize
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.export import EXPORT_NAMES
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -75,7 +76,8 @@ def check_formats_and_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_variant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the variants behind a failed size check, so that they can be repaired."""
     tables = open_tables(spark, data_dir)
-    return sizes.invalid_variants(tables("raw.product_variants").withColumnRenamed("id", "variant_id"), tables("stg.products"))
+    variants = tables("raw.product_variants").withColumnRenamed("id", "variant_id")
+    return sizes.invalid_variants(variants, tables("stg.products"))
 
 
 def invalid_sizes_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, warehouse_dir: str |
         else:
             flagged = with_failed_checks(rows, asset.rules)
         bad = split_table(flagged.select(*rows.columns, "failed_checks"), asset.name.removeprefix("stg."), warehouse)
-        return bad.select(F.lit(asset.name).alias("table_name"), F.col(rows.columns[0]).alias("row_id"), "failed_checks")
+        return bad.select(F.lit(asset.name).alias("table_name"), bad[0].alias("row_id"), "failed_checks")
 
     return union_all(in_parallel(spark, split, select_assets("staging")))
 

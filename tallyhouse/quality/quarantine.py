@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import count_repeats
 from tallyhouse.quality.checks import ColumnRules
-from tallyhouse.session import materialize
+from tallyhouse.scratch import materialize
+from tallyhouse.session import together
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -38,5 +39,10 @@ def with_failed_checks(rows: DataFrame, rules: ColumnRules, more: Mapping[str, C
 
 def split_table(flagged: DataFrame, table: str, warehouse: Warehouse) -> DataFrame:
     """Write ``clean.<table>`` and ``quarantine.<table>``, and return the latter."""
-    warehouse.table(f"clean.{table}").replace(flagged.where("failed_checks = ''").drop("failed_checks"))
-    return warehouse.table(f"quarantine.{table}").replace(flagged.where("failed_checks <> ''"))
+    is_clean = F.col("failed_checks") == ""
+    _, quarantined = together(
+        warehouse.spark,
+        lambda: warehouse.table(f"clean.{table}").replace(flagged.where(is_clean).drop("failed_checks")),
+        lambda: warehouse.table(f"quarantine.{table}").replace(flagged.where(~is_clean)),
+    )
+    return quarantined

@@ -47,7 +47,8 @@ def spoil_sizes(raw_variants: DataFrame, products: DataFrame, percent: float, se
     wrong_size = F.when(is_shoe(), _pick(LETTER_SIZES)).otherwise(_pick(SHOE_SIZES))
     return (
         with_category(raw_variants, products, "left")
-        .withColumns({"old_size": F.col("size"), "injected": F.col("category").isNotNull() & (slot < round(percent * 100))})
+        .withColumn("old_size", F.col("size"))
+        .withColumn("injected", F.col("category").isNotNull() & (slot < round(percent * SLOTS / 100)))
         .withColumn("size", F.when(F.col("injected"), wrong_size).otherwise(F.col("size")))
     )
 

@@ -1,86 +1,46 @@
-"""The Spark session, and the shared folder in which jobs keep their intermediate tables."""
+"""The Spark session that these jobs run best in."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from tallyhouse.sources.files import Files
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results do not depend on these settings; speed does.
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# Results do not depend on any of these settings; speed does.
+SQL_DEFAULTS = {
     # Split a skewed join partition even if that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hash instead of sorting when every measured partition of one join side is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept per day or per month and category, which is more groups than the default of 128.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Recording a call site for every column expression triples the time it takes to declare a plan.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # The default, INT96, has no statistics, so a filter on time could never skip a row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every column expression slows down declaring a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach: the cluster's ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
-
-
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/tallyhouse/{purpose}-{uuid.uuid4().hex}"
+    """Start a session. Without ``master``, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    This cuts the lineage in a way that survives the loss of an executor, fixes the outcome of sampling, and
-    shows the optimizer the true size. The files are removed when the application ends.
-    """
-    folder = fresh_folder(rows.sparkSession, "scratch")
-    stored = _write_and_read(rows, folder)
-    Files(rows.sparkSession, folder).remove_at_exit(folder)
-    return stored
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for applications that never end: the files last as long as the block."""
-    folder = fresh_folder(rows.sparkSession, "scratch")
-    try:
-        yield _write_and_read(rows, folder)
-    finally:
-        Files(rows.sparkSession, folder).remove(folder)
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session the ``SQL_DEFAULTS``, except where its owner has chosen a value."""
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -89,3 +49,8 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a few independent actions at once."""
+    return in_parallel(spark, lambda action: action(), actions)

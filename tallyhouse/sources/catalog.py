@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 
-def register_tables(warehouse: Warehouse) -> list[str]:
-    """Point one view at the current version of each table, and return their names.
+def register_tables(warehouse: Warehouse, names: Iterable[str] | None = None) -> None:
+    """Point a view at the current version of the named tables, or of all.
 
     Views, unlike tables, own no files: replacing one cannot cost data, and Spark refuses to put one in the
     place of somebody's table.
     """
-    spark, names = warehouse.spark, warehouse.table_names()
-    for layer in sorted({name.partition(".")[0] for name in names}):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    spark, names = warehouse.spark, warehouse.table_names() if names is None else list(names)
+    for layer in {name.partition(".")[0] for name in names}:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{warehouse.folder}/_catalog/{layer}'")
     in_parallel(spark, lambda name: spark.sql(_view_of(warehouse.table(name))), names)
-    return names
 
 
 def run_sql(warehouse: Warehouse, text: str) -> DataFrame:
-    """Answer any Spark SQL query over the tables of all layers."""
-    register_tables(warehouse)
+    """Answer any Spark SQL query. It may name the tables of all layers."""
+    register_tables(warehouse, (name for name in warehouse.table_names() if may_use(text, name)))
     return warehouse.spark.sql(text)
 
 
+def may_use(text: str, table_name: str) -> bool:
+    """However a query quotes or qualifies a table, it has to spell out the last part of the name."""
+    return table_name.partition(".")[2] in text.lower()
+
+
 def _view_of(table: Table) -> str:
+    # One pattern for all of the table's own folders keeps the view a single scan.
+    own = [folder for folder in table.version.folders if folder.startswith(f"{table.folder}/")]
+    paths = [folder for folder in table.version.folders if folder not in own]
+    if own:
+        paths.append(table.folder + "/{" + ",".join(folder.removeprefix(f"{table.folder}/") for folder in own) + "}")
     columns = ", ".join(f"`{name}`" for name in table.schema.names)
-    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.schema)
-    scans = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in table.version.folders]
-    return f"CREATE OR REPLACE VIEW {table.name} AS {' UNION ALL '.join(scans) or f'SELECT {nulls} LIMIT 0'}"
+    scans = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
+    return f"CREATE OR REPLACE VIEW {table.name} AS {scans or table.no_rows_sql}"

@@ -65,8 +65,10 @@ class Database:
         return [f"{table}.{name}" for table in SHOP_TABLES for name in SCHEMAS[table].names if name not in found[table]]
 
     def _id_range(self, table: str) -> tuple[int | None, int | None]:
-        bounds = f"(SELECT MIN(id) AS low_id, MAX(id) AS high_id FROM {self._qualified(table)}) bounds"
-        return tuple(self._reader(table).option("dbtable", bounds).load().collect()[0])
+        """Asked of the database, which answers from its index. Spark would read every id to find them."""
+        key = next(f'"{name}"' for name in self._reader(table).load().columns if name.lower() == "id")
+        bounds = f"(SELECT MIN({key}) AS low_id, MAX({key}) AS high_id FROM {self._qualified(table)}) bounds"
+        return tuple(self._reader(table).option("dbtable", bounds).load().first())
 
     def _reader(self, table: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.options).option("dbtable", self._qualified(table))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Protocol
+import re
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import with_defaults
 from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.warehouse import Table
 
 # What the export calls the five operational tables. Feeds and batches keep their own names.
 EXPORT_NAMES = {
@@ -19,7 +21,7 @@ EXPORT_NAMES = {
 }
 
 # Bounds one micro-batch, so that a stream catches up on a backlog in steps and commits after each.
-MAX_BATCH_SIZE = "64g"
+BATCH_SIZE_SETTING, DEFAULT_BATCH_SIZE = "spark.tallyhouse.maxBytesPerBatch", 256 * 2**30
 
 
 class Source(Protocol):
@@ -28,23 +30,24 @@ class Source(Protocol):
     def read(self, table: str) -> DataFrame: ...
 
 
-@dataclass(frozen=True)
 class Export:
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = with_defaults(spark)
+        self.folder = str(folder).rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{EXPORT_NAMES.get(table, table)}.parquet"
+        return f"{self.folder}/{EXPORT_NAMES.get(table, table)}.parquet"
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """The table as a stream of the files that are there and of those that arrive later."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_SIZE)
+        batch_size = self.spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_size)
         # A file stream accepts a folder or a pattern, and only a pattern fits a single file as well.
-        return reader.parquet(self.path(table).removesuffix(".parquet") + "{.parquet}")
+        return reader.parquet(re.sub(r"\.parquet\Z", "{.parquet}", self.path(table)))
+
+    def seed(self, target: Table, table: str, **notes: Any) -> Table:
+        """Let a warehouse table that does not exist yet start as one of this export's. Nothing is copied."""
+        return target.adopt(self.path(table), SCHEMAS[table], **notes)

@@ -6,11 +6,11 @@ and it cannot say which field was wrong, so every field is matched against its e
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tallyhouse.session import materialized
+from tallyhouse.scratch import materialized
 from tallyhouse.sources.schemas import ID, INSTANT, SCHEMAS, TOTAL
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -28,6 +28,13 @@ FORMS = {
 }
 
 
+def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """The text files at ``path`` as ``line_id``, ``file_name`` and ``line``."""
+    return spark.read.text(path).selectExpr(
+        "monotonically_increasing_id() AS line_id", "_metadata.file_name AS file_name", "value AS line"
+    )
+
+
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Add the seven order columns and ``error`` to rows that have a ``line``.
 
@@ -41,7 +48,9 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     error = F.when(F.size("_texts") != len(fields), "field_count")
     for text, field in zip(texts, fields):
         unreadable = F.col(field.name).isNull()
-        error = error.when(unreadable & (text != NULL_MARK) if field.name in NULLABLE_FIELDS else unreadable, field.name)
+        if field.name in NULLABLE_FIELDS:
+            unreadable &= text != NULL_MARK
+        error = error.when(unreadable, field.name)
     blanked = {field.name: F.when(F.col("error").isNull(), F.col(field.name)) for field in fields}
     return typed.withColumn("error", error).withColumns(blanked).drop("_texts")
 
