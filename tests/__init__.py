@@ -1,0 +1 @@
+"""Tests of the library. They read the sample exports in the folder that TEST_DATA_DIR names."""

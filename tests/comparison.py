@@ -26,6 +26,10 @@ def ask(export: str | Path, sql: str) -> pa.Table:
     return pa.table(connection.sql(sql))
 
 
+def rows_of(export: str | Path, sql: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in ask(export, sql).columns)))
+
+
 def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
     """Names, types and rows must agree, in any row order. Doubles may differ in their last digits."""
     actual = result.toArrow()
