@@ -24,8 +24,8 @@ Command = Callable[[SparkSession, Namespace], int | None]
 def run(spark: SparkSession, args: Namespace) -> int:
     """Build and check all assets, one layer or single assets. Ends with status 1 if a check fails."""
     selection = {"layer": args.layer, "names": args.asset, "start": args.start, "end": args.end}
-    warehouse = Warehouse(spark, args.warehouse_dir)
-    return _report(run_warehouse(warehouse, _source(spark, args), gated=not args.no_gate, **selection))
+    on_failure = {"gated": not args.no_gate, "quarantine": args.quarantine}
+    return _report(run_warehouse(Warehouse(spark, args.warehouse_dir), _source(spark, args), **selection, **on_failure))
 
 
 def resume(spark: SparkSession, args: Namespace) -> int:
@@ -97,6 +97,7 @@ def build_parser() -> ArgumentParser:
     running.add_argument("--start", help="copy only the orders placed from this UTC date or instant on")
     running.add_argument("--end", help="copy only the orders placed up to this UTC date or instant")
     running.add_argument("--no-gate", action="store_true", help="record failed checks, but build on regardless")
+    running.add_argument("--quarantine", action="store_true", help="set bad rows aside and build from the clean ones")
     add(resume, warehouse, source).add_argument("--run-id")
     add(sql, warehouse, result).add_argument("text")
     previewing = add(preview, warehouse)
@@ -145,7 +146,7 @@ def _source(spark: SparkSession, args: Namespace) -> Source | None:
 
 
 def _report(finished: Run) -> int:
-    finished.report().orderBy("asset").show(len(ASSETS), truncate=False)
+    finished.report().orderBy("asset").show(2 * len(ASSETS), truncate=False)
     failures = finished.check_results().where("NOT passed").collect()
     for check in failures:
         place = ".".join(filter(None, [check.table_name, check.column_name]))

@@ -23,6 +23,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark regards as hidden."""
         if not self.exists(folder):

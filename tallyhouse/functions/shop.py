@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # The statuses of an order in the order of its life, and those that mean that the money has come in.
 ORDER_STATUSES = ("pending", "paid", "shipped", "cancelled")
 PAID_STATUSES = ("paid", "shipped")
+# Those in which an order still waits: for the money, or to be sent.
+OPEN_STATUSES = ("pending", "paid")
 
 # The one category that is sized in numbers, and the sizes on sale.
 SHOES = "shoes"

@@ -11,7 +11,11 @@ from tallyhouse.functions.amounts import price_of
 from tallyhouse.functions.dates import Interval, utc_day
 from tallyhouse.functions.shop import age_group, is_paid
 from tallyhouse.layers.sales import Sales
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.tables import Partitioning, Table
+from tallyhouse.sources.warehouse import Warehouse
+
+# A month is written like 202411.
+BY_MONTH = Partitioning("sale_month", "year(sale_date) * 100 + month(sale_date)")
 
 
 def line_facts(sales: Sales, customers: DataFrame) -> DataFrame:
@@ -51,10 +55,11 @@ def publish_line_facts(sales: Sales, customers: DataFrame, warehouse: Warehouse,
     if month is None:
         return table.replace(line_facts(sales, customers))
     in_month = replace(sales, orders=sales.orders.where(Interval.month(month).contains("order_date")))
-    table.replace_partitions(line_facts(in_month, customers), [month])
+    facts = line_facts(in_month, customers)
+    table.create(facts.schema).replace_partition(month.replace("-", ""), facts)
     return table.read()
 
 
 def fact_table(warehouse: Warehouse) -> Table:
-    """``fact_table(warehouse).read(["2024-11"])`` reads the files of that month alone."""
-    return warehouse.table("mart.order_line_facts", partition_by="date_format(sale_date, 'yyyy-MM')")
+    """``fact_table(warehouse).read_partition("202411")`` reads the files of that month alone."""
+    return warehouse.table("mart.order_line_facts", BY_MONTH)

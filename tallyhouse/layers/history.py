@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.shop import VERSION_ORDER
-from tallyhouse.operators.ordering import HotGroups, with_previous, with_running_totals
+from tallyhouse.operators.ordering import Windows, per_group
 
 
 def status_history(changes: DataFrame) -> DataFrame:
     """One row per run of consecutive changes with the same status. A run lasts until the next one begins."""
-    distinct = changes.select("id", "status", *VERSION_ORDER).distinct()
-    sliced = HotGroups.of(changes, ["id"]).slice(distinct, VERSION_ORDER)
-    compared = with_previous(sliced, ["id"], VERSION_ORDER, "status", "previous_status")
+    return per_group(changes.select("id", "status", *VERSION_ORDER), ["id"], _runs)
+
+
+def _runs(changes: DataFrame, windows: Windows) -> DataFrame:
+    compared = windows.with_previous(changes.distinct(), VERSION_ORDER, "status", "previous_status")
     begins = ~F.col("status").eqNullSafe(F.col("previous_status"))
-    numbered = with_running_totals(compared, ["id"], VERSION_ORDER, {"run": begins.cast("int")})
+    numbered = windows.with_running_totals(compared, VERSION_ORDER, {"run": begins.cast("int")})
     # Every change belongs to its own run, and one that begins a run also ends the run before.
     roles = numbered.select(
         "id",

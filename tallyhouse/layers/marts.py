@@ -20,28 +20,29 @@ def sales_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
     rather than reporting a day without sales.
     """
     lines = items.groupBy("order_id").agg(F.count("*").alias("lines"))
+    revenue = F.when(is_paid(), F.col("total_amount")).otherwise(0)
     return (
-        orders.join(lines, "order_id", "left")
-        .groupBy(utc_day("order_date").alias("sale_date"))
+        orders.select("order_id", utc_day("order_date").alias("sale_date"), revenue.alias("revenue"))
+        .join(lines, "order_id", "left")
+        .groupBy("sale_date")
         .agg(
             F.count("*").alias("orders_count"),
             or_zero(F.sum("lines")).alias("items_count"),
-            F.sum(F.when(is_paid(), F.col("total_amount")).otherwise(0)).cast(MONEY).alias("revenue"),
+            F.sum("revenue").cast(MONEY).alias("revenue"),
         )
     )
 
 
-def product_performance(orders: DataFrame, items: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
+def product_performance(variant_sales: DataFrame) -> DataFrame:
     """Units, revenue and average price of every product that was paid for."""
-    sold = roll_up(Sales(orders, items, variants, products).by_variant(), "product_id", "product_name", "category")
+    sold = roll_up(variant_sales, "product_id", "product_name", "category")
     priced = sold.withColumn("avg_item_price", ratio("revenue", "items_sold", if_zero=0))
     return priced.withColumnRenamed("revenue", "gross_revenue")
 
 
-def variant_profitability(orders: DataFrame, items: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
+def variant_profitability(variant_sales: DataFrame) -> DataFrame:
     """Revenue, cost at today's manufacturing price, profit and margin of every variant that was paid for."""
-    sold = Sales(orders, items, variants, products).by_variant()
-    return with_margin(sold.withColumn("cost", price_of("items_sold", "manufacturing_price"))).select(
+    return with_margin(variant_sales.withColumn("cost", price_of("items_sold", "manufacturing_price"))).select(
         "product_name",
         "variant_id",
         "variant_sku",
@@ -81,12 +82,9 @@ def revenue_by_category(raw_items: DataFrame, raw_variants: DataFrame, raw_produ
     return ranked.withColumn("position", F.col("position").cast("int"))
 
 
-def revenue_by_product_variant(
-    orders: DataFrame, items: DataFrame, variants: DataFrame, products: DataFrame
-) -> DataFrame:
+def revenue_by_product_variant(variant_sales: DataFrame) -> DataFrame:
     """Units and revenue of every variant that was paid for."""
-    sold = Sales(orders, items, variants, products).by_variant()
-    return sold.select("variant_id", "variant_sku", "product_name", "items_sold", "revenue")
+    return variant_sales.select("variant_id", "variant_sku", "product_name", "items_sold", "revenue")
 
 
 def _ordered_by_variant(raw_items: DataFrame, raw_variants: DataFrame, raw_products: DataFrame) -> DataFrame:

@@ -37,17 +37,17 @@ class Sales:
         """Only the orders placed before ``day``."""
         return replace(self, orders=self.orders.where(F.col("order_date") < midnight(day)))
 
-    def paid_lines(self, *order_columns: str) -> DataFrame:
-        """The lines of paid orders, with the named columns of their order. The variant may be unknown."""
-        paid = self.orders.where(is_paid()).select("order_id", *order_columns)
-        return self.items.join(paid, "order_id", "inner" if order_columns else "left_semi")
+    def paid_lines(self, *order_columns: Column | str) -> DataFrame:
+        """The lines of paid orders, with the given columns of their order. The variant may be unknown."""
+        return self.items.join(self._paid_orders(*order_columns), "order_id", "inner" if order_columns else "left_semi")
 
     def catalog(self) -> DataFrame:
         return catalog(self.variants, self.products)
 
     def paid_products(self, *order_columns: str) -> DataFrame:
-        """The paid lines of known variants, each with its ``product_id``."""
-        return self.paid_lines(*order_columns).join(self.variants.select("variant_id", "product_id"), "variant_id")
+        """The paid lines of known variants, each with its ``product_id``. They come out partitioned by order."""
+        lines = self.items.join(self.variants.select("variant_id", "product_id"), "variant_id")
+        return lines.join(self._paid_orders(*order_columns), "order_id")
 
     def by_variant(self) -> DataFrame:
         """``items_sold`` and ``revenue`` of every variant that was paid for, next to its catalogue entry."""
@@ -55,8 +55,11 @@ class Sales:
 
     def by_variant_and(self, period: str, bucket: Column) -> DataFrame:
         """The same for each period, which ``bucket`` derives from ``order_date``."""
-        lines = self.paid_lines("order_date").withColumn(period, bucket)
-        return units_and_revenue(lines, period, "variant_id").join(self.catalog(), "variant_id")
+        sold = units_and_revenue(self.paid_lines(bucket.alias(period)), period, "variant_id")
+        return sold.join(self.catalog(), "variant_id")
+
+    def _paid_orders(self, *columns: Column | str) -> DataFrame:
+        return self.orders.where(is_paid()).select("order_id", *columns)
 
 
 def catalog(variants: DataFrame, products: DataFrame) -> DataFrame:

@@ -15,29 +15,29 @@ from tallyhouse.functions.dates import Interval, instant_at, is_among, parse_ins
 from tallyhouse.functions.shop import VERSION_ORDER
 from tallyhouse.layers import marts, staging
 from tallyhouse.operators.keys import superseding
-from tallyhouse.scratch import materialize
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.tables import Change, Table
 
 
-def ingest_changes(orders: Table, changes: DataFrame, copied_at: str) -> DataFrame:
-    """Merge the changes written since the last ingest, and return the ``id`` and ``action`` of those applied.
+def ingest_changes(orders: Table, changes: DataFrame, copied_at: str) -> Change:
+    """Merge the changes written since the last ingest. Gained rows have an ``action``: 'inserted' or 'updated'.
 
     ``copied_at`` is when the table was last copied in full. It is used until the table has had an ingest.
     """
     since = parse_instant(orders.notes.get("last_ingest_time", copied_at))
     recent = changes.where(F.col("updated_at") >= since)
-    applied = materialize(superseding(orders.read(orders.partitions_of(recent)), recent, "id", VERSION_ORDER))
-    dates = applied.select("updated_at", F.explode(F.array("order_date", "replaced.order_date")).alias("dated"))
+    applied = superseding(orders.read_near(recent), recent, "id", VERSION_ORDER).selectExpr(
+        *orders.schema.names,
+        "if(replaced.id IS NULL, 'inserted', 'updated') AS action",
+        "replaced.order_date AS earlier_order_date",
+    )
+    change, version = orders.merged(applied, "id"), orders.version.number
+    dates = change.gained.rows.selectExpr("updated_at", "explode(array(order_date, earlier_order_date)) AS dated")
     latest, days = dates.agg(F.max(F.unix_micros("updated_at")), F.collect_set(utc_day("dated"))).first()
-    version = orders.version.number
-    orders.merge(
-        applied,
-        "id",
+    return change.publish(
         last_ingest_time=(since if latest is None else instant_at(latest)).isoformat(),
         last_full_version=orders.notes.get("last_full_version", version),
         day_versions=orders.notes.get("day_versions", {}) | {day.isoformat(): version + 1 for day in days},
     )
-    return applied.selectExpr("id", "if(replaced IS NULL, 'inserted', 'updated') AS action")
 
 
 def refresh_sales_daily(mart: Table, orders: Table, items: Table) -> list[date] | None:

@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Interval, is_among
 from tallyhouse.loads.incremental import ingest_changes, refresh_sales_daily
-from tallyhouse.loads.shop import BATCHES, UPSERTS, ShopLoad
-from tallyhouse.loads.totals import recompute_totals
+from tallyhouse.loads.shop import BATCHES, ShopLoad
+from tallyhouse.loads.totals import deletion_summary, load_summary, recompute_totals
 from tallyhouse.operators.keys import union_all
 from tallyhouse.plans.assets import ASSETS, derived_tables
 from tallyhouse.plans.run import Run
-from tallyhouse.session import in_parallel
-from tallyhouse.sources.export import Export
+from tallyhouse.sources.export import COPIED_AT, Export
 from tallyhouse.sources.warehouse import Warehouse
 
-# The window that the order batches replace, and the moment at which the export was copied.
+# The window that the order batches replace, unless a job is told otherwise.
 WINDOW_START, WINDOW_END = "2024-11-01", "2024-11-30"
-COPIED_AT = "2025-01-01"
 
 
 def source_load_run(
@@ -36,7 +34,9 @@ def source_load_run(
     end: str = WINDOW_END,
 ) -> DataFrame:
     """Upsert customers and catalogue, reload the orders from ``start`` to ``end``, and report the counts."""
-    return _shop(spark, data_dir, warehouse_dir).run(Interval.parse(start, end))
+    shop, window = _shop(spark, data_dir, warehouse_dir), Interval.parse(start, end)
+    shop.run(window)
+    return load_summary(shop, window)
 
 
 def load_batch_rejects(
@@ -47,15 +47,11 @@ def load_batch_rejects(
     end: str = WINDOW_END,
 ) -> DataFrame:
     """A dry run of the load: set aside and list the batch rows that it would refuse, and load nothing."""
-    shop = _shop(spark, data_dir, warehouse_dir)
-    window = shop.screen_window(Interval.parse(start, end))
-    screened = {name: shop.screen(name) for name in UPSERTS} | {"orders": window.orders, "order_items": window.lines}
-
-    def rejects(name: str) -> DataFrame:
-        rows = shop.set_aside(name, screened[name])
-        return rows.select(F.lit(BATCHES[name]).alias("batch"), rows[0].alias("row_id"), "reason", "copies")
-
-    return union_all(in_parallel(spark, rejects, screened))
+    refused = _shop(spark, data_dir, warehouse_dir).dry_run(Interval.parse(start, end))
+    return union_all(
+        rows.select(F.lit(BATCHES[name]).alias("batch"), rows[0].alias("row_id"), "reason", "copies")
+        for name, rows in refused.items()
+    )
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -81,9 +77,8 @@ def window_reload_orders(
     end: str = WINDOW_END,
 ) -> DataFrame:
     """Replace the orders from ``start`` to ``end``, and their lines, with the batches; return the orders."""
-    shop = _shop(spark, data_dir, warehouse_dir)
-    loaded = shop.reload(Interval.parse(start, end)).selectExpr("id", "'loaded' AS origin")
-    return _labelled(shop.read("orders"), loaded, "kept")
+    reload = _shop(spark, data_dir, warehouse_dir).prepare_reload(Interval.parse(start, end)).publish()
+    return reload.orders.labelled("origin", kept_as="kept")
 
 
 def window_reload_items(
@@ -94,9 +89,22 @@ def window_reload_items(
     end: str = WINDOW_END,
 ) -> DataFrame:
     """Replace the orders from ``start`` to ``end``, and their lines, with the batches; return the lines."""
+    reload = _shop(spark, data_dir, warehouse_dir).prepare_reload(Interval.parse(start, end)).publish()
+    return reload.lines.labelled("origin", kept_as="kept")
+
+
+def delete_order_window(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: str = WINDOW_START,
+    end: str = WINDOW_END,
+) -> DataFrame:
+    """Take back a load: delete the orders from ``start`` to ``end`` with their lines, and count what is left."""
     shop = _shop(spark, data_dir, warehouse_dir)
-    loaded = shop.reload(Interval.parse(start, end)).selectExpr("id AS order_id", "'loaded' AS origin")
-    return _labelled(shop.read("order_items"), loaded, "kept")
+    before = {name: shop.read(name) for name in ("orders", "order_items")}
+    shop.delete_window(Interval.parse(start, end))
+    return union_all(deletion_summary(name, rows, shop.read(name)) for name, rows in before.items())
 
 
 def recompute_order_totals(
@@ -109,7 +117,7 @@ def recompute_order_totals(
     """Reset the totals of the orders from ``start`` to ``end`` to the sum of their lines."""
     shop = _shop(spark, data_dir, warehouse_dir)
     corrected = recompute_totals(shop.table("orders"), shop.read("order_items"), Interval.parse(start, end))
-    return _labelled(shop.read("orders"), corrected.select("id", "changed"), False)
+    return corrected.labelled("changed", kept_as=False)
 
 
 def ingest_incremental_orders(
@@ -118,8 +126,7 @@ def ingest_incremental_orders(
     """Bring the raw order table up to date with only the rows changed since the last ingest."""
     export = Export(spark, data_dir)
     orders = export.seed(Warehouse(spark, warehouse_dir).table_by_id("raw.orders", "id"), "orders")
-    applied = ingest_changes(orders, export.read("order_changes"), copied_at)
-    return _labelled(orders.read(), applied, "kept")
+    return ingest_changes(orders, export.read("order_changes"), copied_at).labelled("action", kept_as="kept")
 
 
 def sales_daily_incremental_refresh(
@@ -158,14 +165,6 @@ def _shop(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Shop
 
 
 def _upsert(shop: ShopLoad, name: str) -> DataFrame:
-    written = shop.upsert(name).select("id", "action")
-    stored = shop.read(name)
-    return _labelled(stored, written, "kept").selectExpr(
-        "id", "if(action = 'inserted', NULL, id) AS prior_id", "action", *stored.columns[1:]
-    )
-
-
-def _labelled(stored: DataFrame, labels: DataFrame, default: str | bool) -> DataFrame:
-    """Show what a load did: add the second column of ``labels``, matched on its first, to a whole table."""
-    key, label = labels.columns
-    return stored.join(labels, key, "left").select(*stored.columns, F.coalesce(label, F.lit(default)).alias(label))
+    merged = shop.prepare_upsert(name).publish().labelled("action", kept_as="kept")
+    values = merged.drop("id", "action").columns
+    return merged.selectExpr("id", "if(action = 'inserted', NULL, id) AS prior_id", "action", *values)

@@ -1,7 +1,7 @@
 """The constraints of the operational schema, applied to a batch before it is loaded.
 
-A database would refuse a whole batch for one bad row. Here each distinct row gets its number of ``copies``
-and a ``reason``: the first constraint that it breaks, or null if it may be loaded.
+A database would refuse a whole batch for one bad row. Here each row gets a ``reason``: the first constraint
+that it breaks, or null if it may be loaded. ``copies`` is the number of equal batch rows that it stands for.
 """
 
 from __future__ import annotations
@@ -12,44 +12,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Interval
+from tallyhouse.operators.keys import with_membership
 
 
 def screen_customers(batch: DataFrame) -> DataFrame:
-    return _judge(batch, _distinct(batch), negative_age=F.col("age") < 0)
+    return _judge(batch, _one_by_one(batch), negative_age=F.col("age") < 0)
 
 
 def screen_products(batch: DataFrame) -> DataFrame:
-    return _judge(batch, _distinct(batch))
+    return _judge(batch, _one_by_one(batch))
 
 
 def screen_variants(batch: DataFrame, products: DataFrame) -> DataFrame:
-    marked = _mark(_distinct(batch), "product_id", products, "has_product")
+    marked = with_membership(_one_by_one(batch), "product_id", products, "has_product")
     return _judge(batch, marked, optional=("color", "size"), unknown_parent=~F.col("has_product"))
 
 
 def screen_orders(batch: DataFrame, window: Interval, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Screen the orders that are to replace those of ``window``, whose ids are therefore free again."""
-    marked = _mark(_distinct(batch), "customer_id", customers, "has_customer")
-    holders = orders.where(~window.contains("order_date")).join(batch.select("id").distinct(), "id")
+    marked = with_membership(_distinct(batch), "customer_id", customers, "has_customer")
     return _judge(
         batch,
-        _mark(marked, "id", holders, "is_taken"),
+        with_membership(marked, "id", orders.where(~window.contains("order_date")), "is_taken"),
         outside_window=~window.contains("order_date"),
         unknown_parent=~F.col("has_customer"),
         id_taken=F.col("is_taken"),
     )
 
 
-def screen_lines(
-    batch: DataFrame, new_orders: DataFrame, cleared: DataFrame, items: DataFrame, variants: DataFrame
-) -> DataFrame:
-    """Screen the lines of ``new_orders``. Stored lines whose ``order_id`` is ``cleared`` give up their ids."""
-    marked = _mark(_mark(_distinct(batch), "order_id", new_orders, "has_order"), "variant_id", variants, "has_variant")
-    # Starting from the batch's ids lets Spark filter the large table while it scans it.
-    holders = items.join(batch.select("id").distinct(), "id").join(cleared, "order_id", "left_anti")
+def screen_lines(batch: DataFrame, new_orders: DataFrame, remaining_lines: DataFrame, variants: DataFrame) -> DataFrame:
+    """Screen the lines of ``new_orders``. Of the stored lines, only those that remain keep their ids."""
+    marked = with_membership(_distinct(batch), "order_id", new_orders, "has_order")
+    marked = with_membership(marked, "variant_id", variants, "has_variant")
     return _judge(
         batch,
-        _mark(marked, "id", holders, "is_taken"),
+        with_membership(marked, "id", remaining_lines, "is_taken"),
         unknown_parent=~(F.col("has_order") & F.col("has_variant")),
         id_taken=F.col("is_taken"),
     )
@@ -60,17 +57,18 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 
 def refused(screened: DataFrame) -> DataFrame:
-    return screened.where("reason IS NOT NULL")
+    """Each refused row once."""
+    rows = screened.where("reason IS NOT NULL")
+    return rows.groupBy(*rows.drop("copies").columns).agg(F.sum("copies").alias("copies"))
 
 
-def _distinct(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+def _one_by_one(batch: DataFrame) -> DataFrame:
+    """An upsert takes one row per key in any case, so its batch is spared a shuffle to find equal rows."""
+    return batch.withColumn("copies", F.lit(1))
 
 
-def _mark(rows: DataFrame, column: str, table: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``, which tells whether ``column`` holds an id of ``table``."""
-    ids = table.selectExpr(f"id AS {column}", f"true AS {flag}")
-    return rows.join(ids, column, "left").withColumn(flag, F.col(flag).isNotNull())
+def _distinct(batch: DataFrame) -> DataFrame:
+    return batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
 
 
 def _judge(batch: DataFrame, marked: DataFrame, optional: Collection[str] = (), **breaches: Column) -> DataFrame:

@@ -1,13 +1,15 @@
-"""The load of the shop's operational tables: upsert customers and catalogue, then reload a window of orders.
+"""The load of the shop's operational tables: upsert customers and catalogue, and reload a window of orders.
 
-Every step screens its batch, sets the refused rows aside in ``quarantine.<batch>``, and rewrites only the id
-ranges that it changes. Repeating a step gives the same table, so a stopped load is simply started again.
+Every step screens its batch and sets the refused rows aside in ``quarantine.<batch>``. All new rows are written
+before any table changes, so a batch that fails the job changes none. Repeating a step gives the same table, so
+a load that was stopped is simply started again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +17,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import stored_total
 from tallyhouse.functions.dates import Interval
 from tallyhouse.loads import screening
-from tallyhouse.loads.totals import load_summary, with_line_total, with_recomputed_total
-from tallyhouse.operators.keys import union_all
+from tallyhouse.loads.totals import with_line_total, with_recomputed_total
 from tallyhouse.operators.upsert import upserted_rows
 from tallyhouse.quality.rules import FOREIGN_KEYS
 from tallyhouse.scratch import materialize
-from tallyhouse.session import together
+from tallyhouse.session import in_parallel, together
 from tallyhouse.sources.export import Export
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.tables import Change, Table
+from tallyhouse.sources.warehouse import Warehouse
 
 # The batch that feeds each table.
 BATCHES = {
@@ -45,12 +47,18 @@ UPSERTS = {
 
 
 @dataclass(frozen=True)
-class WindowBatches:
-    """The screened ``orders`` and ``lines`` of a reload, and the ``order_id`` of every order that it clears."""
+class Reload:
+    """What a reload makes of the ``orders`` and of their ``lines``. Gained rows have the ``origin`` 'loaded'."""
 
-    orders: DataFrame
-    lines: DataFrame
-    cleared: DataFrame
+    orders: Change
+    lines: Change
+
+    def publish(self) -> Reload:
+        """Old lines go before their orders and new ones come after theirs, so no stop leaves lines behind."""
+        self.lines.table.publish(self.lines.kept)
+        self.orders.publish()
+        self.lines.publish()
+        return self
 
 
 class ShopLoad:
@@ -61,90 +69,105 @@ class ShopLoad:
         self.export = export
 
     def table(self, name: str) -> Table:
-        # Lines are kept by their order, so that deleting an order touches the same range in both tables.
-        table = self.warehouse.table_by_id(f"shop.{name}", "order_id" if name == "order_items" else "id")
-        return self.export.seed(table, name)
+        return self.export.seed(self._open(name), name)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        table = self._open(name)
+        return table.read() if table.exists else self.export.read(name)
+
+    def run(self, window: Interval) -> None:
+        """Load all five batches, parents before children.
 
-    def run(self, window: Interval) -> DataFrame:
-        """Load all five batches, parents before children, and count what the tables then hold."""
+        No new row takes an id that another row refers to. So no step depends on the outcome of another, and
+        all are prepared side by side.
+        """
+        upserts = [partial(self.prepare_upsert, name, self._references_to(name)) for name in UPSERTS]
+        for step in together(self.warehouse.spark, *upserts, partial(self.prepare_reload, window)):
+            step.publish()
+
+    def dry_run(self, window: Interval) -> dict[str, DataFrame]:
+        """Set aside and return the rows of each table's batch that ``run`` would refuse, and load nothing."""
+        orders, cleared = self._screen_orders(window)
+        lines = self._screen_lines(orders, self.read("order_items").join(cleared, "order_id", "left_anti"))
+        screened = {name: self._screen(name) for name in UPSERTS} | {"orders": orders, "order_items": lines}
+        refused = in_parallel(self.warehouse.spark, lambda name: self._set_aside(name, screened[name]), screened)
+        return dict(zip(screened, refused))
+
+    def prepare_upsert(self, name: str, reserved_ids: Sequence[DataFrame] = ()) -> Change:
+        """Merge a table's batch into it by business key. Gained rows have an ``action``."""
+        table, screened, (key, updates) = self.table(name), self._screen(name), UPSERTS[name]
+
+        def merge() -> Change:
+            rows = upserted_rows(table.read(), screening.accepted(screened), key, updates, "batch_seq", reserved_ids)
+            return table.merged(rows, "id")
+
+        change, _ = together(self.warehouse.spark, merge, lambda: self._set_aside(name, screened))
+        return change
+
+    def prepare_reload(self, window: Interval) -> Reload:
+        """Replace the orders of ``window`` and their lines with the batches, and total each order from its lines."""
+        orders, items = self.table("orders"), self.table("order_items")
+        screened_orders, cleared = self._screen_orders(window)
+        kept_orders, kept_lines, _ = together(
+            self.warehouse.spark,
+            lambda: orders.without_rows(window.contains("order_date")),
+            lambda: items.without_keys(cleared),
+            lambda: self._set_aside("orders", screened_orders),
+        )
+        screened_lines = materialize(self._screen_lines(screened_orders, kept_lines.rows))
+        lines = with_line_total(screening.accepted(screened_lines))
+        untotalled = screening.accepted(screened_orders).withColumn("total_amount", stored_total(F.lit(0)))
+        new_orders, new_lines, _ = together(
+            self.warehouse.spark,
+            lambda: orders.write(with_recomputed_total(untotalled, lines).withColumn("origin", F.lit("loaded"))),
+            lambda: items.write(lines.withColumn("origin", F.lit("loaded"))),
+            lambda: self._set_aside("order_items", screened_lines),
+        )
+        return Reload(Change(orders, kept_orders, new_orders), Change(items, kept_lines, new_lines))
 
-        def upsert(*names: str) -> None:
-            for name in names:
-                self.upsert(name, self._references_to(name))
+    def delete_window(self, window: Interval) -> None:
+        """Delete the orders of ``window``, and before them their lines."""
+        orders, items = self.table("orders"), self.table("order_items")
+        kept_orders, kept_lines = together(
+            self.warehouse.spark,
+            lambda: orders.without_rows(window.contains("order_date")),
+            lambda: items.without_keys(self._order_ids_in(window)),
+        )
+        items.publish(kept_lines)
+        orders.publish(kept_orders)
 
-        for name in BATCHES:
-            self.table(name)
-        together(self.warehouse.spark, lambda: upsert("customers"), lambda: upsert("products", "product_variants"))
-        self.reload(window)
-        return load_summary(self, window)
+    def _open(self, name: str) -> Table:
+        # Lines are kept by their order, so that deleting an order touches the same range in both tables.
+        return self.warehouse.table_by_id(f"shop.{name}", "order_id" if name == "order_items" else "id")
 
-    def screen(self, name: str) -> DataFrame:
+    def _screen(self, name: str) -> DataFrame:
         """The screened batch of a table that is upserted."""
         batch = self.export.read(BATCHES[name])
         if name == "product_variants":
             return screening.screen_variants(batch, self.read("products"))
         return screening.screen_customers(batch) if name == "customers" else screening.screen_products(batch)
 
-    def screen_window(self, window: Interval) -> WindowBatches:
-        stored, items = self.read("orders"), self.table("order_items")
-        orders = screening.screen_orders(self.export.read("order_batch"), window, stored, self.read("customers"))
-        orders = materialize(orders)
-        new_orders = screening.accepted(orders)
-        ids = [stored.where(window.contains("order_date")), new_orders, *self._uncascaded(items)]
-        cleared = materialize(union_all(rows.select(rows[0].alias("order_id")) for rows in ids).distinct())
-        lines = screening.screen_lines(
-            self.export.read("order_item_batch"), new_orders, cleared, items.read(), self.read("product_variants")
+    def _screen_orders(self, window: Interval) -> tuple[DataFrame, DataFrame]:
+        """The screened batch of orders, and the ``order_id`` of every order whose stored lines have to go."""
+        batch, stored = self.export.read("order_batch"), self.read("orders")
+        screened, removed = together(
+            self.warehouse.spark,
+            lambda: materialize(screening.screen_orders(batch, window, stored, self.read("customers"))),
+            lambda: self._order_ids_in(window),
         )
-        return WindowBatches(orders, lines, cleared)
-
-    def set_aside(self, name: str, screened: DataFrame) -> DataFrame:
-        """Store the refused rows of a table's batch, whole and with their reasons."""
-        return self.warehouse.table(f"quarantine.{BATCHES[name]}").replace(screening.refused(screened))
-
-    def upsert(self, name: str, reserved_ids: Sequence[DataFrame] = ()) -> DataFrame:
-        """Merge a table's batch into it by business key, and return the written rows with their ``action``.
-
-        New ids lie above the stored ones and above all ``reserved_ids``.
-        """
-        table, screened, (key, updates) = self.table(name), self.screen(name), UPSERTS[name]
+        return screened, removed.union(screening.accepted(screened).select("id"))
 
-        def changes() -> DataFrame:
-            last_id = union_all([table.read().select("id"), *reserved_ids]).agg(F.max("id")).first()[0] or 0
-            batch = screening.accepted(screened)
-            return materialize(upserted_rows(table.read(), batch, key, updates, "batch_seq", last_id))
+    def _screen_lines(self, screened_orders: DataFrame, remaining_lines: DataFrame) -> DataFrame:
+        batch, new_orders = self.export.read("order_item_batch"), screening.accepted(screened_orders)
+        return screening.screen_lines(batch, new_orders, remaining_lines, self.read("product_variants"))
 
-        _, written = together(self.warehouse.spark, lambda: self.set_aside(name, screened), changes)
-        table.merge(written, "id")
-        return written
+    def _order_ids_in(self, window: Interval) -> DataFrame:
+        """Stored, so that Spark sees how few they are before it decides to shuffle all lines against them."""
+        return materialize(self.read("orders").where(window.contains("order_date")).selectExpr("id AS order_id"))
 
-    def reload(self, window: Interval) -> DataFrame:
-        """Replace the orders of ``window`` and their lines with the batches, and return the loaded orders."""
-        orders, items, batches = self.table("orders"), self.table("order_items"), self.screen_window(window)
-        screened_lines = materialize(batches.lines)
-        lines = with_line_total(screening.accepted(screened_lines))
-        untotalled = screening.accepted(batches.orders).withColumn("total_amount", stored_total(F.lit(0)))
-        loaded, *_ = together(
-            self.warehouse.spark,
-            lambda: materialize(with_recomputed_total(untotalled, lines)),
-            lambda: self.set_aside("orders", batches.orders),
-            lambda: self.set_aside("order_items", screened_lines),
-            lambda: self._cleared_orders.replace(batches.cleared, lines_version=items.version.number),
-        )
-        orders.merge(loaded, "id", replacing=batches.cleared.toDF("id"))
-        items.merge(lines, "order_id", replacing=batches.cleared)
-        return loaded
-
-    @property
-    def _cleared_orders(self) -> Table:
-        return self.warehouse.table("state.cleared_orders")
-
-    def _uncascaded(self, items: Table) -> list[DataFrame]:
-        """The orders of a reload that was stopped before it reached the lines. The order table may have lost them."""
-        cleared = self._cleared_orders
-        return [cleared.read()] if cleared.notes.get("lines_version") == items.version.number else []
+    def _set_aside(self, name: str, screened: DataFrame) -> DataFrame:
+        """Store the refused rows of a table's batch, whole and with their reasons."""
+        return self.warehouse.table(f"quarantine.{BATCHES[name]}").replace(screening.refused(screened))
 
     def _references_to(self, name: str) -> list[DataFrame]:
         """The ids that stored and incoming rows refer to. A new row with such an id would adopt orphans."""

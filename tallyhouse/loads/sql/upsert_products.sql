@@ -11,6 +11,6 @@ UNION ALL BY NAME
 SELECT id, id AS prior_id, 'updated' AS action, held.created_at, incoming.* EXCLUDE (batch_seq, first_seq, created_at)
 FROM shop_products held JOIN incoming ON incoming.sku = held.sku
 UNION ALL BY NAME
-SELECT (SELECT ifnull(max(id), 0) FROM shop_products) + row_number() OVER (ORDER BY first_seq) AS id,
+SELECT (SELECT greatest(max(id), 0) + 1 FROM shop_products) + (first_seq - (SELECT min(first_seq) FROM incoming)) AS id,
        'inserted' AS action, * EXCLUDE (batch_seq, first_seq)
 FROM incoming ANTI JOIN shop_products USING (sku)

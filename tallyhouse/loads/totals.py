@@ -11,9 +11,8 @@ from tallyhouse.layers import staging
 from tallyhouse.operators.keys import union_all
 from tallyhouse.quality.rules import with_line_totals
 from tallyhouse.quality.sizes import invalid_by_category
-from tallyhouse.scratch import materialize
 from tallyhouse.sources.export import Source
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.tables import Change, Table
 
 
 def with_line_total(lines: DataFrame) -> DataFrame:
@@ -27,12 +26,10 @@ def with_recomputed_total(orders: DataFrame, items: DataFrame) -> DataFrame:
     return with_line_totals(orders, items).withColumns(recomputed).select(*orders.columns, "changed")
 
 
-def recompute_totals(orders: Table, items: DataFrame, window: Interval) -> DataFrame:
-    """Correct the stored totals of the orders in ``window``, and return the orders that changed."""
+def recompute_totals(orders: Table, items: DataFrame, window: Interval) -> Change:
+    """Correct the stored totals of the orders in ``window``. Gained rows are marked as ``changed``."""
     in_window = orders.read().where(window.contains("order_date"))
-    corrected = materialize(with_recomputed_total(in_window, items).where("changed"))
-    orders.merge(corrected, "id")
-    return corrected
+    return orders.merged(with_recomputed_total(in_window, items).where("changed"), "id").publish()
 
 
 def load_summary(shop: Source, window: Interval) -> DataFrame:
@@ -52,3 +49,13 @@ def load_summary(shop: Source, window: Interval) -> DataFrame:
     ]
     sizes = invalid_by_category(variants, staging.products(products))
     return union_all([*counts, sizes.selectExpr("'invalid_sizes' AS measure", "category", "invalid AS value")])
+
+
+def deletion_summary(table_name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that counts what a table has lost and what it has left."""
+    both = before.selectExpr("false AS is_left").union(after.selectExpr("true"))
+    return both.selectExpr(
+        f"'{table_name}' AS table_name",
+        "count_if(NOT is_left) - count_if(is_left) AS rows_deleted",
+        "count_if(is_left) AS rows_left",
+    )

@@ -32,14 +32,17 @@ PACE = (
     f" / (1 - exp(-(tenure + {SETTLING_DAYS}) / {LONG_MEMORY_DAYS}))"
 )
 
-# None of these grows with a buyer's size, so a marketplace account is no extrapolation.
+# None of these grows with a buyer's size, so a marketplace account is no extrapolation. Each is scaled so that
+# buyers whose values round alike can be fitted as one example.
 FEATURES = {
-    "silence": f"log1p(recency * past_orders / (tenure + {SETTLING_DAYS}))",
-    "inexperience": "1 / past_orders",
-    "newness": f"{SETTLING_DAYS} / (tenure + {SETTLING_DAYS})",
-    "momentum": "short_memory / (long_memory + 1)",
+    "silence": f"4 * log1p((recency - 1) * past_orders / (tenure + {SETTLING_DAYS}))",
+    "inexperience": "10 / past_orders",
+    "newness": f"10 * {SETTLING_DAYS} / (tenure + {SETTLING_DAYS})",
+    "momentum": "10 * short_memory / (long_memory + 1)",
     "same_season": "double(quarters_back % 4 = 0)",
 }
+# In fitting the number of orders, no buyer weighs more than this many of them.
+MAX_WEIGHT = 50
 
 # With fewer buyers who came back, or who did not, there is nothing to learn and the pace is the forecast.
 MIN_EXAMPLES = 20
@@ -51,10 +54,11 @@ def repeat_propensity(customers: DataFrame, orders: DataFrame, cutoff: date) ->
     """The ``probability`` that a buyer orders again, from a logistic regression."""
     scored = _fit_and_score(
         snapshots(customers, orders, cutoff),
-        GeneralizedLinearRegression(family="binomial"),
-        features=["log_pace", *FEATURES.values()],
-        label=F.col("later_orders") > 0,
-        unlearned=1 - F.exp(-F.exp("log_pace")),
+        family="binomial",
+        features={"log_pace": "4 * ln(pace)", **FEATURES},
+        label="int(later_orders > 0)",
+        weight="1",
+        unlearned="1 - exp(-pace)",
     )
     return scored.select("customer_id", "past_orders", F.round("prediction", 6).alias("probability"))
 
@@ -64,47 +68,71 @@ def value_forecast(customers: DataFrame, orders: DataFrame, cutoff: date) -> Dat
     described = snapshots(customers, orders, cutoff)
     scored = _fit_and_score(
         described,
-        GeneralizedLinearRegression(family="poisson", offsetCol="log_pace"),
-        features=list(FEATURES.values()),
-        label=F.col("later_orders"),
-        unlearned=F.exp("log_pace"),
+        family="poisson",
+        features=FEATURES,
+        label="later_orders / pace",
+        weight=f"least(pace, {MAX_WEIGHT})",
+        unlearned="1D",
     )
     usual = described.where("quarters_back = 0").selectExpr("double(sum(past_revenue)) / sum(past_orders)").scalar()
     order_value = (F.col("past_revenue") + usual * ORDER_VALUE_PRIOR) / (F.col("past_orders") + ORDER_VALUE_PRIOR)
-    predicted = F.round(F.col("prediction") * order_value, 4)
+    predicted = F.round(F.col("pace") * F.col("prediction") * order_value, 4)
     return scored.select("customer_id", "past_revenue", predicted.alias("predicted_revenue"))
 
 
 def snapshots(customers: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
-    """One row per buyer and number of ``quarters_back``. Orders from ``cutoff`` on are never read."""
+    """One row per buyer and number of ``quarters_back``. Orders from ``cutoff`` on are never read.
+
+    ``past_revenue`` is summed only for the snapshot at the cutoff itself.
+    """
+
+    def days_back(quarters: int) -> str:
+        return f"datediff(DATE '{cutoff}', add_months(DATE '{cutoff}', {-3 * quarters}))"
+
+    # Each snapshot, and the end of the quarter that follows it, in days before the cutoff.
+    taken = (f"{quarters}, {days_back(quarters)}, {days_back(quarters - 1)}" for quarters in range(QUARTERS_BACK + 1))
     history = (
         orders.where(is_paid() & (F.col("order_date") < midnight(cutoff)))
-        .withColumn("day", utc_day("order_date"))
-        .withColumn("quarters_back", F.expr(f"explode(sequence(0, {QUARTERS_BACK}))"))
-        .withColumn("as_of", F.add_months(F.lit(cutoff), F.col("quarters_back") * -3))
-        .where("day < add_months(as_of, 3)")
+        .withColumn("placed", F.date_diff(F.lit(cutoff), utc_day("order_date")))
+        .selectExpr("*", f"stack({QUARTERS_BACK + 1}, {', '.join(taken)}) AS (quarters_back, taken, quarter_end)")
+        .where("placed > quarter_end")
         # Null for the orders that follow the snapshot, which keeps them out of its description.
-        .withColumn("age", F.expr("if(day < as_of, datediff(as_of, day), NULL)"))
+        .withColumn("age", F.expr("if(placed > taken, placed - taken, NULL)"))
     )
     described = history.groupBy("customer_id", "quarters_back").agg(
         F.count("age").alias("past_orders"),
-        sum_money(F.expr("if(age IS NOT NULL, total_amount, NULL)")).alias("past_revenue"),
+        sum_money(F.expr("if(quarters_back = 0, total_amount, NULL)")).alias("past_revenue"),
         F.min("age").alias("recency"),
         F.max("age").alias("tenure"),
         F.sum(F.exp(F.col("age") / -SHORT_MEMORY_DAYS)).alias("short_memory"),
         F.sum(F.exp(F.col("age") / -LONG_MEMORY_DAYS)).alias("long_memory"),
         F.count_if(F.col("age").isNull()).alias("later_orders"),
     )
-    return materialize(known(described.where("past_orders > 0"), customers).withColumn("log_pace", F.log(F.expr(PACE))))
+    return materialize(known(described.where("past_orders > 0"), customers).withColumn("pace", F.expr(PACE)))
 
 
 def _fit_and_score(
-    described: DataFrame, model: GeneralizedLinearRegression, features: list[str], label: Column, unlearned: Column
+    described: DataFrame, family: str, features: dict[str, str], label: str, weight: str, unlearned: str
 ) -> DataFrame:
-    """Learn from the earlier snapshots, and add ``prediction`` to those taken at the cutoff."""
-    vector = array_to_vector(F.array(*map(F.expr, features)))
-    examples = described.withColumns({"features": vector, "label": label.cast("double")})
-    training, current = examples.where("quarters_back > 0"), examples.where("quarters_back = 0")
-    if min(training.selectExpr("count_if(later_orders > 0)", "count_if(later_orders = 0)").first()) < MIN_EXAMPLES:
-        return current.withColumn("prediction", unlearned)
-    return model.setParams(regParam=1e-3, tol=1e-3, maxIter=25).fit(training).transform(current)
+    """Learn from the earlier snapshots, and add ``prediction`` to those taken at the cutoff.
+
+    Similar snapshots are averaged into one weighted example. There are some thousands of those however many
+    buyers there are, so the snapshots are read once and not in every iteration of the fit.
+    """
+    featured = described.withColumns({name: F.expr(formula) for name, formula in features.items()})
+    examples = materialize(
+        featured.where("quarters_back > 0")
+        .selectExpr("*", f"{label} AS label", f"{weight} AS share")
+        .groupBy(*(F.rint(name).alias(f"rounded_{name}") for name in features))
+        .agg(
+            *(F.expr(f"sum(share * {name}) / sum(share) AS {name}") for name in ("label", *features)),
+            F.expr("sum(share) AS weight"),
+            F.expr("count_if(later_orders > 0) AS came_back"),
+            F.expr("count_if(later_orders = 0) AS stayed_away"),
+        )
+    )
+    vector, current = array_to_vector(F.array(*features)), featured.where("quarters_back = 0")
+    if (examples.selectExpr("least(sum(came_back), sum(stayed_away))").first()[0] or 0) < MIN_EXAMPLES:
+        return current.withColumn("prediction", F.expr(unlearned))
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-3, tol=1e-3)
+    return regression.fit(examples.withColumn("features", vector)).transform(current.withColumn("features", vector))

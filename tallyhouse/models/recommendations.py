@@ -36,7 +36,7 @@ def recommend(sales: Sales, customers: DataFrame, cutoff: date, count: int) -> D
         return owned, _best_sellers_lacking(owned, count)
 
     model, (owned, fillers) = together(
-        bought.sparkSession, lambda: companions(Baskets(bought, "order_id", "product_id")), owned_and_fillers
+        bought.sparkSession, lambda: companions(Baskets.of(bought, "order_id", "product_id")), owned_and_fillers
     )
     votes = owned.join(model, "product_id").selectExpr("customer_id", "companion AS product_id", "vote")
     # Purchases join the count as a veto, which saves shuffling the votes a second time to remove them.

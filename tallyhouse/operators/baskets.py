@@ -1,99 +1,120 @@
 """Which items occur together in baskets, exactly, however large a basket is.
 
-Listing the pairs of a basket takes the square of its size, so only baskets up to a fixed size are listed,
-which bounds the work per row. Larger ones are counted in bulk instead. Items that lie in exactly the same
-large baskets cannot be told apart by them and form a *bloc*, and large baskets are counted between blocs.
-One basket that holds the whole catalogue is then a single bloc and a single row.
+Listing the pairs of a basket takes the square of its size. So only baskets up to a fixed size become arrays and
+are listed, which bounds the work per row. Larger ones stay one row per member, and the largest baskets of each
+item are never searched for partners at all, only asked about the partners that were found elsewhere.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import or_zero
-from tallyhouse.operators.keys import lookup_by
+from tallyhouse.operators.keys import hot_keys, lookup_by, union_all
+from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.scratch import materialize
-
-# The largest basket whose pairs are listed one by one.
-LISTED_SIZE_SETTING, DEFAULT_LISTED_SIZE = "spark.tallyhouse.listedBasketSize", 200
+from tallyhouse.session import in_parallel
+from tallyhouse.settings import LISTED_BASKET_SIZE
 
 
+@dataclass(frozen=True)
 class Baskets:
-    """Sets of items. ``members`` has a row for each ``basket`` and ``item``, with the basket's ``size``."""
-
-    def __init__(self, rows: DataFrame, basket: str, item: str) -> None:
-        distinct = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
-        sizes = lookup_by(distinct, ["basket"], F.count("*").alias("size"))
-        self.members = materialize(distinct.join(sizes, "basket"))
-        listed_size = int(rows.sparkSession.conf.get(LISTED_SIZE_SETTING, str(DEFAULT_LISTED_SIZE)))
-        self.small = self.members.where(F.col("size").between(2, listed_size))
-        self.large = self.members.where(F.col("size") > listed_size)
-
-    @cached_property
-    def has_large(self) -> bool:
-        return not self.large.isEmpty()
+    """Sets of items.
+
+    ``small`` has a row for each ``basket`` with its sorted ``items``. ``large`` has a row for each ``basket`` and
+    ``item`` with the basket's ``size``, and is None if all baskets are small.
+    """
+
+    small: DataFrame
+    large: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, basket: str, item: str, lines: DataFrame | None = None) -> Baskets:
+        """``lines``, if given, has at least as many rows per basket as ``rows`` and is cheaper to count."""
+        members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
+        counted = members if lines is None else lines.withColumnRenamed(basket, "basket")
+        oversized = hot_keys(counted, ["basket"], LISTED_BASKET_SIZE.of(rows.sparkSession))
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        if oversized is None:
+            return cls(materialize(members.groupBy("basket").agg(items)), None)
+        small = members.join(oversized, "basket", "left_anti").groupBy("basket").agg(items)
+        large = members.join(oversized, "basket", "left_semi").distinct()
+        sized = large.join(lookup_by(large, ["basket"], F.count("*").alias("size")), "basket")
+        return cls(*in_parallel(rows.sparkSession, materialize, [small, sized]))
+
+    def count(self) -> DataFrame:
+        """One row with the number of baskets."""
+        large = [] if self.large is None else [self.large.select("basket").distinct()]
+        return union_all([self.small.select("basket"), *large]).selectExpr("count(*)")
 
     def support(self) -> DataFrame:
         """The number of ``baskets`` that hold each ``item``."""
-        return lookup_by(self.members, ["item"], F.count("*").alias("baskets"))
+        large = [] if self.large is None else [self.large.select("item")]
+        members = union_all([self.small.selectExpr("explode(items) AS item"), *large])
+        return lookup_by(members, ["item"], F.count("*").alias("baskets"))
 
-    def listed_pairs(self) -> DataFrame:
+    def listed_pairs(self, min_size: int = 2) -> DataFrame:
         """``basket``, ``item`` and a greater ``other`` item, for the small baskets."""
-        contents = self.small.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-        each = contents.select("basket", "items", F.posexplode("items").alias("index", "item"))
+        listed = self.small.where(F.size("items") >= min_size)
+        each = listed.select("basket", "items", F.posexplode("items").alias("index", "item"))
         return each.selectExpr("basket", "item", "explode(slice(items, index + 2, size(items))) AS other")
 
-    def listed_counts(self) -> DataFrame:
-        """The number of small baskets that ``item`` and a greater ``other`` have ``shared``."""
-        return self.listed_pairs().groupBy("item", "other").agg(F.count("*").alias("shared"))
-
     def pairs(self, min_shared: int) -> DataFrame:
-        """Every ``item`` and greater ``other`` that have ``shared`` at least ``min_shared`` baskets of any size."""
-        if not self.has_large:
-            return self.listed_counts().where(F.col("shared") >= min_shared)
-        listed = self.with_shared_large(self.listed_counts())
-        in_both = listed.selectExpr("item", "other", "shared + shared_large AS shared")
-        # Blocs are expanded into their items only where all those pairs belong in the result.
-        enough = self._bloc_pairs.where(F.col("shared_large") >= min_shared)
-        expanded = enough.join(self._blocs, "bloc").join(self._blocs.toDF("other", "other_bloc"), "other_bloc")
-        in_large = expanded.where("item < other").selectExpr("item", "other", "shared_large AS shared")
-        found = in_both.where(F.col("shared") >= min_shared).unionByName(in_large)
-        return found.groupBy("item", "other").agg(F.max("shared").alias("shared"))
-
-    def with_shared_large(self, pairs: DataFrame) -> DataFrame:
-        """Add ``shared_large``: the number of large baskets that hold both ``item`` and ``other``."""
-        return (
-            pairs.join(self._blocs, "item", "left")
-            .join(self._blocs.toDF("other", "other_bloc"), "other", "left")
-            # An item outside all large baskets is a bloc of its own, rather than one huge group of nulls.
-            .withColumns({"bloc": F.coalesce("bloc", "item"), "other_bloc": F.coalesce("other_bloc", "other")})
-            .join(self._bloc_pairs, ["bloc", "other_bloc"], "left")
-            .select(*pairs.columns, or_zero("shared_large").alias("shared_large"))
-        )
-
-    def partners_in_large(self) -> DataFrame:
-        """The number of ``partners`` with which each ``item`` shares a large basket."""
-        sizes = self._blocs.groupBy(F.col("bloc").alias("other_bloc")).agg(F.count("*").alias("items"))
-        reached = lookup_by(self._bloc_pairs.join(sizes, "other_bloc"), ["bloc"], F.sum("items").alias("reached"))
-        return self._blocs.join(reached, "bloc").selectExpr("item", "reached - 1 AS partners")
-
-    @cached_property
-    def _blocs(self) -> DataFrame:
-        """The ``bloc`` of each ``item``, named after its smallest. A set of baskets is known by a 128-bit hash."""
-        halves = {name: F.bit_xor(F.xxhash64("basket", F.lit(name))).alias(name) for name in ("high", "low")}
-        hashed = self.large.groupBy("item").agg(*halves.values())
-        named = lookup_by(hashed, list(halves), F.min("item").alias("bloc"))
-        return materialize(hashed.join(named, list(halves)).select("item", "bloc"))
-
-    @cached_property
-    def _bloc_pairs(self) -> DataFrame:
-        """``shared_large`` for every ``bloc`` and ``other_bloc`` that meet, in both orders and with itself."""
-        held = self.large.join(self._blocs.where("item = bloc"), "item").select("basket", "bloc")
-        met = held.join(held.toDF("basket", "other_bloc"), "basket")
-        return materialize(met.groupBy("bloc", "other_bloc").agg(F.count("*").alias("shared_large")))
+        """Every ``item`` and greater ``other`` that have ``shared`` at least ``min_shared`` baskets of any size.
+
+        Such a pair must meet outside the item's ``min_shared`` - 1 largest baskets, so those are passed over while
+        looking for pairs, and counted afterwards (the prefix filter of Bayardo et al., 2007).
+        """
+        met, enough = self.listed_pairs(), F.col("shared") >= min_shared
+        if self.large is None:
+            return count_pairs(met).where(enough)
+        passed_over = materialize(self._largest(min_shared - 1).select("item", "basket"))
+        searched = self.large.join(passed_over, ["item", "basket"], "left_anti").join(self._others, "basket")
+        found = materialize(count_pairs(met.unionByName(searched.where("item < other").drop("size"))))
+        missed = found.join(passed_over, "item").join(self._others, ["basket", "other"], "left_semi")
+        both = found.union(missed.selectExpr("item", "other", "1"))
+        return both.groupBy("item", "other").agg(F.sum("shared").alias("shared")).where(enough)
+
+    def partners(self, listed: DataFrame) -> DataFrame:
+        """The number of ``partners`` with which each ``item`` shares a basket, if it has any.
+
+        ``listed`` holds each pair of the small baskets once in either direction. The largest basket of an item,
+        its *home*, counts by its size. Items that lie in the very same large baskets form a *bloc*, which
+        searches the rest of them once for all its items.
+        """
+        if self.large is None:
+            return listed.groupBy("item").agg(F.count("*").alias("partners"))
+        # A set of baskets is known by a hash of 128 bits.
+        bloc = {half: F.bit_xor(F.xxhash64("basket", F.lit(half))).alias(half) for half in ("high", "low")}
+        blocs = self.large.groupBy("item").agg(*bloc.values())
+        homes = materialize(self._largest(1).selectExpr("item", "basket AS home", "size").join(blocs, "item"))
+        at_home = self._others.toDF("home", "other")
+
+        away = self.large.join(homes, "item").where("basket <> home").select(*bloc, "home", "basket").distinct()
+        met = away.join(self._others, "basket").join(at_home, ["home", "other"], "left_anti")
+        beyond = materialize(met.select(*bloc, "other").distinct())
+        not_at_home = listed.join(homes, "item", "left").join(at_home, ["home", "other"], "left_anti")
+        counts = [
+            homes.withColumn("partners", F.col("size") - 1),
+            homes.join(lookup_by(beyond, list(bloc), F.count("*").alias("partners")), list(bloc)),
+            not_at_home.join(beyond, [*bloc, "other"], "left_anti").withColumn("partners", F.lit(1)),
+        ]
+        summed = union_all(count.select("item", "partners") for count in counts).groupBy("item")
+        return summed.agg(F.sum("partners").alias("partners")).where("partners > 0")
+
+    @property
+    def _others(self) -> DataFrame:
+        return self.large.selectExpr("basket", "item AS other")
+
+    def _largest(self, count: int) -> DataFrame:
+        """The rows of ``large`` for the ``count`` largest baskets of each item."""
+        return top_per_group(self.large, ["item"], [F.desc("size"), F.asc("basket")], count)
+
+
+def count_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item", "other").agg(F.count("*").alias("shared"))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Frequent item sets, grown one item at a time (Agrawal and Srikant's AprioriTid, 1994).
 
-MLlib's FP-growth gathers all frequent items in one process and each basket in one row. Here both stay tables.
+MLlib's FP-growth gathers all frequent items in one process, and a basket of any size in one row. This does neither.
 An *occurrence* says that a ``basket`` holds a frequent set: a ``prefix`` of items and a ``last`` one. Sets are
 spelt rarest item first, so a best seller ends many sets but starts few, and no prefix has many extensions.
 """
@@ -44,9 +44,9 @@ def _rarest_first(pairs: DataFrame, support: DataFrame) -> DataFrame:
 
 
 def _pair_occurrences(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """Small baskets offer their pairs; large ones are asked for the frequent pairs alone."""
-    found = baskets.listed_pairs().join(pairs, ["item", "other"])
-    if baskets.has_large:
+    """Small baskets that have room for more offer their pairs; large ones are asked for the frequent pairs alone."""
+    found = baskets.listed_pairs(min_size=3).join(pairs, ["item", "other"])
+    if baskets.large is not None:
         members = baskets.large.select("basket", "item")
         asked = pairs.withColumn("first", F.get("prefix", 0)).join(members.toDF("basket", "first"), "first")
         held = asked.join(members.toDF("basket", "last"), ["basket", "last"], "left_semi")

@@ -1,4 +1,4 @@
-"""Repeated keys: counting them, summing them up, and choosing the newest row of each."""
+"""Keys: finding the hot ones, counting repeats, looking ids up, and choosing the newest row of each."""
 
 from __future__ import annotations
 
@@ -9,11 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallyhouse.scratch import materialize
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys that have more than ``limit`` rows, or None. They are stored, so that Spark sees how few they are."""
+    found = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
+    return None if found.isEmpty() else found
+
+
 def lookup_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate per key, for a join with rows in which one key may be hot.
 
@@ -24,21 +32,25 @@ def lookup_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
 
 
 def count_repeats(rows: DataFrame, column: str) -> DataFrame:
-    """One row with the number of ``rows`` and of ``repeats``: non-null values minus distinct ones.
-
-    Whole numbers are packed 64 to a bit mask before the shuffle. Ids mostly follow one another, so this is
-    exact at a sixty-fourth of the traffic.
-    """
+    """One row with the number of ``rows`` and of ``repeats``: non-null values minus distinct ones."""
     value = f"`{column}`"
     if not isinstance(rows.schema[column].dataType, IntegralType):
         return rows.selectExpr("count(*) AS rows", f"count({value}) - count(DISTINCT {value}) AS repeats")
-    masks = rows.groupBy(F.shiftright(column, 6)).agg(
-        F.expr("count(*) AS rows"),
-        F.expr(f"count({value}) - bit_count(bit_or(shiftleft(1L, int({value} & 63)))) AS repeats"),
+    masks = rows.groupBy(_block(column)).agg(
+        F.count("*").alias("rows"), (F.count(value) - F.bit_count(F.bit_or(_bit(column)))).alias("repeats")
     )
     return masks.selectExpr("coalesce(sum(rows), 0) AS rows", "coalesce(sum(repeats), 0) AS repeats")
 
 
+def with_membership(rows: DataFrame, column: str, table: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, which tells whether ``column`` holds an ``id`` of ``table``."""
+    ids = table.select(_block("id").alias("_block"), _bit("id").alias("_bit"))
+    masks = lookup_by(ids, ["_block"], F.bit_or("_bit").alias("_mask"))
+    found = F.coalesce(F.col("_mask").bitwiseAND(_bit(column)) != 0, F.lit(False))
+    marked = rows.withColumn("_block", _block(column)).join(masks, "_block", "left")
+    return marked.select(*rows.columns, found.alias(flag))
+
+
 def newest(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The whole row that is greatest in ``order`` for each key.
 
@@ -52,12 +64,24 @@ def newest(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 def superseding(stored: DataFrame, versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The newest version of each key, unless the stored row is newer still.
 
-    The added struct ``replaced`` holds the stored row, and is null for a new key. Rows are compared on the
-    columns of ``order`` that ``stored`` has, where null comes first and a tie goes to the version.
+    The added struct ``replaced`` holds the stored row, with nothing but nulls for a new key. Rows are compared on
+    the columns of ``order`` that ``stored`` has, where null comes first and a tie goes to the version.
     """
+
+    def stored_row(columns: Sequence[str]) -> Column:
+        return F.struct(*(F.col(f"_stored_{column}").alias(column) for column in columns))
+
     compared = [column for column in order if column in stored.columns]
-    current = stored.select(key, F.struct(*stored.columns).alias("replaced"))
-    challenger = F.struct(*compared)
-    holder = F.struct(*(F.col("replaced")[column].alias(column) for column in compared))
-    joined = newest(versions, key, order).join(current, key, "left")
-    return joined.where(F.col("replaced").isNull() | (challenger >= holder))
+    current = stored.selectExpr(key, *(f"`{column}` AS `_stored_{column}`" for column in stored.columns))
+    winners = newest(versions, key, order).join(current, key, "left").where(F.struct(*compared) >= stored_row(compared))
+    # Built after the join, so that only the stored columns that a caller uses are read and shuffled.
+    return winners.select(*versions.columns, stored_row(stored.columns).alias("replaced"))
+
+
+def _block(column: str) -> Column:
+    """Ids mostly follow one another, so a bit mask per block of 64 is an exact set at a fraction of the shuffle."""
+    return F.expr(f"shiftright(`{column}`, 6)")
+
+
+def _bit(column: str) -> Column:
+    return F.expr(f"shiftleft(1L, int(`{column}` & 63))")

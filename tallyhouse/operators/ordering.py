@@ -1,96 +1,102 @@
-"""Positions, running totals, previous values and medians without sorting a large group in one task.
-
-A window function handles each of its partitions in a single task. Here a large group, or a whole table, is
-first cut into slices that follow one another in sort order. The window runs within each slice, and a summary
-of one row per slice carries the result across the cuts.
-"""
+"""Positions, running totals, previous values and medians without sorting a large group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keys import hot_keys
 from tallyhouse.scratch import materialize
+from tallyhouse.settings import HOT_GROUP_ROWS
 
-# The number of a row's slice; null for the rows of a group that is small enough to stay whole.
 SLICE = "_slice"
 
-# A group with more rows than this is spread over several tasks.
-HOT_GROUP_SETTING, DEFAULT_HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows", 100_000
-
 Order = Sequence[Column | str]
 
 
-def slice_table(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut all rows into slices of similar size. The cuts come from a sample, so the outcome is stored."""
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
-
 @dataclass(frozen=True)
-class HotGroups:
-    """The groups that are too large for one task. Usually there are none, and slicing costs nothing."""
+class Windows:
+    """Window functions over the groups of ``keys``, each of which is handled by a single task."""
 
     keys: Sequence[str]
-    groups: DataFrame | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotGroups:
-        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-        groups = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-        return cls(keys, None if groups.isEmpty() else groups)
-
-    def slice(self, rows: DataFrame, order: Order) -> DataFrame:
-        """Cut the hot groups of ``rows``. Rows that tie in ``order`` stay together, so it should have no ties."""
-        whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
-        if self.groups is None:
-            return whole
-        keys = list(self.keys)
-        sliced = slice_table(rows.join(self.groups, keys, "left_semi"), [*keys, *order])
-        return whole.join(self.groups, keys, "left_anti").unionByName(sliced)
-
-
-def with_previous(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add ``name``: the ``column`` of the row before in the group. ``order`` is ascending and has no ties."""
-    last = _cut_rows(sliced).groupBy(*keys, SLICE).agg(F.max_by(column, F.struct(*order)).alias("_last"))
-    carried = last.select(*keys, SLICE, F.lag("_last").over(_across_slices(keys)).alias("_carried"))
-    inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    previous = F.when(F.row_number().over(inside) == 1, F.col("_carried")).otherwise(F.lag(column).over(inside))
-    return sliced.join(carried, [*keys, SLICE], "left").withColumn(name, previous).drop("_carried")
-
-
-def with_running_totals(
-    sliced: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Column]
-) -> DataFrame:
-    """Sum each of ``totals`` over the group: up to and including the row, and as ``<name>_overall`` in full."""
-    earlier = _across_slices(keys).rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    per_slice, carried, added = [], [], {}
-    for name, value in totals.items():
-        per_slice.append(F.sum(value).alias(name))
-        carried.append(F.sum(name).over(earlier).alias(f"_earlier_{name}"))
-        carried.append(F.sum(name).over(_in_full(earlier)).alias(f"_overall_{name}"))
-        added[name] = F.sum(value).over(so_far) + F.coalesce(f"_earlier_{name}", F.lit(0))
-        added[f"{name}_overall"] = F.coalesce(f"_overall_{name}", F.sum(value).over(_in_full(so_far)))
-    summary = _cut_rows(sliced).groupBy(*keys, SLICE).agg(*per_slice).select(*keys, SLICE, *carried)
-    return sliced.join(summary, [*keys, SLICE], "left").withColumns(added).select(*sliced.columns, *added)
-
-
-def with_middle(sliced: DataFrame, keys: Sequence[str], order: Order, copies: Column) -> DataFrame:
-    """Add ``is_middle``, true for the one or two rows of a group whose mean is its median.
-
-    Each row stands for ``copies`` equal values.
+
+    def with_previous(self, rows: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
+        """Add ``name``: the ``column`` of the row before in the group. ``order`` is ascending and has no ties."""
+        return rows.withColumn(name, F.lag(column).over(self._ordered(order)))
+
+    def with_running_totals(self, rows: DataFrame, order: Order, totals: Mapping[str, Column]) -> DataFrame:
+        """Sum each of ``totals`` over the group: up to and including the row, and as ``<name>_overall`` in full."""
+        so_far = self._ordered(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_full = self._ordered(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns(
+            {name: F.sum(value).over(so_far) for name, value in totals.items()}
+            | {f"{name}_overall": F.sum(value).over(in_full) for name, value in totals.items()}
+        )
+
+    def with_middle(self, rows: DataFrame, order: Order, copies: Column) -> DataFrame:
+        """Add ``is_middle``, true for the one or two rows of a group whose mean is its median.
+
+        Each row stands for ``copies`` equal values.
+        """
+        counted = self.with_running_totals(rows, order, {"_seen": copies})
+        seen, overall = F.col("_seen"), F.col("_seen_overall")
+        return counted.select(*rows.columns, overall.between((seen - copies) * 2, seen * 2).alias("is_middle"))
+
+    def _ordered(self, order: Order) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*order)
+
+
+class SlicedWindows(Windows):
+    """The same over groups of any size, or without keys over a whole table.
+
+    The rows are cut into slices that follow one another in sort order. The window runs within each slice, and
+    a summary of one row per slice carries the result across the cuts. There are no more slices than shuffle
+    partitions, so the window over the summaries is always small.
     """
-    counted = with_running_totals(sliced, keys, order, {"_seen": copies})
-    seen, overall = F.col("_seen"), F.col("_seen_overall")
-    return counted.select(*sliced.columns, overall.between((seen - copies) * 2, seen * 2).alias("is_middle"))
+
+    def sliced(self, rows: DataFrame, order: Order) -> DataFrame:
+        """Number the slices, which are of similar size. The cuts come from a sample, so the outcome is stored."""
+        return materialize(rows.repartitionByRange(*self.keys, *order).withColumn(SLICE, F.spark_partition_id()))
+
+    def with_previous(self, rows: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
+        sliced, slice_keys = self.sliced(rows, order), [*self.keys, SLICE]
+        last = sliced.groupBy(*slice_keys).agg(F.max_by(column, F.struct(*order)).alias("_last"))
+        carried = super().with_previous(last, [SLICE], "_last", "_carried")
+        inside = Window.partitionBy(*slice_keys).orderBy(*order)
+        previous = F.when(F.row_number().over(inside) == 1, F.col("_carried")).otherwise(F.lag(column).over(inside))
+        return sliced.join(carried, slice_keys).select(*rows.columns, previous.alias(name))
+
+    def with_running_totals(self, rows: DataFrame, order: Order, totals: Mapping[str, Column]) -> DataFrame:
+        sliced, slice_keys = self.sliced(rows, order), [*self.keys, SLICE]
+        sums = sliced.groupBy(*slice_keys).agg(*(F.sum(value).alias(f"_own_{name}") for name, value in totals.items()))
+        across = super().with_running_totals(sums, [SLICE], {f"_{name}": F.col(f"_own_{name}") for name in totals})
+        inside = Windows(slice_keys).with_running_totals(sliced.join(across, slice_keys), order, totals)
+        return inside.selectExpr(
+            *(f"`{column}`" for column in rows.columns),
+            *(f"_{name} - _own_{name} + {name} AS {name}" for name in totals),
+            *(f"_{name}_overall AS {name}_overall" for name in totals),
+        )
+
+
+def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Windows], DataFrame]) -> DataFrame:
+    """Apply ``compute``, which treats each group on its own, with the windows that suit the size of the group.
+
+    Ordinary groups are shuffled once for all of its steps. Only hot ones, if there are any, are sliced.
+    """
+    keys = list(keys)
+    hot = hot_keys(rows, keys, HOT_GROUP_ROWS.of(rows.sparkSession))
+    if hot is None:
+        return compute(rows.repartition(*keys), Windows(keys))
+    ordinary = compute(rows.join(hot, keys, "left_anti").repartition(*keys), Windows(keys))
+    return ordinary.unionByName(compute(rows.join(hot, keys, "left_semi"), SlicedWindows(keys)))
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1."""
-    return with_running_totals(slice_table(rows, order), [], order, {name: F.lit(1)}).select(*rows.columns, name)
+    return SlicedWindows([]).with_running_totals(rows, order, {name: F.lit(1)}).select(*rows.columns, name)
 
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
@@ -103,16 +109,3 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     """The same for each group. Spark applies such a rank limit in every task before it shuffles."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
-
-
-def _cut_rows(sliced: DataFrame) -> DataFrame:
-    return sliced.where(F.col(SLICE).isNotNull())
-
-
-def _across_slices(keys: Sequence[str]) -> WindowSpec:
-    """A window over summaries. There are no more slices than shuffle partitions, so it is always small."""
-    return Window.partitionBy(*keys).orderBy(SLICE)
-
-
-def _in_full(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

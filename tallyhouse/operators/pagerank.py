@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.baskets import Baskets, both_ways
+from tallyhouse.operators.baskets import Baskets, both_ways, count_pairs
 from tallyhouse.operators.keys import lookup_by
 from tallyhouse.scratch import materialize
+from tallyhouse.settings import BROADCAST_SCORES
 
 # Iterations within one query share one shuffle of the edges, but planning time grows with their number.
 ITERATIONS_PER_QUERY = 5
@@ -19,33 +20,33 @@ ITERATIONS_PER_QUERY = 5
 
 def rank_items(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
     """``neighbours``, ``total_weight`` and ``score`` of every ``item`` that shares a basket with another."""
-    weights = baskets.members.where("size > 1").groupBy("item").agg(F.expr("sum(size - 1) AS total_weight"))
-    items = materialize(weights)
-    weighted = both_ways(baskets.listed_counts()).join(items, "item")
-    edges = materialize(weighted.selectExpr("item", "other", "shared / total_weight AS fraction"))
-
-    even_share = 1 / max(items.count(), 1)
-    score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
-    scores = items.select("item", F.lit(even_share).alias("score"))
+    weighted = both_ways(count_pairs(baskets.listed_pairs())).withColumnRenamed("shared", "weight")
+    # With the edges of an item stored together, a task sums what the item receives before anything is shuffled.
+    edges = materialize(weighted.hint("rebalance", "item").sortWithinPartitions("item"))
+    ties, pools = edges, None
+    if baskets.large is not None:
+        pools = baskets.large.where("size > 1").selectExpr("basket", "item", "size - 1 AS weight")
+        ties = edges.unionByName(pools, allowMissingColumns=True)
+    items = materialize(ties.groupBy("item").agg(F.sum("weight").alias("total_weight")))
+    count = max(items.count(), 1)
+    are_few = count <= BROADCAST_SCORES.of(edges.sparkSession)
+
+    # The share of an item is the score that it passes on for each unit of weight.
+    shares = items.select("item", (1 / count / F.col("total_weight")).alias("share"))
+    next_share = (((1 - damping) / count + damping * F.sum("received")) / F.sum("weight")).alias("share")
     for iteration in range(1, iterations + 1):
-        flows = edges.join(scores, "item").selectExpr("other AS item", "score * fraction AS received")
-        if baskets.has_large:
-            flows = flows.unionByName(_pooled_flows(baskets.large, scores.join(items, "item")))
-        scores = lookup_by(flows, ["item"], score)
-        if baskets.has_large or iteration % ITERATIONS_PER_QUERY == 0:
-            scores = materialize(scores)
-    return _neighbours(baskets, edges).join(items, "item").join(scores, "item")
-
-
-def _pooled_flows(members: DataFrame, scores: DataFrame) -> DataFrame:
-    paid = members.join(scores, "item").selectExpr("basket", "item", "score / total_weight AS paid")
-    pools = lookup_by(paid, ["basket"], F.sum("paid").alias("pool"))
-    return paid.join(pools, "basket").selectExpr("item", "pool - paid AS received")
-
-
-def _neighbours(baskets: Baskets, edges: DataFrame) -> DataFrame:
-    """Partners in large baskets, plus those met in small baskets only."""
-    if not baskets.has_large:
-        return edges.groupBy("item").agg(F.count("*").alias("neighbours"))
-    others = baskets.with_shared_large(edges).where("shared_large = 0").selectExpr("item", "1L AS partners")
-    return others.unionByName(baskets.partners_in_large()).groupBy("item").agg(F.sum("partners").alias("neighbours"))
+        givers = F.broadcast(shares) if are_few else shares
+        offers = edges.join(givers.toDF("other", "share"), "other")
+        flows = offers.selectExpr("item", "weight", "weight * share AS received")
+        if pools is not None:
+            flows = flows.union(_pooled_flows(pools.join(givers, "item")))
+        shares = lookup_by(flows, ["item"], next_share)
+        if pools is not None or iteration % ITERATIONS_PER_QUERY == 0:
+            shares = materialize(shares)
+    ranked = baskets.partners(edges).join(items, "item").join(shares, "item")
+    return ranked.selectExpr("item", "partners AS neighbours", "total_weight", "share * total_weight AS score")
+
+
+def _pooled_flows(members: DataFrame) -> DataFrame:
+    paid = lookup_by(members, ["basket"], F.sum("share").alias("pool"))
+    return members.join(paid, "basket").selectExpr("item", "weight", "pool - share AS received")

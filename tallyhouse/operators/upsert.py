@@ -7,29 +7,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keys import lookup_by, union_all
 from tallyhouse.operators.ordering import with_position
-from tallyhouse.scratch import materialize
+from tallyhouse.session import together
+
+MAX_ID = 2**63 - 1
 
 
 def upserted_rows(
-    stored: DataFrame, batch: DataFrame, key: str, updates: Sequence[str], sequence: str, last_id: int
+    stored: DataFrame,
+    batch: DataFrame,
+    key: str,
+    updates: Sequence[str],
+    sequence: str,
+    reserved: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """The rows that a batch writes to a table, each with its ``action``: 'updated' or 'inserted'.
 
     The columns in ``updates`` come from the last row of a key in ``sequence`` order. The others keep their
-    stored value, or for a new key come from its first row. New rows are numbered on from ``last_id`` in the
-    order of their first appearance, as a database sequence would, so a repeated run gives the same ids.
+    stored value, or for a new key come from its first row. New ids lie above every ``id`` in ``stored`` and
+    in ``reserved``, and a repeated run gives the same ones.
     """
     kept = [column for column in stored.columns if column not in ("id", key, *updates)]
-    folded = batch.groupBy(key).agg(
-        F.min(sequence).alias(sequence),
-        F.min_by(F.struct(*kept), sequence).alias("_first"),
-        F.max_by(F.struct(*updates), sequence).alias("_last"),
-    )
-    incoming = materialize(folded.select(key, sequence, "_first.*", "_last.*"))
-    updated = stored.drop(*updates).join(incoming.select(key, *updates), key)
-    numbered = with_position(incoming.join(stored, key, "left_anti"), [sequence], "id")
-    inserted = numbered.withColumn("id", F.col("id") + last_id)
+    first, last = F.min_by(F.struct(sequence, *kept), sequence), F.max_by(F.struct(*updates), sequence)
+    changes = lookup_by(batch, [key], last.alias("last")).select(key, "last.*")
+    updated = stored.drop(*updates).join(changes, key)
+
+    incoming = batch.groupBy(key).agg(first.alias("first"), last.alias("last")).select(key, "first.*", "last.*")
+    new = incoming.join(stored.select(key).distinct(), key, "left_anti")
+    inserted = _with_new_ids(new, batch, sequence, union_all(rows.select("id") for rows in (stored, *reserved)))
     return updated.select(*stored.columns, F.lit("updated").alias("action")).union(
         inserted.select(*stored.columns, F.lit("inserted"))
     )
+
+
+def _with_new_ids(new: DataFrame, batch: DataFrame, sequence: str, used: DataFrame) -> DataFrame:
+    """As with a database sequence, every position in the batch uses up an id, whether or not it makes a row.
+
+    That needs no sort. Only positions that lie too far apart to fit into an id are numbered without their gaps.
+    """
+    (next_id,), (low, high) = together(
+        new.sparkSession,
+        used.selectExpr("greatest(max(id), 0) + 1").first,
+        batch.selectExpr(f"coalesce(min({sequence}), 0)", f"coalesce(max({sequence}), 0)").first,
+    )
+    if next_id + high - low <= MAX_ID:
+        return new.withColumn("id", F.col(sequence).cast("bigint") - low + next_id)
+    return with_position(new, [sequence], "id").withColumn("id", F.col("id") + (next_id - 1))

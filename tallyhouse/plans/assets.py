@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.files import Files
 from tallyhouse.functions.dates import Interval
 from tallyhouse.layers import marts, staging
-from tallyhouse.layers.sales import SALES_TABLES
+from tallyhouse.layers.sales import SALES_TABLES, Sales
 from tallyhouse.operators.keys import union_all
 from tallyhouse.quality import sizes
 from tallyhouse.quality.checks import ColumnRules, CustomCheck, check_columns, count_where
 from tallyhouse.quality.glossary import KEY, inherit, required
+from tallyhouse.quality.quarantine import bad_rows, clean_rows, with_failed_checks
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.export import Export, Source
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -24,12 +27,15 @@ Tables = Callable[[str], DataFrame]
 
 LAYER_OF_PREFIX = {"raw": "raw", "stg": "staging", "mart": "mart"}
 
+# Not a table of the warehouse, but the step that all product marts begin with: the paid sales of each variant.
+VARIANT_SALES = "step.variant_sales"
+
 
 @dataclass(frozen=True)
 class Asset:
     """A table that ``transform`` makes from ``inputs``.
 
-    ``after`` names tables that it waits for but does not read. A run replaces the table, unless it ``appends``.
+    ``after`` names further tables that it has to wait for. A run replaces the table, unless it ``appends``.
     """
 
     name: str
@@ -55,11 +61,26 @@ class Asset:
             results.append(check_columns(self.name, tables(self.name), self.rules))
         return union_all(results) if results else None
 
+    def flag(self, *inputs: DataFrame) -> DataFrame:
+        """The rows that ``transform`` makes of ``inputs``, each with the ``failed_checks`` that it is to blame for."""
+        rows = self.transform(*inputs)
+        tables = dict(zip(self.inputs, inputs)) | {self.name: rows}
+        culprits = {
+            f"{check.column}:{check.name}": check.culprits(*(tables[name] for name in check.inputs))
+            for check in self.custom_checks
+            if check.culprits
+        }
+        return with_failed_checks(rows, self.rules, culprits)
+
 
 def _copy(table: str, after: tuple[str, ...] = ()) -> Asset:
     return Asset(f"raw.{table}", lambda rows: rows, (f"source.{table}",), after)
 
 
+def _product_mart(name: str, transform: Callable[[DataFrame], DataFrame], **checks: object) -> Asset:
+    return Asset(name, transform, (VARIANT_SALES,), after=SALES_TABLES, **checks)
+
+
 RAW_CATALOG_TABLES = ("raw.order_items", "raw.product_variants", "raw.products")
 
 # The assets of a regular run, each after those it depends on.
@@ -81,7 +102,12 @@ WAREHOUSE_ASSETS = (
         rules=inherit("variant", "created", "updated"),
         custom_checks=(
             CustomCheck(
-                "stg.product_variants", "variant_sizes", ("stg.product_variants", "stg.products"), sizes.count_invalid
+                "stg.product_variants",
+                "variant_sizes",
+                ("stg.product_variants", "stg.products"),
+                sizes.count_invalid,
+                column="size",
+                culprits=sizes.invalid_ids,
             ),
         ),
     ),
@@ -94,10 +120,9 @@ WAREHOUSE_ASSETS = (
             CustomCheck("mart.sales_daily", "revenue_non_negative", ("mart.sales_daily",), count_where("revenue < 0")),
         ),
     ),
-    Asset(
+    _product_mart(
         "mart.product_performance",
         marts.product_performance,
-        SALES_TABLES,
         rules=required("product_id", "product_name", "category", "items_sold", "gross_revenue", "avg_item_price"),
         custom_checks=(
             CustomCheck(
@@ -108,10 +133,9 @@ WAREHOUSE_ASSETS = (
             ),
         ),
     ),
-    Asset(
+    _product_mart(
         "mart.variant_profitability",
         marts.variant_profitability,
-        SALES_TABLES,
         rules={
             "variant_id": KEY,
             **required("variant_sku", "product_id", "items_sold", "revenue", "cost", "profit", "margin_pct"),
@@ -125,7 +149,7 @@ WAREHOUSE_ASSETS = (
 OPTIONAL_ASSETS = (
     Asset("mart.revenue_by_product", marts.revenue_by_product, RAW_CATALOG_TABLES),
     Asset("mart.revenue_by_category", marts.revenue_by_category, RAW_CATALOG_TABLES),
-    Asset("mart.revenue_by_product_variant", marts.revenue_by_product_variant, SALES_TABLES),
+    _product_mart("mart.revenue_by_product_variant", marts.revenue_by_product_variant),
 )
 
 ASSETS = {asset.name: asset for asset in WAREHOUSE_ASSETS + OPTIONAL_ASSETS}
@@ -157,20 +181,55 @@ def within(interval: Interval | None, assets: Iterable[Asset]) -> list[Asset]:
     return [replace(asset, **changes.get(asset.name, {})) for asset in assets]
 
 
-def derived_tables(source: Source, interval: Interval | None = None) -> Tables:
-    """Every asset as a plan over ``source``, for work that needs a table's rows but no stored copy of it."""
+def quarantining(assets: Iterable[Asset]) -> list[Asset]:
+    """The same assets, with the rows that would fail a staging table moved to ``quarantine.<table>``."""
+
+    def split(asset: Asset) -> list[Asset]:
+        name = asset.name.replace("stg.", "quarantine.")
+        return [
+            Asset(name, lambda *inputs: bad_rows(asset.flag(*inputs)), asset.inputs, asset.after),
+            replace(asset, transform=lambda *inputs: clean_rows(asset.flag(*inputs))),
+        ]
+
+    return [part for asset in assets for part in (split(asset) if asset.layer == "staging" else [asset])]
+
+
+def with_variant_sales(tables: Tables, building: Iterable[Asset]) -> Tables:
+    """``tables`` and ``VARIANT_SALES``, which is stored once if several of the assets in ``building`` read it."""
+    is_shared, lock = sum(VARIANT_SALES in asset.inputs for asset in building) > 1, Lock()
+
+    @cache
+    def variant_sales() -> DataFrame:
+        plan = Sales.of(tables).by_variant()
+        return materialize(plan) if is_shared else plan
+
+    def look_up(name: str) -> DataFrame:
+        if name != VARIANT_SALES:
+            return tables(name)
+        with lock:
+            return variant_sales()
+
+    return look_up
+
+
+def derived_tables(source: Source, interval: Interval | None = None, building: Iterable[Asset] = ()) -> Tables:
+    """Every asset as a plan over ``source``, for work that needs a table's rows but no stored copy of it.
+
+    Assets that are listed in ``building`` share the steps that they have in common.
+    """
     assets = {asset.name: asset for asset in within(interval, ASSETS.values())}
 
     @cache
-    def tables(name: str) -> DataFrame:
+    def derive(name: str) -> DataFrame:
         prefix, _, table = name.partition(".")
         return source.read(table) if prefix == "source" else assets[name].build(tables)
 
+    tables = with_variant_sales(derive, building)
     return tables
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
+def open_tables(spark: SparkSession, folder: str, building: Iterable[Asset] = ()) -> Tables:
     """The stored tables if ``folder`` is a warehouse, or else the same tables derived from the export there."""
     if Files(spark, str(folder)).exists(f"{folder}/raw/orders/versions"):
         return Warehouse(spark, folder).read
-    return derived_tables(Export(spark, folder))
+    return derived_tables(Export(spark, folder), building=building)

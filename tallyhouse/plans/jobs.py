@@ -14,12 +14,16 @@ from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.ordering import top
 from tallyhouse.plans.assets import ASSETS, Asset, derived_tables, select_assets
 from tallyhouse.plans.run import Run, resume_run, run_warehouse
+from tallyhouse.quality.sizes import SpoiledSource
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.catalog import may_use, run_sql
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.schemas import SHOP_TABLES
 from tallyhouse.sources.warehouse import Warehouse
 
+# The quarter that a run for an interval covers unless it is told otherwise.
+QUARTER_START, QUARTER_END = "2024-04-01", "2024-06-30"
+
 # The key of each mart, and the column that sums it up.
 MART_HEADLINES = {
     "mart.sales_daily": ("sale_date", "revenue"),
@@ -62,8 +66,8 @@ def warehouse_run_window(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    start: str = "2024-04-01",
-    end: str = "2024-06-30",
+    start: str = QUARTER_START,
+    end: str = QUARTER_END,
     all_time: bool = False,
 ) -> DataFrame:
     """The gated run for the orders placed from ``start`` to ``end``, unless ``all_time`` is switched on."""
@@ -71,6 +75,24 @@ def warehouse_run_window(
     return run_warehouse(Warehouse(spark, warehouse_dir), Export(spark, data_dir), **window).report()
 
 
+def warehouse_run_quarantined(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the warehouse with its bad rows moved to quarantine, so that the marts get built from the clean ones."""
+    return run_warehouse(Warehouse(spark, warehouse_dir), Export(spark, data_dir), quarantine=True).report()
+
+
+def warehouse_run_chaos(
+    spark: SparkSession,
+    data_dir: str,
+    percent: float = 5,
+    seed: int = 42,
+    start: str = QUARTER_START,
+    end: str = QUARTER_END,
+) -> DataFrame:
+    """Rehearse a failure: spoil some sizes, run a trial warehouse on them, and show what the checks hold back."""
+    spoiled = SpoiledSource(Export(spark, data_dir), percent, seed)
+    return run_warehouse(Warehouse(spark), spoiled, start=start, end=end).outcomes().drop("start")
+
+
 def warehouse_run_resume(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
     """Continue the warehouse's latest run from where it was stopped, and show which start built each asset."""
     run = resume_run(Run.latest(Warehouse(spark, warehouse_dir)), Export(spark, data_dir))
@@ -136,9 +158,9 @@ def _adopt_raw_layer(warehouse: Warehouse, export: Export) -> None:
 
 def _store_missing(assets: list[Asset], warehouse: Warehouse, export: Export) -> None:
     """Give a job the stored tables that it starts from, unchecked, where the warehouse lacks them."""
-    tables = derived_tables(export)
-    missing = [table for asset in assets if not (table := warehouse.table(asset.name)).exists]
-    in_parallel(warehouse.spark, lambda table: table.replace(tables(table.name)), missing)
+    missing = [asset for asset in assets if not warehouse.table(asset.name).exists]
+    tables = derived_tables(export, building=missing)
+    in_parallel(warehouse.spark, lambda asset: warehouse.table(asset.name).replace(tables(asset.name)), missing)
 
 
 def _per_asset(warehouse: Warehouse, figures: dict[str, tuple[str, Column]], name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Interval
-from tallyhouse.plans.assets import Asset, Tables, select_assets, within
+from tallyhouse.plans.assets import Asset, Tables, quarantining, select_assets, with_variant_sales, within
 from tallyhouse.sources.export import Source
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -61,9 +61,7 @@ class Run:
         files, names = self.warehouse.files, {asset.name for asset in assets}
         number = len(files.names_in(f"{self.folder}/starts")) + 1
         files.publish_text(f"{self.folder}/starts/{number}", datetime.now(UTC).isoformat())
-
-        def tables(name: str) -> DataFrame:
-            return self.warehouse.read(name) if name in names else upstream(name)
+        tables = with_variant_sales(lambda name: self.warehouse.read(name) if name in names else upstream(name), assets)
 
         def finish(asset: Asset, dependencies: list[Future[str]]) -> str:
             statuses = [dependency.result() for dependency in dependencies]
@@ -133,15 +131,16 @@ def run_warehouse(
     start: str | None = None,
     end: str | None = None,
     gated: bool = True,
+    quarantine: bool = False,
 ) -> Run:
     """Run all assets, one ``layer`` or the ``names`` given; for all orders, or those from ``start`` to ``end``.
 
     Only raw assets need a ``source``. Any other input that the run does not build is read from the warehouse
-    as it stands.
+    as it stands. With ``quarantine``, bad rows are moved out of a staging table instead of failing it.
     """
     run = Run(warehouse)
     selected = [asset.name for asset in select_assets(layer, names)]
-    request = {"assets": selected, "start": start, "end": end, "gated": gated}
+    request = {"assets": selected, "start": start, "end": end, "gated": gated, "quarantine": quarantine}
     warehouse.files.publish_text(f"{run.folder}/request.json", json.dumps(request))
     return resume_run(run, source)
 
@@ -159,4 +158,5 @@ def resume_run(run: Run, source: Source | None = None) -> Run:
 
     request = json.loads(run.warehouse.files.read_text(f"{run.folder}/request.json"))
     interval = Interval.parse(request["start"], request["end"]) if request["start"] or request["end"] else None
-    return run.start(within(interval, select_assets(names=request["assets"])), upstream, request["gated"])
+    assets = within(interval, select_assets(names=request["assets"]))
+    return run.start(quarantining(assets) if request["quarantine"] else assets, upstream, request["gated"])

@@ -78,18 +78,24 @@ def check_columns(table_name: str, rows: DataFrame, rules: ColumnRules) -> DataF
 
 @dataclass(frozen=True)
 class CustomCheck:
-    """A query over the tables named in ``inputs`` that gives one number, and the number it should give."""
+    """A query over the tables named in ``inputs`` that gives one number, and the number it should give.
+
+    If single rows are to blame for a failure, ``culprits`` is a query over the same tables for their keys, and
+    ``column`` names where their fault lies.
+    """
 
     table_name: str
     name: str
     inputs: tuple[str, ...]
     query: Callable[..., DataFrame]
     expected: int = 0
+    column: str | None = None
+    culprits: Callable[..., DataFrame] | None = None
 
     def run(self, tables: Callable[[str], DataFrame]) -> DataFrame:
         answer = self.query(*map(tables, self.inputs)).toDF("actual")
         named = answer.select(
-            F.lit(None).cast("string").alias("column_name"),
+            F.lit(self.column).cast("string").alias("column_name"),
             F.lit(self.name).alias("check_name"),
             F.lit(None).cast("bigint").alias("rows_checked"),
             F.col("actual").cast("bigint"),

@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.shop import has_invalid_size
+from tallyhouse.functions.dates import parse_instant
 from tallyhouse.operators.keys import union_all
 from tallyhouse.plans.assets import WAREHOUSE_ASSETS, Asset, open_tables, select_assets
-from tallyhouse.quality import rules, sizes
+from tallyhouse.quality import arrival, rules, sizes, suspects
 from tallyhouse.quality.profile import column_profile
 from tallyhouse.quality.quarantine import split_table, with_failed_checks
 from tallyhouse.scratch import materialize
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.export import EXPORT_NAMES
+from tallyhouse.sources.export import COPIED_AT, EXPORT_NAMES, Export
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -29,7 +29,7 @@ def check_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_mart_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the column checks declared on the marts."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, building=select_assets("mart"))
     declared = {asset.name: asset.rules for asset in select_assets("mart") if asset.rules}
     # A mart is scanned once per unique column and once more, but should be computed only once.
     marts = dict(zip(declared, in_parallel(spark, lambda name: materialize(tables(name)), declared)))
@@ -73,6 +73,29 @@ def check_formats_and_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.check_tables(open_tables(spark, data_dir), rules.FORMATS).drop("rows_checked")
 
 
+def check_feed_against_copy(spark: SparkSession, data_dir: str, copied_at: str = COPIED_AT) -> DataFrame:
+    """Check that replaying an export's feed of order versions gives the orders as they were copied."""
+    export = Export(spark, data_dir)
+    return arrival.feed_against_copy(export.read("orders"), export.read("order_changes"), parse_instant(copied_at))
+
+
+def order_entry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many days orders take to be entered in full, and so how far back a reload has to reach."""
+    tables = open_tables(spark, data_dir)
+    return arrival.entry_delays(tables("raw.orders"), tables("raw.order_items"))
+
+
+def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that seem to have been sent twice, and whether their totals and lines agree."""
+    tables = open_tables(spark, data_dir)
+    return suspects.duplicate_orders(tables("stg.orders"), tables("stg.order_items"))
+
+
+def line_price_outliers(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFrame:
+    """List the lines whose price is ``factor`` times off their variant's usual one, such as a slipped decimal point."""
+    return suspects.price_outliers(open_tables(spark, data_dir)("stg.order_items"), factor)
+
+
 def bad_variant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the variants behind a failed size check, so that they can be repaired."""
     tables = open_tables(spark, data_dir)
@@ -101,13 +124,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, warehouse_dir: str |
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
 
     def split(asset: Asset) -> DataFrame:
-        rows = tables(asset.name)
-        if asset.name == "stg.product_variants":
-            sized = sizes.with_category(rows, tables("stg.products"), "left")
-            flagged = with_failed_checks(sized, asset.rules, {"size:variant_sizes": has_invalid_size()})
-        else:
-            flagged = with_failed_checks(rows, asset.rules)
-        bad = split_table(flagged.select(*rows.columns, "failed_checks"), asset.name.removeprefix("stg."), warehouse)
+        bad = split_table(asset.flag(*map(tables, asset.inputs)), asset.name.removeprefix("stg."), warehouse)
         return bad.select(F.lit(asset.name).alias("table_name"), bad[0].alias("row_id"), "failed_checks")
 
     return union_all(in_parallel(spark, split, select_assets("staging")))

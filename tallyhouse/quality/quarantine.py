@@ -7,10 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keys import count_repeats
-from tallyhouse.quality.checks import ColumnRules
-from tallyhouse.scratch import materialize
-from tallyhouse.session import together
+from tallyhouse.operators.keys import count_repeats, hot_keys
+from tallyhouse.quality.checks import UNIQUE, ColumnRules
+from tallyhouse.session import in_parallel, together
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -19,30 +18,43 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(conditions[label], label) for label in sorted(conditions)))
 
 
-def with_failed_checks(rows: DataFrame, rules: ColumnRules, more: Mapping[str, Column] | None = None) -> DataFrame:
-    """Add ``failed_checks``, which lists what the row breaks as ``column:check``, and any of ``more``.
+def with_failed_checks(rows: DataFrame, rules: ColumnRules, culprits: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``failed_checks``, which lists what the row breaks as ``column:check``.
 
-    Every row that shares a unique value is marked, the first too, since nothing says which one is right.
+    ``culprits`` gives further labels, each with the distinct keys of the rows that it applies to. Every row that
+    shares a unique value is marked, the first too, since nothing says which one is right.
     """
-    flagged, breaches = rows, dict(more or {})
-    for column, column_rules in rules.items():
-        for rule in column_rules:
-            if rule.breach is not None:
-                breaches[f"{column}:{rule.name}"] = rule.breach(F.col(column))
-            elif count_repeats(rows, column).collect()[0].repeats:
-                # Counting is far cheaper than finding the repeated values, and usually there are none.
-                repeated = materialize(rows.groupBy(column).count().where("count > 1"))
-                flagged = flagged.join(repeated.withColumnRenamed("count", f"_copies_{column}"), column, "left")
-                breaches[f"{column}:{rule.name}"] = F.col(f"_copies_{column}").isNotNull()
+    declared = [(column, rule) for column, column_rules in rules.items() for rule in column_rules]
+    breaches = {f"{column}:{rule.name}": rule.breach(F.col(column)) for column, rule in declared if rule is not UNIQUE}
+    unique = [column for column, rule in declared if rule is UNIQUE]
+    found = in_parallel(rows.sparkSession, lambda column: _repeated_values(rows, column), unique)
+    repeated = {f"{column}:{UNIQUE.name}": values for column, values in zip(unique, found) if values is not None}
+    flagged = rows
+    for label, keys in (repeated | dict(culprits)).items():
+        flagged = flagged.join(keys.withColumn(label, F.lit(True)), keys.columns, "left")
+        breaches[label] = F.col(label)
     return flagged.select(*rows.columns, labels_where(breaches).alias("failed_checks"))
 
 
+def clean_rows(flagged: DataFrame) -> DataFrame:
+    return flagged.where("failed_checks = ''").drop("failed_checks")
+
+
+def bad_rows(flagged: DataFrame) -> DataFrame:
+    return flagged.where("failed_checks <> ''")
+
+
 def split_table(flagged: DataFrame, table: str, warehouse: Warehouse) -> DataFrame:
     """Write ``clean.<table>`` and ``quarantine.<table>``, and return the latter."""
-    is_clean = F.col("failed_checks") == ""
     _, quarantined = together(
         warehouse.spark,
-        lambda: warehouse.table(f"clean.{table}").replace(flagged.where(is_clean).drop("failed_checks")),
-        lambda: warehouse.table(f"quarantine.{table}").replace(flagged.where(~is_clean)),
+        lambda: warehouse.table(f"clean.{table}").replace(clean_rows(flagged)),
+        lambda: warehouse.table(f"quarantine.{table}").replace(bad_rows(flagged)),
     )
     return quarantined
+
+
+def _repeated_values(rows: DataFrame, column: str) -> DataFrame | None:
+    """Counting is far cheaper than finding the repeated values, and usually there are none."""
+    (counted,) = count_repeats(rows, column).collect()
+    return hot_keys(rows, [column], limit=1) if counted.repeats else None

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.shop import LETTER_SIZES, SHOE_SIZES, has_invalid_size, is_shoe
+from tallyhouse.layers import staging
+from tallyhouse.sources.export import Source
 
 # Two primes that scatter ids and seeds over ten thousand slots, a hundredth of a percent each.
 ID_MULTIPLIER, SEED_MULTIPLIER, SLOTS = 7919, 104729, 10_000
@@ -14,13 +18,17 @@ ID_MULTIPLIER, SEED_MULTIPLIER, SLOTS = 7919, 104729, 10_000
 def invalid_variants(variants: DataFrame, products: DataFrame) -> DataFrame:
     """The staged variants whose size does not suit their category, with the kind of size that would."""
     return (
-        with_category(variants, products)
+        _with_category(variants, products)
         .where(has_invalid_size())
         .withColumn("expected", F.when(is_shoe(), "numeric").otherwise("letter"))
         .select("variant_id", "variant_sku", "product_id", "category", "size", "expected")
     )
 
 
+def invalid_ids(variants: DataFrame, products: DataFrame) -> DataFrame:
+    return invalid_variants(variants, products).select("variant_id").distinct()
+
+
 def count_invalid(variants: DataFrame, products: DataFrame) -> DataFrame:
     return invalid_variants(variants, products).selectExpr("count(*)")
 
@@ -28,7 +36,7 @@ def count_invalid(variants: DataFrame, products: DataFrame) -> DataFrame:
 def invalid_by_category(variants: DataFrame, products: DataFrame) -> DataFrame:
     """How many variants each category has, and how many of them have an invalid size."""
     return (
-        with_category(variants, products)
+        _with_category(variants, products)
         .groupBy("category")
         .agg(F.count("*").alias("variants"), F.count_if(has_invalid_size()).alias("invalid"))
     )
@@ -46,16 +54,32 @@ def spoil_sizes(raw_variants: DataFrame, products: DataFrame, percent: float, se
     slot = F.pmod(F.pmod("id", F.lit(SLOTS)) * ID_MULTIPLIER + seed * SEED_MULTIPLIER % SLOTS, F.lit(SLOTS))
     wrong_size = F.when(is_shoe(), _pick(LETTER_SIZES)).otherwise(_pick(SHOE_SIZES))
     return (
-        with_category(raw_variants, products, "left")
+        _with_category(raw_variants, products, "left")
         .withColumn("old_size", F.col("size"))
         .withColumn("injected", F.col("category").isNotNull() & (slot < round(percent * SLOTS / 100)))
         .withColumn("size", F.when(F.col("injected"), wrong_size).otherwise(F.col("size")))
     )
 
 
+@dataclass(frozen=True)
+class SpoiledSource:
+    """The tables of ``source``, with the sizes of about ``percent`` of its variants spoiled."""
+
+    source: Source
+    percent: float
+    seed: int
+
+    def read(self, table: str) -> DataFrame:
+        rows = self.source.read(table)
+        if table != "product_variants":
+            return rows
+        products = staging.products(self.source.read("products"))
+        return spoil_sizes(rows, products, self.percent, self.seed).select(*rows.columns)
+
+
 def _pick(sizes: tuple[str, ...]) -> Column:
     return F.get(F.lit(list(sizes)), F.pmod("id", F.lit(len(sizes))).cast("int"))
 
 
-def with_category(variants: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+def _with_category(variants: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     return variants.join(products.select("product_id", "category"), "product_id", how)

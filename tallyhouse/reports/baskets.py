@@ -12,14 +12,14 @@ from tallyhouse.operators.pagerank import rank_items
 
 
 def paid_baskets(sales: Sales) -> Baskets:
-    return Baskets(sales.paid_products(), "order_id", "product_id")
+    return Baskets.of(sales.paid_products(), "order_id", "product_id", lines=sales.items)
 
 
 def bought_together(sales: Sales, min_baskets: int) -> DataFrame:
     """Pairs of products with their lift: how much more often they meet than they would by chance."""
     baskets = paid_baskets(sales)
     support = baskets.support()
-    all_baskets = baskets.members.agg(F.count_distinct("basket").cast("double")).scalar()
+    all_baskets = baskets.count().scalar().cast("double")
     return (
         baskets.pairs(min_baskets)
         .toDF("product_a", "product_b", "baskets_both")

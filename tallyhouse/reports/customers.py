@@ -11,7 +11,7 @@ from tallyhouse.functions.amounts import MONEY, ratio, sum_money
 from tallyhouse.functions.dates import MICROS_PER_DAY, micros_between, months_apart, utc_day, utc_month
 from tallyhouse.functions.shop import age_group, is_paid
 from tallyhouse.layers.sales import known, purchases_by_customer
-from tallyhouse.operators.ordering import HotGroups, slice_table, with_middle, with_previous, with_running_totals
+from tallyhouse.operators.ordering import SlicedWindows, Windows, per_group
 from tallyhouse.reports.kpis import with_lifetime_value
 from tallyhouse.scratch import materialize
 
@@ -52,8 +52,7 @@ def _score_thresholds(rows: DataFrame, measures: Mapping[str, Column]) -> DataFr
     """The exact lowest value that earns each score: at most five rows per measure."""
     values = rows.select(*(value.cast(MONEY).alias(name) for name, value in measures.items()))
     counted = values.unpivot([], None, "measure", "value").groupBy("measure", "value").count()
-    sliced = slice_table(counted, ["measure", "value"])
-    ranked = with_running_totals(sliced, ["measure"], ["value"], {"seen": F.col("count")})
+    ranked = SlicedWindows(["measure"]).with_running_totals(counted, ["value"], {"seen": F.col("count")})
     score = F.expr(f"1 + {TOP_SCORE} * (seen - count) div seen_overall")
     return ranked.groupBy("measure", score).agg(F.min("value"))
 
@@ -82,12 +81,46 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def lifecycle(customers: DataFrame, orders: DataFrame, lapse_months: int) -> DataFrame:
+    """How the base of ``active`` customers, who have bought within ``lapse_months``, changes from month to month.
+
+    A month's buyer is ``new``, ``retained`` if still active, or else ``won_back``. A customer has ``lapsed`` in the
+    month in which that time runs out. The series ends with the last month that had a buyer.
+    """
+    months = orders.where(is_paid()).select("customer_id", utc_month("order_date").alias("month")).distinct()
+    # The window holds at most one row per month.
+    by_time, month = Window.partitionBy("customer_id").orderBy("month"), F.col("month")
+    gaps = {
+        "since": months_apart(F.lag(month).over(by_time), month),
+        "until": months_apart(month, F.lead(month).over(by_time)),
+    }
+    # Purchases that are alike are counted together before each is spread over the months that it keeps alive.
+    alike = known(months, customers).withColumns(gaps).groupBy(
+        "month",
+        F.expr(f"since <= {lapse_months} AS was_active"),
+        F.expr(f"least(until - 1, {lapse_months}) AS reach"),
+    )
+    spread = alike.count().withColumn("later", F.explode(F.sequence(F.lit(0), "reach")))
+    states = {
+        "new": "later = 0 AND was_active IS NULL",
+        "retained": "later = 0 AND was_active",
+        "won_back": "later = 0 AND NOT was_active",
+        "lapsed": f"later = {lapse_months}",
+        "active": f"later < {lapse_months}",
+    }
+    counts = (F.expr(f"sum(if({condition}, count, 0))").alias(name) for name, condition in states.items())
+    series = materialize(spread.groupBy(F.add_months("month", "later").alias("month")).agg(*counts))
+    return series.where(month <= series.where("new + retained + won_back > 0").agg(F.max("month")).scalar())
+
+
 def purchase_intervals(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The first, mean, exact median and longest wait between the orders of each repeat customer, in days."""
     paid = orders.where(is_paid()).select("customer_id", "order_date", "order_id")
-    keys, by_time, by_gap = ["customer_id"], ["order_date", "order_id"], ["gap", "order_id"]
-    hot = HotGroups.of(paid, keys)
-    repeats = with_previous(hot.slice(paid, by_time), keys, by_time, "order_date", "previous")
+    return known(per_group(paid, ["customer_id"], _waits), customers)
+
+
+def _waits(paid: DataFrame, windows: Windows) -> DataFrame:
+    repeats = windows.with_previous(paid, ["order_date", "order_id"], "order_date", "previous")
     gaps = repeats.where("previous IS NOT NULL").withColumn("gap", micros_between("previous", "order_date"))
     figures = {
         "first_gap_days": micros_between(F.min("previous"), F.min("order_date")),
@@ -96,5 +129,5 @@ def purchase_intervals(customers: DataFrame, orders: DataFrame) -> DataFrame:
         "max_gap_days": F.max("gap"),
     }
     in_days = [(micros / MICROS_PER_DAY).alias(name) for name, micros in figures.items()]
-    marked = with_middle(hot.slice(gaps, by_gap), keys, by_gap, F.lit(1))
-    return known(marked.groupBy(*keys).agg((F.count("*") + 1).alias("paid_orders"), *in_days), customers)
+    marked = windows.with_middle(gaps, ["gap", "order_id"], F.lit(1))
+    return marked.groupBy("customer_id").agg((F.count("*") + 1).alias("paid_orders"), *in_days)

@@ -7,6 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.amounts import or_zero, sum_money
+from tallyhouse.layers.sales import purchases_by_customer
 from tallyhouse.operators.components import components, edges_on
 from tallyhouse.operators.keys import lookup_by
 
@@ -16,20 +18,48 @@ IDENTIFYING = (["email"], ["full_name", "country", "age"])
 
 def account_clusters(raw_customers: DataFrame) -> DataFrame:
     """Follow links between accounts to any depth, and name each cluster after its smallest id."""
+    linked = _linked_accounts(raw_customers)
+    sizes = lookup_by(linked, ["cluster_id"], (F.count("*") + 1).alias("size"))
+    sized = _with_cluster(raw_customers, linked).join(sizes, "cluster_id", "left")
+    return sized.selectExpr("customer_id", "cluster_id", "coalesce(size, 1) AS cluster_size")
+
+
+def lifetime_value_by_person(raw_customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The paid orders and revenue of every person over all their accounts, those without an email too.
+
+    A ``hidden_repeater`` has bought several times, but never twice from one account.
+    """
+    return (
+        _with_cluster(raw_customers, _linked_accounts(raw_customers))
+        .join(purchases_by_customer(orders), "customer_id", "left")
+        .groupBy(F.col("cluster_id").alias("person_id"))
+        .agg(
+            F.count("*").alias("accounts"),
+            or_zero(F.sum("paid_orders")).alias("paid_orders"),
+            sum_money("revenue").alias("revenue"),
+            F.min("first_order_date").alias("first_order_date"),
+            F.max("last_order_date").alias("last_order_date"),
+            F.expr("count(paid_orders) > 1 AND max(paid_orders) = 1 AS hidden_repeater"),
+        )
+    )
+
+
+def _linked_accounts(raw_customers: DataFrame) -> DataFrame:
+    """The ``cluster_id`` of each ``customer_id`` that is not the smallest of its cluster."""
+    email = F.trim("email", F.lit(" \t"))
+    # Only ASCII letters are lowered: in an address, other characters differ by case. Few addresses need it at all.
+    lowered = F.when(email.rlike("[A-Z]"), F.translate(email, ascii_uppercase, ascii_lowercase)).otherwise(email)
     accounts = raw_customers.select(
         F.col("id").alias("node"),
-        # Only ASCII letters are lowered: in an address, other characters differ by case.
-        F.translate(F.trim("email", F.lit(" \t")), ascii_uppercase, ascii_lowercase).alias("email"),
+        F.when(email != "", lowered).alias("email"),
         "full_name",
         F.trim("country").alias("country"),
         "age",
-    ).replace("", None, ["email"])
-    by_email, by_details = (edges_on(accounts, "node", keys) for keys in IDENTIFYING)
-    linked = components(by_email.union(by_details))
-    sizes = lookup_by(linked, ["root"], (F.count("*") + 1).alias("size"))
-    return (
-        accounts.join(linked, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-        .join(sizes, "root", "left")
-        .selectExpr("node AS customer_id", "root AS cluster_id", "coalesce(size, 1) AS cluster_size")
     )
+    by_email, by_details = (edges_on(accounts, "node", keys) for keys in IDENTIFYING)
+    return components(by_email.union(by_details)).toDF("customer_id", "cluster_id")
+
+
+def _with_cluster(raw_customers: DataFrame, linked: DataFrame) -> DataFrame:
+    accounts = raw_customers.selectExpr("id AS customer_id").join(linked, "customer_id", "left")
+    return accounts.withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))

@@ -1,6 +1,7 @@
 """Jobs that answer a business question. They write nothing.
 
 ``data_dir`` is a warehouse, whose stored tables are read, or an export, which is then staged on the fly.
+Reports on the feed of order versions need an export.
 """
 
 from __future__ import annotations
@@ -9,9 +10,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import parse_instant
+from tallyhouse.layers.history import status_history
 from tallyhouse.layers.sales import Sales
 from tallyhouse.plans.assets import open_tables
-from tallyhouse.reports import baskets, customers, estimates, identity, kpis, products, revenue
+from tallyhouse.reports import baskets, bridges, customers, estimates, fulfillment, identity, kpis, products, revenue
+from tallyhouse.sources.export import COPIED_AT, Export
 
 
 def kpi_aov_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +75,27 @@ def reconcile_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.reconciliation(_sales(spark, data_dir))
 
 
+def revenue_restatement_monthly(spark: SparkSession, data_dir: str, copied_at: str = COPIED_AT) -> DataFrame:
+    """Show how the changes since the last full copy restate each month's revenue, and for what reasons."""
+    export = Export(spark, data_dir)
+    return bridges.restatement(export.read("orders"), export.read("order_changes"), parse_instant(copied_at))
+
+
+def profit_bridge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each category's change in profit from month to month into volume, price and assortment."""
+    return bridges.profit_bridge(_sales(spark, data_dir))
+
+
+def order_fulfillment_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's orders were paid, shipped or cancelled, and how long that took."""
+    return fulfillment.weekly_funnel(Export(spark, data_dir).read("order_changes"))
+
+
+def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders wait for payment, and how many for shipment, at the end of each day."""
+    return fulfillment.daily_backlog(status_history(Export(spark, data_dir).read("order_changes")))
+
+
 def segment_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, buyers and revenue by country and age band, with all subtotals."""
     return customers.segment_cube(*_customers_and_orders(spark, data_dir))
@@ -86,6 +111,13 @@ def cohort_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(*_customers_and_orders(spark, data_dir))
 
 
+def customer_lifecycle_monthly(spark: SparkSession, data_dir: str, lapse_months: int = 3) -> DataFrame:
+    """Count each month's new, retained, won back and lapsed customers, and the active base that they add up to."""
+    if lapse_months < 1:
+        raise ValueError(f"lapse_months must be at least 1, not {lapse_months}")
+    return customers.lifecycle(*_customers_and_orders(spark, data_dir), lapse_months)
+
+
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each repeat customer waits between purchases."""
     return customers.purchase_intervals(*_customers_and_orders(spark, data_dir))
@@ -96,6 +128,12 @@ def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return identity.account_clusters(open_tables(spark, data_dir)("raw.customers"))
 
 
+def person_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value per person rather than per account, showing the repeat buyers that several accounts hide."""
+    tables = open_tables(spark, data_dir)
+    return identity.lifetime_value_by_person(tables("raw.customers"), tables("stg.orders"))
+
+
 def product_dashboard_top(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each month's best products per category, with their share and last month's place."""
     return products.monthly_leaders(_sales(spark, data_dir), count)

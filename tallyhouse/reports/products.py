@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import or_zero, price_of, ratio, sum_money
 from tallyhouse.functions.dates import utc_day, utc_month
 from tallyhouse.layers.sales import Sales, roll_up
-from tallyhouse.operators.ordering import HotGroups, slice_table, top_per_group, with_middle, with_running_totals
+from tallyhouse.operators.ordering import SlicedWindows, Windows, per_group, top_per_group
 from tallyhouse.scratch import materialize
 
 # A product is in class A, or else B, while those ahead of it make up less than this percentage of revenue.
@@ -46,7 +46,7 @@ def abc_classes(sales: Sales) -> DataFrame:
     totals = {"position": F.lit(1), "so_far": F.col("revenue")}
     ahead, overall = (F.col("so_far") - F.col("revenue")) * 100, F.col("so_far_overall")
     abc_class = F.when(ahead < overall * CLASS_A_PERCENT, "A").when(ahead < overall * CLASS_B_PERCENT, "B")
-    return with_running_totals(slice_table(products, order), [], order, totals).select(
+    return SlicedWindows([]).with_running_totals(products, order, totals).select(
         "product_id",
         "revenue",
         "position",
@@ -64,11 +64,13 @@ def price_realization(sales: Sales) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue"))
     )
     prices = sales.variants.select("variant_id", "product_id", "selling_price", "manufacturing_price")
-    priced, order = materialize(price_points.join(prices, "variant_id")), ["unit_price", "variant_id"]
-    sliced = HotGroups.of(priced, ["product_id"]).slice(priced, order)
+    return per_group(materialize(price_points.join(prices, "variant_id")), ["product_id"], _realized)
+
+
+def _realized(price_points: DataFrame, windows: Windows) -> DataFrame:
     revenue, list_value = sum_money("revenue"), sum_money(price_of("units", "selling_price"))
     return (
-        with_middle(sliced, ["product_id"], order, F.col("lines"))
+        windows.with_middle(price_points, ["unit_price", "variant_id"], F.col("lines"))
         .groupBy("product_id")
         .agg(
             F.sum("lines").alias("line_count"),

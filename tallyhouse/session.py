@@ -14,8 +14,14 @@ Result = TypeVar("Result")
 
 # Results do not depend on any of these settings; speed does.
 SQL_DEFAULTS = {
-    # Split a skewed join partition even if that costs the next step a shuffle of its own.
+    # Split a skewed join partition early, and even if that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Join without sorting where the shuffle shows that every partition of one side is at most this large.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # These tables pack some 100,000 rows into a megabyte, which is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Sketches are kept per day or per month and category, which is more groups than the default of 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The default, INT96, has no statistics, so a filter on time could never skip a row group.
@@ -25,6 +31,10 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression slows down declaring a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates several hundred classes and every micro-batch the same ones again; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Streams run in copies of the session, which would otherwise each compile that code for themselves.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.tables import Table, no_rows_sql
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def register_tables(warehouse: Warehouse, names: Iterable[str] | None = None) -> None:
@@ -35,10 +36,10 @@ def may_use(text: str, table_name: str) -> bool:
 
 def _view_of(table: Table) -> str:
     # One pattern for all of the table's own folders keeps the view a single scan.
-    own = [folder for folder in table.version.folders if folder.startswith(f"{table.folder}/")]
-    paths = [folder for folder in table.version.folders if folder not in own]
+    own = [folder.path for folder in table.version.folders if folder.path.startswith(f"{table.folder}/")]
+    paths = [folder.path for folder in table.version.folders if folder.path not in own]
     if own:
         paths.append(table.folder + "/{" + ",".join(folder.removeprefix(f"{table.folder}/") for folder in own) + "}")
     columns = ", ".join(f"`{name}`" for name in table.schema.names)
     scans = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
-    return f"CREATE OR REPLACE VIEW {table.name} AS {scans or table.no_rows_sql}"
+    return f"CREATE OR REPLACE VIEW {table.name} AS {scans or no_rows_sql(table.schema)}"

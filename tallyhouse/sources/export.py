@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from typing import Any, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import with_defaults
+from tallyhouse.settings import BYTES_PER_BATCH
 from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.tables import Table
 
 # What the export calls the five operational tables. Feeds and batches keep their own names.
 EXPORT_NAMES = {
@@ -20,8 +21,8 @@ EXPORT_NAMES = {
     "order_items": "shop_order_items",
 }
 
-# Bounds one micro-batch, so that a stream catches up on a backlog in steps and commits after each.
-BATCH_SIZE_SETTING, DEFAULT_BATCH_SIZE = "spark.tallyhouse.maxBytesPerBatch", 256 * 2**30
+# The moment at which the five tables were copied, unless a job is told otherwise.
+COPIED_AT = "2025-01-01"
 
 
 class Source(Protocol):
@@ -43,11 +44,11 @@ class Export:
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of the files that are there and of those that arrive later."""
-        batch_size = self.spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))
+        batch_size = BYTES_PER_BATCH.of(self.spark)
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_size)
         # A file stream accepts a folder or a pattern, and only a pattern fits a single file as well.
         return reader.parquet(re.sub(r"\.parquet\Z", "{.parquet}", self.path(table)))
 
-    def seed(self, target: Table, table: str, **notes: Any) -> Table:
+    def seed(self, target: Table, table: str) -> Table:
         """Let a warehouse table that does not exist yet start as one of this export's. Nothing is copied."""
-        return target.adopt(self.path(table), SCHEMAS[table], **notes)
+        return target.adopt(self.path(table), SCHEMAS[table])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tallyhouse.scratch import materialized
+from tallyhouse.session import together
 from tallyhouse.sources.schemas import ID, INSTANT, SCHEMAS, TOTAL
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -67,8 +68,10 @@ def load_order_dump(lines: DataFrame, warehouse: Warehouse, table: str = "raw.ar
     with_verdict = parse_order_lines(lines)
     # Parsing is the costly part, so it happens once, and the text is kept only where it is needed.
     with materialized(with_verdict.withColumn("line", F.when(F.col("error").isNotNull(), F.col("line")))) as parsed:
-        good = warehouse.table(table).replace(parsed.where("error IS NULL").select(columns))
-        bad = warehouse.table("quarantine.order_dump").replace(
-            parsed.where("error IS NOT NULL").select("line_id", "file_name", "line", "error")
+        refused = parsed.where("error IS NOT NULL").select("line_id", "file_name", "line", "error")
+        good, bad = together(
+            warehouse.spark,
+            lambda: warehouse.table(table).replace(parsed.where("error IS NULL").select(columns)),
+            lambda: warehouse.table("quarantine.order_dump").replace(refused),
         )
     return good.unionByName(bad.select("line_id", "error"), allowMissingColumns=True)

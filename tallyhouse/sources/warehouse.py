@@ -1,63 +1,24 @@
-"""Named Parquet tables that change all at once.
-
-Spark's own overwrite deletes a table before it writes the new one, so a failed job leaves nothing to read,
-and a job cannot rewrite a table that it reads. Here every write goes to a new folder, and a small version
-file then names the folders that make up the table. Until that file exists, readers see the earlier table.
-
-A table has one writer at a time. Nothing is ever deleted; ``Table.unused_folders`` tells a retention job
-what it may remove.
-"""
+"""A warehouse: one folder, on any file system, that holds tables named ``layer.table``."""
 
 from __future__ import annotations
 
-import json
 import re
-import uuid
-from collections import Counter
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
-from functools import cached_property
-from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.files import Files
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import with_defaults
+from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
+from tallyhouse.sources.tables import Partitioning, Table
 
 TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*\.[a-z][a-z0-9_]*")
 
-# Up to this many partitions, every task may as well write a file to each, which saves a shuffle.
-FEW_PARTITIONS = 4
-MAX_FOLDERS_PER_PARTITION = 32
-
-# How many consecutive ids share a partition. Raise the setting so that a day's ids span only a few.
-ID_RANGE_SETTING, DEFAULT_ID_RANGE = "spark.tallyhouse.idsPerPartition", 10_000_000
-# Ranges wrap around after this many, so scattered ids cannot make a folder each.
-MAX_ID_PARTITIONS = 1024
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table.
-
-    ``folders`` gives the partition that each folder holds. ``notes`` is whatever must change together with
-    the rows, like the position in a feed.
-    """
-
-    number: int = 0
-    schema: dict[str, Any] | None = None
-    partition_by: str | None = None
-    folders: dict[str, str | None] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
+# Id ranges widen as the ids rise, so that the newest holds about one row in this many at any size of the table.
+RANGE_FRACTION = 32
 
 
 class Warehouse:
-    """The tables under one folder, named ``layer.table``."""
-
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         """Open the warehouse in ``folder``, or an empty trial warehouse that lasts as long as the application."""
         folder = str(folder or scratch_folder(spark))
@@ -65,16 +26,16 @@ class Warehouse:
         self.files = Files(spark, folder)
         self.folder = self.files.qualify(folder)
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        """A table whose rows are kept apart by the value of the SQL expression ``partition_by``, if given."""
+    def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         if not TABLE_NAME.fullmatch(name):
             raise ValueError(f"A table is named layer.table, in lower case: {name!r}")
-        return Table(self, name, partition_by)
+        return Table(self.spark, name, f"{self.folder}/{name.replace('.', '/')}", partitioning)
 
     def table_by_id(self, name: str, column: str) -> Table:
-        """A table in ranges of an id. Ids rise with time, so changes gather in the newest ranges."""
-        width = int(self.spark.conf.get(ID_RANGE_SETTING, str(DEFAULT_ID_RANGE)))
-        return self.table(name, f"pmod({column} div {width}, {MAX_ID_PARTITIONS})")
+        """A table that is kept in ranges of an id once it is large. Changes gather in the newest ranges."""
+        scale = IDS_PER_RANGE.of(self.spark) * RANGE_FRACTION
+        id_range = f"floor({RANGE_FRACTION} * ln(1 + greatest({column}, 0) / {scale}))"
+        return self.table(name, Partitioning("id_range", id_range, LARGE_TABLE_BYTES.of(self.spark)))
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -86,155 +47,3 @@ class Warehouse:
             for table in self.files.names_in(f"{self.folder}/{layer}")
         )
         return [name for name in names if TABLE_NAME.fullmatch(name) and self.table(name).exists]
-
-
-class Table:
-    """A table as of the moment it was first used, plus the writes made through this object."""
-
-    def __init__(self, warehouse: Warehouse, name: str, partition_by: str | None) -> None:
-        self.name = name
-        self.partition_by = partition_by
-        self.folder = f"{warehouse.folder}/{name.replace('.', '/')}"
-        self._spark = warehouse.spark
-        self._files = warehouse.files
-
-    @cached_property
-    def version(self) -> Version:
-        names = self._files.names_in(f"{self.folder}/versions")
-        if not names:
-            return Version(partition_by=self.partition_by)
-        return Version(**json.loads(self._files.read_text(f"{self.folder}/versions/{names[-1]}")))
-
-    @property
-    def exists(self) -> bool:
-        return self.version.number > 0
-
-    @property
-    def notes(self) -> dict[str, Any]:
-        return self.version.notes
-
-    @property
-    def schema(self) -> StructType:
-        if not self.exists:
-            raise LookupError(f"Table {self.name} has not been written yet.")
-        return StructType.fromJson(self.version.schema)
-
-    @property
-    def no_rows_sql(self) -> str:
-        """A query with the table's columns that the optimizer knows to be empty."""
-        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
-        return f"SELECT {', '.join(nulls)} WHERE false"
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only its rows of the given partitions."""
-        if partitions is None:
-            return self._scan(self.version.folders)
-        if not self._is_laid_out:
-            return self.read().where(self._partition.isin(*partitions))
-        return self._scan([folder for folder, held in self.version.folders.items() if held in partitions])
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions of this table to which ``rows`` belong."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
-
-    def create(self, schema: StructType) -> Table:
-        """Start as an empty table, unless there is one already."""
-        if not self.exists:
-            self._publish(schema, self.partition_by, {}, {})
-        return self
-
-    def adopt(self, path: str, schema: StructType, **notes: Any) -> Table:
-        """Start as the Parquet files at ``path``, without copying them, unless there is a table already."""
-        if not self.exists:
-            self._publish(schema, None, {Files(self._spark, path).qualify(path): None}, notes)
-        return self
-
-    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        self._publish(rows.schema, self.partition_by, self._write(rows), notes)
-        return self.read()
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` without touching the stored ones."""
-        rows, layout = self._conform(rows), self.partition_by if self._is_laid_out else None
-        self._publish(rows.schema, layout, self.version.folders | self._write(rows), self.notes | notes)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes: Any) -> None:
-        """Put ``rows`` in place of the given partitions. Files of the others are neither read nor written."""
-        rows = self._conform(rows)
-        kept = {folder: held for folder, held in self.version.folders.items() if held not in partitions}
-        if not self._is_laid_out:
-            # The stored files mix all partitions, so this one change has to sort the others out as well.
-            others = self.read().where(~self._partition.isin(*partitions))
-            rows, partitions, kept = rows.unionByName(others), {*partitions, *self.partitions_of(others)}, {}
-        written = self._write(rows, gather=len(partitions) > FEW_PARTITIONS) if partitions else {}
-        self._publish(rows.schema, self.partition_by, kept | written, self.notes | notes)
-
-    def merge(self, rows: DataFrame, key: str, replacing: DataFrame | None = None, **notes: Any) -> None:
-        """Put ``rows`` in place of the stored rows that have the same ``key``, which must decide the partition.
-
-        To delete as well, list the keys of ``rows`` and those to delete in ``replacing``. Both are read more
-        than once, so they should be stored.
-        """
-        keys = (rows if replacing is None else replacing).select(key)
-        touched = self.partitions_of(keys)
-        others = self.read(touched).join(keys, key, "left_anti")
-        self.replace_partitions(others.unionByName(self._conform(rows)), touched, **notes)
-
-    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
-        """Rewrite the partitions that appends have scattered over too many folders."""
-        crowded = [held for held, folders in Counter(self.version.folders.values()).items() if folders > max_folders]
-        if crowded:
-            self.replace_partitions(self.read(crowded), crowded)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of failed writes that the current version does not need."""
-        unused = []
-        for write in (f"{self.folder}/data/{name}" for name in self._files.names_in(f"{self.folder}/data")):
-            if not any(folder.startswith(write) for folder in self.version.folders):
-                unused.append(write)
-            elif write not in self.version.folders:
-                parts = (f"{write}/{name}" for name in self._files.names_in(write))
-                unused.extend(part for part in parts if part not in self.version.folders)
-        return unused
-
-    @property
-    def _is_laid_out(self) -> bool:
-        return self.version.partition_by == self.partition_by
-
-    @property
-    def _partition(self) -> Column:
-        if self.partition_by is None:
-            raise ValueError(f"Table {self.name} was opened without partitions.")
-        return F.expr(f"coalesce(nullif(string({self.partition_by}), ''), 'none')")
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return self._spark.sql(self.no_rows_sql)
-        return self._spark.read.schema(self.schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame, gather: bool = True) -> dict[str, str | None]:
-        """Write ``rows`` to new folders, which no reader sees yet."""
-        folder = f"{self.folder}/data/{uuid.uuid4().hex}"
-        if self.partition_by is None:
-            rows.write.parquet(folder)
-            return {folder: None}
-        rows = rows.withColumn("partition", self._partition)
-        # Rebalancing gathers each partition into few files, and still splits a busy one over many tasks.
-        (rows.hint("rebalance", "partition") if gather else rows).write.partitionBy("partition").parquet(folder)
-        return {f"{folder}/{name}": unquote(name.partition("=")[2]) for name in self._files.names_in(folder)}
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        if not self.exists:
-            return rows
-        rows = rows.select(*self.schema.names)
-        if rows.schema.simpleString() != self.schema.simpleString():
-            raise TypeError(f"{self.name} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}")
-        return rows
-
-    def _publish(
-        self, schema: StructType, partition_by: str | None, folders: dict[str, str | None], notes: dict[str, Any]
-    ) -> None:
-        version = Version(self.version.number + 1, schema.toNullable().jsonValue(), partition_by, folders, notes)
-        self._files.publish_text(f"{self.folder}/versions/{version.number:010}.json", json.dumps(asdict(version)))
-        self.version = version

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.operators.keys import superseding
-from tallyhouse.scratch import materialized
 from tallyhouse.sources.schemas import ID, SCHEMAS
 from tallyhouse.streaming.runner import Batch, Runner
 
@@ -16,12 +15,7 @@ LIVE_ORDERS = StructType([*SCHEMAS["orders"], StructField("last_change_id", ID)]
 def land_changes(changes: DataFrame, runner: Runner) -> DataFrame:
     """Append each change to ``raw.order_changes`` once, however often and however late it is delivered."""
     landed = runner.warehouse.table_by_id("raw.order_changes", "change_id").create(changes.schema)
-
-    def process(batch: Batch) -> None:
-        earlier = landed.read(landed.partitions_of(batch.rows))
-        batch.append(landed, batch.rows.dropDuplicates(["change_id"]).join(earlier, "change_id", "left_anti"))
-
-    runner.run("land_changes", changes, process)
+    runner.run("land_changes", changes, lambda batch: batch.append_new(landed, batch.rows, "change_id"))
     return landed.read()
 
 
@@ -33,10 +27,8 @@ def merge_changes(changes: DataFrame, orders_path: str, runner: Runner) -> DataF
     orders = runner.warehouse.table_by_id("raw.live_orders", "id").adopt(orders_path, LIVE_ORDERS)
 
     def process(batch: Batch) -> None:
-        stored = orders.read(orders.partitions_of(batch.rows))
-        winners = superseding(stored, batch.rows, "id", ["updated_at", "last_change_id"])
-        with materialized(winners.drop("replaced")) as newer:
-            batch.merge(orders, newer, "id")
+        winners = superseding(orders.read_near(batch.rows), batch.rows, "id", ["updated_at", "last_change_id"])
+        batch.merge(orders, winners.drop("replaced"), "id")
 
     versions = changes.withColumnRenamed("change_id", "last_change_id").select(*LIVE_ORDERS.names)
     runner.run("merge_changes", versions, process)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.amounts import money, or_zero
 from tallyhouse.functions.dates import MICROS_PER_HOUR, micros_between
-from tallyhouse.scratch import materialized
+from tallyhouse.session import together
 from tallyhouse.streaming.runner import Batch, Runner
 
 VERDICTS = """
@@ -31,14 +31,16 @@ def match_orders_with_lines(orders: DataFrame, items: DataFrame, runner: Runner,
     def process(batch: Batch) -> None:
         if batch.is_in(verdicts):
             return
-        touched = verdicts.partitions_of(batch.rows)
         new_orders = batch.rows.where("is_order").select(*headers.columns)
         new_lines = batch.rows.where("NOT is_order").select(*lines.columns)
-        known = verdicts.read(touched).unionByName(new_orders, allowMissingColumns=True)
-        picked_up = early.read(touched).join(new_orders, "order_id", "left_semi")
-        batch.append(early, new_lines.join(known, "order_id", "left_anti"))
-        with materialized(_revised(known, new_lines.unionByName(picked_up), within_hours)) as revised:
-            batch.merge(verdicts, revised, "order_id")
+        known = verdicts.read_near(batch.rows).unionByName(new_orders, allowMissingColumns=True)
+        picked_up = early.read_near(new_orders).join(new_orders, "order_id", "left_semi")
+        revised, _ = together(
+            runner.warehouse.spark,
+            lambda: verdicts.merged(_revised(known, new_lines.unionByName(picked_up), within_hours), "order_id"),
+            lambda: batch.append(early, new_lines.join(known, "order_id", "left_anti")),
+        )
+        revised.publish(batch=batch.id)
 
     both = headers.withColumn("is_order", F.lit(True)).unionByName(
         lines.withColumn("is_order", F.lit(False)), allowMissingColumns=True

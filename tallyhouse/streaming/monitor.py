@@ -9,10 +9,9 @@ from pyspark.sql.types import DateType, LongType
 from tallyhouse.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
 from tallyhouse.functions.shop import ORDER_STATUSES
 from tallyhouse.quality.quarantine import labels_where
-from tallyhouse.scratch import materialized
 from tallyhouse.session import together
 from tallyhouse.sources.schemas import schema_of
-from tallyhouse.streaming.runner import Batch, Runner
+from tallyhouse.streaming.runner import Batch, Runner, unseen
 
 
 def monitor_quality(changes: DataFrame, runner: Runner, late_after_hours: float) -> DataFrame:
@@ -34,20 +33,19 @@ def monitor_quality(changes: DataFrame, runner: Runner, late_after_hours: float)
     seen = runner.warehouse.table_by_id("state.checked_changes", "change_id").create(schema_of(change_id=LongType()))
 
     def process(batch: Batch) -> None:
-        earlier = seen.read(seen.partitions_of(batch.rows)).withColumn("is_new", F.lit(False))
-        distinct = batch.rows.groupBy(*judged.columns).agg(F.count("*").alias("copies"))
-        with materialized(distinct.join(earlier, "change_id", "left").fillna(True, ["is_new"])) as delivered:
-            increments = delivered.groupBy(utc_day("extracted_at").alias("extract_day")).agg(
-                F.sum("copies").alias("rows_received"),
-                *(F.count_if(F.col("is_new") & condition).alias(name) for name, condition in counted.items()),
-            )
-            together(
-                runner.warehouse.spark,
-                lambda: batch.add_up(counts, increments, ["extract_day"]),
-                lambda: batch.append(quarantine, delivered.where("is_new AND reasons <> ''")),
-            )
-            # Last, because a repeat of this batch must find the same changes new until the others have them.
-            batch.append(seen, delivered.where("is_new"))
+        if batch.is_in(seen):
+            return
+        marks = (condition.cast("int").alias(name) for name, condition in counted.items())
+        delivered = batch.rows.select("change_id", utc_day("extracted_at").alias("extract_day"), *marks)
+        fresh, _ = together(
+            runner.warehouse.spark,
+            lambda: seen.write(unseen(delivered, seen, "change_id")),
+            lambda: batch.append_new(quarantine, batch.rows.where("reasons <> ''"), "change_id"),
+        )
+        received = delivered.selectExpr("extract_day", "1 AS rows_received")
+        batch.add_up(counts, received.unionByName(fresh.rows, allowMissingColumns=True), ["extract_day"])
+        # Last, because a repeat of this batch must find the same changes new until the counts have them.
+        seen.extend(fresh, batch=batch.id)
 
     runner.run("monitor_quality", judged, process)
     return counts.read()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MICROS_PER_HOUR, micros_between
-from tallyhouse.scratch import materialized
 from tallyhouse.session import together
 from tallyhouse.streaming.runner import Batch, Runner
 
@@ -32,7 +31,7 @@ def alert_on_overdue_orders(changes: DataFrame, runner: Runner, allowed_hours: f
             lambda: batch.rows.selectExpr("max(unix_micros(coalesce(pending_since, resolved_at)))").first()[0],
             lambda: batch.append(milestones, _earliest(batch.rows)),
         )
-        if clock is None:
+        if clock is None or batch.is_in(alerts):
             return
         # An order is due if it has been pending since ``due_up_to`` or before.
         to_review, due_up_to, was_due_up_to = batch.rows, clock - allowed, alerts.notes.get("due_up_to")
@@ -43,9 +42,13 @@ def alert_on_overdue_orders(changes: DataFrame, runner: Runner, allowed_hours: f
         ids = to_review.select("order_id").distinct()
         is_due = pending_since <= F.timestamp_micros(F.lit(due_up_to))
         in_time = F.coalesce(micros_between(pending_since, "resolved_at") <= allowed, F.lit(False))
-        history = milestones.read(milestones.partitions_of(to_review)).join(ids, "order_id")
-        with materialized(_earliest(history)) as reviewed:
-            batch.merge(alerts, reviewed.where(is_due & ~in_time), "order_id", reviewed, due_up_to=due_up_to)
+        reviewed = _earliest(milestones.read_near(to_review).join(ids, "order_id"))
+        parts = together(
+            runner.warehouse.spark,
+            lambda: alerts.without_keys(ids),
+            lambda: alerts.write(reviewed.where(is_due & ~in_time)),
+        )
+        alerts.publish(*parts, batch=batch.id, due_up_to=due_up_to)
 
     runner.run("overdue_orders", sightings, process)
     return alerts.read()

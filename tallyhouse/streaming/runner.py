@@ -1,8 +1,8 @@
 """Running a stream into warehouse tables, exactly once.
 
 The feeds deliver rows weeks late and none may be dropped, so no watermark could ever release state. What a
-stream must remember is therefore kept in tables under ``state``, in id ranges, and a micro-batch reads only
-the ranges that it touches. Nothing accumulates in executor memory.
+stream must remember is therefore kept in tables under ``state``, and once those are large a micro-batch reads
+only the id ranges that it touches. Nothing accumulates in executor memory.
 
 After a stop, Spark repeats the unfinished micro-batch with the same id and rows. Every table notes the last
 id together with the rows that it wrote, so the repeat skips the tables that the first attempt had reached.
@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.functions.amounts import or_zero
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,14 @@ class Batch:
     def append(self, table: Table, rows: DataFrame) -> None:
         if not self.is_in(table):
             table.append(rows, batch=self.id)
-            table.compact()
 
-    def merge(self, table: Table, rows: DataFrame, key: str, replacing: DataFrame | None = None, **notes: int) -> None:
+    def append_new(self, table: Table, rows: DataFrame, key: str) -> None:
+        """Append one of ``rows`` for each ``key`` that the table does not have yet."""
+        self.append(table, unseen(rows, table, key))
+
+    def merge(self, table: Table, rows: DataFrame, key: str) -> None:
         if not self.is_in(table):
-            table.merge(rows, key, replacing, batch=self.id, **notes)
+            table.merged(rows, key).publish(batch=self.id)
 
     def add_up(self, table: Table, increments: DataFrame, keys: Sequence[str]) -> None:
         """Add to a table of totals, and drop the rows whose first total, a count, falls to zero.
@@ -45,8 +50,8 @@ class Batch:
         """
         if not self.is_in(table):
             totals = [column for column in table.schema if column.name not in keys]
-            sums = [F.sum(total.name).cast(total.dataType).alias(total.name) for total in totals]
-            added = table.read().unionByName(increments).groupBy(*keys).agg(*sums)
+            sums = [or_zero(F.sum(total.name)).cast(total.dataType).alias(total.name) for total in totals]
+            added = table.read().unionByName(increments, allowMissingColumns=True).groupBy(*keys).agg(*sums)
             table.replace(added.where(F.col(totals[0].name) != 0), batch=self.id)
 
 
@@ -66,3 +71,8 @@ class Runner:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def unseen(rows: DataFrame, table: Table, key: str) -> DataFrame:
+    """One of ``rows`` for each ``key`` that is not in ``table``."""
+    return rows.dropDuplicates([key]).join(table.read_near(rows), key, "left_anti")

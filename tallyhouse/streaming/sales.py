@@ -10,7 +10,6 @@ from tallyhouse.functions.amounts import STORED_TOTAL, non_negative, or_zero
 from tallyhouse.functions.dates import utc_day, utc_hour
 from tallyhouse.functions.shop import VERSION_ORDER, is_paid
 from tallyhouse.operators.keys import newest, superseding
-from tallyhouse.scratch import materialized
 from tallyhouse.streaming.runner import Batch, Runner
 
 DAILY_SALES = "sale_date date, orders_count bigint, paid_orders bigint, revenue decimal(38,2)"
@@ -33,12 +32,14 @@ def live_sales_daily(changes: DataFrame, runner: Runner) -> DataFrame:
     counted = runner.warehouse.table_by_id("state.counted_versions", "id").create(contributions.schema)
 
     def process(batch: Batch) -> None:
-        earlier = counted.read(counted.partitions_of(batch.rows)).join(batch.rows.select("id").distinct(), "id")
-        with materialized(superseding(newest(earlier, "id", VERSION_ORDER), batch.rows, "id", VERSION_ORDER)) as newer:
-            replaced = newer.where("replaced IS NOT NULL").select("replaced.*")
-            batch.add_up(daily, _signed(newer, 1).union(_signed(replaced, -1)), ["sale_date"])
-            # Last, because a repeat of this batch must find the same earlier versions until the totals have it.
-            batch.append(counted, newer)
+        if batch.is_in(counted):
+            return
+        earlier = counted.read_near(batch.rows).join(batch.rows.select("id").distinct(), "id")
+        newer = counted.write(superseding(newest(earlier, "id", VERSION_ORDER), batch.rows, "id", VERSION_ORDER))
+        replaced = newer.rows.select("replaced.*").where("id IS NOT NULL")
+        batch.add_up(daily, _signed(newer.rows, 1).union(_signed(replaced, -1)), ["sale_date"])
+        # Last, because a repeat of this batch must find the same earlier versions until the totals have it.
+        counted.extend(newer, batch=batch.id)
 
     runner.run("sales_daily", contributions, process)
     return daily.read()
@@ -56,12 +57,10 @@ def live_category_hourly(items: DataFrame, catalog: DataFrame, runner: Runner) -
     categories = catalog.select("variant_id", "category")
 
     def process(batch: Batch) -> None:
-        by_variant = batch.rows.groupBy("hour_start", "variant_id").agg(
-            F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum("total_price").alias("amount")
-        )
-        increments = by_variant.join(categories, "variant_id", "left").drop("variant_id")
-        batch.add_up(hourly, increments, ["hour_start", "category"])
+        batch.add_up(hourly, batch.rows.join(categories, "variant_id", "left"), ["hour_start", "category"])
 
-    lines = items.select(utc_hour("created_at").alias("hour_start"), "variant_id", "quantity", "total_price")
+    lines = items.withColumn("hour_start", utc_hour("created_at")).selectExpr(
+        "hour_start", "variant_id", "1 AS line_count", "quantity AS units", "total_price AS amount"
+    )
     runner.run("category_hourly", lines, process)
     return hourly.read()

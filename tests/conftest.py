@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
+from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward_shop import awkward_tables
 from tests.exports import write_export
@@ -22,6 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
+        # On tables this small, the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -47,6 +51,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def narrow_ranges(configure: Callable[[dict[str, object]], None]) -> None:
+    """Let tiny tables be kept as large ones are: in ranges of their id, here about ten wide."""
+    configure({LARGE_TABLE_BYTES.key: 0, IDS_PER_RANGE.key: 10})
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

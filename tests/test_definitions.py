@@ -1,5 +1,7 @@
 """Every job that SQL can state returns exactly what its definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.definitions import FILES, definition
@@ -7,8 +9,20 @@ from tallyhouse.jobs import JOBS
 from tests.comparison import ask, assert_same_rows
 
 
+@pytest.fixture(scope="module", params=["medium_shop", "awkward_shop", "empty_shop"])
+def comparisons(spark, request):
+    """Run the selected jobs on one shop, a few at a time: on so little data each would leave most cores idle."""
+    export = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if test.path == request.path}
+
+    def compare(name):
+        assert_same_rows(JOBS[name](spark, export), ask(export, definition(name)))
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(compare, name) for name in JOBS if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in FILES])
-@pytest.mark.parametrize("shop", ["medium_shop", "awkward_shop", "empty_shop"])
-def test_job_matches_its_definition(spark, request, shop, name):
-    export = request.getfixturevalue(shop)
-    assert_same_rows(JOBS[name](spark, export), ask(export, definition(name)))
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()

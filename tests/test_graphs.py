@@ -7,11 +7,12 @@ from itertools import combinations, pairwise, permutations
 import pytest
 
 from tallyhouse.definitions import definition
-from tallyhouse.operators.baskets import LISTED_SIZE_SETTING, Baskets
+from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.components import components
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.pagerank import rank_items
 from tallyhouse.reports.jobs import product_copurchase_rank
+from tallyhouse.settings import BROADCAST_SCORES, LISTED_BASKET_SIZE
 from tests.comparison import ask
 
 
@@ -25,9 +26,9 @@ def contents():
 
 @pytest.fixture(params=[4, 100], ids=["some_large", "all_listed"])
 def baskets(spark, configure, contents, request):
-    configure({LISTED_SIZE_SETTING: request.param})
+    configure({LISTED_BASKET_SIZE.key: request.param})
     rows = [(number, item) for number, items in enumerate(contents) for item in items]
-    return Baskets(spark.createDataFrame(rows, "order_id bigint, product_id bigint"), "order_id", "product_id")
+    return Baskets.of(spark.createDataFrame(rows, "order_id bigint, product_id bigint"), "order_id", "product_id")
 
 
 def counted_sets(contents, sizes, at_least):
@@ -61,7 +62,9 @@ def test_frequent_sets(baskets, contents):
     assert found == sorted(expected.items())
 
 
-def test_pagerank(baskets, contents):
+@pytest.mark.parametrize("broadcast_up_to", [0, 1000])
+def test_pagerank(baskets, contents, configure, broadcast_up_to):
+    configure({BROADCAST_SCORES.key: broadcast_up_to})
     assert sorted(rank_items(baskets, 0.85, 6).collect()) == plain_pagerank(contents, 6)
 
 
@@ -74,8 +77,12 @@ def test_products_are_ranked_over_their_paid_baskets(spark, request, shop):
 
 def test_a_basket_of_the_whole_catalogue_is_counted_without_its_billions_of_pairs(spark):
     everything = spark.range(100_000).selectExpr("0L AS order_id", "id AS product_id")
-    baskets = Baskets(everything.union(spark.range(2).selectExpr("1L", "id")), "order_id", "product_id")
-    assert baskets.pairs(2).collect() == [(0, 1, 2)]
+    # A hundred more large baskets, each of which shares its last product with the next.
+    wholesale = spark.range(1, 101).selectExpr("id", "explode(sequence(id * 250, id * 250 + 250))")
+    rows = everything.union(wholesale).union(spark.range(250, 252).selectExpr("-1L", "id"))
+    baskets = Baskets.of(rows, "order_id", "product_id")
+    assert baskets.pairs(3).collect() == [(250, 251, 3)]
+    assert baskets.pairs(2).count() == 100 * 251 * 250 // 2
     ranked = rank_items(baskets, 0.85, 1).selectExpr("min(neighbours)", "max(neighbours)", "sum(score)").first()
     assert ranked == (99_999, 99_999, pytest.approx(1))
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition
 from tallyhouse.jobs import JOBS
-from tallyhouse.operators.keys import count_repeats, lookup_by
-from tallyhouse.operators.ordering import HOT_GROUP_SETTING, SLICE, HotGroups, with_position
+from tallyhouse.operators.keys import count_repeats, lookup_by, with_membership
+from tallyhouse.operators.ordering import SLICE, SlicedWindows, per_group, with_position
+from tallyhouse.settings import HOT_GROUP_ROWS
 from tests.comparison import ask, assert_same_rows
 
 SLICING_JOBS = [
@@ -17,12 +18,13 @@ SLICING_JOBS = [
     "price_realization",
     "customer_rfm_scores",
     "product_abc_classes",
+    "line_price_outliers",
 ]
 
 
 @pytest.fixture
 def thin_slices(configure):
-    configure({HOT_GROUP_SETTING: 2, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({HOT_GROUP_ROWS.key: 2, "spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
 @pytest.mark.parametrize("name", SLICING_JOBS)
@@ -32,7 +34,12 @@ def test_results_carry_across_slices(spark, thin_slices, awkward_shop, name):
 
 def test_only_hot_groups_are_sliced_and_they_evenly(spark, thin_slices):
     rows = spark.range(2400).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    sizes = dict(HotGroups.of(rows, ["key"]).slice(rows, ["id"]).groupBy(SLICE).count().collect())
+
+    def slices(groups, windows):
+        is_sliced = isinstance(windows, SlicedWindows)
+        return windows.sliced(groups, ["id"]) if is_sliced else groups.withColumn(SLICE, F.lit(None))
+
+    sizes = dict(per_group(rows, ["key"], slices).groupBy(SLICE).count().collect())
     assert sizes.pop(None) == 1600
     assert max(sizes.values()) < 200
 
@@ -63,3 +70,12 @@ def test_repeats_are_exact_for_ids_of_any_size_and_sign(spark):
     filled = [value for value in values if value is not None]
     counted = count_repeats(spark.createDataFrame([(value,) for value in values], "id bigint"), "id").first()
     assert counted == (900, len(filled) - len(set(filled)))
+
+
+def test_membership_is_exact_for_ids_of_any_size_and_sign(spark):
+    chance = random.Random(4)
+    pool = [None, -(2**63), 2**63 - 1, *range(-130, 130), *(chance.getrandbits(62) for _ in range(50))]
+    held = {*pool[:3], *chance.sample(pool, 150)}
+    asked, table = (spark.createDataFrame([(value,) for value in values], "id bigint") for values in (pool, held))
+    found = dict(with_membership(asked, "id", table, "is_held").collect())
+    assert found == {value: value is not None and value in held for value in pool}

@@ -9,9 +9,10 @@ from tallyhouse.definitions import definition
 from tallyhouse.loads import jobs
 from tallyhouse.loads.incremental import ingest_changes, refresh_sales_daily
 from tallyhouse.operators.upsert import upserted_rows
+from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.schemas import SHOP_TABLES
-from tallyhouse.sources.warehouse import ID_RANGE_SETTING, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 from tests.comparison import ask, assert_same_rows
 from tests.exports import change, deliver, line, order, sound_tables, write_export
 from tests.failures import stopped_before
@@ -29,9 +30,9 @@ def test_an_upsert_equals_applying_the_batch_row_by_row(spark):
     stored = [(number, chance.choice([None, *"abcd"]), -1, -1) for number in range(10)]
     batch = [(seq, chance.choice("cdefgh"), chance.choice([None, seq]), seq) for seq in range(40)]
     table, written = {row[0]: row for row in stored}, {}
-    for _, key, mutable, fixed in batch:
+    for next_id, (_, key, mutable, fixed) in enumerate(batch, start=10):
         if all(row[1] != key for row in table.values()):
-            table[max(table) + 1] = (max(table) + 1, key, mutable, fixed)
+            table[next_id] = (next_id, key, mutable, fixed)
         for number, row in table.items():
             if row[1] == key:
                 written[number] = (number, key, mutable, row[3], "updated" if number < 10 else "inserted")
@@ -41,16 +42,22 @@ def test_an_upsert_equals_applying_the_batch_row_by_row(spark):
         key="key",
         updates=["mutable"],
         sequence="seq",
-        last_id=9,
     )
     assert sorted(found.collect()) == sorted(written.values())
 
 
+def test_new_ids_fit_however_far_apart_the_positions_of_a_batch_lie(spark):
+    stored = spark.createDataFrame([(2**62, "a", 0)], "id bigint, key string, value int")
+    batch = spark.createDataFrame([(-(2**62), "b", 1), (2**62, "c", 2)], "seq bigint, key string, value int")
+    found = upserted_rows(stored, batch, key="key", updates=["value"], sequence="seq")
+    assert sorted(found.collect()) == [(2**62 + 1, "b", 1, "inserted"), (2**62 + 2, "c", 2, "inserted")]
+
+
 def test_a_load_ends_the_same_after_stops_and_when_repeated(spark, awkward_shop, warehouse, loaded_once, configure):
-    configure({ID_RANGE_SETTING: 50})
-    # The second stop falls between the orders and their lines, when the removed orders are already gone.
-    for table in ("shop.product_variants", "shop.order_items"):
-        with stopped_before(table, version=2):
+    configure({LARGE_TABLE_BYTES.key: 0, IDS_PER_RANGE.key: 50})
+    # The later stops fall after the old lines are gone, and between the new orders and their lines.
+    for table, version in (("shop.product_variants", 2), ("shop.orders", 2), ("shop.order_items", 4)):
+        with stopped_before(table, version):
             jobs.source_load_run(spark, awkward_shop, warehouse.folder)
     for _ in range(2):
         jobs.source_load_run(spark, awkward_shop, warehouse.folder)
@@ -93,6 +100,23 @@ def test_an_amount_that_does_not_fit_fails_the_reload_before_it_changes_a_table(
     assert (warehouse.read("shop.orders").count(), warehouse.read("shop.order_items").count()) == (2, 2)
 
 
+def test_a_failed_reload_costs_its_window_nothing_when_another_is_reloaded(spark, warehouse, tmp_path):
+    batches = {"order_batch": [order(5, 1, "2024-08-05")], "order_item_batch": [line(5, 5, quantity=10**9)]}
+    export = write_export(tmp_path / "export", **sound_tables(), **batches)
+    with pytest.raises(Exception, match="does not fit"):
+        jobs.window_reload_orders(spark, export, warehouse.folder, "2024-08-01", "2024-08-31")
+    jobs.window_reload_orders(spark, export, warehouse.folder, "2024-09-01", "2024-09-30")
+    assert (warehouse.read("shop.orders").count(), warehouse.read("shop.order_items").count()) == (2, 2)
+
+
+def test_a_deletion_that_was_stopped_between_lines_and_orders_can_be_repeated(spark, warehouse, tmp_path):
+    export = write_export(tmp_path / "export", **sound_tables())
+    with stopped_before("shop.orders", version=2):
+        jobs.delete_order_window(spark, export, warehouse.folder, "2024-08-01", "2024-08-01")
+    jobs.delete_order_window(spark, export, warehouse.folder, "2024-08-01", "2024-08-01")
+    assert [[row.id for row in warehouse.read(f"shop.{name}").collect()] for name in SHOP_TABLES[3:]] == [[1], [1]]
+
+
 def test_recomputing_totals_twice_changes_nothing_more(spark, awkward_shop, warehouse):
     first = jobs.recompute_order_totals(spark, awkward_shop, warehouse.folder)
     second = jobs.recompute_order_totals(spark, awkward_shop, warehouse.folder)

@@ -5,8 +5,9 @@ import pytest
 from tallyhouse.definitions import definition
 from tallyhouse.layers.facts import fact_table
 from tallyhouse.layers.jobs import order_line_facts, stg_orders
-from tallyhouse.plans.assets import WAREHOUSE_ASSETS, select_assets
-from tallyhouse.plans.jobs import warehouse_run_resume, warehouse_run_window
+from tallyhouse.layers.sales import SALES_TABLES
+from tallyhouse.plans.assets import VARIANT_SALES, WAREHOUSE_ASSETS, select_assets
+from tallyhouse.plans.jobs import warehouse_run_chaos, warehouse_run_resume, warehouse_run_window
 from tallyhouse.plans.run import FAILED, PASSED, SKIPPED, Run, run_warehouse
 from tallyhouse.reports.jobs import kpi_profit_monthly
 from tallyhouse.sources.export import Export
@@ -31,7 +32,9 @@ def versions(warehouse):
 def test_assets_are_listed_after_their_dependencies():
     names = [asset.name for asset in WAREHOUSE_ASSETS]
     for position, asset in enumerate(WAREHOUSE_ASSETS):
-        assert all(name.startswith("source.") or name in names[:position] for name in asset.inputs + asset.after)
+        awaited = set(asset.inputs + asset.after) - {VARIANT_SALES}
+        assert all(name.startswith("source.") or name in names[:position] for name in awaited)
+        assert VARIANT_SALES not in asset.inputs or awaited >= set(SALES_TABLES)
 
 
 def test_one_bad_size_holds_back_the_product_marts_and_nothing_else(warehouse, export):
@@ -48,6 +51,24 @@ def test_one_bad_size_holds_back_the_product_marts_and_nothing_else(warehouse, e
     assert (failure.check_name, failure.actual, failure.expected) == ("variant_sizes", 1, 0)
 
 
+def test_a_rehearsal_spoils_a_sound_shop_and_the_size_check_catches_every_variant(spark, export):
+    assert not_passed(warehouse_run_chaos(spark, export.folder, percent=0)) == {}
+    report = warehouse_run_chaos(spark, export.folder, percent=100)
+    assert sorted(not_passed(report).values()) == [FAILED, SKIPPED, SKIPPED]
+    assert report.where("asset = 'stg.product_variants'").first().violations == 2
+
+
+def test_with_quarantine_the_marts_are_built_from_the_clean_rows(warehouse, export):
+    expected = {mart: ask(export.folder, definition(f"mart_{mart}")) for mart in ("sales_daily", "product_performance")}
+    deliver(export.folder, "product_variants", [variant(3, 2, size="M")])
+    deliver(export.folder, "orders", [order(3, total_amount=None)])
+    deliver(export.folder, "order_items", [line(3, quantity=-1)])
+    assert not_passed(run_warehouse(warehouse, export, quarantine=True).report()) == {}
+    for mart, rows in expected.items():
+        assert_same_rows(warehouse.read(f"mart.{mart}"), rows)
+    assert [row.failed_checks for row in warehouse.read("quarantine.orders").collect()] == ["total_amount:not_null"]
+
+
 def test_layers_run_one_by_one_from_stored_tables_which_reports_then_read(spark, warehouse, export):
     run_warehouse(warehouse, export, layer="raw")
     expected = ask(export.folder, definition("kpi_profit_monthly"))
@@ -88,12 +109,12 @@ def test_building_one_table_records_its_checks(spark, warehouse, awkward_shop):
 
 def test_one_month_of_facts_is_read_and_replaced_alone(spark, warehouse, export):
     order_line_facts(spark, export.folder, warehouse.folder)
-    may_files = fact_table(warehouse).read(["2024-05"]).inputFiles()
+    may_files = fact_table(warehouse).read_partition("202405").inputFiles()
     deliver(export.folder, "order_items", [line(3, 1), line(4, 2)])
     facts = order_line_facts(spark, export.folder, warehouse.folder, month="2024-08")
     assert sorted(row.order_item_id for row in facts.collect()) == [1, 2, 4]
     assert len(may_files) == 1
-    assert fact_table(warehouse).read(["2024-05"]).inputFiles() == may_files
+    assert fact_table(warehouse).read_partition("202405").inputFiles() == may_files
 
 
 def test_mistaken_requests_are_refused(warehouse):

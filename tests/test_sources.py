@@ -11,6 +11,7 @@ from tallyhouse.sources.export import Export
 from tallyhouse.sources.jobs import ingest_live_database, ingest_raw_layer
 from tallyhouse.sources.order_dump import load_order_dump, read_dump_files
 from tallyhouse.sources.schemas import SHOP_TABLES
+from tallyhouse.sources.tables import Partitioning
 from tests.awkward_shop import GOOD_DUMP_FIELDS
 from tests.comparison import assert_same_rows
 
@@ -68,7 +69,7 @@ def test_bad_lines_of_a_dump_file_are_quarantined_with_their_text(spark, warehou
 
 
 def test_sql_sees_the_current_version_of_partitioned_appended_and_empty_tables(spark, warehouse):
-    numbers = warehouse.table("raw.numbers", partition_by="id % 3")
+    numbers = warehouse.table("raw.numbers", Partitioning("remainder", "id % 3"))
     numbers.replace(spark.range(6))
     warehouse.table("mart.nothing").create(numbers.schema)
     text = "SELECT count(*) FROM `RAW`.`Numbers` LEFT JOIN mart.nothing USING (id)"

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.definitions import definition
 from tallyhouse.jobs import JOBS
-from tallyhouse.sources.warehouse import ID_RANGE_SETTING
+from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
 from tallyhouse.streaming.jobs import stream_overdue_orders, stream_quality_monitor
 from tests.awkward_shop import awkward_tables
 from tests.comparison import ask, assert_same_rows
@@ -27,14 +27,16 @@ STREAMS = {
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_deliveries_and_a_stop_at_every_write(spark, warehouse, configure, tmp_path, name):
-    configure({ID_RANGE_SETTING: 60 if "line" in name else 10})
     (followed, written), tables, chance = STREAMS[name], awkward_tables(), random.Random(name)
     feeds = {table: chance.sample(tables[table], len(tables[table])) for table in followed}
     export = write_export(tmp_path / "export", **{table: tables[table] for table in tables if table not in feeds})
-    for delivery in range(3):
+    for delivery in range(4):
+        if delivery == 2:
+            # From here on the tables count as large, and are kept in ranges.
+            configure({LARGE_TABLE_BYTES.key: 0, IDS_PER_RANGE.key: 60 if "line" in name else 10})
         for table, rows in feeds.items():
-            deliver(export, table, rows[delivery::3])
-        for table in written if delivery == 1 else []:
+            deliver(export, table, rows[delivery::4])
+        for table in written if delivery == 2 else []:
             with stopped_before(table, warehouse.table(table).version.number + 1):
                 JOBS[name](spark, export, warehouse.folder)
         assert_same_rows(JOBS[name](spark, export, warehouse.folder), ask(export, definition(name)))

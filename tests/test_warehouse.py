@@ -4,8 +4,10 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.sources.warehouse import ID_RANGE_SETTING, Warehouse
+from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
+from tallyhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -14,8 +16,8 @@ def numbers(spark):
 
 
 @pytest.fixture
-def by_tens(warehouse, configure):
-    configure({ID_RANGE_SETTING: 10})
+def by_tens(warehouse, narrow_ranges):
+    """Its ranges begin at 0, 11, 21, 32, 43, 55 and 66."""
     return warehouse.table_by_id("raw.numbers", "id")
 
 
@@ -24,7 +26,7 @@ def labels(table):
 
 
 def folders_by_partition(table):
-    return {partition: folder for folder, partition in table.version.folders.items()}
+    return {folder.partition: folder.path for folder in table.version.folders}
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, warehouse, numbers):
@@ -61,44 +63,75 @@ def test_rows_of_another_type_are_refused(warehouse, numbers):
 def test_a_merge_rewrites_only_the_ranges_that_it_touches(by_tens, numbers):
     by_tens.replace(numbers(0, 30))
     before = folders_by_partition(by_tens)
-    by_tens.merge(numbers(28, 32, "new"), "id")
+    by_tens.merged(numbers(28, 34, "new"), "id").publish()
     after = folders_by_partition(by_tens)
-    assert labels(by_tens) == {number: "old" if number < 28 else "new" for number in range(32)}
+    assert labels(by_tens) == {number: "old" if number < 28 else "new" for number in range(34)}
     assert {partition for partition in after if after[partition] != before.get(partition)} == {"2", "3"}
     assert by_tens.unused_folders() == [before["2"]]
 
 
-def test_a_merge_can_delete_a_whole_range(by_tens, numbers):
-    by_tens.replace(numbers(0, 20))
-    by_tens.merge(numbers(9, 10, "new"), "id", replacing=numbers(9, 20))
-    assert labels(by_tens) == {number: "old" for number in range(9)} | {9: "new"}
+def test_a_change_shows_only_when_published_and_keeps_its_labels_out_of_the_table(warehouse, numbers):
+    table = warehouse.table_by_id("raw.numbers", "id")
+    table.replace(numbers(0, 2))
+    change = table.merged(numbers(1, 3, "new").withColumn("origin", F.lit("loaded")), "id")
+    assert labels(warehouse.table("raw.numbers")) == {0: "old", 1: "old"}
+    shown = change.publish().labelled("origin", kept_as="kept")
+    assert sorted(shown.collect()) == [(0, "old", "kept"), (1, "new", "loaded"), (2, "new", "loaded")]
+    assert labels(warehouse.table("raw.numbers")) == {0: "old", 1: "new", 2: "new"}
+
+
+def test_deleting_can_empty_a_whole_range(by_tens, numbers):
+    by_tens.replace(numbers(0, 30))
+    by_tens.publish(by_tens.without_keys(numbers(9, 21).select("id")))
+    by_tens.publish(by_tens.without_rows(F.expr("nullif(id, 29) > 25")))
+    assert sorted(labels(by_tens)) == [*range(9), *range(21, 26), 29]
+    assert set(folders_by_partition(by_tens)) == {"0", "2"}
 
 
 def test_adopted_files_are_sorted_into_ranges_by_the_first_change_and_left_alone(by_tens, numbers, spark, tmp_path):
     source = str(tmp_path / "source")
     numbers(-15, 70).write.parquet(source)
     by_tens.adopt(source, numbers(0, 0).schema)
-    assert by_tens.read(["1"]).count() == 10
-    by_tens.merge(numbers(5, 6, "new"), "id")
+    assert by_tens.read_partition("1").count() == 10
+    by_tens.merged(numbers(5, 6, "new"), "id").publish()
     assert labels(by_tens) == {number: "old" for number in range(-15, 70)} | {5: "new"}
-    assert len(by_tens.version.folders) == 8
+    assert set(folders_by_partition(by_tens)) == set("0123456")
+    assert by_tens.read_near(numbers(15, 16)).count() == 10
     assert spark.read.parquet(source).where("label = 'old'").count() == 85
 
 
 def test_the_width_of_the_ranges_can_change(by_tens, warehouse, configure, numbers):
     by_tens.replace(numbers(0, 30))
-    configure({ID_RANGE_SETTING: 20})
+    configure({IDS_PER_RANGE.key: 20})
     wider = warehouse.table_by_id("raw.numbers", "id")
     wider.append(numbers(30, 32))
-    wider.merge(numbers(15, 16, "new"), "id")
+    wider.merged(numbers(15, 16, "new"), "id").publish()
     assert labels(wider) == {number: "old" for number in range(32)} | {15: "new"}
-    assert wider.read(["0"]).count() == 20
+    assert wider.read_partition("0").count() == 21
+
+
+def test_a_table_is_sorted_into_ranges_once_it_has_grown_large(warehouse, configure, numbers):
+    configure({IDS_PER_RANGE.key: 10_000, LARGE_TABLE_BYTES.key: 50_000})
+    table = warehouse.table_by_id("raw.numbers", "id")
+    table.append(numbers(0, 5))
+    table.append(numbers(5, 20_000))
+    assert set(folders_by_partition(table)) == {None}
+    table.append(numbers(20_000, 20_001))
+    assert set(folders_by_partition(table)) == {"0", "1"}
+    assert sorted(labels(table)) == list(range(20_001))
+
+
+def test_ranges_stay_few_and_the_newest_small_for_ids_of_any_size(spark, warehouse):
+    id_range = warehouse.table_by_id("raw.numbers", "id").partitioning.value.cast("int")
+    ids = spark.createDataFrame([(-(2**63),), (10**12 * 96 // 100,), (10**12,), (2**63 - 1,)], "id bigint")
+    lowest, recent, newest, highest = (row[0] for row in ids.select(id_range).collect())
+    assert 0 == lowest < recent < newest < highest < 1000
 
 
 def test_compacting_keeps_rows_and_notes(by_tens, numbers):
     for start in range(3):
         by_tens.append(numbers(start, start + 1), batch=start)
-    by_tens.compact(max_folders=2)
+    by_tens.publish(by_tens.compacted(max_folders=2))
     assert (len(by_tens.version.folders), sorted(labels(by_tens)), by_tens.notes) == (1, [0, 1, 2], {"batch": 2})
 
 
@@ -107,8 +140,8 @@ def test_earlier_versions_are_listed_for_removal_but_stay(warehouse, numbers):
     table.replace(numbers(0, 1))
     (first,) = table.version.folders
     table.replace(numbers(0, 2))
-    assert table.unused_folders() == [first]
-    assert Path(urlparse(first).path).exists()
+    assert table.unused_folders() == [first.path]
+    assert Path(urlparse(first.path).path).exists()
 
 
 @pytest.mark.parametrize("name", ["orders", "Raw.orders", "raw.../orders", "raw.orders.old"])
