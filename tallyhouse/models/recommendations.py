@@ -1,8 +1,9 @@
 """Products to offer each customer, from what is bought together with what the customer already has.
 
-The model is a short list of *companions* per product. A customer's purchases vote for their companions, and
-the best sellers that the customer lacks fill any places left. No customer is ever scored against the whole
-catalogue, so the work grows with the purchases and not with customers times products.
+The model is a short list of *companions* per product (Deshpande and Karypis, "Item-Based Top-N Recommendation
+Algorithms", 2004). All of a customer's purchases vote for their companions, and products with equal votes, or
+none, follow the list of best sellers. That orders every product that the customer lacks, yet no customer is
+scored against the whole catalogue: the work grows with the purchases and not with customers times products.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.layers.sales import Sales, known
 from tallyhouse.operators.baskets import Baskets, both_ways
-from tallyhouse.operators.keys import lookup_by, union_all
+from tallyhouse.operators.keys import lookup_by
 from tallyhouse.operators.ordering import top_per_group, with_position
 from tallyhouse.scratch import materialize
 from tallyhouse.session import together
+from tallyhouse.settings import HOT_GROUP_ROWS
 
 # The size of the model: how many companions a product keeps, and how many baskets each must rest on.
 COMPANIONS, MIN_SHARED_BASKETS = 12, 2
@@ -30,20 +32,20 @@ def recommend(sales: Sales, customers: DataFrame, cutoff: date, count: int) -> D
     """``count`` products, best first, that each customer had not bought before ``cutoff`` and someone had."""
     history = replace(sales, orders=known(sales.orders, customers)).before(cutoff)
     bought = materialize(history.paid_products("customer_id").select("customer_id", "order_id", "product_id"))
-
-    def owned_and_fillers() -> tuple[DataFrame, DataFrame]:
-        owned = materialize(bought.drop("order_id").distinct())
-        return owned, _best_sellers_lacking(owned, count)
-
-    model, (owned, fillers) = together(
-        bought.sparkSession, lambda: companions(Baskets.of(bought, "order_id", "product_id")), owned_and_fillers
+    spark = bought.sparkSession
+    model, (owned, places) = together(
+        spark, lambda: companions(Baskets.of(bought, "order_id", "product_id")), lambda: _ownership(bought)
     )
-    votes = owned.join(model, "product_id").selectExpr("customer_id", "companion AS product_id", "vote")
-    # Purchases join the count as a veto, which saves shuffling the votes a second time to remove them.
-    vetoes = owned.withColumn("vote", F.lit(float("-inf")))
-    totals = union_all([votes, fillers, vetoes]).groupBy("customer_id", "product_id").agg(F.sum("vote").alias("votes"))
-    best = top_per_group(totals.where("votes >= 0"), ["customer_id"], [F.desc("votes"), F.asc("product_id")], count)
-    return best.select("customer_id", "position", "product_id")
+    lists = model.join(places.toDF("companion", "place"), "companion").groupBy("product_id")
+    listed = places.join(lists.agg(F.collect_list(F.struct("place", "vote")).alias("list")), "product_id", "left")
+    ballots = materialize(listed.selectExpr("product_id", "place", "list.place AS companions", "list.vote AS votes"))
+
+    # The ballots of an ordinary customer travel whole and are counted in one task. Those of a marketplace
+    # account are opened where they lie, and its votes are spread over the cluster by product.
+    is_hot = F.col("holds") > HOT_GROUP_ROWS.of(spark)
+    ordinary = _elect(owned.where(~is_hot).join(ballots, "product_id").repartition("customer_id"), count)
+    hot = _elect(owned.where(is_hot).join(ballots, "product_id"), count)
+    return ordinary.union(hot).join(places, "place").select("customer_id", "position", "product_id")
 
 
 def companions(baskets: Baskets) -> DataFrame:
@@ -53,22 +55,36 @@ def companions(baskets: Baskets) -> DataFrame:
     """
     pairs = both_ways(baskets.pairs(MIN_SHARED_BASKETS))
     closest = top_per_group(pairs, ["item"], [F.desc("shared"), F.asc("other")], COMPANIONS)
-    vote = f"double(ceil(1e6 * shared / (baskets + {PRIOR_BASKETS}))) AS vote"
+    vote = f"int(ceil(1e6 * shared / (baskets + {PRIOR_BASKETS}))) AS vote"
     weighed = closest.join(baskets.support(), "item")
     return materialize(weighed.selectExpr("item AS product_id", "other AS companion", vote))
 
 
-def _best_sellers_lacking(owned: DataFrame, count: int) -> DataFrame:
-    """Votes, each below a millionth, for at least the first ``count`` best sellers that a customer lacks.
+def _ownership(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who owns which product and ``holds`` how many, and each product's ``place`` by its number of buyers."""
+    distinct = bought.drop("order_id").distinct()
+    holdings = lookup_by(distinct, ["customer_id"], F.count("*").alias("holds"), F.min("product_id").alias("lowest"))
+    owned = materialize(distinct.join(holdings, "customer_id"))
+    ranked = with_position(owned.groupBy("product_id").count(), [F.desc("count"), F.asc("product_id")], "place")
+    return owned, materialize(ranked.drop("count"))
 
-    On the list of best sellers, each of those lies at most ``count`` places after the top or after a product
-    that the customer owns. A customer who owns n products finds them all among the first n + ``count`` places.
+
+def _elect(ballots: DataFrame, count: int) -> DataFrame:
+    """The ``position`` of each customer's best products, which go by their ``place``.
+
+    A ballot names its own product, to rule it out, and then the companions. It may also name best sellers,
+    without a vote: each of the first ``count`` that a customer lacks lies at most ``count`` places after the top or
+    after a product that the customer owns, and among the first ``holds`` + ``count`` places.
     """
-    buyers = owned.groupBy("product_id").count()
-    places = materialize(with_position(buyers, [F.desc("count"), F.asc("product_id")], "place").drop("count"))
-    holdings = lookup_by(owned, ["customer_id"], F.count("*").alias("holds"))
-    placed = owned.join(places, "product_id").join(holdings, "customer_id")
-    in_the_way = placed.where(F.col("place") < F.col("holds") + count).select("customer_id", "place")
-    starts = in_the_way.union(holdings.selectExpr("customer_id", "0L"))
-    following = starts.selectExpr("customer_id", f"explode(sequence(place + 1, place + {count})) AS place").distinct()
-    return following.join(places, "place").selectExpr("customer_id", "product_id", "1 / (place + 1) AS vote")
+    named = f"""concat(
+        array(place),
+        coalesce(companions, array()),
+        if(product_id = lowest, sequence(1L, {count}), array()),
+        if(place < holds + {count}, sequence(place + 1, place + {count}), array())
+    )"""
+    totals = (
+        ballots.selectExpr("customer_id", "votes", f"posexplode({named}) AS (entry, place)")
+        .groupBy("customer_id", "place")
+        .agg(F.expr("sum(get(votes, entry - 1)) AS total"), F.expr("min(entry) = 0 AS is_owned"))
+    )
+    return top_per_group(totals.where("NOT is_owned"), ["customer_id"], [F.desc("total"), F.asc("place")], count)

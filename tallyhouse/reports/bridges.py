@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import MONEY, price_of, sum_money
+from tallyhouse.functions.amounts import MONEY, difference, money, price_of, sum_money
 from tallyhouse.functions.dates import utc_month
 from tallyhouse.functions.shop import PAID_STATUSES, VERSION_ORDER
 from tallyhouse.layers.sales import Sales
@@ -50,25 +51,30 @@ def profit_bridge(sales: Sales) -> DataFrame:
     For a variant that sold in both months, ``volume_effect`` is its change in units at last month's profit per
     unit, rounded to cents, and ``price_effect`` is the rest. All other variants make up ``assortment_effect``.
     """
-    profit = (F.col("revenue") - price_of("items_sold", "manufacturing_price")).cast("decimal(22,2)").alias("profit")
+    profit = (F.col("revenue") - price_of("items_sold", "manufacturing_price")).cast("decimal(18,2)").alias("profit")
     sold = sales.by_variant_and("month", utc_month("order_date"))
     monthly = materialize(sold.select("month", "category", "variant_id", "items_sold", profit))
-    earlier = monthly.where(F.col("month") < monthly.agg(F.max("month")).scalar()).selectExpr(
-        "add_months(month, 1) AS month", "category", "variant_id", "items_sold AS sold_before", "profit AS profit_before"
+    earlier = (
+        monthly.where(F.col("month") < monthly.agg(F.max("month")).scalar())
+        .withColumn("month", F.add_months("month", 1))
+        .withColumnsRenamed({"items_sold": "sold_before", "profit": "profit_before"})
+    )
+    in_both = F.expr("items_sold > 0 AND sold_before > 0")
+    volume_cents = F.expr("bigint(rint(rint(profit_before * 100D) * (items_sold - sold_before) / sold_before))")
+    change = difference(sum_money("profit"), sum_money("profit_before"))
+    volume = money(F.sum(F.when(in_both, volume_cents)) * Decimal("0.01"))
+    like_for_like = sum_money(F.when(in_both, F.col("profit") - F.col("profit_before")))
+    return (
+        monthly.join(earlier, ["month", "category", "variant_id"], "full")
+        .groupBy("month", "category")
+        .agg(
+            sum_money("profit_before").alias("profit_before"),
+            volume.alias("volume_effect"),
+            difference(like_for_like, volume).alias("price_effect"),
+            difference(change, like_for_like).alias("assortment_effect"),
+            sum_money("profit").alias("profit"),
+        )
     )
-    paired = monthly.join(earlier, ["month", "category", "variant_id"], "full")
-    in_both, change = "items_sold > 0 AND sold_before > 0", "coalesce(profit, 0) - coalesce(profit_before, 0)"
-    # In whole cents, with halves rounded away from zero.
-    scaled = "CAST(profit_before * 100 AS decimal(24,0)) * (items_sold - sold_before)"
-    volume = f"(({scaled} * 2 + if({scaled} < 0, -sold_before, sold_before)) div (2 * sold_before)) * 0.01"
-    figures = {
-        "profit_before": "profit_before",
-        "volume_effect": f"if({in_both}, {volume}, 0)",
-        "price_effect": f"if({in_both}, {change} - {volume}, 0)",
-        "assortment_effect": f"if({in_both}, 0, {change})",
-        "profit": "profit",
-    }
-    return paired.groupBy("month", "category").agg(*(sum_money(F.expr(sql)).alias(name) for name, sql in figures.items()))
 
 
 def _revenue(status: str, total: str) -> Column:

@@ -6,8 +6,8 @@ WITH sold AS (
     GROUP BY ALL
 ), paired AS (
     SELECT month, category, ifnull(cents, 0) AS now, ifnull(cents_before, 0) AS before,
-           if(units > 0 AND units_before > 0, round(cents_before * (units - units_before) / units_before), NULL)::HUGEINT
-               AS volume
+           CASE WHEN units > 0 AND units_before > 0
+                THEN round_even(cents_before * (units - units_before) / units_before, 0)::HUGEINT END AS volume
     FROM sold
     FULL JOIN (
         SELECT (month + INTERVAL 1 MONTH)::DATE, category, variant_id, units, cents FROM sold

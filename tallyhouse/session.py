@@ -22,6 +22,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # These tables pack some 100,000 rows into a megabyte, which is already worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
+    # A task that writes to only a few partitions need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Sketches are kept per day or per month and category, which is more groups than the default of 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The default, INT96, has no statistics, so a filter on time could never skip a row group.

@@ -35,9 +35,10 @@ def match_orders_with_lines(orders: DataFrame, items: DataFrame, runner: Runner,
         new_lines = batch.rows.where("NOT is_order").select(*lines.columns)
         known = verdicts.read_near(batch.rows).unionByName(new_orders, allowMissingColumns=True)
         picked_up = early.read_near(new_orders).join(new_orders, "order_id", "left_semi")
+        arrivals = batch.rows.select("is_order", *lines.columns).unionByName(picked_up, allowMissingColumns=True)
         revised, _ = together(
             runner.warehouse.spark,
-            lambda: verdicts.merged(_revised(known, new_lines.unionByName(picked_up), within_hours), "order_id"),
+            lambda: verdicts.merged(_revised(known, arrivals, within_hours), "order_id"),
             lambda: batch.append(early, new_lines.join(known, "order_id", "left_anti")),
         )
         revised.publish(batch=batch.id)
@@ -49,15 +50,16 @@ def match_orders_with_lines(orders: DataFrame, items: DataFrame, runner: Runner,
     return verdicts.read().drop("entered_at", "total_amount")
 
 
-def _revised(known: DataFrame, lines: DataFrame, within_hours: float) -> DataFrame:
-    """The verdicts of the orders that have none yet, or that gain some of ``lines``."""
+def _revised(known: DataFrame, arrivals: DataFrame, within_hours: float) -> DataFrame:
+    """The verdicts of the orders that are among ``arrivals``, or that gain some of its lines."""
     in_time = micros_between("entered_at", "created_at").between(0, round(within_hours * MICROS_PER_HOUR))
-    matched = lines.join(known, "order_id").where(in_time)
-    gains = matched.groupBy("order_id").agg(F.count("*").alias("more"), F.sum("total_price").alias("more_total"))
     return (
-        known.join(gains, "order_id", "left")
-        .where("lines_in_time IS NULL OR more IS NOT NULL")
-        .withColumn("lines_in_time", or_zero("lines_in_time") + or_zero("more"))
-        .withColumn("line_total", money(money("line_total") + money("more_total")))
+        arrivals.join(known, "order_id")
+        .where(F.col("is_order") | in_time)
+        .groupBy(*known.columns)
+        .agg(F.count("created_at").alias("more"), F.sum("total_price").alias("more_total"))
+        .withColumn("lines_in_time", or_zero("lines_in_time") + F.col("more"))
+        .withColumn("line_total", money(or_zero("line_total") + or_zero("more_total")))
         .withColumn("total_matches", F.col("total_amount").eqNullSafe(F.col("line_total")))
+        .select(*known.columns)
     )
