@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.loads.shop import LoadedShop
 from tallyhouse.plans.assets import ASSETS, LAYER_OF_PREFIX, select_assets
 from tallyhouse.plans.run import Run, resume_run, run_warehouse
 from tallyhouse.session import build_session
@@ -88,6 +89,7 @@ def build_parser() -> ArgumentParser:
     origin = source.add_mutually_exclusive_group()
     origin.add_argument("--data-dir", help="copy the raw layer from this export")
     origin.add_argument("--connection", help="copy the raw layer from this database")
+    origin.add_argument("--loaded", action="store_true", help="copy the raw layer from the warehouse's shop tables")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     result.add_argument("--output", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
 
@@ -142,6 +144,8 @@ def _options(function: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 def _source(spark: SparkSession, args: Namespace) -> Source | None:
     if args.connection:
         return Database.named(spark, args.connection)
+    if args.loaded:
+        return LoadedShop(Warehouse(spark, args.warehouse_dir))
     return Export(spark, args.data_dir) if args.data_dir else None
 
 

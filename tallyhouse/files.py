@@ -34,6 +34,11 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """Of the paths that match a glob pattern, the last by name. The others never leave the JVM."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Interval, is_among
 from tallyhouse.loads.incremental import ingest_changes, refresh_sales_daily
-from tallyhouse.loads.shop import BATCHES, ShopLoad
+from tallyhouse.loads.shop import BATCHES, LoadedShop, ShopLoad
 from tallyhouse.loads.totals import deletion_summary, load_summary, recompute_totals
 from tallyhouse.operators.keys import union_all
 from tallyhouse.plans.assets import ASSETS, derived_tables
@@ -36,7 +36,7 @@ def source_load_run(
     """Upsert customers and catalogue, reload the orders from ``start`` to ``end``, and report the counts."""
     shop, window = _shop(spark, data_dir, warehouse_dir), Interval.parse(start, end)
     shop.run(window)
-    return load_summary(shop, window)
+    return load_summary(LoadedShop(shop.warehouse), window)
 
 
 def load_batch_rejects(

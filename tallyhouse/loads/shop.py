@@ -61,6 +61,16 @@ class Reload:
         return self
 
 
+@dataclass(frozen=True)
+class LoadedShop:
+    """The tables that loads keep in a warehouse, as the source of its raw layer."""
+
+    warehouse: Warehouse
+
+    def read(self, table: str) -> DataFrame:
+        return self.warehouse.read(f"shop.{table}")
+
+
 class ShopLoad:
     """Loads the batches of an export into ``shop.<table>``. A table starts as its copy in that export."""
 

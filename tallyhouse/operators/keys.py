@@ -36,19 +36,18 @@ def count_repeats(rows: DataFrame, column: str) -> DataFrame:
     value = f"`{column}`"
     if not isinstance(rows.schema[column].dataType, IntegralType):
         return rows.selectExpr("count(*) AS rows", f"count({value}) - count(DISTINCT {value}) AS repeats")
-    masks = rows.groupBy(_block(column)).agg(
-        F.count("*").alias("rows"), (F.count(value) - F.bit_count(F.bit_or(_bit(column)))).alias("repeats")
+    masks = rows.groupBy(F.expr(_block(column))).agg(
+        F.expr("count(*) AS rows"), F.expr(f"count({value}) - bit_count(bit_or({_bit(column)})) AS repeats")
     )
     return masks.selectExpr("coalesce(sum(rows), 0) AS rows", "coalesce(sum(repeats), 0) AS repeats")
 
 
 def with_membership(rows: DataFrame, column: str, table: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``, which tells whether ``column`` holds an ``id`` of ``table``."""
-    ids = table.select(_block("id").alias("_block"), _bit("id").alias("_bit"))
-    masks = lookup_by(ids, ["_block"], F.bit_or("_bit").alias("_mask"))
-    found = F.coalesce(F.col("_mask").bitwiseAND(_bit(column)) != 0, F.lit(False))
-    marked = rows.withColumn("_block", _block(column)).join(masks, "_block", "left")
-    return marked.select(*rows.columns, found.alias(flag))
+    ids = table.selectExpr(f"{_block('id')} AS _block", f"{_bit('id')} AS _bit")
+    masks = lookup_by(ids, ["_block"], F.expr("bit_or(_bit) AS _mask"))
+    marked = rows.withColumn("_block", F.expr(_block(column))).join(masks, "_block", "left")
+    return marked.withColumn(flag, F.expr(f"coalesce(_mask & {_bit(column)}, 0) <> 0")).drop("_block", "_mask")
 
 
 def newest(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -78,10 +77,10 @@ def superseding(stored: DataFrame, versions: DataFrame, key: str, order: Sequenc
     return winners.select(*versions.columns, stored_row(stored.columns).alias("replaced"))
 
 
-def _block(column: str) -> Column:
+def _block(column: str) -> str:
     """Ids mostly follow one another, so a bit mask per block of 64 is an exact set at a fraction of the shuffle."""
-    return F.expr(f"shiftright(`{column}`, 6)")
+    return f"shiftright(`{column}`, 6)"
 
 
-def _bit(column: str) -> Column:
-    return F.expr(f"shiftleft(1L, int(`{column}` & 63))")
+def _bit(column: str) -> str:
+    return f"shiftleft(1L, int(`{column}` & 63))"

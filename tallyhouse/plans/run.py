@@ -72,7 +72,8 @@ class Run:
             if not gated or all(status == PASSED for status in statuses):
                 record |= self._build(asset, tables)
             files.publish_text(path, json.dumps(record))
-            log.info("Run %s: %s %s", self.id, asset.name, record["status"])
+            level = logging.WARNING if record["status"] == FAILED else logging.INFO
+            log.log(level, "Run %s: %s %s", self.id, asset.name, record["status"])
             return record["status"]
 
         started: dict[str, Future[str]] = {}

@@ -8,72 +8,73 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from numbers import Number
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.operators.keys import count_repeats, union_all
 
 
 @dataclass(frozen=True)
 class Rule:
-    """What a column must satisfy. ``breach`` is true for a bad value; it is null, and so no breach, for a null."""
+    """What a column must satisfy. ``breach`` is SQL that, put after the column, is true for a bad value.
+
+    For a null value most conditions are null, which is no breach.
+    """
 
     name: str
-    breach: Callable[[Column], Column] | None
+    breach: str | None
+
+    def broken_by(self, column: str) -> str:
+        return f"`{column}` {self.breach}"
 
 
 # The rules of each column of one table.
 ColumnRules = Mapping[str, Sequence[Rule]]
 
-NOT_NULL = Rule("not_null", lambda value: value.isNull())
-POSITIVE = Rule("positive", lambda value: value <= 0)
+NOT_NULL = Rule("not_null", "IS NULL")
+POSITIVE = Rule("positive", "<= 0")
 # The one rule that a row cannot break on its own.
 UNIQUE = Rule("unique", None)
 
 
-def in_range(low: float | None = None, high: float | None = None) -> Rule:
+def in_range(low: object = None, high: object = None) -> Rule:
     """Both ends are allowed, and either may be left open."""
     if low is None and high is None:
         raise ValueError("A range needs at least one end.")
     if high is None:
-        return Rule("range", lambda value: value < low)
+        return Rule("range", f"< {_literal(low)}")
     if low is None:
-        return Rule("range", lambda value: value > high)
-    return Rule("range", lambda value: ~value.between(low, high))
+        return Rule("range", f"> {_literal(high)}")
+    return Rule("range", f"NOT BETWEEN {_literal(low)} AND {_literal(high)}")
 
 
 def accepted_values(*values: object) -> Rule:
-    return Rule("accepted_values", lambda value: ~value.isin(*values))
+    return Rule("accepted_values", f"NOT IN ({', '.join(map(_literal, values))})")
 
 
 def matches(pattern: str) -> Rule:
     """The whole value must match. Unlike ``$``, this does not forgive a final line break."""
-    return Rule("regex", lambda value: ~value.rlike(rf"\A(?:{pattern})\z"))
+    return Rule("regex", "NOT RLIKE " + _literal(rf"\A(?:{pattern})\z"))
 
 
 def derived_from(formula: str) -> Rule:
     """The value must equal a SQL expression over the same row."""
-    return Rule("derived", lambda value: value != F.expr(formula))
+    return Rule("derived", f"<> ({formula})")
 
 
 def check_columns(table_name: str, rows: DataFrame, rules: ColumnRules) -> DataFrame:
     """Count the breaches of every rule: one scan for all rules on single rows, and one per unique column."""
-    declared = [(column, rule) for column, column_rules in rules.items() for rule in column_rules]
-    counts = [
-        count_repeats(rows, column).select(F.lit(column), F.lit(rule.name), "rows", "repeats")
-        for column, rule in declared
-        if rule.breach is None
-    ]
-    per_row = [(column, rule) for column, rule in declared if rule.breach is not None]
-    if per_row:
-        breaches = F.array(*(F.count_if(rule.breach(F.col(column))) for column, rule in per_row))
-        columns, names = F.lit([column for column, _ in per_row]), F.lit([rule.name for _, rule in per_row])
-        totals = rows.agg(F.count("*").alias("rows"), breaches.alias("breaches"))
-        each = totals.select("rows", F.posexplode("breaches"))
-        counts.append(each.select(F.get(columns, "pos"), F.get(names, "pos"), "rows", "col"))
-    named = union_all(count.toDF("column_name", "check_name", "rows_checked", "actual") for count in counts)
-    return _verdicts(table_name, named, expected=0)
+    results, per_row = [], []
+    for column, column_rules in rules.items():
+        for rule in column_rules:
+            if rule == UNIQUE:
+                verdict = _verdict(table_name, column, rule.name, "rows", "repeats")
+                results.append(_as_rows(count_repeats(rows, column), [verdict]))
+            else:
+                breaches = f"count_if({rule.broken_by(column)})"
+                per_row.append(_verdict(table_name, column, rule.name, "count(*)", breaches))
+    return union_all([*results, _as_rows(rows, per_row)] if per_row else results)
 
 
 @dataclass(frozen=True)
@@ -93,14 +94,10 @@ class CustomCheck:
     culprits: Callable[..., DataFrame] | None = None
 
     def run(self, tables: Callable[[str], DataFrame]) -> DataFrame:
-        answer = self.query(*map(tables, self.inputs)).toDF("actual")
-        named = answer.select(
-            F.lit(self.column).cast("string").alias("column_name"),
-            F.lit(self.name).alias("check_name"),
-            F.lit(None).cast("bigint").alias("rows_checked"),
-            F.col("actual").cast("bigint"),
-        )
-        return _verdicts(self.table_name, named, self.expected)
+        """A query that gives no row, or several, has no actual value and so fails the check."""
+        answer = self.query(*map(tables, self.inputs)).toDF("answer")
+        actual = "if(count(*) = 1, max(answer), NULL)"
+        return _as_rows(answer, [_verdict(self.table_name, self.column, self.name, "NULL", actual, self.expected)])
 
 
 def count_where(condition: str) -> Callable[[DataFrame], DataFrame]:
@@ -108,10 +105,23 @@ def count_where(condition: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.where(condition).selectExpr("count(*)")
 
 
-def _verdicts(table_name: str, counts: DataFrame, expected: int) -> DataFrame:
-    return counts.select(
-        F.lit(table_name).alias("table_name"),
-        "*",
-        F.lit(expected).cast("bigint").alias("expected"),
-        F.col("actual").eqNullSafe(expected).alias("passed"),
-    )
+def _verdict(table: str, column: str | None, check: str, rows_checked: str, actual: str, expected: int = 0) -> str:
+    """One result as a SQL struct, in which ``rows_checked`` and ``actual`` are expressions."""
+    return f"""struct(
+        {_literal(table)} AS table_name, string({_literal(column)}) AS column_name, {_literal(check)} AS check_name,
+        bigint({rows_checked}) AS rows_checked, bigint({actual}) AS actual, bigint({expected}) AS expected,
+        {actual} <=> {expected} AS passed
+    )"""
+
+
+def _as_rows(source: DataFrame, verdicts: Sequence[str]) -> DataFrame:
+    return source.selectExpr(f"inline(array({', '.join(verdicts)}))")
+
+
+def _literal(value: object) -> str:
+    """A number as it is, and anything else, such as a date, as text."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, Number):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

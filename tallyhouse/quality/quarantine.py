@@ -25,8 +25,8 @@ def with_failed_checks(rows: DataFrame, rules: ColumnRules, culprits: Mapping[st
     shares a unique value is marked, the first too, since nothing says which one is right.
     """
     declared = [(column, rule) for column, column_rules in rules.items() for rule in column_rules]
-    breaches = {f"{column}:{rule.name}": rule.breach(F.col(column)) for column, rule in declared if rule is not UNIQUE}
-    unique = [column for column, rule in declared if rule is UNIQUE]
+    breaches = {f"{column}:{rule.name}": F.expr(rule.broken_by(column)) for column, rule in declared if rule != UNIQUE}
+    unique = [column for column, rule in declared if rule == UNIQUE]
     found = in_parallel(rows.sparkSession, lambda column: _repeated_values(rows, column), unique)
     repeated = {f"{column}:{UNIQUE.name}": values for column, values in zip(unique, found) if values is not None}
     flagged = rows

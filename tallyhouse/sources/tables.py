@@ -112,10 +112,10 @@ class Table:
 
     @cached_property
     def version(self) -> Version:
-        names = self._files.names_in(f"{self.folder}/versions")
-        if not names:
+        latest = self._files.last_match(f"{self.folder}/versions/*.json")
+        if latest is None:
             return Version()
-        record = json.loads(self._files.read_text(f"{self.folder}/versions/{names[-1]}"))
+        record = json.loads(self._files.read_text(latest))
         return Version(**record | {"folders": tuple(Folder(**folder) for folder in record["folders"])})
 
     @property

@@ -10,6 +10,7 @@ from tallyhouse.functions.amounts import STORED_TOTAL, non_negative, or_zero
 from tallyhouse.functions.dates import utc_day, utc_hour
 from tallyhouse.functions.shop import VERSION_ORDER, is_paid
 from tallyhouse.operators.keys import newest, superseding
+from tallyhouse.scratch import materialize
 from tallyhouse.streaming.runner import Batch, Runner
 
 DAILY_SALES = "sale_date date, orders_count bigint, paid_orders bigint, revenue decimal(38,2)"
@@ -54,7 +55,8 @@ def _signed(contributions: DataFrame, sign: int) -> DataFrame:
 def live_category_hourly(items: DataFrame, catalog: DataFrame, runner: Runner) -> DataFrame:
     """Add staged lines of any status to ``live.category_hourly``. Those not in ``catalog`` have no category."""
     hourly = runner.warehouse.table("live.category_hourly").create(StructType.fromDDL(HOURLY_DEMAND))
-    categories = catalog.select("variant_id", "category")
+    # Stored once, rather than put together again for every batch.
+    categories = materialize(catalog.select("variant_id", "category"))
 
     def process(batch: Batch) -> None:
         batch.add_up(hourly, batch.rows.join(categories, "variant_id", "left"), ["hour_start", "category"])

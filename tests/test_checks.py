@@ -1,5 +1,7 @@
 """What each kind of check counts, and what becomes of the rows that break one."""
 
+from datetime import date
+
 import pytest
 
 from tallyhouse.definitions import definition
@@ -39,6 +41,13 @@ def test_each_rule_counts_its_breaches_and_only_not_null_counts_nulls(spark):
     assert {(row.rows_checked, row.expected, row.passed) for row in results} == {(8, 0, False)}
 
 
+def test_rules_take_quotes_backslashes_and_dates_literally(spark):
+    values = [("it's", date(2024, 1, 1)), ("a\\n", None), ("a\n", date(2024, 1, 2))]
+    rows = spark.createDataFrame(values, "text string, day date")
+    rules = {"text": (accepted_values("it's", "a\\n"),), "day": (in_range(high=date(2024, 1, 1)),)}
+    assert [row.actual for row in check_columns("sample", rows, rules).collect()] == [1, 1]
+
+
 def test_a_range_may_be_open_at_one_end_but_not_at_both(spark):
     assert check_columns("sample", spark.range(10), {"id": (in_range(high=6),)}).first().actual == 3
     with pytest.raises(ValueError):
@@ -52,6 +61,13 @@ def test_a_custom_check_compares_its_query_with_the_expected_value(spark, expect
     assert (result.actual, result.expected, result.passed) == (3, expected, passed)
 
 
+@pytest.mark.parametrize("rows", [0, 2])
+def test_a_custom_check_fails_unless_its_query_gives_one_row(spark, rows):
+    check = CustomCheck("sample", "zeros", ("sample",), lambda sample: sample.selectExpr("0"))
+    (result,) = check.run({"sample": spark.range(rows)}.get).collect()
+    assert (result.actual, result.passed) == (None, False)
+
+
 def test_clean_and_quarantined_rows_make_up_the_staging_table(spark, awkward_shop, warehouse):
     jobs.quarantine_bad_rows(spark, awkward_shop, warehouse.folder)
     for table in ("customers", "products", "product_variants", "orders", "order_items"):

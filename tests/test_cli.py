@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.jobs import JOBS
-from tests.exports import deliver, order, sound_tables, write_export
+from tests.exports import deliver, line, order, sound_tables, write_export
 
 
 @pytest.fixture
@@ -29,6 +29,17 @@ def test_from_an_export_to_an_answer(tallyhouse, tmp_path):
     assert len(tallyhouse("tables", place, "--unused-folders")[1].split()) == 2
 
 
+def test_loaded_batches_reach_the_marts_and_their_bad_rows_the_quarantine(tallyhouse, tmp_path):
+    orders = [order(5, 1, "2024-11-05"), order(6, 1, "2024-11-06", status="lost")]
+    batches = {"order_batch": orders, "order_item_batch": [line(5, 5, quantity=7)]}
+    export = write_export(tmp_path / "export", **sound_tables(), **batches)
+    place = f"--warehouse-dir={tmp_path / 'warehouse'}"
+    tallyhouse("job", "source_load_run", place, "--data-dir", export)
+    assert tallyhouse("run", place, "--loaded", "--quarantine")[0] == 0
+    assert "90.00" in tallyhouse("sql", place, "SELECT sum(revenue) FROM mart.sales_daily")[1]
+    assert "status:accepted_values" in tallyhouse("preview", place, "quarantine.orders")[1]
+
+
 def test_a_job_takes_its_parameters_as_options(spark, tallyhouse, small_shop, tmp_path):
     tallyhouse("job", "kpi_top_skus", "--data-dir", small_shop, "--count", 3, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3

@@ -8,8 +8,7 @@ import pytest
 from tallyhouse.sources.catalog import register_tables, run_sql
 from tallyhouse.sources.database import CONNECTION_PREFIX, Database, connection_names
 from tallyhouse.sources.export import Export
-from tallyhouse.sources.jobs import ingest_live_database, ingest_raw_layer
-from tallyhouse.sources.order_dump import load_order_dump, read_dump_files
+from tallyhouse.sources.jobs import ingest_live_database, ingest_order_dump, ingest_raw_layer
 from tallyhouse.sources.schemas import SHOP_TABLES
 from tallyhouse.sources.tables import Partitioning
 from tests.awkward_shop import GOOD_DUMP_FIELDS
@@ -61,8 +60,9 @@ def test_a_second_full_refresh_replaces_the_first(spark, awkward_shop, small_sho
 
 def test_bad_lines_of_a_dump_file_are_quarantined_with_their_text(spark, warehouse, tmp_path):
     # The second line is a made-up fragment.
-    (tmp_path / "orders.tsv").write_text("\t".join(GOOD_DUMP_FIELDS) + "\n9\t8\t2022\n")
-    load_order_dump(read_dump_files(spark, str(tmp_path / "orders.tsv")), warehouse)
+    (tmp_path / "dump").mkdir()
+    (tmp_path / "dump" / "orders.tsv").write_text("\t".join(GOOD_DUMP_FIELDS) + "\n9\t8\t2022\n")
+    ingest_order_dump(spark, str(tmp_path / "dump"), warehouse.folder, text_files=True)
     assert [row.id for row in warehouse.read("raw.archived_orders").collect()] == [7]
     (bad,) = warehouse.read("quarantine.order_dump").collect()
     assert (bad.file_name, bad.line, bad.error) == ("orders.tsv", "9\t8\t2022", "field_count")
