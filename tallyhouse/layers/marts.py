@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import MONEY, difference, or_zero, price_of, ratio
+from tallyhouse.functions.amounts import MONEY, difference, price_of, ratio
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.shop import age_group, is_paid
 from tallyhouse.layers import staging
 from tallyhouse.layers.sales import Sales, catalog, roll_up, units_and_revenue
+from tallyhouse.operators.ids import join_packed
 from tallyhouse.operators.ordering import with_position
 
 
@@ -19,17 +20,14 @@ def sales_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
     Revenue stays null on a day that has only paid orders without a total, so that the null check fails
     rather than reporting a day without sales.
     """
-    lines = items.groupBy("order_id").agg(F.count("*").alias("lines"))
+    dated = orders.withColumn("sale_date", utc_day("order_date"))
+    lines = join_packed(items, dated.select("order_id", "sale_date"), "order_id")
     revenue = F.when(is_paid(), F.col("total_amount")).otherwise(0)
     return (
-        orders.select("order_id", utc_day("order_date").alias("sale_date"), revenue.alias("revenue"))
-        .join(lines, "order_id", "left")
-        .groupBy("sale_date")
-        .agg(
-            F.count("*").alias("orders_count"),
-            or_zero(F.sum("lines")).alias("items_count"),
-            F.sum("revenue").cast(MONEY).alias("revenue"),
-        )
+        dated.groupBy("sale_date")
+        .agg(F.count("*").alias("orders_count"), F.sum(revenue).cast(MONEY).alias("revenue"))
+        .join(lines.groupBy("sale_date").count(), "sale_date", "left")
+        .selectExpr("sale_date", "orders_count", "coalesce(count, 0) AS items_count", "revenue")
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import sum_money
 from tallyhouse.functions.dates import midnight
 from tallyhouse.functions.shop import is_paid
+from tallyhouse.operators.ids import join_packed
 
 SALES_TABLES = ("stg.orders", "stg.order_items", "stg.product_variants", "stg.products")
 
@@ -37,9 +38,12 @@ class Sales:
         """Only the orders placed before ``day``."""
         return replace(self, orders=self.orders.where(F.col("order_date") < midnight(day)))
 
-    def paid_lines(self, *order_columns: Column | str) -> DataFrame:
-        """The lines of paid orders, with the given columns of their order. The variant may be unknown."""
-        return self.items.join(self._paid_orders(*order_columns), "order_id", "inner" if order_columns else "left_semi")
+    def paid_orders(self, *columns: Column | str) -> DataFrame:
+        return self.orders.where(is_paid()).select("order_id", *columns)
+
+    def paid_lines(self, *periods: Column) -> DataFrame:
+        """The lines of paid orders, with ``periods`` such as the day of their order. The variant may be unknown."""
+        return join_packed(self.items, self.paid_orders(*periods), "order_id")
 
     def catalog(self) -> DataFrame:
         return catalog(self.variants, self.products)
@@ -47,7 +51,7 @@ class Sales:
     def paid_products(self, *order_columns: str) -> DataFrame:
         """The paid lines of known variants, each with its ``product_id``. They come out partitioned by order."""
         lines = self.items.join(self.variants.select("variant_id", "product_id"), "variant_id")
-        return lines.join(self._paid_orders(*order_columns), "order_id")
+        return lines.join(self.paid_orders(*order_columns), "order_id")
 
     def by_variant(self) -> DataFrame:
         """``items_sold`` and ``revenue`` of every variant that was paid for, next to its catalogue entry."""
@@ -58,9 +62,6 @@ class Sales:
         sold = units_and_revenue(self.paid_lines(bucket.alias(period)), period, "variant_id")
         return sold.join(self.catalog(), "variant_id")
 
-    def _paid_orders(self, *columns: Column | str) -> DataFrame:
-        return self.orders.where(is_paid()).select("order_id", *columns)
-
 
 def catalog(variants: DataFrame, products: DataFrame) -> DataFrame:
     """Each variant of a known product, with ``product_name`` and ``category``."""

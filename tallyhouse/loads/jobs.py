@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Interval, is_among
+from tallyhouse.layers import marts
 from tallyhouse.loads.incremental import ingest_changes, refresh_sales_daily
 from tallyhouse.loads.shop import BATCHES, LoadedShop, ShopLoad
 from tallyhouse.loads.totals import deletion_summary, load_summary, recompute_totals
 from tallyhouse.operators.keys import union_all
-from tallyhouse.plans.assets import ASSETS, derived_tables
+from tallyhouse.plans.assets import ASSETS, Asset, derived_tables
 from tallyhouse.plans.run import Run
 from tallyhouse.sources.export import COPIED_AT, Export
 from tallyhouse.sources.warehouse import Warehouse
@@ -154,10 +155,17 @@ def sales_daily_append(
 
     Either end may be left out. Nothing is replaced, so a day that two runs cover appears twice.
     """
-    warehouse, appending = Warehouse(spark, warehouse_dir), replace(ASSETS["mart.sales_daily"], appends=True)
+    warehouse, tables = Warehouse(spark, warehouse_dir), derived_tables(Export(spark, data_dir))
     for period in periods:
-        Run(warehouse).start([appending], derived_tables(Export(spark, data_dir), Interval.parse(*period.split("/"))))
-    return warehouse.read(appending.name)
+        Run(warehouse).start([_appending_sales(Interval.parse(*period.split("/")))], tables)
+    return warehouse.read("mart.sales_daily")
+
+
+def _appending_sales(interval: Interval) -> Asset:
+    def days_in_interval(orders: DataFrame, items: DataFrame) -> DataFrame:
+        return marts.sales_daily(orders.where(interval.contains("order_date")), items)
+
+    return replace(ASSETS["mart.sales_daily"], transform=days_in_interval, appends=True)
 
 
 def _shop(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> ShopLoad:

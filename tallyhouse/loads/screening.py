@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Interval
-from tallyhouse.operators.keys import with_membership
+from tallyhouse.operators.ids import with_membership
 
 
 def screen_customers(batch: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keys: finding the hot ones, counting repeats, looking ids up, and choosing the newest row of each."""
+"""Repeated keys: finding the hot ones, summing them up, and choosing the newest row of each."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from tallyhouse.scratch import materialize
 
@@ -31,25 +30,6 @@ def lookup_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
     return rows.groupBy(*keys, F.xxhash64(*keys).alias("_hash")).agg(*aggregates).drop("_hash")
 
 
-def count_repeats(rows: DataFrame, column: str) -> DataFrame:
-    """One row with the number of ``rows`` and of ``repeats``: non-null values minus distinct ones."""
-    value = f"`{column}`"
-    if not isinstance(rows.schema[column].dataType, IntegralType):
-        return rows.selectExpr("count(*) AS rows", f"count({value}) - count(DISTINCT {value}) AS repeats")
-    masks = rows.groupBy(F.expr(_block(column))).agg(
-        F.expr("count(*) AS rows"), F.expr(f"count({value}) - bit_count(bit_or({_bit(column)})) AS repeats")
-    )
-    return masks.selectExpr("coalesce(sum(rows), 0) AS rows", "coalesce(sum(repeats), 0) AS repeats")
-
-
-def with_membership(rows: DataFrame, column: str, table: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``, which tells whether ``column`` holds an ``id`` of ``table``."""
-    ids = table.selectExpr(f"{_block('id')} AS _block", f"{_bit('id')} AS _bit")
-    masks = lookup_by(ids, ["_block"], F.expr("bit_or(_bit) AS _mask"))
-    marked = rows.withColumn("_block", F.expr(_block(column))).join(masks, "_block", "left")
-    return marked.withColumn(flag, F.expr(f"coalesce(_mask & {_bit(column)}, 0) <> 0")).drop("_block", "_mask")
-
-
 def newest(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The whole row that is greatest in ``order`` for each key.
 
@@ -75,12 +55,3 @@ def superseding(stored: DataFrame, versions: DataFrame, key: str, order: Sequenc
     winners = newest(versions, key, order).join(current, key, "left").where(F.struct(*compared) >= stored_row(compared))
     # Built after the join, so that only the stored columns that a caller uses are read and shuffled.
     return winners.select(*versions.columns, stored_row(stored.columns).alias("replaced"))
-
-
-def _block(column: str) -> str:
-    """Ids mostly follow one another, so a bit mask per block of 64 is an exact set at a fraction of the shuffle."""
-    return f"shiftright(`{column}`, 6)"
-
-
-def _bit(column: str) -> str:
-    return f"shiftleft(1L, int(`{column}` & 63))"

@@ -13,6 +13,7 @@ from tallyhouse.files import Files
 from tallyhouse.functions.dates import Interval
 from tallyhouse.layers import marts, staging
 from tallyhouse.layers.sales import SALES_TABLES, Sales
+from tallyhouse.operators.ids import join_packed
 from tallyhouse.operators.keys import union_all
 from tallyhouse.quality import sizes
 from tallyhouse.quality.checks import ColumnRules, CustomCheck, check_columns, count_where
@@ -172,7 +173,7 @@ def within(interval: Interval | None, assets: Iterable[Asset]) -> list[Asset]:
         return list(assets)
 
     def lines_of(items: DataFrame, orders: DataFrame) -> DataFrame:
-        return items.join(orders, items.order_id == orders.id, "left_semi")
+        return join_packed(items, orders.selectExpr("id AS order_id"), "order_id")
 
     changes = {
         "raw.orders": {"transform": lambda orders: orders.where(interval.contains("order_date"))},
@@ -212,17 +213,16 @@ def with_variant_sales(tables: Tables, building: Iterable[Asset]) -> Tables:
     return look_up
 
 
-def derived_tables(source: Source, interval: Interval | None = None, building: Iterable[Asset] = ()) -> Tables:
+def derived_tables(source: Source, building: Iterable[Asset] = ()) -> Tables:
     """Every asset as a plan over ``source``, for work that needs a table's rows but no stored copy of it.
 
     Assets that are listed in ``building`` share the steps that they have in common.
     """
-    assets = {asset.name: asset for asset in within(interval, ASSETS.values())}
 
     @cache
     def derive(name: str) -> DataFrame:
         prefix, _, table = name.partition(".")
-        return source.read(table) if prefix == "source" else assets[name].build(tables)
+        return source.read(table) if prefix == "source" else ASSETS[name].build(tables)
 
     tables = with_variant_sales(derive, building)
     return tables

@@ -12,7 +12,8 @@ from numbers import Number
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.keys import count_repeats, union_all
+from tallyhouse.operators.ids import count_repeats
+from tallyhouse.operators.keys import union_all
 
 
 @dataclass(frozen=True)

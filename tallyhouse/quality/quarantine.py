@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keys import count_repeats, hot_keys
+from tallyhouse.operators.ids import count_repeats
+from tallyhouse.operators.keys import hot_keys
 from tallyhouse.quality.checks import UNIQUE, ColumnRules
 from tallyhouse.session import in_parallel, together
 from tallyhouse.sources.warehouse import Warehouse

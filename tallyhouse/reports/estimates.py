@@ -25,9 +25,9 @@ MAX_TRACKED = 1_000_000
 def category_buyers(sales: Sales) -> DataFrame:
     """Distinct buyers by month and category. Totals, marked by null, merge sketches and so count nobody twice."""
     details = (
-        sales.paid_lines("order_date", "customer_id")
+        sales.items.join(sales.paid_orders("customer_id", utc_month("order_date").alias("month")), "order_id")
         .join(sales.catalog(), "variant_id")
-        .groupBy(utc_month("order_date").alias("month"), "category")
+        .groupBy("month", "category")
         .agg(F.count("*").alias("lines"), distinct_sketch("customer_id").alias("buyers"))
     )
     return details.cube("month", "category").agg(

@@ -86,9 +86,9 @@ def _realized(price_points: DataFrame, windows: Windows) -> DataFrame:
 
 def stock_cover(sales: Sales, first_day: date, last_day: date) -> DataFrame:
     """How many days each active variant's stock lasts, at the rate it sold from ``first_day`` to ``last_day``."""
-    day, days = utc_day("order_date"), (last_day - first_day).days + 1
+    day, days = F.col("sale_date"), (last_day - first_day).days + 1
     recent = F.when(day.between(first_day, last_day), F.col("quantity"))
-    lines = sales.paid_lines("order_date").where("quantity > 0")
+    lines = sales.paid_lines(utc_day("order_date").alias("sale_date")).where("quantity > 0")
     sold = lines.groupBy("variant_id").agg(F.sum(recent).alias("units"), F.max(day).alias("last_sold_day"))
     return (
         sales.variants.where("is_active")

@@ -34,6 +34,7 @@ def match_orders_with_lines(orders: DataFrame, items: DataFrame, runner: Runner,
         new_orders = batch.rows.where("is_order").select(*headers.columns)
         new_lines = batch.rows.where("NOT is_order").select(*lines.columns)
         known = verdicts.read_near(batch.rows).unionByName(new_orders, allowMissingColumns=True)
+        were_waiting = bool(early.version.folders)
         picked_up = early.read_near(new_orders).join(new_orders, "order_id", "left_semi")
         arrivals = batch.rows.select("is_order", *lines.columns).unionByName(picked_up, allowMissingColumns=True)
         revised, _ = together(
@@ -42,6 +43,9 @@ def match_orders_with_lines(orders: DataFrame, items: DataFrame, runner: Runner,
             lambda: batch.append(early, new_lines.join(known, "order_id", "left_anti")),
         )
         revised.publish(batch=batch.id)
+        # Only now may the lines that were picked up go. If a stop leaves them behind, nothing picks them up again.
+        if were_waiting:
+            early.publish(early.without_keys(new_orders.select("order_id")))
 
     both = headers.withColumn("is_order", F.lit(True)).unionByName(
         lines.withColumn("is_order", F.lit(False)), allowMissingColumns=True

@@ -7,10 +7,10 @@ import pytest
 from tallyhouse.definitions import definition
 from tallyhouse.jobs import JOBS
 from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
-from tallyhouse.streaming.jobs import stream_overdue_orders, stream_quality_monitor
+from tallyhouse.streaming.jobs import stream_order_line_match, stream_overdue_orders, stream_quality_monitor
 from tests.awkward_shop import awkward_tables
 from tests.comparison import ask, assert_same_rows
-from tests.exports import change, deliver, write_export
+from tests.exports import change, deliver, line, order, write_export
 from tests.failures import stopped_before
 
 # The tables that each stream follows, and those that it writes.
@@ -54,6 +54,14 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_change(spark, w
     assert alerts_after(change(2, 1, "2025-01-01T05:00")) == []
 
 
+def test_a_line_is_kept_only_until_its_order_arrives(spark, warehouse, tmp_path):
+    export = write_export(tmp_path / "export", order_items=[line(1, 1), line(2, 2)])
+    assert stream_order_line_match(spark, export, warehouse.folder).collect() == []
+    deliver(export, "orders", [order(1)])
+    assert stream_order_line_match(spark, export, warehouse.folder).collect() == [(1, 1, 10, True)]
+    assert [row.order_id for row in warehouse.read("state.early_lines").collect()] == [2]
+
+
 def test_a_bad_change_is_quarantined_once_with_all_its_reasons(spark, warehouse, tmp_path):
     export = write_export(tmp_path / "export")
     rows = [change(1, 1, "2025-01-01", total_amount=-1, customer_id=0), change(2, 2, "2025-01-01")]
