@@ -9,7 +9,7 @@ from tallyhouse.functions.amounts import MONEY, difference, price_of, ratio
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.shop import age_group, is_paid
 from tallyhouse.layers import staging
-from tallyhouse.layers.sales import Sales, catalog, roll_up, units_and_revenue
+from tallyhouse.layers.sales import catalog, roll_up, units_and_revenue
 from tallyhouse.operators.ids import join_packed
 from tallyhouse.operators.ordering import with_position
 

@@ -11,6 +11,7 @@ UNION ALL BY NAME
 SELECT id, id AS prior_id, 'updated' AS action, held.created_at, incoming.* EXCLUDE (batch_seq, first_seq, created_at)
 FROM shop_customers held JOIN incoming ON incoming.email = held.email
 UNION ALL BY NAME
-SELECT (SELECT greatest(max(id), 0) + 1 FROM shop_customers) + (first_seq - (SELECT min(first_seq) FROM incoming)) AS id,
+SELECT (SELECT greatest(max(id), 0) + 1 FROM shop_customers)
+       + (first_seq - (SELECT min(first_seq) FROM incoming)) AS id,
        'inserted' AS action, * EXCLUDE (batch_seq, first_seq)
 FROM incoming ANTI JOIN shop_customers USING (email)

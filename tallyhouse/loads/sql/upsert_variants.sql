@@ -16,6 +16,7 @@ SELECT id, id AS prior_id, 'updated' AS action, held.product_id, held.is_active,
        incoming.* EXCLUDE (batch_seq, first_seq, product_id, is_active, created_at)
 FROM shop_variants held JOIN incoming ON incoming.variant_sku = held.variant_sku
 UNION ALL BY NAME
-SELECT (SELECT greatest(max(id), 0) + 1 FROM shop_variants) + (first_seq - (SELECT min(first_seq) FROM incoming)) AS id,
+SELECT (SELECT greatest(max(id), 0) + 1 FROM shop_variants)
+       + (first_seq - (SELECT min(first_seq) FROM incoming)) AS id,
        'inserted' AS action, * EXCLUDE (batch_seq, first_seq)
 FROM incoming ANTI JOIN shop_variants USING (variant_sku)

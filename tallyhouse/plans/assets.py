@@ -9,7 +9,6 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.files import Files
 from tallyhouse.functions.dates import Interval
 from tallyhouse.layers import marts, staging
 from tallyhouse.layers.sales import SALES_TABLES, Sales
@@ -229,7 +228,8 @@ def derived_tables(source: Source, building: Iterable[Asset] = ()) -> Tables:
 
 
 def open_tables(spark: SparkSession, folder: str, building: Iterable[Asset] = ()) -> Tables:
-    """The stored tables if ``folder`` is a warehouse, or else the same tables derived from the export there."""
-    if Files(spark, str(folder)).exists(f"{folder}/raw/orders/versions"):
-        return Warehouse(spark, folder).read
+    """The stored tables if a warehouse has been run in ``folder``, or else the same derived from the export there."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.files.exists(warehouse.runs_folder):
+        return warehouse.read
     return derived_tables(Export(spark, folder), building=building)

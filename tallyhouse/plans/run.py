@@ -42,11 +42,11 @@ class Run:
     def __init__(self, warehouse: Warehouse, run_id: str | None = None) -> None:
         self.warehouse = warehouse
         self.id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:6]}"
-        self.folder = f"{warehouse.folder}/_runs/{self.id}"
+        self.folder = f"{warehouse.runs_folder}/{self.id}"
 
     @classmethod
     def latest(cls, warehouse: Warehouse) -> Run:
-        run_ids = warehouse.files.names_in(f"{warehouse.folder}/_runs")
+        run_ids = warehouse.files.names_in(warehouse.runs_folder)
         if not run_ids:
             raise LookupError(f"Nothing has been run in {warehouse.folder} yet.")
         return cls(warehouse, run_ids[-1])

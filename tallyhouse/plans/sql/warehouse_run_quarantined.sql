@@ -1,7 +1,9 @@
 -- The report of a run that leaves its bad rows out. Variants are staged, and judged, only if their product is clean.
 WITH as_copied AS {warehouse_run_gated}, first_look AS {quarantine_bad_rows}, shop_products AS (
     FROM main.shop_products ANTI JOIN (FROM first_look WHERE table_name = 'stg.products') ON row_id = id
-), bad AS {quarantine_bad_rows}, shop_customers AS (
+), bad AS (
+    FROM first_look WHERE table_name = 'stg.products' UNION ALL FROM {quarantine_bad_rows}
+), shop_customers AS (
     FROM main.shop_customers ANTI JOIN (FROM bad WHERE table_name = 'stg.customers') ON row_id = id
 ), shop_variants AS (
     FROM main.shop_variants ANTI JOIN (FROM bad WHERE table_name = 'stg.product_variants') ON row_id = id

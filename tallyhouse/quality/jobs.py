@@ -14,7 +14,7 @@ from tallyhouse.operators.keys import union_all
 from tallyhouse.plans.assets import WAREHOUSE_ASSETS, Asset, open_tables, select_assets
 from tallyhouse.quality import arrival, rules, sizes, suspects
 from tallyhouse.quality.profile import column_profile
-from tallyhouse.quality.quarantine import split_table, with_failed_checks
+from tallyhouse.quality.quarantine import split_table
 from tallyhouse.scratch import materialize
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.export import COPIED_AT, EXPORT_NAMES, Export

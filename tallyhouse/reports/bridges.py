@@ -51,7 +51,7 @@ def profit_bridge(sales: Sales) -> DataFrame:
     For a variant that sold in both months, ``volume_effect`` is its change in units at last month's profit per
     unit, rounded to cents, and ``price_effect`` is the rest. All other variants make up ``assortment_effect``.
     """
-    profit = (F.col("revenue") - price_of("items_sold", "manufacturing_price")).cast("decimal(18,2)").alias("profit")
+    profit = difference("revenue", price_of("items_sold", "manufacturing_price")).alias("profit")
     sold = sales.by_variant_and("month", utc_month("order_date"))
     monthly = materialize(sold.select("month", "category", "variant_id", "items_sold", profit))
     earlier = (
@@ -60,9 +60,9 @@ def profit_bridge(sales: Sales) -> DataFrame:
         .withColumnsRenamed({"items_sold": "sold_before", "profit": "profit_before"})
     )
     in_both = F.expr("items_sold > 0 AND sold_before > 0")
-    volume_cents = F.expr("bigint(rint(rint(profit_before * 100D) * (items_sold - sold_before) / sold_before))")
+    volume_cents = F.expr("rint(rint(profit_before * 100D) * (items_sold - sold_before) / sold_before)")
     change = difference(sum_money("profit"), sum_money("profit_before"))
-    volume = money(F.sum(F.when(in_both, volume_cents)) * Decimal("0.01"))
+    volume = money(F.sum(F.when(in_both, volume_cents.cast("decimal(24,0)"))) * Decimal("0.01"))
     like_for_like = sum_money(F.when(in_both, F.col("profit") - F.col("profit_before")))
     return (
         monthly.join(earlier, ["month", "category", "variant_id"], "full")

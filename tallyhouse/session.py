@@ -18,8 +18,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Join without sorting where the shuffle shows that every partition of one side is at most this large.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # These tables pack some 100,000 rows into a megabyte, which is already worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
     # A task that writes to only a few partitions need not sort its rows first.

@@ -25,6 +25,7 @@ class Warehouse:
         self.spark = with_defaults(spark)
         self.files = Files(spark, folder)
         self.folder = self.files.qualify(folder)
+        self.runs_folder = f"{self.folder}/_runs"
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         if not TABLE_NAME.fullmatch(name):

@@ -29,7 +29,10 @@ class Batch:
     id: int
 
     def is_in(self, table: Table) -> bool:
-        return table.notes.get("batch", -1) >= self.id
+        held = table.notes.get("batch", -1)
+        if held > self.id:
+            raise RuntimeError(f"{table.name} holds batch {held}, but the stream's checkpoint is back at {self.id}.")
+        return held == self.id
 
     def append(self, table: Table, rows: DataFrame) -> None:
         if not self.is_in(table):

@@ -1,11 +1,14 @@
-"""Stopping a job at a chosen point."""
+"""Stopping a job at a chosen point, and taking its executor's data away."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tallyhouse.files import Files
 
@@ -23,3 +26,26 @@ def stopped_before(table: str, version: int) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Files, "publish_text", publish_or_die)
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """While the block runs, Spark keeps forgetting all shuffle output, as it does when an executor is lost.
+
+    The pauses between the losses grow, so that even a slow machine gets its work done in the end.
+    """
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def lose() -> None:
+        pause = 0.2
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+            pause *= 1.25
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+        losses.result()

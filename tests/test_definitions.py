@@ -7,9 +7,13 @@ import pytest
 from tallyhouse.definitions import FILES, definition
 from tallyhouse.jobs import JOBS
 from tests.comparison import ask, assert_same_rows
+from tests.sessions import AS_IF_LARGE, configured
 
+# Each shop, and the settings under which it is tried.
+SHOPS = {"medium_shop": {}, "awkward_shop": {}, "empty_shop": {}, "random_shop": AS_IF_LARGE}
 
-@pytest.fixture(scope="module", params=["medium_shop", "awkward_shop", "empty_shop"])
+
+@pytest.fixture(scope="module", params=SHOPS)
 def comparisons(spark, request):
     """Run the selected jobs on one shop, a few at a time: on so little data each would leave most cores idle."""
     export = request.getfixturevalue(request.param)
@@ -18,9 +22,10 @@ def comparisons(spark, request):
     def compare(name):
         assert_same_rows(JOBS[name](spark, export), ask(export, definition(name)))
 
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {name: pool.submit(compare, name) for name in JOBS if name in selected}
-    pool.shutdown(cancel_futures=True)
+    with configured(spark, SHOPS[request.param]):
+        pool = ThreadPoolExecutor(max_workers=5)
+        yield {name: pool.submit(compare, name) for name in JOBS if name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in FILES])

@@ -5,8 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhouse.definitions import definition
+from tallyhouse.jobs import JOBS
 from tallyhouse.scratch import materialize, materialized, shared_folder
 from tallyhouse.session import with_defaults
+from tests.comparison import ask, assert_same_rows
+from tests.failures import losing_shuffles
+from tests.sessions import AS_IF_LARGE
 
 
 def session_on(master, **settings):
@@ -45,6 +50,13 @@ def test_a_block_removes_its_own_table_when_it_ends(spark):
     assert written.parent.parent.exists()
 
 
+@pytest.mark.parametrize("name", ["purchase_intervals", "upsert_customers", "stream_sales_daily"])
+def test_jobs_survive_the_loss_of_their_shuffles(spark, configure, small_shop, name):
+    configure(AS_IF_LARGE)
+    with losing_shuffles(spark):
+        assert_same_rows(JOBS[name](spark, small_shop), ask(small_shop, definition(name)))
+
+
 def test_defaults_yield_to_a_chosen_value(spark, configure):
     configure({"spark.sql.parquet.outputTimestampType": "INT96"})
     assert with_defaults(spark).conf.get("spark.sql.parquet.outputTimestampType") == "INT96"

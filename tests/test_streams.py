@@ -8,6 +8,7 @@ from tallyhouse.definitions import definition
 from tallyhouse.jobs import JOBS
 from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
 from tallyhouse.streaming.jobs import stream_order_line_match, stream_overdue_orders, stream_quality_monitor
+from tallyhouse.streaming.runner import Batch
 from tests.awkward_shop import awkward_tables
 from tests.comparison import ask, assert_same_rows
 from tests.exports import change, deliver, line, order, write_export
@@ -42,6 +43,13 @@ def test_shuffled_deliveries_and_a_stop_at_every_write(spark, warehouse, configu
         assert_same_rows(JOBS[name](spark, export, warehouse.folder), ask(export, definition(name)))
 
 
+def test_a_stream_that_has_lost_its_checkpoint_fails_rather_than_skipping_rows(spark, warehouse):
+    table = warehouse.table("raw.numbers")
+    Batch(spark.range(3), id=5).append(table, spark.range(3))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        Batch(spark.range(9), id=0).append(table, spark.range(9))
+
+
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_change(spark, warehouse, tmp_path):
     export = write_export(tmp_path / "export")
 
