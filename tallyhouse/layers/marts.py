@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import MONEY, difference, price_of, ratio
@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.shop import age_group, is_paid
 from tallyhouse.layers import staging
 from tallyhouse.layers.sales import catalog, roll_up, units_and_revenue
-from tallyhouse.operators.ids import join_packed
+from tallyhouse.operators.ids import in_id_range, join_packed
 from tallyhouse.operators.ordering import with_position
 
 
@@ -31,6 +31,12 @@ def sales_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def sales_on_some_days(orders: DataFrame, items: DataFrame, wanted: Column) -> DataFrame:
+    """``sales_daily`` of the orders that are ``wanted``, without reading the lines of much older or newer ones."""
+    chosen = orders.where(wanted)
+    return sales_daily(chosen, in_id_range(items, "order_id", chosen.select("order_id")))
+
+
 def product_performance(variant_sales: DataFrame) -> DataFrame:
     """Units, revenue and average price of every product that was paid for."""
     sold = roll_up(variant_sales, "product_id", "product_name", "category")

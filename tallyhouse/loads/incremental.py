@@ -52,8 +52,8 @@ def refresh_sales_daily(mart: Table, orders: Table, items: Table) -> list[date]
     elif days:
         # The interval adds nothing to the list of days, except that Parquet can skip row groups by it.
         span = Interval.parse(days[0].isoformat(), days[-1].isoformat())
-        touched = staged_orders.where(span.contains("order_date") & is_among(utc_day("order_date"), days))
-        fresh = marts.sales_daily(touched, staged_items)
+        touched = span.contains("order_date") & is_among(utc_day("order_date"), days)
+        fresh = marts.sales_on_some_days(staged_orders, staged_items, touched)
         rows = mart.read().where(~is_among(F.col("sale_date"), days)).unionByName(fresh)
     else:
         return days

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tallyhouse.loads.incremental import ingest_changes, refresh_sales_daily
 from tallyhouse.loads.shop import BATCHES, LoadedShop, ShopLoad
 from tallyhouse.loads.totals import deletion_summary, load_summary, recompute_totals
 from tallyhouse.operators.keys import union_all
-from tallyhouse.plans.assets import ASSETS, Asset, derived_tables
+from tallyhouse.plans.assets import ASSETS, derived_tables
 from tallyhouse.plans.run import Run
 from tallyhouse.sources.export import COPIED_AT, Export
 from tallyhouse.sources.warehouse import Warehouse
@@ -157,17 +158,12 @@ def sales_daily_append(
     """
     warehouse, tables = Warehouse(spark, warehouse_dir), derived_tables(Export(spark, data_dir))
     for period in periods:
-        Run(warehouse).start([_appending_sales(Interval.parse(*period.split("/")))], tables)
+        interval = Interval.parse(*period.split("/"))
+        days = partial(marts.sales_on_some_days, wanted=interval.contains("order_date"))
+        Run(warehouse).start([replace(ASSETS["mart.sales_daily"], transform=days, appends=True)], tables)
     return warehouse.read("mart.sales_daily")
 
 
-def _appending_sales(interval: Interval) -> Asset:
-    def days_in_interval(orders: DataFrame, items: DataFrame) -> DataFrame:
-        return marts.sales_daily(orders.where(interval.contains("order_date")), items)
-
-    return replace(ASSETS["mart.sales_daily"], transform=days_in_interval, appends=True)
-
-
 def _shop(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> ShopLoad:
     return ShopLoad(Warehouse(spark, warehouse_dir), Export(spark, data_dir))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import price_of, stored_total
 from tallyhouse.functions.dates import Interval
 from tallyhouse.layers import staging
+from tallyhouse.operators.ids import in_id_range
 from tallyhouse.operators.keys import union_all
 from tallyhouse.quality.rules import with_line_totals
 from tallyhouse.quality.sizes import invalid_by_category
@@ -29,7 +30,8 @@ def with_recomputed_total(orders: DataFrame, items: DataFrame) -> DataFrame:
 def recompute_totals(orders: Table, items: DataFrame, window: Interval) -> Change:
     """Correct the stored totals of the orders in ``window``. Gained rows are marked as ``changed``."""
     in_window = orders.read().where(window.contains("order_date"))
-    return orders.merged(with_recomputed_total(in_window, items).where("changed"), "id").publish()
+    lines = in_id_range(items, "order_id", in_window.select("id"))
+    return orders.merged(with_recomputed_total(in_window, lines).where("changed"), "id").publish()
 
 
 def load_summary(shop: Source, window: Interval) -> DataFrame:
@@ -41,7 +43,7 @@ def load_summary(shop: Source, window: Interval) -> DataFrame:
         "products": products,
         "variants": variants,
         "orders": orders,
-        "items": shop.read("order_items").join(orders, "order_id", "left_semi"),
+        "items": in_id_range(shop.read("order_items"), "order_id", orders).join(orders, "order_id", "left_semi"),
     }
     counts = [
         rows.selectExpr(f"'{measure}' AS measure", "string(NULL) AS category", "count(*) AS value")

@@ -1,7 +1,6 @@
-"""Sets of ids, packed into one bit mask per block of 64.
+"""Shortcuts for ids, which mostly follow one another. Scattered ids gain nothing, but are handled just as exactly.
 
-Ids mostly follow one another, so the masks are exact sets at a small fraction of the rows. Scattered ids are
-handled just as exactly, with a mask each.
+A set of ids is packed into one bit mask per block of 64, which takes a small fraction of the rows.
 """
 
 from __future__ import annotations
@@ -45,6 +44,15 @@ def join_packed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(masks, F.expr(f"_block = {_block(key)} AND _mask & {_bit(key)} <> 0")).drop("_block", "_mask")
 
 
+def in_id_range(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose ``column`` lies between the least and the greatest of ``ids``.
+
+    Ahead of a join with those ids this changes nothing, except that Parquet skips the row groups outside.
+    """
+    low, high = ids.toDF("id").selectExpr("min(id)", "max(id)").first()
+    return rows.where(F.col(column).between(low, high))
+
+
 def _block(column: str) -> str:
     return f"shiftright(`{column}`, 6)"
 

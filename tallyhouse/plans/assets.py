@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import Interval
 from tallyhouse.layers import marts, staging
 from tallyhouse.layers.sales import SALES_TABLES, Sales
-from tallyhouse.operators.ids import join_packed
+from tallyhouse.operators.ids import in_id_range, join_packed
 from tallyhouse.operators.keys import union_all
 from tallyhouse.quality import sizes
 from tallyhouse.quality.checks import ColumnRules, CustomCheck, check_columns, count_where
@@ -172,7 +172,8 @@ def within(interval: Interval | None, assets: Iterable[Asset]) -> list[Asset]:
         return list(assets)
 
     def lines_of(items: DataFrame, orders: DataFrame) -> DataFrame:
-        return join_packed(items, orders.selectExpr("id AS order_id"), "order_id")
+        ids = orders.selectExpr("id AS order_id")
+        return join_packed(in_id_range(items, "order_id", ids), ids, "order_id")
 
     changes = {
         "raw.orders": {"transform": lambda orders: orders.where(interval.contains("order_date"))},

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyhouse.operators.ids import count_repeats, join_packed, with_membership
+from tallyhouse.operators.ids import count_repeats, in_id_range, join_packed, with_membership
 from tests.comparison import assert_same_rows
 
 
@@ -40,3 +40,9 @@ def test_a_packed_join_equals_a_plain_one(spark, configure, chance, pool, broadc
     labelled = [(value, chance.choice([None, "a", "b"])) for value in [*pool[:3], *chance.sample(pool[3:], 150)]]
     rows, table = id_table(spark, pool * 2), spark.createDataFrame(labelled, "id bigint, label string")
     assert_same_rows(join_packed(rows, table, "id"), rows.join(table, "id"))
+
+
+@pytest.mark.parametrize(("ids", "expected"), [([3, None, -1], [-1, 0, 1, 2, 3]), ([-(2**63)], [-(2**63)]), ([], [])])
+def test_the_range_of_some_ids(spark, pool, ids, expected):
+    found = in_id_range(id_table(spark, pool), "id", id_table(spark, ids))
+    assert sorted(row.id for row in found.collect()) == expected
