@@ -11,7 +11,6 @@ from tallyhouse.functions.amounts import price_of
 from tallyhouse.functions.dates import Interval, utc_day
 from tallyhouse.functions.shop import age_group, is_paid
 from tallyhouse.layers.sales import Sales
-from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import Partitioning, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -27,10 +26,7 @@ def line_facts(sales: Sales, customers: DataFrame) -> DataFrame:
     """
     buyers = customers.select("customer_id", "country", age_group().alias("age_group"))
     orders = sales.orders.withColumn("sale_date", utc_day("order_date")).join(buyers, "customer_id", "left")
-    # Stored, so that Spark knows its size and spares the lines a shuffle while it is small enough to broadcast.
-    catalog = materialize(
-        sales.catalog().select("variant_id", "variant_sku", "product_id", "category", "manufacturing_price")
-    )
+    catalog = sales.stored_catalog("variant_sku", "product_id", "category", "manufacturing_price")
     return (
         sales.items.join(orders, "order_id")
         .join(catalog, "variant_id", "left")

@@ -1,7 +1,8 @@
 """The joins that marts and reports share.
 
-Only lines with orders is a join of two large tables. Wherever the result allows it, lines are summed per
-variant before they meet the catalogue, so a best seller arrives there as one row and not as a skewed key.
+Only lines with orders is a join of two large tables, so the orders take part in it as packed ids. Wherever that
+leaves fewer rows, lines are summed per variant before they meet the catalogue, and a best seller arrives there as
+one row. Elsewhere adaptive execution splits it.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import sum_money
-from tallyhouse.functions.dates import midnight
+from tallyhouse.functions.dates import midnight, utc_month
 from tallyhouse.functions.shop import is_paid
 from tallyhouse.operators.ids import join_packed
+from tallyhouse.scratch import materialize
 
 SALES_TABLES = ("stg.orders", "stg.order_items", "stg.product_variants", "stg.products")
 
@@ -48,18 +50,21 @@ class Sales:
     def catalog(self) -> DataFrame:
         return catalog(self.variants, self.products)
 
-    def paid_products(self, *order_columns: str) -> DataFrame:
-        """The paid lines of known variants, each with its ``product_id``. They come out partitioned by order."""
-        lines = self.items.join(self.variants.select("variant_id", "product_id"), "variant_id")
-        return lines.join(self.paid_orders(*order_columns), "order_id")
+    def stored_catalog(self, *columns: str) -> DataFrame:
+        """Some columns of it for a join with single lines. Spark spares those a shuffle if it sees that it is small."""
+        return materialize(self.catalog().select("variant_id", *columns))
+
+    def product_lines(self) -> DataFrame:
+        """The lines of known variants, paid or not, each with its ``product_id``."""
+        return self.items.join(self.variants.select("variant_id", "product_id"), "variant_id")
 
     def by_variant(self) -> DataFrame:
         """``items_sold`` and ``revenue`` of every variant that was paid for, next to its catalogue entry."""
         return units_and_revenue(self.paid_lines(), "variant_id").join(self.catalog(), "variant_id")
 
-    def by_variant_and(self, period: str, bucket: Column) -> DataFrame:
-        """The same for each period, which ``bucket`` derives from ``order_date``."""
-        sold = units_and_revenue(self.paid_lines(bucket.alias(period)), period, "variant_id")
+    def by_month_and_variant(self) -> DataFrame:
+        """The same for each ``month``."""
+        sold = units_and_revenue(self.paid_lines(utc_month("order_date").alias("month")), "month", "variant_id")
         return sold.join(self.catalog(), "variant_id")
 
 

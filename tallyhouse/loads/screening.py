@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Interval
-from tallyhouse.operators.ids import with_membership
+from tallyhouse.operators.ids import pack, with_membership
 
 
 def screen_customers(batch: DataFrame) -> DataFrame:
@@ -24,16 +24,16 @@ def screen_products(batch: DataFrame) -> DataFrame:
 
 
 def screen_variants(batch: DataFrame, products: DataFrame) -> DataFrame:
-    marked = with_membership(_one_by_one(batch), "product_id", products, "has_product")
+    marked = _mark(_one_by_one(batch), "product_id", products, "has_product")
     return _judge(batch, marked, optional=("color", "size"), unknown_parent=~F.col("has_product"))
 
 
 def screen_orders(batch: DataFrame, window: Interval, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Screen the orders that are to replace those of ``window``, whose ids are therefore free again."""
-    marked = with_membership(_distinct(batch), "customer_id", customers, "has_customer")
+    marked = _mark(_distinct(batch), "customer_id", customers, "has_customer")
     return _judge(
         batch,
-        with_membership(marked, "id", orders.where(~window.contains("order_date")), "is_taken"),
+        _mark(marked, "id", orders.where(~window.contains("order_date")), "is_taken"),
         outside_window=~window.contains("order_date"),
         unknown_parent=~F.col("has_customer"),
         id_taken=F.col("is_taken"),
@@ -42,11 +42,11 @@ def screen_orders(batch: DataFrame, window: Interval, orders: DataFrame, custome
 
 def screen_lines(batch: DataFrame, new_orders: DataFrame, remaining_lines: DataFrame, variants: DataFrame) -> DataFrame:
     """Screen the lines of ``new_orders``. Of the stored lines, only those that remain keep their ids."""
-    marked = with_membership(_distinct(batch), "order_id", new_orders, "has_order")
-    marked = with_membership(marked, "variant_id", variants, "has_variant")
+    marked = _mark(_distinct(batch), "order_id", new_orders, "has_order")
+    marked = _mark(marked, "variant_id", variants, "has_variant")
     return _judge(
         batch,
-        with_membership(marked, "id", remaining_lines, "is_taken"),
+        _mark(marked, "id", remaining_lines, "is_taken"),
         unknown_parent=~(F.col("has_order") & F.col("has_variant")),
         id_taken=F.col("is_taken"),
     )
@@ -71,6 +71,11 @@ def _distinct(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
 
 
+def _mark(rows: DataFrame, column: str, table: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, which tells whether ``column`` holds an id of ``table``."""
+    return with_membership(rows, column, pack(table, "id"), flag)
+
+
 def _judge(batch: DataFrame, marked: DataFrame, optional: Collection[str] = (), **breaches: Column) -> DataFrame:
     required = [column for column in batch.columns if column not in optional]
     reason = F.when(F.expr(" OR ".join(f"{column} IS NULL" for column in required)), "null_value")

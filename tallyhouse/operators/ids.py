@@ -5,7 +5,7 @@ A set of ids is packed into one bit mask per block of 64, which takes a small fr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -24,24 +24,24 @@ def count_repeats(rows: DataFrame, column: str) -> DataFrame:
     return masks.selectExpr("coalesce(sum(rows), 0) AS rows", "coalesce(sum(repeats), 0) AS repeats")
 
 
-def with_membership(rows: DataFrame, column: str, table: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``, which tells whether ``column`` holds an ``id`` of ``table``."""
-    ids = table.selectExpr(f"{_block('id')} AS _block", f"{_bit('id')} AS _bit")
-    masks = lookup_by(ids, ["_block"], F.expr("bit_or(_bit) AS _mask"))
-    marked = rows.withColumn("_block", F.expr(_block(column))).join(masks, "_block", "left")
-    return marked.withColumn(flag, F.expr(f"coalesce(_mask & {_bit(column)}, 0) <> 0")).drop("_block", "_mask")
+def pack(table: DataFrame, key: str, *others: str) -> DataFrame:
+    """The ids in ``key`` as masks, kept apart by the values of the ``others`` columns.
 
+    Stored, so that Spark sees their size, masks can be broadcast long after the table has outgrown the limit.
+    """
+    ids = table.selectExpr(f"{_block(key)} AS _block", f"{_bit(key)} AS _bit", *others)
+    return lookup_by(ids, ["_block", *others], F.expr("bit_or(_bit) AS _mask"))
 
-def join_packed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """An inner join with a ``table`` whose ``key`` is a unique id, and whose other columns seldom change with it.
 
-    The table shrinks to a row per block and value, and is stored so that Spark sees that size. It can then be
-    broadcast long after the table itself has outgrown the limit, which spares ``rows`` their shuffle.
-    """
-    others = table.drop(key).columns
-    blocks = table.groupBy(F.expr(f"{_block(key)} AS _block"), *others)
-    masks = materialize(blocks.agg(F.expr(f"bit_or({_bit(key)}) AS _mask")))
-    return rows.join(masks, F.expr(f"_block = {_block(key)} AND _mask & {_bit(key)} <> 0")).drop("_block", "_mask")
+def with_membership(rows: DataFrame, column: str, masks: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, which tells whether ``column`` holds one of the ids packed into ``masks``."""
+    return rows.join(masks, _is_in_mask(column), "left").selectExpr(*rows.columns, f"_mask IS NOT NULL AS {flag}")
+
+
+def join_packed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join with a ``table`` whose ``key`` is a unique id, and whose other columns seldom change with it."""
+    masks = materialize(pack(table, key, *table.drop(key).columns))
+    return rows.join(masks, _is_in_mask(key)).drop("_block", "_mask")
 
 
 def in_id_range(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
@@ -53,6 +53,10 @@ def in_id_range(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return rows.where(F.col(column).between(low, high))
 
 
+def _is_in_mask(column: str) -> Column:
+    return F.expr(f"_block = {_block(column)} AND _mask & {_bit(column)} <> 0")
+
+
 def _block(column: str) -> str:
     return f"shiftright(`{column}`, 6)"
 

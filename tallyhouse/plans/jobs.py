@@ -33,14 +33,14 @@ MART_HEADLINES = {
     "mart.customers_by_country": ("country", "total_customers"),
 }
 
-# Paid revenue per month, once from each layer. The raw figure includes negative totals; the others agree.
+# Paid revenue per UTC month, once from each layer. The raw figure includes negative totals; the others agree.
 REVENUE_THROUGH_LAYERS = """
     WITH figures AS (
-        SELECT date(convert_timezone('UTC', order_date)) AS day, 'raw' AS layer, 1 AS counted,
+        SELECT date_from_unix_date(int(floor(unix_seconds(order_date) / 86400))) AS day, 'raw' AS layer, 1 AS counted,
                if(status IN ('paid', 'shipped'), total_amount, NULL) AS amount
         FROM raw.orders
         UNION ALL
-        SELECT date(convert_timezone('UTC', order_date)), 'staging', 1, total_amount
+        SELECT date_from_unix_date(int(floor(unix_seconds(order_date) / 86400))), 'staging', 1, total_amount
         FROM stg.orders WHERE status IN ('paid', 'shipped')
         UNION ALL
         SELECT sale_date, 'mart', items_count, revenue FROM mart.sales_daily

@@ -58,7 +58,7 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw rows whose parent is missing, for each of the four foreign keys."""
     tables = open_tables(spark, data_dir)
-    return rules.foreign_keys(lambda table: tables(f"raw.{table}"), label=EXPORT_NAMES.__getitem__)
+    return rules.foreign_keys({table: tables(f"raw.{table}") for table in EXPORT_NAMES}, labels=EXPORT_NAMES)
 
 
 def check_source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import difference, sum_money
+from tallyhouse.operators.ids import pack, with_membership
 from tallyhouse.operators.keys import union_all
 from tallyhouse.quality.checks import NOT_NULL, UNIQUE, ColumnRules, check_columns, derived_from, in_range, matches
+from tallyhouse.scratch import materialize
+from tallyhouse.session import in_parallel
 
 # Child table, its column, and the parent table whose id that column holds.
 FOREIGN_KEYS = (
@@ -90,29 +93,29 @@ def business_rules(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
 
 
 def missing_parents(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """One row that counts the children, those without a parent, and the distinct keys that they name.
-
-    Children are counted per key first, so the join sees a key once however many rows carry it.
-    """
-    uses = child.groupBy(F.col(column).alias("id")).agg(F.count("*").alias("children"))
-    return uses.join(parent.selectExpr("id", "true AS found"), "id", "left").selectExpr(
-        "coalesce(sum(children), 0) AS rows_checked",
-        "coalesce(sum(children) FILTER (WHERE found IS NULL AND id IS NOT NULL), 0) AS violations",
-        "count(id) FILTER (WHERE found IS NULL) AS missing_keys",
+    """One row that counts the children, those without a parent, and the distinct keys that they name."""
+    marked = with_membership(child.select(column), column, materialize(pack(parent, "id")), "has_parent")
+    missing = marked.groupBy(F.expr(f"if(has_parent, NULL, {column}) AS missing")).count()
+    return missing.selectExpr(
+        "coalesce(sum(count), 0) AS rows_checked",
+        "coalesce(sum(count) FILTER (WHERE missing IS NOT NULL), 0) AS violations",
+        "count(missing) AS missing_keys",
     )
 
 
-def foreign_keys(tables: Callable[[str], DataFrame], label: Callable[[str], str] = str) -> DataFrame:
-    """Check every foreign key between the five raw tables. ``label`` gives a table's name in the result."""
-    checked = union_all(
-        missing_parents(tables(child), column, tables(parent)).select(
-            F.lit(label(child)).alias("child_table"),
+def foreign_keys(tables: Mapping[str, DataFrame], labels: Mapping[str, str]) -> DataFrame:
+    """Check every foreign key between the five raw ``tables``. ``labels`` gives their names in the result."""
+
+    def check(foreign_key: tuple[str, str, str]) -> DataFrame:
+        child, column, parent = foreign_key
+        return missing_parents(tables[child], column, tables[parent]).select(
+            F.lit(labels[child]).alias("child_table"),
             F.lit(column).alias("column_name"),
-            F.lit(label(parent)).alias("parent_table"),
+            F.lit(labels[parent]).alias("parent_table"),
             "*",
         )
-        for child, column, parent in FOREIGN_KEYS
-    )
+
+    checked = union_all(in_parallel(tables["orders"].sparkSession, check, FOREIGN_KEYS))
     return checked.withColumn("passed", F.col("violations") == 0)
 
 

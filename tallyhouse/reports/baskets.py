@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.layers.sales import Sales
 from tallyhouse.operators.baskets import Baskets
+from tallyhouse.operators.ids import join_packed
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.pagerank import rank_items
 
 
 def paid_baskets(sales: Sales) -> Baskets:
-    return Baskets.of(sales.paid_products(), "order_id", "product_id", lines=sales.items)
+    # The orders are joined last, which leaves the lines of each in one task, ready to be gathered.
+    paid = join_packed(sales.product_lines(), sales.paid_orders(), "order_id")
+    return Baskets.of(paid, "order_id", "product_id", lines=sales.items)
 
 
 def bought_together(sales: Sales, min_baskets: int) -> DataFrame:

@@ -52,7 +52,7 @@ def profit_bridge(sales: Sales) -> DataFrame:
     unit, rounded to cents, and ``price_effect`` is the rest. All other variants make up ``assortment_effect``.
     """
     profit = difference("revenue", price_of("items_sold", "manufacturing_price")).alias("profit")
-    sold = sales.by_variant_and("month", utc_month("order_date"))
+    sold = sales.by_month_and_variant()
     monthly = materialize(sold.select("month", "category", "variant_id", "items_sold", profit))
     earlier = (
         monthly.where(F.col("month") < monthly.agg(F.max("month")).scalar())

@@ -26,7 +26,7 @@ def category_buyers(sales: Sales) -> DataFrame:
     """Distinct buyers by month and category. Totals, marked by null, merge sketches and so count nobody twice."""
     details = (
         sales.items.join(sales.paid_orders("customer_id", utc_month("order_date").alias("month")), "order_id")
-        .join(sales.catalog(), "variant_id")
+        .join(sales.stored_catalog("category"), "variant_id")
         .groupBy("month", "category")
         .agg(F.count("*").alias("lines"), distinct_sketch("customer_id").alias("buyers"))
     )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import MONEY, money, or_zero, price_of, ratio, sum_money
-from tallyhouse.functions.dates import utc_day, utc_month
+from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.shop import is_paid
 from tallyhouse.layers.marts import with_margin
-from tallyhouse.layers.sales import Sales, known, purchases_by_customer, roll_up
+from tallyhouse.layers.sales import Sales, known, purchases_by_customer, roll_up, units_and_revenue
 from tallyhouse.operators.ordering import top
 
 
@@ -54,7 +54,7 @@ def repeat_purchase_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def profit_monthly(sales: Sales) -> DataFrame:
     """Revenue, cost at today's manufacturing prices, profit and margin for each month."""
     return with_margin(
-        sales.by_variant_and("month", utc_month("order_date"))
+        sales.by_month_and_variant()
         .groupBy("month")
         .agg(
             F.sum("items_sold").alias("items_sold"),
@@ -72,4 +72,5 @@ def with_lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def category_daily(sales: Sales) -> DataFrame:
     """Units and revenue for each day and category that had a sale."""
-    return roll_up(sales.by_variant_and("sale_date", utc_day("order_date")), "sale_date", "category")
+    lines = sales.paid_lines(utc_day("order_date").alias("sale_date"))
+    return units_and_revenue(lines.join(sales.stored_catalog("category"), "variant_id"), "sale_date", "category")

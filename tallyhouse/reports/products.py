@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero, price_of, ratio, sum_money
-from tallyhouse.functions.dates import utc_day, utc_month
+from tallyhouse.functions.dates import utc_day
 from tallyhouse.layers.sales import Sales, roll_up
 from tallyhouse.operators.ordering import SlicedWindows, Windows, per_group, top_per_group
 from tallyhouse.scratch import materialize
@@ -20,7 +20,7 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 def monthly_leaders(sales: Sales, count: int) -> DataFrame:
     """The best products of each month and category, with their share and their position the month before."""
     keys = ["month", "category"]
-    monthly = materialize(roll_up(sales.by_variant_and("month", utc_month("order_date")), *keys, "product_id"))
+    monthly = materialize(roll_up(sales.by_month_and_variant(), *keys, "product_id"))
     leaders = materialize(top_per_group(monthly, keys, [F.desc("revenue"), F.asc("product_id")], count))
     totals = monthly.groupBy(*keys).agg(F.sum("revenue").alias("total"))
 

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.amounts import money, or_zero
 from tallyhouse.functions.dates import MICROS_PER_HOUR, micros_between
+from tallyhouse.operators.ids import pack, with_membership
+from tallyhouse.scratch import materialized
 from tallyhouse.session import together
 from tallyhouse.streaming.runner import Batch, Runner
 
@@ -28,6 +30,11 @@ def match_orders_with_lines(orders: DataFrame, items: DataFrame, runner: Runner,
     verdicts = runner.warehouse.table_by_id("live.order_verdicts", "order_id").create(StructType.fromDDL(VERDICTS))
     early = runner.warehouse.table_by_id("state.early_lines", "order_id").create(lines.schema)
 
+    def keep_early(batch: Batch, new_lines: DataFrame, known: DataFrame) -> None:
+        with materialized(pack(known, "order_id")) as known_ids:
+            marked = with_membership(new_lines, "order_id", known_ids, "has_order")
+            batch.append(early, marked.where("NOT has_order").drop("has_order"))
+
     def process(batch: Batch) -> None:
         if batch.is_in(verdicts):
             return
@@ -40,7 +47,7 @@ def match_orders_with_lines(orders: DataFrame, items: DataFrame, runner: Runner,
         revised, _ = together(
             runner.warehouse.spark,
             lambda: verdicts.merged(_revised(known, arrivals, within_hours), "order_id"),
-            lambda: batch.append(early, new_lines.join(known, "order_id", "left_anti")),
+            lambda: keep_early(batch, new_lines, known),
         )
         revised.publish(batch=batch.id)
         # Only now may the lines that were picked up go. If a stop leaves them behind, nothing picks them up again.

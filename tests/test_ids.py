@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyhouse.operators.ids import count_repeats, in_id_range, join_packed, with_membership
+from tallyhouse.operators.ids import count_repeats, in_id_range, join_packed, pack, with_membership
 from tests.comparison import assert_same_rows
 
 
@@ -30,7 +30,7 @@ def test_repeats(spark, chance, pool):
 
 def test_membership(spark, chance, pool):
     held = {*pool[:3], *chance.sample(pool, 150)}
-    found = dict(with_membership(id_table(spark, pool), "id", id_table(spark, held), "is_held").collect())
+    found = dict(with_membership(id_table(spark, pool), "id", pack(id_table(spark, held), "id"), "is_held").collect())
     assert found == {value: value is not None and value in held for value in pool}
 
 
