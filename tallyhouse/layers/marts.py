@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.shop import age_group, is_paid
 from tallyhouse.layers import staging
 from tallyhouse.layers.sales import catalog, roll_up, units_and_revenue
-from tallyhouse.operators.ids import in_id_range, join_packed
+from tallyhouse.operators.ids import count_by_parent, in_id_range
 from tallyhouse.operators.ordering import with_position
 
 
@@ -21,12 +21,11 @@ def sales_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
     rather than reporting a day without sales.
     """
     dated = orders.withColumn("sale_date", utc_day("order_date"))
-    lines = join_packed(items, dated.select("order_id", "sale_date"), "order_id")
     revenue = F.when(is_paid(), F.col("total_amount")).otherwise(0)
     return (
         dated.groupBy("sale_date")
         .agg(F.count("*").alias("orders_count"), F.sum(revenue).cast(MONEY).alias("revenue"))
-        .join(lines.groupBy("sale_date").count(), "sale_date", "left")
+        .join(count_by_parent(items, dated, "order_id", "sale_date"), "sale_date", "left")
         .selectExpr("sale_date", "orders_count", "coalesce(count, 0) AS items_count", "revenue")
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType
 
 from tallyhouse.operators.keys import lookup_by
 from tallyhouse.scratch import materialize
+from tallyhouse.session import fits_broadcast
 
 
 def count_repeats(rows: DataFrame, column: str) -> DataFrame:
@@ -44,6 +45,21 @@ def join_packed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(masks, _is_in_mask(key)).drop("_block", "_mask")
 
 
+def tally_for(rows: DataFrame, column: str, masks: DataFrame) -> DataFrame:
+    """The ids in ``column``, each with a ``count`` to add up after a join with stored ``masks``.
+
+    If those are too large to broadcast, the ids have to be shuffled and are counted first. Adaptive execution
+    would not split a hot id here, because rows that hold nothing else compress to almost no bytes.
+    """
+    return rows.selectExpr(column, "1 AS count") if fits_broadcast(masks) else rows.groupBy(column).count()
+
+
+def count_by_parent(rows: DataFrame, table: DataFrame, key: str, group: str) -> DataFrame:
+    """The ``count`` of ``rows`` for each value of ``group`` that ``join_packed`` would give them."""
+    masks = materialize(pack(table, key, group))
+    return tally_for(rows, key, masks).join(masks, _is_in_mask(key)).groupBy(group).agg(F.sum("count").alias("count"))
+
+
 def in_id_range(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``column`` lies between the least and the greatest of ``ids``.
 

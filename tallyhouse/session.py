@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -53,6 +53,12 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its own estimate and limit, will broadcast ``rows`` in a join."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of ``action`` for a few items at once, so that short ones share the cluster."""
     items = list(items)

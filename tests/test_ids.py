@@ -4,7 +4,16 @@ import random
 
 import pytest
 
-from tallyhouse.operators.ids import count_repeats, in_id_range, join_packed, pack, with_membership
+from tallyhouse.operators.ids import (
+    count_by_parent,
+    count_repeats,
+    in_id_range,
+    join_packed,
+    pack,
+    tally_for,
+    with_membership,
+)
+from tallyhouse.scratch import materialize
 from tests.comparison import assert_same_rows
 
 
@@ -40,6 +49,14 @@ def test_a_packed_join_equals_a_plain_one(spark, configure, chance, pool, broadc
     labelled = [(value, chance.choice([None, "a", "b"])) for value in [*pool[:3], *chance.sample(pool[3:], 150)]]
     rows, table = id_table(spark, pool * 2), spark.createDataFrame(labelled, "id bigint, label string")
     assert_same_rows(join_packed(rows, table, "id"), rows.join(table, "id"))
+    assert_same_rows(count_by_parent(rows, table, "id", "label"), rows.join(table, "id").groupBy("label").count())
+
+
+@pytest.mark.parametrize(("broadcast_limit", "rows_to_join"), [("10m", 500), (100, 1)])
+def test_a_hot_id_is_counted_before_it_would_be_shuffled(spark, configure, broadcast_limit, rows_to_join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    masks = materialize(pack(spark.range(10), "id"))
+    assert tally_for(spark.range(500).selectExpr("7L AS id"), "id", masks).count() == rows_to_join
 
 
 @pytest.mark.parametrize(("ids", "expected"), [([3, None, -1], [-1, 0, 1, 2, 3]), ([-(2**63)], [-(2**63)]), ([], [])])
