@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.loads.incremental import ingest_increment
 from tallyhouse.loads.shop import LoadedShop
 from tallyhouse.plans.assets import ASSETS, LAYER_OF_PREFIX, select_assets
 from tallyhouse.plans.run import Run, resume_run, run_warehouse
@@ -36,6 +37,14 @@ def resume(spark: SparkSession, args: Namespace) -> int:
     return _report(resume_run(stopped, _source(spark, args)))
 
 
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Merge into the raw layer only the rows that were written since it was last copied or ingested."""
+    source = _source(spark, args)
+    if source is None:
+        raise ValueError("An ingest needs a source.")
+    ingest_increment(Warehouse(spark, args.warehouse_dir), source).show(truncate=False)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Answer a Spark SQL query over the warehouse's tables."""
     _deliver(run_sql(Warehouse(spark, args.warehouse_dir), args.text), args)
@@ -101,6 +110,7 @@ def build_parser() -> ArgumentParser:
     running.add_argument("--no-gate", action="store_true", help="record failed checks, but build on regardless")
     running.add_argument("--quarantine", action="store_true", help="set bad rows aside and build from the clean ones")
     add(resume, warehouse, source).add_argument("--run-id")
+    add(ingest, warehouse, source)
     add(sql, warehouse, result).add_argument("text")
     previewing = add(preview, warehouse)
     previewing.add_argument("table", nargs="*")
@@ -112,11 +122,15 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
-    return args.command(spark, args) or 0
+    try:
+        return args.command(spark, args) or 0
+    except (LookupError, ValueError) as mistake:
+        parser.exit(2, f"{parser.prog}: {mistake}\n")
 
 
 def _add_jobs(parser: ArgumentParser, shared: ArgumentParser) -> None:

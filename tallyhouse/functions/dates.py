@@ -39,8 +39,10 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def is_among(day: Column, days: Collection[date]) -> Column:
-    return F.unix_date(day).isin([(listed - EPOCH.date()).days for listed in days])
+def is_among(column: str, days: Collection[date]) -> Column:
+    """Written as SQL, because ``isin`` would take several calls to the JVM for each of hundreds of days."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})" if days else "false")
 
 
 def midnight(day: date) -> datetime:

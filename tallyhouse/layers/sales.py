@@ -54,9 +54,9 @@ class Sales:
         """Some columns of it for a join with single lines. Spark spares those a shuffle if it sees that it is small."""
         return materialize(self.catalog().select("variant_id", *columns))
 
-    def product_lines(self) -> DataFrame:
-        """The lines of known variants, paid or not, each with its ``product_id``."""
-        return self.items.join(self.variants.select("variant_id", "product_id"), "variant_id")
+    def with_product(self, lines: DataFrame) -> DataFrame:
+        """The ``lines`` of known variants, each with its ``product_id``."""
+        return lines.join(self.variants.select("variant_id", "product_id"), "variant_id")
 
     def by_variant(self) -> DataFrame:
         """``items_sold`` and ``revenue`` of every variant that was paid for, next to its catalogue entry."""

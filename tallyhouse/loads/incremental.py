@@ -1,43 +1,68 @@
-"""Incremental loads: merge only the orders that changed, and recompute only the days that they touch.
+"""Incremental loads: merge only the rows that changed, and recompute only the days that they touch.
 
-The last ingest time and the touched days are notes of the order table. They become visible together with the
-merged rows and never before, so a stop at any point loses nothing.
+The last ingest time, and for orders the touched days, are notes of the raw table. They become visible together
+with the merged rows and never before, so a stop at any point loses nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import Interval, instant_at, is_among, parse_instant, utc_day
+from tallyhouse.functions.dates import Interval, instant_at, is_among, utc_day
 from tallyhouse.functions.shop import VERSION_ORDER
 from tallyhouse.layers import marts, staging
-from tallyhouse.operators.keys import superseding
+from tallyhouse.operators.keys import superseding, union_all
+from tallyhouse.session import in_parallel
+from tallyhouse.sources.export import Source
+from tallyhouse.sources.schemas import SHOP_TABLES
 from tallyhouse.sources.tables import Change, Table
+from tallyhouse.sources.warehouse import Warehouse
 
 
-def ingest_changes(orders: Table, changes: DataFrame, copied_at: str) -> Change:
+def ingest_changes(
+    table: Table, changes: DataFrame, copied_at: str | None = None, order: Sequence[str] = VERSION_ORDER
+) -> Change:
     """Merge the changes written since the last ingest. Gained rows have an ``action``: 'inserted' or 'updated'.
 
-    ``copied_at`` is when the table was last copied in full. It is used until the table has had an ingest.
+    ``order`` tells which of two versions is newer, and begins with the time of writing. A table that has had no
+    ingest since its last full copy goes on from ``copied_at``, or else from its newest row.
     """
-    since = parse_instant(orders.notes.get("last_ingest_time", copied_at))
-    recent = changes.where(F.col("updated_at") >= since)
-    applied = superseding(orders.read_near(recent), recent, "id", VERSION_ORDER).selectExpr(
-        *orders.schema.names,
+    written_at = order[0]
+    since = table.notes.get("last_ingest_time") or copied_at or _latest(table.read(), written_at)
+    recent = changes.where(Interval.parse(since, None).contains(written_at))
+    has_days = "order_date" in table.schema.names
+    applied = superseding(table.read_near(recent), recent, "id", order).selectExpr(
+        *table.schema.names,
         "if(replaced.id IS NULL, 'inserted', 'updated') AS action",
-        "replaced.order_date AS earlier_order_date",
-    )
-    change, version = orders.merged(applied, "id"), orders.version.number
-    dates = change.gained.rows.selectExpr("updated_at", "explode(array(order_date, earlier_order_date)) AS dated")
-    latest, days = dates.agg(F.max(F.unix_micros("updated_at")), F.collect_set(utc_day("dated"))).first()
-    return change.publish(
-        last_ingest_time=(since if latest is None else instant_at(latest)).isoformat(),
-        last_full_version=orders.notes.get("last_full_version", version),
-        day_versions=orders.notes.get("day_versions", {}) | {day.isoformat(): version + 1 for day in days},
+        *(["replaced.order_date AS earlier_order_date"] if has_days else []),
     )
+    change = table.merged(applied, "id")
+    day_notes = _touched_days(table, change.gained.rows) if has_days else {}
+    return change.publish(last_ingest_time=_latest(change.gained.rows, written_at) or since, **day_notes)
+
+
+def ingest_increment(warehouse: Warehouse, source: Source) -> DataFrame:
+    """Bring all five raw tables up to date with the rows written since their last ingest, and count those.
+
+    A row that the source has deleted stays until the next full copy.
+    """
+
+    def ingest(name: str) -> DataFrame:
+        table, rows = warehouse.table_by_id(f"raw.{name}", "id"), source.read(name)
+        change = ingest_changes(table, rows, order=["updated_at" if "updated_at" in rows.columns else "created_at"])
+        return change.labelled("action", kept_as="kept").selectExpr(
+            f"'{table.name}' AS asset",
+            *(f"count_if(action = '{action}') AS rows_{action}" for action in ("inserted", "updated", "kept")),
+        )
+
+    *parents, lines = SHOP_TABLES
+    # As in a full copy, the lines come last, so that no copied order lacks them.
+    return union_all([*in_parallel(warehouse.spark, ingest, parents), ingest(lines)])
 
 
 def refresh_sales_daily(mart: Table, orders: Table, items: Table) -> list[date] | None:
@@ -52,15 +77,30 @@ def refresh_sales_daily(mart: Table, orders: Table, items: Table) -> list[date]
     elif days:
         # The interval adds nothing to the list of days, except that Parquet can skip row groups by it.
         span = Interval.parse(days[0].isoformat(), days[-1].isoformat())
-        touched = span.contains("order_date") & is_among(utc_day("order_date"), days)
-        fresh = marts.sales_on_some_days(staged_orders, staged_items, touched)
-        rows = mart.read().where(~is_among(F.col("sale_date"), days)).unionByName(fresh)
+        dated, is_stale = staged_orders.withColumn("sale_date", utc_day("order_date")), is_among("sale_date", days)
+        fresh = marts.sales_on_some_days(dated, staged_items, span.contains("order_date") & is_stale)
+        rows = mart.read().where(~is_stale).unionByName(fresh)
     else:
         return days
     mart.replace(rows, orders_version=orders.version.number, items_version=items.version.number)
     return days
 
 
+def _latest(rows: DataFrame, column: str) -> str | None:
+    (micros,) = rows.agg(F.unix_micros(F.max(column))).first()
+    return None if micros is None else instant_at(micros).isoformat()
+
+
+def _touched_days(orders: Table, applied: DataFrame) -> dict[str, Any]:
+    """The notes that tell, for each day, the last version of ``orders`` in which an order left or reached it."""
+    dated = F.explode(F.array(utc_day("order_date"), utc_day("earlier_order_date")))
+    days, version = applied.select(dated).dropna().distinct().collect(), orders.version.number
+    return {
+        "last_full_version": orders.notes.get("last_full_version", version),
+        "day_versions": orders.notes.get("day_versions", {}) | {day.isoformat(): version + 1 for (day,) in days},
+    }
+
+
 def _stale_days(mart: Table, orders: Table, items: Table) -> list[date] | None:
     seen = mart.notes.get("orders_version", 0)
     recopied = seen < orders.notes.get("last_full_version", orders.version.number)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Interval, is_among
 from tallyhouse.layers import marts
-from tallyhouse.loads.incremental import ingest_changes, refresh_sales_daily
+from tallyhouse.loads.incremental import ingest_changes, ingest_increment, refresh_sales_daily
 from tallyhouse.loads.shop import BATCHES, LoadedShop, ShopLoad
 from tallyhouse.loads.totals import deletion_summary, load_summary, recompute_totals
 from tallyhouse.operators.keys import union_all
@@ -122,6 +122,11 @@ def recompute_order_totals(
     return corrected.labelled("changed", kept_as=False)
 
 
+def ingest_raw_increment(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Bring an existing raw layer up to date from a newer export, with only the rows written since the last one."""
+    return ingest_increment(Warehouse(spark, warehouse_dir), Export(spark, data_dir))
+
+
 def ingest_incremental_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, copied_at: str = COPIED_AT
 ) -> DataFrame:
@@ -143,7 +148,7 @@ def sales_daily_incremental_refresh(
     refresh_sales_daily(mart, orders, items)
     ingest_changes(orders, export.read("order_changes"), copied_at)
     days = refresh_sales_daily(mart, orders, items)
-    return mart.read().withColumn("refreshed", is_among(F.col("sale_date"), days))
+    return mart.read().withColumn("refreshed", is_among("sale_date", days))
 
 
 def sales_daily_append(

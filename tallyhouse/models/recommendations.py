@@ -31,7 +31,7 @@ PRIOR_BASKETS = 20
 def recommend(sales: Sales, customers: DataFrame, cutoff: date, count: int) -> DataFrame:
     """``count`` products, best first, that each customer had not bought before ``cutoff`` and someone had."""
     history = replace(sales, orders=known(sales.orders, customers)).before(cutoff)
-    paid = history.product_lines().join(history.paid_orders("customer_id"), "order_id")
+    paid = history.with_product(history.items).join(history.paid_orders("customer_id"), "order_id")
     bought = materialize(paid.select("customer_id", "order_id", "product_id"))
     spark = bought.sparkSession
     model, (owned, places) = together(

@@ -7,6 +7,7 @@ item are never searched for partners at all, only asked about the partners that
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,18 +32,22 @@ class Baskets:
     large: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, basket: str, item: str, lines: DataFrame | None = None) -> Baskets:
-        """``lines``, if given, has at least as many rows per basket as ``rows`` and is cheaper to count."""
-        members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-        counted = members if lines is None else lines.withColumnRenamed(basket, "basket")
-        oversized = hot_keys(counted, ["basket"], LISTED_BASKET_SIZE.of(rows.sparkSession))
+    def of(
+        cls, lines: DataFrame, basket: str, item: str, resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> Baskets:
+        """Gather ``lines`` by ``basket``. ``resolve`` may first drop some of them, or look up their ``item``."""
+
+        def members(rows: DataFrame) -> DataFrame:
+            return resolve(rows).select(F.col(basket).alias("basket"), F.col(item).alias("item"))
+
+        oversized = hot_keys(lines, [basket], LISTED_BASKET_SIZE.of(lines.sparkSession))
         items = F.sort_array(F.collect_set("item")).alias("items")
         if oversized is None:
-            return cls(materialize(members.groupBy("basket").agg(items)), None)
-        small = members.join(oversized, "basket", "left_anti").groupBy("basket").agg(items)
-        large = members.join(oversized, "basket", "left_semi").distinct()
+            return cls(materialize(members(lines).groupBy("basket").agg(items)), None)
+        small = members(lines.join(oversized, basket, "left_anti")).groupBy("basket").agg(items)
+        large = members(lines.join(oversized, basket, "left_semi").distinct()).distinct()
         sized = large.join(lookup_by(large, ["basket"], F.count("*").alias("size")), "basket")
-        return cls(*in_parallel(rows.sparkSession, materialize, [small, sized]))
+        return cls(*in_parallel(lines.sparkSession, materialize, [small, sized]))
 
     def count(self) -> DataFrame:
         """One row with the number of baskets."""

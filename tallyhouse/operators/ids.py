@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.operators.keys import lookup_by
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import with_known_size
 from tallyhouse.session import fits_broadcast
 
 
@@ -28,7 +28,7 @@ def count_repeats(rows: DataFrame, column: str) -> DataFrame:
 def pack(table: DataFrame, key: str, *others: str) -> DataFrame:
     """The ids in ``key`` as masks, kept apart by the values of the ``others`` columns.
 
-    Stored, so that Spark sees their size, masks can be broadcast long after the table has outgrown the limit.
+    Once Spark knows their size, masks can be broadcast long after the table has outgrown the limit.
     """
     ids = table.selectExpr(f"{_block(key)} AS _block", f"{_bit(key)} AS _bit", *others)
     return lookup_by(ids, ["_block", *others], F.expr("bit_or(_bit) AS _mask"))
@@ -41,12 +41,12 @@ def with_membership(rows: DataFrame, column: str, masks: DataFrame, flag: str) -
 
 def join_packed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """An inner join with a ``table`` whose ``key`` is a unique id, and whose other columns seldom change with it."""
-    masks = materialize(pack(table, key, *table.drop(key).columns))
+    masks = with_known_size(pack(table, key, *table.drop(key).columns))
     return rows.join(masks, _is_in_mask(key)).drop("_block", "_mask")
 
 
 def tally_for(rows: DataFrame, column: str, masks: DataFrame) -> DataFrame:
-    """The ids in ``column``, each with a ``count`` to add up after a join with stored ``masks``.
+    """The ids in ``column``, each with a ``count`` to add up after a join with ``masks``.
 
     If those are too large to broadcast, the ids have to be shuffled and are counted first. Adaptive execution
     would not split a hot id here, because rows that hold nothing else compress to almost no bytes.
@@ -56,7 +56,7 @@ def tally_for(rows: DataFrame, column: str, masks: DataFrame) -> DataFrame:
 
 def count_by_parent(rows: DataFrame, table: DataFrame, key: str, group: str) -> DataFrame:
     """The ``count`` of ``rows`` for each value of ``group`` that ``join_packed`` would give them."""
-    masks = materialize(pack(table, key, group))
+    masks = with_known_size(pack(table, key, group))
     return tally_for(rows, key, masks).join(masks, _is_in_mask(key)).groupBy(group).agg(F.sum("count").alias("count"))
 
 

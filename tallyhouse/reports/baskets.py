@@ -13,9 +13,11 @@ from tallyhouse.operators.pagerank import rank_items
 
 
 def paid_baskets(sales: Sales) -> Baskets:
-    # The orders are joined last, which leaves the lines of each in one task, ready to be gathered.
-    paid = join_packed(sales.product_lines(), sales.paid_orders(), "order_id")
-    return Baskets.of(paid, "order_id", "product_id", lines=sales.items)
+    def paid_products(lines: DataFrame) -> DataFrame:
+        # The orders are joined last, which leaves the lines of each in one task, ready to be gathered.
+        return join_packed(sales.with_product(lines), sales.paid_orders(), "order_id")
+
+    return Baskets.of(sales.items.select("order_id", "variant_id"), "order_id", "product_id", paid_products)
 
 
 def bought_together(sales: Sales, min_baskets: int) -> DataFrame:

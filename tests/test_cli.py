@@ -27,6 +27,7 @@ def test_from_an_export_to_an_answer(tallyhouse, tmp_path):
     assert status == 1
     assert "stg.orders.status failed accepted_values: expected 0, found 1" in printed
     assert len(tallyhouse("tables", place, "--unused-folders")[1].split()) == 2
+    assert "raw.order_items" in tallyhouse("ingest", place, "--data-dir", export)[1]
 
 
 def test_loaded_batches_reach_the_marts_and_their_bad_rows_the_quarantine(tallyhouse, tmp_path):
@@ -45,6 +46,13 @@ def test_a_job_takes_its_parameters_as_options(spark, tallyhouse, small_shop, tm
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3
 
 
+def test_a_mistaken_request_is_explained_and_not_taken_for_a_failed_check(tallyhouse, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stop:
+        tallyhouse("run", "--warehouse-dir", tmp_path, "--layer", "mart")
+    assert stop.value.code == 2
+    assert "stg.orders has not been written yet" in capsys.readouterr().err
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for name in JOBS:

@@ -11,10 +11,11 @@ from tallyhouse.loads.incremental import ingest_changes, refresh_sales_daily
 from tallyhouse.operators.upsert import upserted_rows
 from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
 from tallyhouse.sources.export import Export
+from tallyhouse.sources.jobs import ingest_raw_layer
 from tallyhouse.sources.schemas import SHOP_TABLES
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparison import ask, assert_same_rows
-from tests.exports import change, deliver, line, order, sound_tables, write_export
+from tests.exports import change, customer, deliver, line, order, sound_tables, write_export
 from tests.failures import stopped_before
 
 
@@ -139,6 +140,21 @@ def test_the_ingest_time_moves_only_with_the_merge_and_the_mart_catches_up(spark
     assert_same_rows(warehouse.read("raw.orders"), merged.drop_columns("action"))
 
 
+def test_increments_leave_the_raw_layer_equal_to_the_newer_export(spark, warehouse, tmp_path):
+    ingest_raw_layer(spark, write_export(tmp_path / "older", **sound_tables()), warehouse.folder)
+    tables = sound_tables()
+    tables["customers"][0] = customer(1, country=None, updated_at="2024-09-01")
+    tables["orders"].append(order(3, 1, "2024-09-02"))
+    tables["order_items"].append(line(3, 3, created_at="2024-09-02"))
+    newer = Export(spark, write_export(tmp_path / "newer", **tables))
+    # The newest row of the copy is fetched again, since others may have been written in the same instant.
+    for order_counts in [(1, 1, 1), (0, 1, 2)]:
+        counts = jobs.ingest_raw_increment(spark, newer.folder, warehouse.folder).collect()
+        assert ("raw.orders", *order_counts) in counts
+        for table in SHOP_TABLES:
+            assert_same_rows(warehouse.read(f"raw.{table}"), newer.read(table))
+
+
 def test_a_refresh_recomputes_the_touched_days_and_after_a_new_copy_all(spark, warehouse, tmp_path):
     export = Export(spark, write_export(tmp_path / "export", **sound_tables()))
     orders = export.seed(warehouse.table_by_id("raw.orders", "id"), "orders")

@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from tallyhouse.loads.incremental import ingest_increment
 from tallyhouse.sources.catalog import register_tables, run_sql
 from tallyhouse.sources.database import CONNECTION_PREFIX, Database, connection_names
 from tallyhouse.sources.export import Export
@@ -38,6 +39,14 @@ def test_a_database_is_copied_value_for_value(spark, awkward_shop, warehouse, co
         assert_same_rows(warehouse.read(f"raw.{table}"), Export(spark, awkward_shop).read(table))
 
 
+def test_an_increment_comes_from_a_database_too(spark, awkward_shop, empty_shop, warehouse, connection):
+    ingest_raw_layer(spark, empty_shop, warehouse.folder)
+    for _ in range(2):
+        counts = ingest_increment(warehouse, Database.named(spark, connection)).collect()
+    assert [(row.rows_inserted, row.rows_updated) for row in counts if row.asset == "raw.orders"] == [(0, 1)]
+    assert_same_rows(warehouse.read("raw.orders"), Export(spark, awkward_shop).read("orders"))
+
+
 def test_a_connection_is_listed_tested_and_read_in_ranges(spark, connection):
     database = Database.named(spark, connection)
     assert connection_names(spark) == [connection]
