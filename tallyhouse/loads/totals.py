@@ -38,16 +38,17 @@ def load_summary(shop: Source, window: Interval) -> DataFrame:
     """Customers and catalogue in all, the orders and lines of ``window``, and invalid sizes per category."""
     products, variants = shop.read("products"), shop.read("product_variants")
     orders = shop.read("orders").where(window.contains("order_date")).selectExpr("id AS order_id")
+    lines = in_id_range(shop.read("order_items"), "order_id", orders).groupBy("order_id").count()
     counted = {
-        "customers": shop.read("customers"),
-        "products": products,
-        "variants": variants,
-        "orders": orders,
-        "items": in_id_range(shop.read("order_items"), "order_id", orders).join(orders, "order_id", "left_semi"),
+        "customers": (shop.read("customers"), "count(*)"),
+        "products": (products, "count(*)"),
+        "variants": (variants, "count(*)"),
+        "orders": (orders, "count(*)"),
+        "items": (lines.join(orders, "order_id", "left_semi"), "coalesce(sum(count), 0)"),
     }
     counts = [
-        rows.selectExpr(f"'{measure}' AS measure", "string(NULL) AS category", "count(*) AS value")
-        for measure, rows in counted.items()
+        rows.selectExpr(f"'{measure}' AS measure", "string(NULL) AS category", f"{count} AS value")
+        for measure, (rows, count) in counted.items()
     ]
     sizes = invalid_by_category(variants, staging.products(products))
     return union_all([*counts, sizes.selectExpr("'invalid_sizes' AS measure", "category", "invalid AS value")])
