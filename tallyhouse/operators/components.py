@@ -31,25 +31,38 @@ def components(edges: DataFrame) -> DataFrame:
 
     Every edge leads from a ``node`` to a smaller ``parent``.
     """
-    edges = materialize(edges.withColumn("moved", F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        stepped = _join_parents(_skip_to_grandparents(edges))
-        edges = materialize(stepped.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved")))
+    edges = materialize(edges.distinct())
+    while not _are_stars(edges):
+        edges = materialize(_join_parents(_skip_to_grandparents(edges)).distinct())
     return edges.select("node", F.col("parent").alias("root"))
 
 
+def with_more_edges(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """The result of ``components`` after further ``edges``. Only the components that they touch are looked at again."""
+    ends = edges.join(roots, "node", "left").join(roots.toDF("parent", "parent_root"), "parent", "left")
+    one, other = F.coalesce("root", "node"), F.coalesce("parent_root", "parent")
+    between = ends.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    above = components(between)
+    lifted = roots.join(above.toDF("root", "top"), "root", "left")
+    return above.union(lifted.select("node", F.coalesce("top", "root")))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+    return ends.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1 AS open")).where("open").isEmpty()
+
+
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
     """The large-star step: an edge moves on to the smallest parent of its parent."""
     above = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").selectExpr(
-        "node", "coalesce(smallest, parent) AS parent", "smallest IS NOT NULL AS moved"
-    )
+    return edges.join(above, "parent", "left").selectExpr("node", "coalesce(smallest, parent) AS parent")
 
 
 def _join_parents(edges: DataFrame) -> DataFrame:
     """The small-star step: a node keeps its smallest parent, and its other parents point to that one."""
     return edges.join(_smallest_parents(edges), "node").selectExpr(
-        "if(parent = smallest, node, parent) AS node", "smallest AS parent", "moved OR parent <> smallest AS moved"
+        "if(parent = smallest, node, parent) AS node", "smallest AS parent"
     )
 
 
