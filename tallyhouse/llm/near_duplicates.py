@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import Store, keep, keyed, unkeyed, workspace
 from tallyhouse.llm.wordhash import LOWER_CASE, Words, distinct, scramble, window_hashes
-from tallyhouse.operators.components import components
+from tallyhouse.operators.components import components, with_more_edges
 from tallyhouse.operators.keys import lookup_by
 from tallyhouse.operators.ordering import top_per_group
 
@@ -119,7 +119,7 @@ def _classes(rows: DataFrame, minhash: MinHash) -> DataFrame:
         roots = components(_confirmed(_pairs_with_typical_members(prefixes, minhash), sets, minhash))
         late_links = store(_confirmed(_unconnected_pairs(prefixes, roots, sets, minhash, store), sets, minhash))
         if not late_links.isEmpty():
-            roots = components(roots.toDF("node", "parent").unionByName(late_links))
+            roots = with_more_edges(roots, late_links)
         rooted = members.join(roots, "node", "left")
         return keep(rooted.select("key", "n_shingles", F.coalesce("root", "node", "key").alias("root")))
 
@@ -158,7 +158,7 @@ def _prefixes(signed: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     postings = signed.select("node", F.explode("signature").alias("list"))
     shared = store(postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"))
     ranked = (
-        postings.join(shared, "list")
+        postings.join(shared.hint("shuffle_hash"), "list")
         .groupBy("node")
         .agg(
             F.sort_array(F.collect_list(F.struct("length", "list")))["list"].alias("lists"),

@@ -13,7 +13,8 @@ def brute_force(texts):
     sets = [{tuple(ws[start : start + 5]) for start in range(max(len(ws) - 4, bool(ws)))} for ws in split]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= 75 * len(a | b)]
-    return [(doc, len(sets[doc]), root, doc == root) for doc, root in smallest_connected(range(len(sets)), links).items()]
+    roots = smallest_connected(range(len(sets)), links)
+    return [(doc, len(sets[doc]), root, doc == root) for doc, root in roots.items()]
 
 
 def families():
