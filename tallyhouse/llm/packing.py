@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.corpus import tuned
-from tallyhouse.llm.tokens import Encoder
+from tallyhouse.llm.tokens import Encoder, load_encoder
 
 PIECE_COLUMNS = "piece int, start long, length long, token_ids binary, sequence_id long, offset long"
 SEQUENCES_PER_BATCH = 256
@@ -54,7 +54,7 @@ def pack_documents(
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pools = _pools(batches, Encoder(tokenizer_file), end_id, capacity, max_ids=pool_bytes)
+        pools = _pools(batches, load_encoder(tokenizer_file), end_id, capacity, max_ids=pool_bytes)
         sequences = (
             [pool[place] for place in places]
             for pool in pools
@@ -134,7 +134,7 @@ class _Stock:
 
 
 def _pools(
-    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int, max_ids: int
+    batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int, capacity: int, max_ids: int
 ) -> Iterator[list[Piece]]:
     """The pieces of a task's documents. They make one pool, unless the task was dealt unusually long texts."""
     pool, held = [], 0
@@ -142,8 +142,8 @@ def _pools(
         if held > max_ids:
             yield pool
             pool, held = [], 0
-        ids, ends = encoder.encode(batch["text"])
-        documents = np.split(np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1))
+        ids, counts = encode(batch["text"])
+        documents = np.split(np.insert(ids, np.cumsum(counts), end_id), np.cumsum(counts + 1))
         for doc_id, document in zip(batch["doc_id"].to_pylist(), documents):
             starts = range(0, len(document), capacity)
             pool.extend(Piece(doc_id, start, document[start : start + capacity]) for start in starts)

@@ -1,7 +1,13 @@
-"""Token ids for batches of texts, from a tokenizer file that every executor can open."""
+"""Token ids for batches of texts, from a tokenizer file that every executor can open.
+
+A tokenizer that discards white space encodes each word on its own, so it need only be asked about words that it has
+not seen yet. If it also ignores case and splits off punctuation, that leaves about one word in fifteen.
+"""
 
 from __future__ import annotations
 
+import string
+from collections.abc import Callable, Iterable
 from itertools import batched, chain
 
 import numpy as np
@@ -14,55 +20,84 @@ from tallyhouse.llm.wordhash import ranges
 ID = np.dtype("<u4")
 REMEMBERED_WORDS = 2_000_000
 TEXTS_PER_CALL = 1024
-SPACING_PROBE = " It's  one,\ttwo -\n\n3 4\r\né \x0b\x0c 's"
+# The lower-case letters of Latin-1, which no normal form changes, and the marks that commonly end a word.
+LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+MARKS = "!#$%&*,.:;?"
+# Has every feature that the shortcut relies on.
+PROBE = f" It's  One,\ttwo -\n\n3 4\r\n\x0b\x0c 's {LETTERS.upper()}{MARKS} " + f" {LETTERS}".join(MARKS)
+
+# Gives the ids of some texts in a row, and how many each text has.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
+def load_encoder(tokenizer_file: str) -> Encoder:
+    """An encoder whose ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenize, splitter = tokenizer.model.tokenize, tokenizer.pre_tokenizer
+
+    def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        calls = batched(texts.to_pylist(), TEXTS_PER_CALL)
+        encodings = chain.from_iterable(tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
+        return _in_a_row(encoding.ids for encoding in encodings)
 
+    if splitter is None:
+        return whole
+    spelling = {ord(letter): "".join(part for part, _ in splitter.pre_tokenize_str(letter)) for letter in LETTERS}
 
-class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
+    def ids_of(part: str) -> list[int]:
+        if part.strip(LETTERS):
+            return tokenizer.encode(part, add_special_tokens=False).ids
+        return [token.id for token in tokenize(part if part.isascii() else part.translate(spelling))]
 
-    A tokenizer that discards white space encodes each word on its own. Such a one is asked only about words that
-    it has not seen yet, which in prose is about one in ten. Any other is given the whole texts.
-    """
+    by_part = _WordCache(lambda parts: _in_a_row(map(ids_of, parts.to_pylist())))
+    by_word = _WordCache(lambda words: by_part(_simplified(words)))
+    probe = pa.array([PROBE])
+    return by_word if np.array_equal(by_word(probe)[0], whole(probe)[0]) else whole
 
-    def __init__(self, tokenizer_file: str) -> None:
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._ask([SPACING_PROBE])[0], self._ask(SPACING_PROBE.split())[0])
+
+class _WordCache:
+    """An encoder that splits texts at ASCII white space, and passes each different word to ``encode`` only once."""
+
+    def __init__(self, encode: Encoder) -> None:
+        self._encode = encode
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text's ids end. A null text has none."""
-        texts = texts.fill_null("")
-        if not self._by_word:
-            ids, counts = self._ask(texts.to_pylist())
-            return ids, np.cumsum(counts)
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         entries = self._look_up(coded.dictionary)[coded.indices.to_numpy()]
         counts = self._counts[entries]
         ids = self._ids[ranges((np.cumsum(self._counts) - self._counts)[entries], counts)]
-        return ids, np.concatenate([[0], np.cumsum(counts)])[split.offsets.to_numpy()[1:]]
+        return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[split.offsets.to_numpy()])
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The place of each of the different ``words`` among the known ones, to which new ones are added."""
         if len(self._known) > REMEMBERED_WORDS:
             self._forget()
         entries = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
-        new = words.filter(entries < 0).cast(self._known.type)
-        entries[entries < 0] = np.arange(len(new)) + len(self._known)
-        ids, counts = self._ask(new.to_pylist())
-        self._known = pa.concat_arrays([self._known, new])
-        self._ids, self._counts = np.concatenate([self._ids, ids]), np.concatenate([self._counts, counts])
+        if len(new := words.filter(entries < 0).cast(self._known.type)):
+            entries[entries < 0] = np.arange(len(new)) + len(self._known)
+            ids, counts = self._encode(new)
+            self._known = pa.concat_arrays([self._known, new])
+            self._ids, self._counts = np.concatenate([self._ids, ids]), np.concatenate([self._counts, counts])
         return entries
 
     def _forget(self) -> None:
         self._known, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, ID), np.empty(0, np.int64)
 
-    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, ID)], []
-        for some in batched(texts, TEXTS_PER_CALL):
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), ID))
-            counts.extend(map(len, lists))
-        return np.concatenate(ids), np.array(counts, np.int64)
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """A word of letters and final marks becomes its lower-case letters, a space and the marks. Others stay."""
+    stems = pc.ascii_rtrim(pc.ascii_lower(words), MARKS)
+    marks = pc.utf8_ltrim(pc.ascii_lower(words), LETTERS)
+    return pc.if_else(pc.equal(pc.utf8_trim(stems, LETTERS), ""), pc.binary_join_element_wise(stems, marks, " "), words)
+
+
+def _in_a_row(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, counts = [np.empty(0, ID)], []
+    for some in batched(lists, TEXTS_PER_CALL):
+        ids.append(np.fromiter(chain.from_iterable(some), ID))
+        counts.extend(map(len, some))
+    return np.concatenate(ids), np.array(counts, np.int64)

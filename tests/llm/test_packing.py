@@ -33,19 +33,20 @@ def test_every_item_is_in_one_bin_and_no_bin_overflows(lengths):
 def test_ids_are_those_of_the_tokenizer(monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 300)
     path, chance = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(1)
-    encoder, tokenizer = tokens.Encoder(path), Tokenizer.from_file(path)
-    pieces = [*"   \n\t\x0b\x00\x1c\x85 ́ aeΣİ漢1.'", "'s", "Word", "\U0001f600", "<|endoftext|>"]
+    encode, tokenizer = tokens.load_encoder(path), Tokenizer.from_file(path)
+    pieces = [*"   \n\t\x0b\x00\x1c\x85 ́ aeéÉßΣİ漢1,!.'", "'s", "Word", "\U0001f600", "<|endoftext|>"]
     for size in (1, 0, *[30] * 20):
-        texts = [None, *("".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(size))]
-        ids, ends = encoder.encode(pa.array(texts, pa.string()))
-        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-        assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
+        texts = ["", *("".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(size))]
+        ids, counts = encode(pa.array(texts, pa.string()))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
 def assert_round_trip(pieces, rows, capacity):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     encoded = [(doc, (*tokenizer.encode(text or "", add_special_tokens=False).ids, 1)) for doc, text, *_ in rows]
-    expected = [(doc, at // capacity, at, ids[at : at + capacity]) for doc, ids in encoded for at in range(0, len(ids), capacity)]
+    cuts = [(doc, ids, start) for doc, ids in encoded for start in range(0, len(ids), capacity)]
+    expected = [(doc, start // capacity, start, ids[start : start + capacity]) for doc, ids, start in cuts]
     sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in training_sequences(pieces).collect()}
     found = [(*row[:3], tuple(sequences[row.sequence_id][row.offset :][: row.length])) for row in pieces.collect()]
     assert Counter(found) == Counter(expected)
