@@ -24,12 +24,14 @@ MAX_RULES = 12
 REPEAT_WINDOW = 5
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
-# The measures that count the matches of a pattern. Java's \s is ASCII white space, as between words.
+# Most of a text is runs of lower-case words. With each run cut to one letter, little is left to search.
+PLAIN_RUN = r"\p{Ll}[\p{Ll} ]*\p{Ll}"
+# The measures that count the matches of a pattern in that rest. Java's \s is ASCII white space, as between words.
 COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
     "n_non_letters": r"[^\p{L}\p{M}\s]",
     "n_capitals": r"\p{Lu}",
-    "n_sentences": r"[.!?。！？।؟](?![\p{Alnum}.!?])",
+    "n_sentences": r"[.!?。！？।؟](?![\p{Ll}\p{Lu}\p{N}.!?])",
     "n_mark_runs": r"([!?#*$%&|<>=~_])\1++",
     "n_lone_marks": r"\p{Punct}(?<!\S.)\p{Punct}*+(?!\S)",
 }
@@ -169,7 +171,11 @@ def _verdicts(rows: DataFrame, rules: Sequence[Rule], threshold: float) -> DataF
 def _measures(rows: DataFrame) -> DataFrame:
     texts = rows.select("key", "row.doc_id", F.coalesce("text", F.lit("")).alias("text"))
     split = texts.withColumns(
-        {"words": words("text"), "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))}
+        {
+            "words": words("text"),
+            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+            "rest": F.regexp_replace("text", PLAIN_RUN, "a"),
+        }
     )
     measures = {
         "n_words": F.size("words"),
@@ -178,7 +184,7 @@ def _measures(rows: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
-    } | {name: F.regexp_count("text", F.lit(pattern)) for name, pattern in COUNTED.items()}
+    } | {name: F.regexp_count("rest", F.lit(pattern)) for name, pattern in COUNTED.items()}
     return split.select("key", "doc_id", *(value.cast("long").alias(name) for name, value in measures.items()))
 
 
