@@ -91,7 +91,7 @@ def parsed_turns(text: Column) -> Column:
 
 
 def audit(formatted: DataFrame) -> DataFrame:
-    """Digests of what a reader finds in each formatted conversation and under its loss mask, to compare with a source."""
+    """Digests of what is read back from each conversation and from under its loss mask, to compare with a source."""
 
     def masked(data: Column) -> Column:
         def under(span: Column) -> Column:

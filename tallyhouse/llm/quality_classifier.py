@@ -29,7 +29,8 @@ STATISTICS = len(CHARACTER_KINDS) + 7
 WIDTH = (1 << WORD_BITS) + (1 << METADATA_BITS) + STATISTICS
 
 BATCH_ROWS = 32
-MIN_STEPS = 2000
+# A small sample is passed over repeatedly, until this many steps or this many passes are done.
+MIN_STEPS, MAX_EPOCHS = 800, 60
 LEARNING_RATE = 0.1
 WEIGHT_DECAY = 1e-3
 
@@ -87,7 +88,7 @@ def fit_machine(sample: pa.Table, rank: int) -> FactorisationMachine:
         return model
     model.parameters[:, 1:] = random.normal(0, 0.01, (WIDTH, rank))
     history = np.ones_like(model.parameters)
-    for _ in range(math.ceil(MIN_STEPS / len(batches))):
+    for _ in range(min(math.ceil(MIN_STEPS / len(batches)), MAX_EPOCHS)):
         for batch in random.permutation(len(batches)):
             features = SparseRows.from_arrow(batches[batch])
             margins, sums = model.margins(features)

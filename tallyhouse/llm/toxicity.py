@@ -75,7 +75,7 @@ def text_features(batch: pa.RecordBatch) -> SparseRows:
 
 
 def fit_ordinal(sample: pa.Table, penalty: float) -> SeverityModel:
-    """Maximise the penalised likelihood. Each round admits the columns that would raise it most, and solves for those."""
+    """Maximise the penalised likelihood. Each round admits the columns that would raise it most."""
     grades = sample["label"].to_numpy()
     top = grades.max(initial=0)
     at_most = np.cumsum(np.bincount(grades, minlength=top + 1) + 0.5)

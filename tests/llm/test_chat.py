@@ -32,7 +32,8 @@ EXAMPLES = [
 
 def test_the_fields_of_each_record_select_its_layout(spark):
     records = spark.createDataFrame([(0, at, json.dumps(case[0])) for at, case in enumerate(EXAMPLES)], RECORDS)
-    assert with_turns(records).orderBy("position").select("layout", "turns").collect() == [case[1:] for case in EXAMPLES]
+    found = with_turns(records).orderBy("position").select("layout", "turns")
+    assert found.collect() == [case[1:] for case in EXAMPLES]
 
 
 def test_a_new_layout_is_only_declared(spark):

@@ -12,7 +12,8 @@ CYCLED = Mix(cycled_weights((5, 2, 1)))
 
 def corpus(spark, sizes):
     rows = [(source, "w " * size) for source, its_sizes in sizes.items() for size in its_sizes]
-    return spark.createDataFrame([(doc, *row) for doc, row in enumerate(rows)], "doc_id long, source string, text string")
+    numbered = [(doc, *row) for doc, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, "doc_id long, source string, text string")
 
 
 def by_source(docs, mix):

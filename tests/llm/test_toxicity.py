@@ -49,7 +49,8 @@ def test_the_sample_respects_both_bounds(spark):
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = [(1, 0), (2, None), (None, 1), (4, 0), (4, 0), (6, -1), (7, 0), (8, 0), (8, 2), (99, 1)]
-    found = SeverityModel.fit(docs, spark.createDataFrame(rows, "doc_id long, grade int"), "grade").score(docs).collect()
+    labels = spark.createDataFrame(rows, "doc_id long, grade int")
+    found = SeverityModel.fit(docs, labels, "grade").score(docs).collect()
     severity = {row.doc_id: row.expected_severity for row in found}
     assert len(found) == len(ODD_ROWS)
     assert 0 <= severity[1] == severity[2] == min(severity.values()) < severity[8] <= 2
