@@ -1,8 +1,8 @@
 """What each past buyer will do in the quarter after a cutoff.
 
-History is turned into training examples by pretending that the cutoff lay one to four quarters earlier: a
+History is turned into training examples by pretending that the cutoff lay any number of quarters earlier: a
 *snapshot* describes a buyer as of such a day, next to what that buyer did in the three months after it. The
-snapshot from a year ago shows the model the season that it is about to predict.
+snapshots from whole years ago show the model the season that it is about to predict.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import sum_money
@@ -20,7 +20,7 @@ from tallyhouse.functions.shop import is_paid
 from tallyhouse.layers.sales import known
 from tallyhouse.scratch import materialize
 
-QUARTERS_BACK, QUARTER_DAYS = 4, 91
+QUARTER_DAYS = 91
 # An order counts for less with age, by a factor of e in this many days.
 SHORT_MEMORY_DAYS, LONG_MEMORY_DAYS = 30, 180
 # Added to a buyer's time with the shop, so that a first order yesterday does not mean one a day.
@@ -41,11 +41,9 @@ FEATURES = {
     "momentum": "10 * short_memory / (long_memory + 1)",
     "same_season": "double(quarters_back % 4 = 0)",
 }
-# In fitting the number of orders, no buyer weighs more than this many of them.
-MAX_WEIGHT = 50
 
-# With fewer buyers who came back, or who did not, there is nothing to learn and the pace is the forecast.
-MIN_EXAMPLES = 20
+# Every fit also sees this many imagined buyers who simply keep their pace. They decide where history is thin.
+PRIOR_BUYERS = 20
 # A buyer's own order value counts as much as the shop's once it rests on this many orders.
 ORDER_VALUE_PRIOR = 10
 
@@ -58,7 +56,7 @@ def repeat_propensity(customers: DataFrame, orders: DataFrame, cutoff: date) ->
         features={"log_pace": "4 * ln(pace)", **FEATURES},
         label="int(later_orders > 0)",
         weight="1",
-        unlearned="1 - exp(-pace)",
+        prior="0.001 + 0.998 * (1 - exp(-pace))",
     )
     return scored.select("customer_id", "past_orders", F.round("prediction", 6).alias("probability"))
 
@@ -71,8 +69,8 @@ def value_forecast(customers: DataFrame, orders: DataFrame, cutoff: date) -> Dat
         family="poisson",
         features=FEATURES,
         label="later_orders / pace",
-        weight=f"least(pace, {MAX_WEIGHT})",
-        unlearned="1D",
+        weight="pace",
+        prior="1D",
     )
     usual = described.where("quarters_back = 0").selectExpr("double(sum(past_revenue)) / sum(past_orders)").scalar()
     order_value = (F.col("past_revenue") + usual * ORDER_VALUE_PRIOR) / (F.col("past_orders") + ORDER_VALUE_PRIOR)
@@ -86,15 +84,16 @@ def snapshots(customers: DataFrame, orders: DataFrame, cutoff: date) -> DataFram
     ``past_revenue`` is summed only for the snapshot at the cutoff itself.
     """
 
-    def days_back(quarters: int) -> str:
-        return f"datediff(DATE '{cutoff}', add_months(DATE '{cutoff}', {-3 * quarters}))"
+    def days_back(quarters: str) -> Column:
+        return F.expr(f"datediff(DATE '{cutoff}', add_months(DATE '{cutoff}', -3 * ({quarters})))")
 
-    # Each snapshot, and the end of the quarter that follows it, in days before the cutoff.
-    taken = (f"{quarters}, {days_back(quarters)}, {days_back(quarters - 1)}" for quarters in range(QUARTERS_BACK + 1))
+    reach = f"int(months_between(DATE '{cutoff}', day) / 3) + 1"
     history = (
         orders.where(is_paid() & (F.col("order_date") < midnight(cutoff)))
-        .withColumn("placed", F.date_diff(F.lit(cutoff), utc_day("order_date")))
-        .selectExpr("*", f"stack({QUARTERS_BACK + 1}, {', '.join(taken)}) AS (quarters_back, taken, quarter_end)")
+        .withColumn("day", utc_day("order_date"))
+        .selectExpr("*", f"datediff(DATE '{cutoff}', day) AS placed", f"explode(sequence(0, {reach})) AS quarters_back")
+        # Each snapshot, and the end of the quarter that follows it, in days before the cutoff.
+        .withColumns({"taken": days_back("quarters_back"), "quarter_end": days_back("quarters_back - 1")})
         .where("placed > quarter_end")
         # Null for the orders that follow the snapshot, which keeps them out of its description.
         .withColumn("age", F.expr("if(placed > taken, placed - taken, NULL)"))
@@ -112,7 +111,7 @@ def snapshots(customers: DataFrame, orders: DataFrame, cutoff: date) -> DataFram
 
 
 def _fit_and_score(
-    described: DataFrame, family: str, features: dict[str, str], label: str, weight: str, unlearned: str
+    described: DataFrame, family: str, features: dict[str, str], label: str, weight: str, prior: str
 ) -> DataFrame:
     """Learn from the earlier snapshots, and add ``prediction`` to those taken at the cutoff.
 
@@ -120,19 +119,20 @@ def _fit_and_score(
     buyers there are, so the snapshots are read once and not in every iteration of the fit.
     """
     featured = described.withColumns({name: F.expr(formula) for name, formula in features.items()})
+    vector, current = array_to_vector(F.array(*features)), featured.where("quarters_back = 0")
+    if not (buyers := current.count()):
+        return current.withColumn("prediction", F.expr(prior))
     examples = materialize(
-        featured.where("quarters_back > 0")
-        .selectExpr("*", f"{label} AS label", f"{weight} AS share")
+        featured.selectExpr(
+            "*",
+            f"if(quarters_back > 0, {label}, {prior}) AS label",
+            f"if(quarters_back > 0, {weight}, {PRIOR_BUYERS / buyers}D) AS share",
+        )
         .groupBy(*(F.rint(name).alias(f"rounded_{name}") for name in features))
         .agg(
             *(F.expr(f"sum(share * {name}) / sum(share) AS {name}") for name in ("label", *features)),
             F.expr("sum(share) AS weight"),
-            F.expr("count_if(later_orders > 0) AS came_back"),
-            F.expr("count_if(later_orders = 0) AS stayed_away"),
         )
     )
-    vector, current = array_to_vector(F.array(*features)), featured.where("quarters_back = 0")
-    if (examples.selectExpr("least(sum(came_back), sum(stayed_away))").first()[0] or 0) < MIN_EXAMPLES:
-        return current.withColumn("prediction", F.expr(unlearned))
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-3, tol=1e-3)
     return regression.fit(examples.withColumn("features", vector)).transform(current.withColumn("features", vector))

@@ -1,82 +1,74 @@
-"""Daily demand per category, forecast as recent level times weekday factor times seasonal factor.
+"""Daily demand per category, forecast as level times weekday factor times seasonal factor.
 
 Weekdays and seasons are learned from the whole shop, where the signal is strongest, and the level from each
-category. Every estimate is a median or a trimmed mean, because one wholesale order can double a day.
+category. All three rest on the whole history. They are means of square roots, because one wholesale order can
+double a day.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.layers.sales import Sales
 from tallyhouse.reports.kpis import category_daily
 from tallyhouse.scratch import materialize
 
-# The level rests on this many days before the cutoff, less the highest and the lowest few.
-LEVEL_DAYS, TRIMMED_DAYS = 28, 5
-WEEKS_TO_LAST_YEAR = 52
-# Units added to both sides of a seasonal ratio, which pull it towards 1 where sales are thin.
-PRIOR_UNITS = 100
-# Keeps a weekday on which the shop sells next to nothing from being divided by.
-MIN_FACTOR = 0.05
+BASELINE_DAYS = 28
+# A day counts for less in the level as it ages, by a factor of e in this many days.
+MEMORY_DAYS = 14
+# Whole weeks, so that a day is compared with the same weekday of earlier years.
+YEAR_DAYS = 364
+# Units added to every day of the shop, which pull the factors towards 1 where sales are thin.
+PRIOR_UNITS = 10
 
 
 def forecast_demand(sales: Sales, cutoff: date, days: int) -> DataFrame:
     """The ``forecast`` of units for each category and day from ``cutoff`` on, next to the recent daily mean."""
-    history = _in_calendar(materialize(category_daily(sales.before(cutoff)).drop("revenue")), cutoff)
-    last_year = history.where(F.col("day") >= -7 * WEEKS_TO_LAST_YEAR - LEVEL_DAYS)
-    shop = last_year.groupBy("week", "weekday").agg(F.greatest(F.sum("items_sold"), F.lit(0)).alias("units"))
-    weekdays = materialize(_weekday_factors(shop))
-
-    dates = F.sequence(F.lit(cutoff), F.date_add(F.lit(cutoff), days - 1))
-    horizon = _in_calendar(_levels(history, weekdays).withColumn("sale_date", F.explode(dates)), cutoff)
+    daily = category_daily(sales.before(cutoff)).withColumn("day", F.date_diff("sale_date", F.lit(cutoff)))
+    history = materialize(daily.select("category", "day", "items_sold"))
+    shop = materialize(_shop_days(history))
+    weekdays = shop.select("weekday", "weekday_factor").distinct()
+    horizon = _levels(history, shop).selectExpr("*", f"explode(sequence(0, {days - 1})) AS day")
     return (
-        horizon.join(weekdays, "weekday", "left")
-        .join(_seasonal_factors(shop, weekdays), "week", "left")
+        horizon.withColumns({"weekday": F.expr("day % 7"), "week": F.expr("day div 7")})
+        .join(weekdays, "weekday", "left")
+        .join(_seasonal_factors(shop, days), "week", "left")
         .fillna(1.0, ["weekday_factor", "seasonal_factor"])
-        .withColumn("forecast", F.expr("greatest(level, 0) * weekday_factor * seasonal_factor"))
-        .select("category", "sale_date", "baseline", "forecast")
+        .withColumn("forecast", F.expr("pow(level * weekday_factor * seasonal_factor, 2)"))
+        .select("category", F.date_add(F.lit(cutoff), "day").alias("sale_date"), "baseline", "forecast")
     )
 
 
-def _in_calendar(rows: DataFrame, cutoff: date) -> DataFrame:
-    """Count each ``day`` and ``week`` from the cutoff, which begins day 0 and week 0."""
-    day = F.date_diff("sale_date", F.lit(cutoff))
-    return rows.withColumns({"day": day, "week": F.floor(day / 7), "weekday": F.weekday("sale_date")})
-
-
-def _weekday_factors(shop: DataFrame) -> DataFrame:
-    """How a weekday usually compares with the mean day of its week."""
-    relative = F.try_divide(F.col("units") * 7, F.sum("units").over(Window.partitionBy("week")))
-    factor = F.greatest(F.median("relative"), F.lit(MIN_FACTOR))
-    return shop.withColumn("relative", relative).groupBy("weekday").agg(factor.alias("weekday_factor"))
-
-
-def _seasonal_factors(shop: DataFrame, weekdays: DataFrame) -> DataFrame:
-    """How each coming week compared last year with the weeks that now set the level."""
-    then = shop.join(weekdays, "weekday").selectExpr(
-        f"week + {WEEKS_TO_LAST_YEAR} AS week", f"units / weekday_factor + {PRIOR_UNITS} AS units"
-    )
-    before = then.where("week < 0").agg(F.median("units")).scalar()
-    weeks = then.where("week >= 0").groupBy("week").agg(F.median("units").alias("units"))
-    return weeks.select("week", (F.col("units") / before).alias("seasonal_factor"))
-
-
-def _levels(history: DataFrame, weekdays: DataFrame) -> DataFrame:
-    """The plain ``baseline`` and the weekday-adjusted ``level`` of every category. A day without sales is 0."""
-    units = F.when(F.col("day") >= -LEVEL_DAYS, F.col("items_sold"))
-    categories = (
-        history.join(weekdays, "weekday", "left")
-        .groupBy("category")
-        .agg(F.sum(units).alias("units"), F.collect_list(units / F.col("weekday_factor")).alias("days"))
-    )
-    kept = LEVEL_DAYS - 2 * TRIMMED_DAYS
-    middle = f"slice(sort_array(days || array_repeat(0D, {LEVEL_DAYS} - size(days))), {TRIMMED_DAYS + 1}, {kept})"
-    return categories.selectExpr(
-        "category",
-        f"coalesce(units, 0) / {LEVEL_DAYS} AS baseline",
-        f"aggregate({middle}, 0D, (total, day) -> total + day) / {kept} AS level",
+def _shop_days(history: DataFrame) -> DataFrame:
+    """Every ``day`` up to the cutoff, which is day 0, with its ``weekday_factor`` and ``adjusted`` root of units."""
+    span = history.selectExpr("sequence(min(day), -1) AS days")
+    calendar = span.selectExpr("explode(days) AS day", "0 AS items_sold")
+    root = F.sqrt(F.greatest(F.sum("items_sold"), F.lit(0)) + PRIOR_UNITS).alias("root")
+    days = calendar.union(history.drop("category")).groupBy("day", F.expr("pmod(day, 7) AS weekday")).agg(root)
+    means = days.groupBy("weekday").agg(F.avg("root").alias("mean"))
+    factors = means.select("weekday", (F.col("mean") / days.agg(F.avg("root")).scalar()).alias("weekday_factor"))
+    return days.join(factors, "weekday").withColumn("adjusted", F.col("root") / F.col("weekday_factor"))
+
+
+def _seasonal_factors(shop: DataFrame, days: int) -> DataFrame:
+    """How each coming week compared, over all earlier years, with the level that the shop had at this date."""
+    years = f"explode(sequence(0, ({days - 1} - day) div {YEAR_DAYS})) AS years"
+    then = shop.selectExpr("*", years).where("years > 0").withColumn("day", F.expr(f"day + years * {YEAR_DAYS}"))
+    weight = F.exp(F.col("day") / MEMORY_DAYS)
+    level = F.sum(weight * F.col("adjusted")) / F.sum(weight)
+    levels = then.where("day < 0").groupBy("years").agg(level.alias("level"))
+    weeks = then.where("day >= 0").join(levels, "years").groupBy(F.expr("day div 7 AS week"))
+    return weeks.agg((F.sum("adjusted") / F.sum("level")).alias("seasonal_factor"))
+
+
+def _levels(history: DataFrame, shop: DataFrame) -> DataFrame:
+    """The plain ``baseline`` and the ``level`` of every category. A day without sales counts as 0."""
+    weight = F.exp(F.col("day") / MEMORY_DAYS)
+    sums = history.join(shop, "day").groupBy("category").agg(
+        F.expr(f"sum(if(day >= -{BASELINE_DAYS}, items_sold, 0)) / {BASELINE_DAYS} AS baseline"),
+        F.sum(weight * F.expr("sqrt(greatest(items_sold, 0)) / weekday_factor")).alias("weighted"),
     )
+    return sums.select("category", "baseline", (F.col("weighted") / shop.agg(F.sum(weight)).scalar()).alias("level"))

@@ -1,9 +1,9 @@
-"""Products to offer each customer, from what is bought together with what the customer already has.
+"""Products to offer each customer, from the groups of products that the customer favours.
 
-The model is a short list of *companions* per product (Deshpande and Karypis, "Item-Based Top-N Recommendation
-Algorithms", 2004). All of a customer's purchases vote for their companions, and products with equal votes, or
-none, follow the list of best sellers. That orders every product that the customer lacks, yet no customer is
-scored against the whole catalogue: the work grows with the purchases and not with customers times products.
+The groups are learned from all purchases by label propagation between products and their buyers, which raises the
+modularity of that graph (Barber, "Modularity and community detection in bipartite networks", 2007). A product's
+score is the customer's affinity to its group times its share of the group's sales. No pair of products is ever
+formed and no customer is scored against the whole catalogue, so the work is linear in the purchases.
 """
 
 from __future__ import annotations
@@ -15,77 +15,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.layers.sales import Sales, known
-from tallyhouse.operators.baskets import Baskets, both_ways
 from tallyhouse.operators.keys import lookup_by
-from tallyhouse.operators.ordering import top_per_group, with_position
+from tallyhouse.operators.ordering import SlicedWindows, top_per_group
 from tallyhouse.scratch import materialize
-from tallyhouse.session import together
-from tallyhouse.settings import HOT_GROUP_ROWS
 
-# The size of the model: how many companions a product keeps, and how many baskets each must rest on.
-COMPANIONS, MIN_SHARED_BASKETS = 12, 2
-# Imagined baskets added to each product, which weaken the votes of those that were rarely seen.
-PRIOR_BASKETS = 20
+ROUNDS = 4
+# Imagined purchases, spread like those of the whole shop, that every customer has on top of their own.
+PRIOR_PURCHASES = 15
 
 
 def recommend(sales: Sales, customers: DataFrame, cutoff: date, count: int) -> DataFrame:
     """``count`` products, best first, that each customer had not bought before ``cutoff`` and someone had."""
     history = replace(sales, orders=known(sales.orders, customers)).before(cutoff)
     paid = history.with_product(history.items).join(history.paid_orders("customer_id"), "order_id")
-    bought = materialize(paid.select("customer_id", "order_id", "product_id"))
-    spark = bought.sparkSession
-    model, (owned, places) = together(
-        spark, lambda: companions(Baskets.of(bought, "order_id", "product_id")), lambda: _ownership(bought)
+    owned = materialize(paid.select("customer_id", "product_id").distinct())
+    purchases = max(owned.count(), 1)
+    products = product_groups(owned, purchases)
+    affinities = materialize(_ties(owned, products, "product_id", "customer_id"))
+
+    # Within a group, and among the groups that a customer has not touched, scores follow sales. So the best
+    # products are among the first of a few ranked lists: ``count`` more than the customer owns of each.
+    listed = products.selectExpr("*", "stack(2, false, label, true, 0L) AS (is_shop, list)")
+    ranked = SlicedWindows(["is_shop", "list"]).with_running_totals(
+        listed, [F.desc("degree"), "product_id"], {"place": F.lit(1)}
     )
-    lists = model.join(places.toDF("companion", "place"), "companion").groupBy("product_id")
-    listed = places.join(lists.agg(F.collect_list(F.struct("place", "vote")).alias("list")), "product_id", "left")
-    ballots = materialize(listed.selectExpr("product_id", "place", "list.place AS companions", "list.vote AS votes"))
-
-    # The ballots of an ordinary customer travel whole and are counted in one task. Those of a marketplace
-    # account are opened where they lie, and its votes are spread over the cluster by product.
-    is_hot = F.col("holds") > HOT_GROUP_ROWS.of(spark)
-    ordinary = _elect(owned.where(~is_hot).join(ballots, "product_id").repartition("customer_id"), count)
-    hot = _elect(owned.where(is_hot).join(ballots, "product_id"), count)
-    return ordinary.union(hot).join(places, "place").select("customer_id", "position", "product_id")
-
-
-def companions(baskets: Baskets) -> DataFrame:
-    """The most frequent companions of each product, each with a ``vote``: its chance to be in the same basket.
+    holdings = affinities.selectExpr("*", "stack(2, false, label, true, 0L) AS (is_shop, list)")
+    wanted = holdings.groupBy("customer_id", "is_shop", "list").agg((F.sum("ties") + count).alias("places"))
+    # Counted out in two steps, so that no array grows with a marketplace account.
+    candidates = (
+        wanted.selectExpr("*", "explode(sequence(1L, places, 1000L)) AS first")
+        .selectExpr("*", "explode(sequence(first, least(first + 999, places))) AS place")
+        .join(ranked, ["is_shop", "list", "place"])
+        .join(owned, ["customer_id", "product_id"], "left_anti")
+        .join(affinities, ["customer_id", "label"], "left")
+        .where("NOT is_shop OR ties IS NULL")
+    )
+    score = F.expr(f"degree * (ifnull(ties / volume, 0) + {PRIOR_PURCHASES} / {purchases})")
+    best = top_per_group(candidates, ["customer_id"], [score.desc(), "product_id"], count)
+    return best.select("customer_id", "position", "product_id")
 
-    Votes are whole millionths, so that their sums do not depend on the order in which they are added.
-    """
-    pairs = both_ways(baskets.pairs(MIN_SHARED_BASKETS))
-    closest = top_per_group(pairs, ["item"], [F.desc("shared"), F.asc("other")], COMPANIONS)
-    vote = f"int(ceil(1e6 * shared / (baskets + {PRIOR_BASKETS}))) AS vote"
-    weighed = closest.join(baskets.support(), "item")
-    return materialize(weighed.selectExpr("item AS product_id", "other AS companion", vote))
 
+def product_groups(owned: DataFrame, purchases: int) -> DataFrame:
+    """Each ``product_id`` with its number of buyers as ``degree``, and the ``label`` of its group."""
+    products = lookup_by(owned, ["product_id"], F.count("*").alias("degree")).withColumn("label", F.col("product_id"))
+    for _ in range(ROUNDS):
+        buyers = _adopted(_ties(owned, products, "product_id", "customer_id"), "customer_id", purchases)
+        products = _adopted(_ties(owned, buyers, "customer_id", "product_id"), "product_id", purchases)
+    return products
 
-def _ownership(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Who owns which product and ``holds`` how many, and each product's ``place`` by its number of buyers."""
-    distinct = bought.drop("order_id").distinct()
-    holdings = lookup_by(distinct, ["customer_id"], F.count("*").alias("holds"), F.min("product_id").alias("lowest"))
-    owned = materialize(distinct.join(holdings, "customer_id"))
-    ranked = with_position(owned.groupBy("product_id").count(), [F.desc("count"), F.asc("product_id")], "place")
-    return owned, materialize(ranked.drop("count"))
 
+def _ties(owned: DataFrame, labelled: DataFrame, side: str, other: str) -> DataFrame:
+    """How many ``ties`` each member of the ``other`` side has to each ``label``, and that label's ``volume`` in all."""
+    volumes = lookup_by(labelled, ["label"], F.sum("degree").alias("volume"))
+    return owned.join(labelled, side).groupBy(other, "label").agg(F.count("*").alias("ties")).join(volumes, "label")
 
-def _elect(ballots: DataFrame, count: int) -> DataFrame:
-    """The ``position`` of each customer's best products, which go by their ``place``.
 
-    A ballot names its own product, to rule it out, and then the companions. It may also name best sellers,
-    without a vote: each of the first ``count`` that a customer lacks lies at most ``count`` places after the top or
-    after a product that the customer owns, and among the first ``holds`` + ``count`` places.
-    """
-    named = f"""concat(
-        array(place),
-        coalesce(companions, array()),
-        if(product_id = lowest, sequence(1L, {count}), array()),
-        if(place < holds + {count}, sequence(place + 1, place + {count}), array())
-    )"""
-    totals = (
-        ballots.selectExpr("customer_id", "votes", f"posexplode({named}) AS (entry, place)")
-        .groupBy("customer_id", "place")
-        .agg(F.expr("sum(get(votes, entry - 1)) AS total"), F.expr("min(entry) = 0 AS is_owned"))
-    )
-    return top_per_group(totals.where("NOT is_owned"), ["customer_id"], [F.desc("total"), F.asc("place")], count)
+def _adopted(ties: DataFrame, side: str, purchases: int) -> DataFrame:
+    """Each member takes the label to which it has the most ties beyond those that chance would give it."""
+    counted = ties.join(lookup_by(ties, [side], F.sum("ties").alias("degree")), side)
+    surplus = F.col("ties") - F.col("volume") / purchases * F.col("degree")
+    return materialize(counted.groupBy(side, "degree").agg(F.min(F.struct(-surplus, "label"))["label"].alias("label")))

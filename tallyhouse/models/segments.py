@@ -26,7 +26,9 @@ def behavior_segments(customers: DataFrame, orders: DataFrame, as_of: date, segm
     recency = F.greatest(F.date_diff(F.lit(as_of), utc_day("last_order_date")), F.lit(0))
     buyers = known(purchases_by_customer(orders), customers).withColumn("recency_days", recency)
     buyers = materialize(buyers.select("customer_id", *MEASURES))
-    if buyers.isEmpty():
+    # MLlib fails if it is asked for more clusters than there are different points.
+    segments = buyers.select(*MEASURES).distinct().limit(segments).count()
+    if segments < 2:
         return buyers.withColumn("segment", F.lit(0))
     # Logarithms keep a marketplace account from pulling every centre towards itself.
     points = buyers.withColumn("logarithms", array_to_vector(F.array(*map(F.log1p, MEASURES))))
