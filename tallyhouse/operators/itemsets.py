@@ -20,7 +20,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     pairs = materialize(_rarest_first(baskets.pairs(min_baskets), baskets.support()))
     levels, occurrences = [pairs], _pair_occurrences(baskets, pairs)
     while True:
-        grown = _extend(materialize(occurrences))
+        grown = materialize(_extend(materialize(occurrences), pairs))
         counted = grown.groupBy("prefix", "last").agg(F.count("*").alias("shared"))
         frequent = materialize(counted.where(F.col("shared") >= min_baskets))
         if frequent.isEmpty():
@@ -54,12 +54,13 @@ def _pair_occurrences(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     return found.select("basket", "prefix", "last", "last_support")
 
 
-def _extend(occurrences: DataFrame) -> DataFrame:
-    """Two frequent sets of one basket that differ only in their last item make a set one item longer."""
+def _extend(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Two frequent sets of one basket make a longer one if they differ only in last items that are a frequent pair."""
     siblings = occurrences.withColumnsRenamed({"last": "earlier", "last_support": "earlier_support"})
     return (
         occurrences.join(siblings, ["basket", "prefix"])
         .where(_rarity("earlier_support", "earlier") < _rarity("last_support", "last"))
+        .join(pairs.select(F.get("prefix", 0).alias("earlier"), "last"), ["earlier", "last"], "left_semi")
         .select("basket", F.array_append("prefix", F.col("earlier")).alias("prefix"), "last", "last_support")
     )
 

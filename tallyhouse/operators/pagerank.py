@@ -6,47 +6,50 @@ out what the others paid. That moves the same score as its edges would, with one
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets, both_ways, count_pairs
 from tallyhouse.operators.keys import lookup_by
 from tallyhouse.scratch import materialize
-from tallyhouse.settings import BROADCAST_SCORES
 
-# Iterations within one query share one shuffle of the edges, but planning time grows with their number.
+# Planning time grows with the number of iterations in one query.
 ITERATIONS_PER_QUERY = 5
 
 
 def rank_items(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
     """``neighbours``, ``total_weight`` and ``score`` of every ``item`` that shares a basket with another."""
-    weighted = both_ways(count_pairs(baskets.listed_pairs())).withColumnRenamed("shared", "weight")
-    # With the edges of an item stored together, a task sums what the item receives before anything is shuffled.
-    edges = materialize(weighted.hint("rebalance", "item").sortWithinPartitions("item"))
-    ties, pools = edges, None
-    if baskets.large is not None:
-        pools = baskets.large.where("size > 1").selectExpr("basket", "item", "size - 1 AS weight")
-        ties = edges.unionByName(pools, allowMissingColumns=True)
+    edges = materialize(both_ways(count_pairs(baskets.listed_pairs())).withColumnRenamed("shared", "weight"))
+    # An item passes its share on to a ``target``, which is another item or a pool.
+    ties, links = edges.drop("other"), edges.selectExpr("item", "false AS is_pool", "other AS target", "weight")
+    members = None if baskets.large is None else baskets.large.where("size > 1")
+    if members is not None:
+        ties = ties.union(members.selectExpr("item", "size - 1"))
+        # A member gets the whole pool, so it gives up the share that it has paid in itself.
+        links = links.union(members.selectExpr("item", "stack(2, true, basket, 1, false, item, -1)"))
     items = materialize(ties.groupBy("item").agg(F.sum("weight").alias("total_weight")))
     count = max(items.count(), 1)
-    are_few = count <= BROADCAST_SCORES.of(edges.sparkSession)
+    # The links are shuffled once, and after that only shares move. A lost block is rebuilt from the stored edges.
+    links = links.repartition("item").persist(StorageLevel.MEMORY_AND_DISK)
 
     # The share of an item is the score that it passes on for each unit of weight.
     shares = items.select("item", (1 / count / F.col("total_weight")).alias("share"))
-    next_share = (((1 - damping) / count + damping * F.sum("received")) / F.sum("weight")).alias("share")
+    next_share = (((1 - damping) / count + damping * F.sum("received")) / F.sum("total_weight")).alias("share")
     for iteration in range(1, iterations + 1):
-        givers = F.broadcast(shares) if are_few else shares
-        offers = edges.join(givers.toDF("other", "share"), "other")
-        flows = offers.selectExpr("item", "weight", "weight * share AS received")
-        if pools is not None:
-            flows = flows.union(_pooled_flows(pools.join(givers, "item")))
-        shares = lookup_by(flows, ["item"], next_share)
-        if pools is not None or iteration % ITERATIONS_PER_QUERY == 0:
+        flows = links.join(shares.hint("shuffle_hash"), "item").selectExpr(
+            "is_pool", "target", "weight * share AS received"
+        )
+        received = flows.selectExpr("target AS item", "received") if members is None else _paid_out(flows, members)
+        shares = received.unionByName(items, allowMissingColumns=True).groupBy("item").agg(next_share)
+        if iteration % ITERATIONS_PER_QUERY == 0 or iteration == iterations:
             shares = materialize(shares)
+    links.unpersist()
     ranked = baskets.partners(edges).join(items, "item").join(shares, "item")
     return ranked.selectExpr("item", "partners AS neighbours", "total_weight", "share * total_weight AS score")
 
 
-def _pooled_flows(members: DataFrame) -> DataFrame:
-    paid = lookup_by(members, ["basket"], F.sum("share").alias("pool"))
-    return members.join(paid, "basket").selectExpr("item", "weight", "pool - share AS received")
+def _paid_out(flows: DataFrame, members: DataFrame) -> DataFrame:
+    totals = lookup_by(flows, ["is_pool", "target"], F.sum("received").alias("received"))
+    outlets = members.selectExpr("true AS is_pool", "basket AS target", "item")
+    return totals.join(outlets, ["is_pool", "target"], "left").selectExpr("ifnull(item, target) AS item", "received")

@@ -12,7 +12,7 @@ from tallyhouse.operators.components import components
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.pagerank import rank_items
 from tallyhouse.reports.jobs import product_copurchase_rank
-from tallyhouse.settings import BROADCAST_SCORES, LISTED_BASKET_SIZE
+from tallyhouse.settings import LISTED_BASKET_SIZE
 from tests.comparison import ask
 
 
@@ -62,9 +62,9 @@ def test_frequent_sets(baskets, contents):
     assert found == sorted(expected.items())
 
 
-@pytest.mark.parametrize("broadcast_up_to", [0, 1000])
+@pytest.mark.parametrize("broadcast_up_to", [-1, "10m"])
 def test_pagerank(baskets, contents, configure, broadcast_up_to):
-    configure({BROADCAST_SCORES.key: broadcast_up_to})
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
     assert sorted(rank_items(baskets, 0.85, 6).collect()) == plain_pagerank(contents, 6)
 
 
