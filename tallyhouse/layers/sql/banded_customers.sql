@@ -1,3 +1,4 @@
 -- Staged customers with their age band.
-SELECT *, ['18-24', '25-34', '35-49', '50+'][1 + (age >= 25)::INT + (age >= 35)::INT + (age >= 50)::INT] AS age_group
+SELECT *, CASE WHEN age < 25 THEN '18-24' WHEN age < 35 THEN '25-34' WHEN age < 50 THEN '35-49' ELSE '50+' END
+          AS age_group
 FROM {stg_customers}

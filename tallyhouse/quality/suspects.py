@@ -45,20 +45,20 @@ def duplicate_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 def price_outliers(items: DataFrame, factor: int) -> DataFrame:
     """Lines whose price is at least ``factor`` times above or below what their variant usually sells for.
 
-    The ``usual_price`` is the exact median over the variant's lines, the lower one if there are two, so the
-    outliers cannot move it. ``excess`` is what the line adds to revenue beyond that price. Free lines are left out.
+    The ``usual_price`` is the exact median over the variant's positive prices, the lower one if there are two, so
+    the outliers cannot move it. Every line is judged by it, so a price of 0 or less is always listed, even if its
+    variant has no usual price. ``excess`` is what the line adds to revenue beyond that price.
     """
-    priced = items.where("unit_price > 0")
-    price_points = materialize(priced.groupBy("variant_id", "unit_price").agg(F.count("*").alias("lines")))
+    price_points = materialize(items.groupBy("variant_id", "unit_price").agg(F.count("*").alias("lines")))
 
     def is_far_off(price: str) -> str:
-        return f"{price} >= usual_price * {factor} OR {price} * {factor} <= usual_price"
+        return f"{price} >= usual_price * {factor} OR {price} * {factor} <= ifnull(usual_price, 0)"
 
     spreads = per_group(price_points, ["variant_id"], _spread)
     # Only variants with an outlier go back to the lines. They are stored, so that Spark sees how few they are.
     affected = materialize(spreads.where(f"{is_far_off('lowest')} OR {is_far_off('highest')}"))
     return (
-        priced.join(affected, "variant_id")
+        items.join(affected, "variant_id")
         .where(is_far_off("unit_price"))
         .select(
             "order_item_id",
@@ -74,10 +74,10 @@ def price_outliers(items: DataFrame, factor: int) -> DataFrame:
 
 def _spread(price_points: DataFrame, windows: Windows) -> DataFrame:
     return (
-        windows.with_middle(price_points, ["unit_price"], F.col("lines"))
+        windows.with_middle(price_points, ["unit_price"], F.expr("if(unit_price > 0, lines, 0)"))
         .groupBy("variant_id")
         .agg(
-            F.expr("min(unit_price) FILTER (WHERE is_middle) AS usual_price"),
+            F.expr("min(unit_price) FILTER (WHERE is_middle AND unit_price > 0) AS usual_price"),
             F.min("unit_price").alias("lowest"),
             F.max("unit_price").alias("highest"),
         )

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
 from tallyhouse.functions.shop import OPEN_STATUSES, is_paid
+from tallyhouse.layers.history import status_history
 from tallyhouse.scratch import materialize
 
 
 def weekly_funnel(changes: DataFrame) -> DataFrame:
     """For the orders entered in each week: how many got how far, and how long payment and shipment took.
 
-    Only orders that the feed shows as pending count, since it has missed the beginning of the others.
+    Only orders entered since the first write in the feed count, since it has missed the beginning of the others.
     """
     status = F.col("status")
 
@@ -24,13 +27,13 @@ def weekly_funnel(changes: DataFrame) -> DataFrame:
         return F.avg(F.when(F.col(start) <= F.col(end), micros_between(start, end))) / MICROS_PER_HOUR
 
     orders = changes.groupBy("id").agg(
-        first_time(status == "pending").alias("entered_at"),
+        F.min("created_at").alias("entered_at"),
         first_time(is_paid()).alias("paid_at"),
         first_time(status == "shipped").alias("shipped_at"),
         first_time(status == "cancelled").alias("cancelled_at"),
     )
     return (
-        orders.where("entered_at IS NOT NULL")
+        orders.where(F.col("entered_at") >= changes.agg(F.min("updated_at")).scalar())
         .groupBy(F.trunc(utc_day("entered_at"), "week").alias("week"))
         .agg(
             *(F.count(f"{step}_at").alias(step) for step in ("entered", "paid", "shipped", "cancelled")),
@@ -41,17 +44,25 @@ def weekly_funnel(changes: DataFrame) -> DataFrame:
     )
 
 
-def daily_backlog(history: DataFrame) -> DataFrame:
-    """For each day of a status history, the orders that entered and left each open status, and those still in it.
+def daily_backlog(orders: DataFrame, changes: DataFrame, copied_at: datetime) -> DataFrame:
+    """For each day of the feed, the orders that entered and left each open status, and those still in it at its end.
 
-    A period counts once at either end, so no order is repeated for every day that it waits.
+    The copy adds the orders that were waiting before the feed began, and the status from which a later correction
+    takes them. It is the last word on everything written before ``copied_at``, so the backlog at that moment is
+    that of the copy. A period counts once at either end, so no order is repeated for every day that it waits.
     """
+    earlier = changes.where(F.col("updated_at") < copied_at).groupBy("id").agg(F.max("updated_at").alias("last_write"))
+    copied = orders.join(earlier, "id", "left").selectExpr(
+        "id", "status", "greatest(updated_at, last_write) AS updated_at", f"{2**63 - 1} AS change_id"
+    )
+    history = status_history(materialize(changes.select(*copied.columns).union(copied)))
     moves = history.selectExpr("status", "stack(2, valid_from, 1, 0, valid_to, 0, 1) AS (moved_at, entered, exited)")
     sums = [F.sum(name).alias(name) for name in ("entered", "exited")]
-    daily = materialize(moves.dropna().groupBy(utc_day("moved_at").alias("day"), "status").agg(*sums))
-    days = daily.selectExpr("sequence(min(day), max(day)) AS days").selectExpr("explode(days) AS day")
+    daily = moves.dropna().groupBy(utc_day("moved_at").alias("day"), "status").agg(*sums)
+    span = changes.agg(F.sequence(utc_day(F.min("updated_at")), utc_day(F.max("updated_at"))).alias("days"))
+    days = span.selectExpr("explode(days) AS day")
     quiet = days.select("day", F.explode(F.lit(list(OPEN_STATUSES))), F.lit(0), F.lit(0))
     gapless = daily.where(F.col("status").isin(*OPEN_STATUSES)).union(quiet).groupBy("day", "status").agg(*sums)
     # The window holds one row per day.
     so_far = Window.partitionBy("status").orderBy("day")
-    return gapless.withColumn("open_orders", F.sum(F.col("entered") - F.col("exited")).over(so_far))
+    return gapless.withColumn("open_orders", F.sum(F.col("entered") - F.col("exited")).over(so_far)).join(days, "day")
