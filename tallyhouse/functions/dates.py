@@ -6,6 +6,7 @@ from calendar import monthrange
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,18 @@ def is_among(column: str, days: Collection[date]) -> Column:
     return F.expr(f"`{column}` IN ({listed})" if days else "false")
 
 
+def on_days(column: str, days: Collection[date]) -> Column:
+    """Whether an instant lies on one of the UTC ``days``. The spans add nothing, but Parquet can skip by them."""
+    months = [list(some) for _, some in groupby(sorted(days), lambda day: day.replace(day=1))]
+    spans = (
+        f"`{column}` >= TIMESTAMP '{some[0]} 00:00:00Z' AND `{column}` <= TIMESTAMP '{some[-1]} {time.max}Z'"
+        for some in months
+    )
+    listed = ", ".join(str((day - EPOCH.date()).days) for day in days)
+    exactly = f"floor(unix_seconds(`{column}`) / 86400) IN ({listed})"
+    return F.expr(f"({' OR '.join(spans)}) AND {exactly}" if days else "false")
+
+
 def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
@@ -86,6 +99,11 @@ class Interval:
         first = date.fromisoformat(f"{month}-01")
         return cls.parse(f"{month}-01", f"{month}-{monthrange(first.year, first.month)[1]}")
 
+    def days(self) -> list[date]:
+        """The UTC days of an interval that has both ends."""
+        first = self.start.date()
+        return [first + timedelta(days) for days in range((self.end.date() - first).days + 1)]
+
     def contains(self, column: str) -> Column:
         instant = F.col(column)
         started = instant >= self.start if self.start else instant.isNotNull()

@@ -11,12 +11,8 @@ from tallyhouse.functions.amounts import price_of
 from tallyhouse.functions.dates import Interval, utc_day
 from tallyhouse.functions.shop import age_group, is_paid
 from tallyhouse.layers.sales import Sales
-from tallyhouse.sources.tables import Partitioning, Table
 from tallyhouse.sources.warehouse import Warehouse
 
-# A month is written like 202411.
-BY_MONTH = Partitioning("sale_month", "year(sale_date) * 100 + month(sale_date)")
-
 
 def line_facts(sales: Sales, customers: DataFrame) -> DataFrame:
     """Every line of a known order. An unknown variant or customer leaves its columns null.
@@ -51,16 +47,17 @@ def line_facts(sales: Sales, customers: DataFrame) -> DataFrame:
 
 
 def publish_line_facts(sales: Sales, customers: DataFrame, warehouse: Warehouse, month: str | None = None) -> DataFrame:
-    """Write the table in month folders: all of them, or only that of one ``month``, such as "2024-11"."""
-    table = fact_table(warehouse)
-    if month is None:
-        return table.replace(line_facts(sales, customers))
-    in_month = replace(sales, orders=sales.orders.where(Interval.month(month).contains("order_date")))
-    facts = line_facts(in_month, customers)
-    table.create(facts.schema).replace_partition(month.replace("-", ""), facts)
-    return table.read()
-
+    """Write the table in month folders: all of them, or only that of one ``month``, such as "2024-11".
 
-def fact_table(warehouse: Warehouse) -> Table:
-    """``fact_table(warehouse).read_partition("202411")`` reads the files of that month alone."""
-    return warehouse.table("mart.order_line_facts", BY_MONTH)
+    It is partitioned by ``sale_month``, so a filter like ``sale_month = 202411`` opens the files of that month alone.
+    """
+    if month is not None:
+        sales = replace(sales, orders=sales.orders.where(Interval.month(month).contains("order_date")))
+    facts = line_facts(sales, customers).withColumn("sale_month", F.year("sale_date") * 100 + F.month("sale_date"))
+    table = warehouse.table("mart.order_line_facts").create(facts.schema, partition_by="sale_month")
+    if month is None:
+        table.replace(facts)
+    else:
+        replaced = warehouse.spark.range(1).select(F.lit(int(month.replace("-", ""))).alias("sale_month"))
+        table.merged(facts, "sale_month", deleting=replaced).publish()
+    return table.read().drop("sale_month")

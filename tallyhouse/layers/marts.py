@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.shop import age_group, is_paid
 from tallyhouse.layers import staging
 from tallyhouse.layers.sales import catalog, roll_up, units_and_revenue
-from tallyhouse.operators.ids import count_by_parent, in_id_range
+from tallyhouse.operators.ids import count_by_parent, near_ids
 from tallyhouse.operators.ordering import with_position
 
 
@@ -33,7 +33,7 @@ def sales_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
 def sales_on_some_days(orders: DataFrame, items: DataFrame, wanted: Column) -> DataFrame:
     """``sales_daily`` of the orders that are ``wanted``, without reading the lines of much older or newer ones."""
     chosen = orders.where(wanted)
-    return sales_daily(chosen, in_id_range(items, "order_id", chosen.select("order_id")))
+    return sales_daily(chosen, near_ids(items, "order_id", chosen.select("order_id")))
 
 
 def product_performance(variant_sales: DataFrame) -> DataFrame:

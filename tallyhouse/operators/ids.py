@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.operators.keys import lookup_by
-from tallyhouse.scratch import with_known_size
-from tallyhouse.session import fits_broadcast
 
+# How many ranges of ids a scan is asked for at most.
+MAX_RANGES = 64
 
-def count_repeats(rows: DataFrame, column: str) -> DataFrame:
-    """One row with the number of ``rows`` and of ``repeats``: non-null values minus distinct ones."""
+
+def count_repeats(rows: DataFrame, column: str, **conditions: str) -> DataFrame:
+    """One row with the number of ``rows``, of ``repeats``, and of the rows that meet each SQL condition.
+
+    Repeats are the non-null values of ``column`` minus the distinct ones.
+    """
     value = f"`{column}`"
-    if not isinstance(rows.schema[column].dataType, IntegralType):
-        return rows.selectExpr("count(*) AS rows", f"count({value}) - count(DISTINCT {value}) AS repeats")
-    masks = rows.groupBy(F.expr(_block(column))).agg(
-        F.expr("count(*) AS rows"), F.expr(f"count({value}) - bit_count(bit_or({_bit(column)})) AS repeats")
-    )
-    return masks.selectExpr("coalesce(sum(rows), 0) AS rows", "coalesce(sum(repeats), 0) AS repeats")
+    if isinstance(rows.schema[column].dataType, IntegralType):
+        group, different = _block(column), f"bit_count(bit_or({_bit(column)}))"
+    else:
+        group, different = value, f"least(count({value}), 1)"
+    counts = {"rows": "count(*)", "repeats": f"count({value}) - {different}"}
+    counts |= {name: f"count_if({condition})" for name, condition in conditions.items()}
+    groups = rows.groupBy(F.expr(f"{group} AS _group")).agg(*(F.expr(f"{n} AS {name}") for name, n in counts.items()))
+    return groups.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts))
 
 
 def pack(table: DataFrame, key: str, *others: str) -> DataFrame:
@@ -41,32 +47,33 @@ def with_membership(rows: DataFrame, column: str, masks: DataFrame, flag: str) -
 
 def join_packed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """An inner join with a ``table`` whose ``key`` is a unique id, and whose other columns seldom change with it."""
-    masks = with_known_size(pack(table, key, *table.drop(key).columns))
+    masks = pack(table, key, *table.drop(key).columns)
     return rows.join(masks, _is_in_mask(key)).drop("_block", "_mask")
 
 
-def tally_for(rows: DataFrame, column: str, masks: DataFrame) -> DataFrame:
-    """The ids in ``column``, each with a ``count`` to add up after a join with ``masks``.
+def count_by_parent(rows: DataFrame, table: DataFrame, key: str, group: str) -> DataFrame:
+    """The ``count`` of ``rows`` for each value of ``group`` that ``join_packed`` would give them.
 
-    If those are too large to broadcast, the ids have to be shuffled and are counted first. Adaptive execution
-    would not split a hot id here, because rows that hold nothing else compress to almost no bytes.
+    The ids are counted before they are shuffled. Adaptive execution would not split a hot one, because rows that
+    hold nothing else compress to almost no bytes.
     """
-    return rows.selectExpr(column, "1 AS count") if fits_broadcast(masks) else rows.groupBy(column).count()
-
-
-def count_by_parent(rows: DataFrame, table: DataFrame, key: str, group: str) -> DataFrame:
-    """The ``count`` of ``rows`` for each value of ``group`` that ``join_packed`` would give them."""
-    masks = with_known_size(pack(table, key, group))
-    return tally_for(rows, key, masks).join(masks, _is_in_mask(key)).groupBy(group).agg(F.sum("count").alias("count"))
+    counted = rows.groupBy(key).count().join(pack(table, key, group), _is_in_mask(key))
+    return counted.groupBy(group).agg(F.sum("count").alias("count"))
 
 
-def in_id_range(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose ``column`` lies between the least and the greatest of ``ids``.
+def near_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose ``column`` lies in one of a few ranges that together hold all of ``ids``.
 
-    Ahead of a join with those ids this changes nothing, except that Parquet skips the row groups outside.
+    Ahead of a join with those ids this changes nothing, except that Parquet skips the row groups outside. One old
+    id among recent ones gets a range of its own, so it does not bring along everything in between.
     """
-    low, high = ids.toDF("id").selectExpr("min(id)", "max(id)").first()
-    return rows.where(F.col(column).between(low, high))
+    ids = ids.toDF("id").dropna()
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return rows.limit(0)
+    stride = F.shiftright("id", ((high - low) // (MAX_RANGES - 1)).bit_length())
+    ranges = sorted(ids.groupBy(stride).agg(F.min("id"), F.max("id")).collect())
+    return rows.where(" OR ".join(f"`{column}` >= {first}L AND `{column}` <= {last}L" for _, first, last in ranges))
 
 
 def _is_in_mask(column: str) -> Column:

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keys import lookup_by, union_all
+from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.ordering import with_position
-from tallyhouse.session import together
 
 MAX_ID = 2**63 - 1
 
@@ -25,32 +24,52 @@ def upserted_rows(
     """The rows that a batch writes to a table, each with its ``action``: 'updated' or 'inserted'.
 
     The columns in ``updates`` come from the last row of a key in ``sequence`` order. The others keep their
-    stored value, or for a new key come from its first row. New ids lie above every ``id`` in ``stored`` and
-    in ``reserved``, and a repeated run gives the same ones.
+    stored value, or for a new key come from its first row. New ids follow the stored ones and pass over every
+    ``id`` in ``reserved``, and a repeated run gives the same ones.
     """
     kept = [column for column in stored.columns if column not in ("id", key, *updates)]
     first, last = F.min_by(F.struct(sequence, *kept), sequence), F.max_by(F.struct(*updates), sequence)
-    changes = lookup_by(batch, [key], last.alias("last")).select(key, "last.*")
-    updated = stored.drop(*updates).join(changes, key)
-
     incoming = batch.groupBy(key).agg(first.alias("first"), last.alias("last")).select(key, "first.*", "last.*")
-    new = incoming.join(stored.select(key).distinct(), key, "left_anti")
-    inserted = _with_new_ids(new, batch, sequence, union_all(rows.select("id") for rows in (stored, *reserved)))
-    return updated.select(*stored.columns, F.lit("updated").alias("action")).union(
-        inserted.select(*stored.columns, F.lit("inserted"))
+    numbered = _with_new_ids(incoming, batch, sequence, stored, reserved)
+    joined = numbered.join(stored.select(key, F.struct("id", *kept).alias("stored")), key, "left")
+    return joined.selectExpr(
+        *(
+            f"if(stored IS NULL, `{column}`, stored.`{column}`) AS `{column}`" if column in ("id", *kept) else column
+            for column in stored.columns
+        ),
+        "if(stored IS NULL, 'inserted', 'updated') AS action",
     )
 
 
-def _with_new_ids(new: DataFrame, batch: DataFrame, sequence: str, used: DataFrame) -> DataFrame:
+def _with_new_ids(
+    incoming: DataFrame, batch: DataFrame, sequence: str, stored: DataFrame, reserved: Sequence[DataFrame]
+) -> DataFrame:
     """As with a database sequence, every position in the batch uses up an id, whether or not it makes a row.
 
-    That needs no sort. Only positions that lie too far apart to fit into an id are numbered without their gaps.
+    That needs no sort. Only positions that lie too far apart to fit into the free ids are numbered without gaps.
     """
-    (next_id,), (low, high) = together(
-        new.sparkSession,
-        used.selectExpr("greatest(max(id), 0) + 1").first,
-        batch.selectExpr(f"coalesce(min({sequence}), 0)", f"coalesce(max({sequence}), 0)").first,
-    )
-    if next_id + high - low <= MAX_ID:
-        return new.withColumn("id", F.col(sequence).cast("bigint") - low + next_id)
-    return with_position(new, [sequence], "id").withColumn("id", F.col("id") + (next_id - 1))
+    ends = stored.selectExpr("id", "NULL AS place").union(batch.selectExpr("NULL", sequence))
+    extremes = ends.selectExpr("greatest(max(id), 0)", "ifnull(min(place), 0)", "ifnull(max(place), 0)")
+    last_id, low, high = extremes.first()
+    after = _room_after(last_id, high - low + 1, reserved)
+    if after + high - low < MAX_ID:
+        return incoming.withColumn("id", F.col(sequence).cast("bigint") - low + (after + 1))
+    after = _room_after(last_id, incoming.count(), reserved)
+    new_id = f"ifnull(try_add(id, {after}L), raise_error('There are no ids left for new rows.'))"
+    return with_position(incoming, [sequence], "id").withColumn("id", F.expr(new_id))
+
+
+def _room_after(last_id: int, count: int, reserved: Sequence[DataFrame]) -> int:
+    """An id, from ``last_id`` on and close to it, that is followed by ``count`` ids of which none is reserved.
+
+    The ids are cut into blocks of that length. The answer is the last used id before the first empty block.
+    """
+    if not reserved or not 0 < count <= MAX_ID - last_id:
+        return last_id
+    above = union_all(rows.select("id") for rows in reserved).where(F.col("id") > last_id)
+    blocks = above.groupBy(F.expr(f"(id - {last_id + 1}L) div {count}L AS block")).agg(F.max("id").alias("id"))
+    used = blocks.union(above.sparkSession.sql(f"SELECT -1L, {last_id}L"))
+    # Each block claims its own place and offers the next. A place with an offer and no claim is empty.
+    places = used.selectExpr("stack(2, block, bigint(NULL), block + 1, id) AS (place, offer)")
+    empty = places.groupBy("place").agg(F.max("offer").alias("offer"), F.count("*").alias("entries"))
+    return empty.where("entries = 1").agg(F.min("offer")).first()[0]

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import difference, sum_money
-from tallyhouse.operators.ids import pack, tally_for, with_membership
+from tallyhouse.operators.ids import pack, with_membership
 from tallyhouse.operators.keys import union_all
 from tallyhouse.quality.checks import NOT_NULL, UNIQUE, ColumnRules, check_columns, derived_from, in_range, matches
-from tallyhouse.scratch import with_known_size
 from tallyhouse.session import in_parallel
 
 # Child table, its column, and the parent table whose id that column holds.
@@ -94,8 +93,7 @@ def business_rules(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
 
 def missing_parents(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """One row that counts the children, those without a parent, and the distinct keys that they name."""
-    parents = with_known_size(pack(parent, "id"))
-    marked = with_membership(tally_for(child, column, parents), column, parents, "has_parent")
+    marked = with_membership(child.groupBy(column).count(), column, pack(parent, "id"), "has_parent")
     missing = marked.groupBy(F.expr(f"if(has_parent, NULL, {column}) AS missing")).agg(F.sum("count").alias("count"))
     return missing.selectExpr(
         "coalesce(sum(count), 0) AS rows_checked",

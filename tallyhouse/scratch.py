@@ -13,7 +13,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.files import Files
-from tallyhouse.session import fits_broadcast
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,11 +38,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
-def with_known_size(rows: DataFrame) -> DataFrame:
-    """``rows`` for one side of a join. They are stored unless Spark's estimate already lets it broadcast them."""
-    return rows if fits_broadcast(rows) else materialize(rows)
-
-
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` as a table that lasts as long as the block, for work that repeats without end."""

@@ -18,20 +18,11 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A table that changes by key is rewritten whole below this size, and kept in ranges of its id from there on.
-LARGE_TABLE_BYTES = Setting("spark.tallyhouse.largeTableBytes", GIB)
-
-# How many ids the lowest of those ranges spans. Higher ones are wider.
-IDS_PER_RANGE = Setting("spark.tallyhouse.idsPerRange", 10_000_000)
-
 # A group with more rows than this is sorted by several tasks.
 HOT_GROUP_ROWS = Setting("spark.tallyhouse.hotGroupRows", 100_000)
 
 # The most lines that an order may have for its pairs of products to be listed one by one.
 LISTED_BASKET_SIZE = Setting("spark.tallyhouse.listedBasketSize", 200)
 
-# The most products whose scores are broadcast while they are ranked, at 16 bytes each.
-BROADCAST_SCORES = Setting("spark.tallyhouse.broadcastScores", 2_000_000)
-
 # Bounds one micro-batch, so that a stream catches up on a backlog in steps and commits after each.
 BYTES_PER_BATCH = Setting("spark.tallyhouse.bytesPerBatch", 256 * GIB)

@@ -1,45 +1,75 @@
-"""SQL over the warehouse: its tables appear in Spark's catalog as ``raw.orders``, ``mart.sales_daily`` and so on."""
+"""SQL over stored tables, which appear in Spark's catalog as ``raw.orders``, ``mart.sales_daily`` and so on."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.tables import Table, no_rows_sql
+from tallyhouse.sources.tables import DELETED, SEQUENCE, Table, no_rows_sql
 from tallyhouse.sources.warehouse import Warehouse
 
+# All threads share one catalog, and so one set of names.
+_NAMES_IN_USE = Lock()
 
-def register_tables(warehouse: Warehouse, names: Iterable[str] | None = None) -> None:
-    """Point a view at the current version of the named tables, or of all.
 
-    Views, unlike tables, own no files: replacing one cannot cost data, and Spark refuses to put one in the
-    place of somebody's table.
+def run_sql(warehouse: Warehouse, text: str) -> DataFrame:
+    """Answer any Spark SQL text. It may name all tables of the warehouse."""
+    with tables_by_name(warehouse.spark, map(warehouse.table, warehouse.table_names())):
+        return warehouse.spark.sql(text)
+
+
+@contextmanager
+def tables_by_name(spark: SparkSession, tables: Iterable[Table]) -> Iterator[None]:
+    """Within the block each table is a view. Queries declared there stay valid after it, but no name is left behind.
+
+    A view or table that somebody else has made under such a name is never replaced; Spark reports the clash.
     """
-    spark, names = warehouse.spark, warehouse.table_names() if names is None else list(names)
-    for layer in {name.partition(".")[0] for name in names}:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{warehouse.folder}/_catalog/{layer}'")
-    in_parallel(spark, lambda name: spark.sql(_view_of(warehouse.table(name))), names)
+    tables = list(tables)
+    with _NAMES_IN_USE, ExitStack() as undo:
 
+        def register(table: Table) -> None:
+            spark.sql(f"CREATE VIEW {table.name} AS {_query_of(spark, table)}")
+            undo.callback(spark.sql, f"DROP VIEW {table.name}")
+
+        for layer in {table.name.partition(".")[0] for table in tables}:
+            if not spark.catalog.databaseExists(layer):
+                spark.sql(f"CREATE DATABASE `{layer}` LOCATION '{scratch_folder(spark)}'")
+                undo.callback(_drop_if_empty, spark, layer)
+        in_parallel(spark, register, tables)
+        yield
+
+
+def _drop_if_empty(spark: SparkSession, database: str) -> None:
+    if spark.sql(f"SHOW TABLES IN `{database}`").where("NOT isTemporary").isEmpty():
+        spark.sql(f"DROP DATABASE `{database}`")
 
-def run_sql(warehouse: Warehouse, text: str) -> DataFrame:
-    """Answer any Spark SQL query. It may name the tables of all layers."""
-    register_tables(warehouse, (name for name in warehouse.table_names() if may_use(text, name)))
-    return warehouse.spark.sql(text)
 
+def _query_of(spark: SparkSession, table: Table) -> str:
+    """``Table.read`` as SQL, since a view in a database cannot be made from a DataFrame."""
+    version, names = table.version, table.schema.names
 
-def may_use(text: str, table_name: str) -> bool:
-    """However a query quotes or qualifies a table, it has to spell out the last part of the name."""
-    return table_name.partition(".")[2] in text.lower()
+    def scan(folders: list[str], *marks: str) -> str:
+        # One pattern keeps the table's own folders a single scan, unless their partitions or columns may differ.
+        own = [folder.rpartition("/")[2] for folder in folders if folder.startswith(f"{table.folder}/")]
+        if len(own) == len(folders) and not version.partition_by and not version.added_columns:
+            folders = [f"{table.folder}/data/{{{','.join(own)}}}"]
+        return f"({' UNION ALL '.join(select(folder, marks) for folder in folders)})"
 
+    def select(folder: str, marks: tuple[str, ...]) -> str:
+        stored = spark.read.parquet(folder).columns if version.added_columns else names
+        columns = (f"`{name}`" if name in stored else f"NULL AS `{name}`" for name in names)
+        return f"SELECT {', '.join([*columns, *marks])} FROM parquet.`{folder}`"
 
-def _view_of(table: Table) -> str:
-    # One pattern for all of the table's own folders keeps the view a single scan.
-    own = [folder.path for folder in table.version.folders if folder.path.startswith(f"{table.folder}/")]
-    paths = [folder.path for folder in table.version.folders if folder.path not in own]
-    if own:
-        paths.append(table.folder + "/{" + ",".join(folder.removeprefix(f"{table.folder}/") for folder in own) + "}")
-    columns = ", ".join(f"`{name}`" for name in table.schema.names)
-    scans = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
-    return f"CREATE OR REPLACE VIEW {table.name} AS {scans or no_rows_sql(table.schema)}"
+    parts = [scan(version.folders)] if version.folders else []
+    if version.merges:
+        key, merged = f"`{version.key}`", scan(version.merges, DELETED, SEQUENCE)
+        newest = f"(SELECT {key}, max({SEQUENCE}) AS {SEQUENCE} FROM {merged} GROUP BY {key})"
+        parts = [f"{part} LEFT ANTI JOIN {newest} USING ({key})" for part in parts]
+        parts.append(f"{merged} LEFT SEMI JOIN {newest} USING ({key}, {SEQUENCE}) WHERE NOT {DELETED}")
+    shown = ", ".join(f"`{name}`" for name in names)
+    return " UNION ALL ".join([no_rows_sql(table.schema), *(f"SELECT {shown} FROM {part}" for part in parts)])

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,6 @@ CONNECTION_PREFIX = "spark.tallyhouse.connection."
 # Without a fetch size, some JDBC clients hold a whole result in memory.
 DEFAULT_OPTIONS = {"fetchsize": "10000", "numPartitions": "32"}
 
-# An id range shorter than this is not worth a database connection of its own.
-MIN_IDS_PER_READ = 10_000
-
 
 def connection_names(spark: SparkSession) -> list[str]:
     keys = (key.removeprefix(CONNECTION_PREFIX) for key in spark.conf.getAll if key.startswith(CONNECTION_PREFIX))
@@ -50,25 +48,36 @@ class Database:
         schema = options.pop("schema", None)
         return cls(spark, DEFAULT_OPTIONS | options, schema)
 
+    @property
+    def extracted_at(self) -> str:
+        return datetime.now(UTC).isoformat()
+
     def read(self, table: str) -> DataFrame:
-        """The table in its declared types, read in ranges of its primary key by several tasks at once."""
-        reader = self._reader(table)
-        low, high = self._id_range(table)
-        if low is not None:
-            ranges = min(int(self.options["numPartitions"]), (high - low) // MIN_IDS_PER_READ + 1)
-            reader = reader.options(partitionColumn="id", lowerBound=low, upperBound=high, numPartitions=ranges)
-        return reader.load().select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]))
+        """The table in its declared types, read by several tasks that each get an equal share of its rows."""
+        key = next(f'"{name}"' for name in self._reader(table).load().columns if name.lower() == "id")
+        cuts = self._cuts(table, key)
+        above, up_to = ["1 = 1", *(f"{key} > {cut}" for cut in cuts)], [*(f"{key} <= {cut}" for cut in cuts), "1 = 1"]
+        ranges = [f"{low} AND {high}" for low, high in zip(above, up_to)]
+        options = dict(self.options)
+        rows = self.spark.read.jdbc(options.pop("url"), self._qualified(table), predicates=ranges, properties=options)
+        return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]))
 
     def missing_columns(self) -> list[str]:
         """Test the connection: the declared columns that the database lacks, as ``table.column``."""
         found = {table: {name.lower() for name in self._reader(table).load().columns} for table in SHOP_TABLES}
         return [f"{table}.{name}" for table in SHOP_TABLES for name in SCHEMAS[table].names if name not in found[table]]
 
-    def _id_range(self, table: str) -> tuple[int | None, int | None]:
-        """Asked of the database, which answers from its index. Spark would read every id to find them."""
-        key = next(f'"{name}"' for name in self._reader(table).load().columns if name.lower() == "id")
-        bounds = f"(SELECT MIN({key}) AS low_id, MAX({key}) AS high_id FROM {self._qualified(table)}) bounds"
-        return tuple(self._reader(table).option("dbtable", bounds).load().first())
+    def _cuts(self, table: str, key: str) -> list[int]:
+        """The quantiles of the ids, which the database finds in its index. Even strides would follow one far-off id."""
+
+        def ask(query: str) -> list[int]:
+            return [value for (value,) in self._reader(table).option("dbtable", f"({query}) answer").load().collect()]
+
+        (rows,) = ask(f"SELECT COUNT(*) AS counted FROM {self._qualified(table)}")
+        ordered = f"SELECT {key} AS cut FROM {self._qualified(table)} ORDER BY {key} OFFSET 0 ROWS"
+        numbered = f"SELECT cut, ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered"
+        step = rows // int(self.options["numPartitions"]) + 1
+        return sorted(ask(f"SELECT cut FROM ({numbered}) numbered WHERE MOD(place, {step}) = 0"))
 
     def _reader(self, table: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.options).option("dbtable", self._qualified(table))

@@ -28,13 +28,18 @@ COPIED_AT = "2025-01-01"
 class Source(Protocol):
     """Anything that hands out the shop's tables under their declared schemas."""
 
+    @property
+    def extracted_at(self) -> str:
+        """The instant up to which the tables are complete."""
+
     def read(self, table: str) -> DataFrame: ...
 
 
 class Export:
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, extracted_at: str = COPIED_AT) -> None:
         self.spark = with_defaults(spark)
         self.folder = str(folder).rstrip("/")
+        self.extracted_at = extracted_at
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{EXPORT_NAMES.get(table, table)}.parquet"
@@ -51,4 +56,4 @@ class Export:
 
     def seed(self, target: Table, table: str) -> Table:
         """Let a warehouse table that does not exist yet start as one of this export's. Nothing is copied."""
-        return target.adopt(self.path(table), SCHEMAS[table])
+        return target.adopt(self.path(table), SCHEMAS[table], extracted_at=self.extracted_at)

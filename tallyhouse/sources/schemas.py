@@ -48,6 +48,9 @@ SCHEMAS = {
     "orders": schema_of(id=ID, **_ORDER, total_amount=TOTAL, **_WRITTEN),
     "order_items": schema_of(id=ID, **_LINE, total_price=TOTAL, created_at=INSTANT),
     "order_changes": schema_of(change_id=ID, id=ID, **_ORDER, total_amount=TOTAL, **_WRITTEN, extracted_at=INSTANT),
+    "order_item_changes": schema_of(
+        change_id=ID, id=ID, **_LINE, total_price=TOTAL, **_WRITTEN, is_deleted=FLAG, extracted_at=INSTANT
+    ),
     "order_dump": schema_of(line_id=ID, file_name=TEXT, line=TEXT),
     "customer_batch": schema_of(batch_seq=ID, **_CUSTOMER, **_WRITTEN),
     "product_batch": schema_of(batch_seq=ID, **_PRODUCT, **_WRITTEN),

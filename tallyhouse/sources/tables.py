@@ -1,122 +1,90 @@
 """Parquet tables that change all at once.
 
-Spark's own overwrite deletes a table before it writes the new one, so a failed job leaves nothing to read,
-and a job cannot rewrite a table that it reads. Here every write goes to a new folder, and a small version
-file then names the folders that make up the table. Until that file exists, readers see the earlier table.
+Spark's own overwrite deletes a table before it writes the new one, so a failed job leaves nothing to read, and a
+job cannot rewrite a table that it reads. Here every write goes to a new folder, and a small version file then
+names the folders to read. Until that file exists, readers see the earlier table.
 
-A table has one writer at a time. Nothing is ever deleted; ``Table.unused_folders`` tells a retention job
-what it may remove.
+A merge only appends its rows, and reading takes the newest per key, so a write costs what its change costs.
+Partitions and pruning are Spark's own. A table has one writer at a time, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tallyhouse.files import Files
+from tallyhouse.operators.ids import near_ids
+from tallyhouse.operators.keys import lookup_by, union_all
 
-# Up to this many partitions, every task may as well write a file to each, which saves a shuffle.
-FEW_PARTITIONS = 4
-MAX_FOLDERS_PER_PARTITION = 32
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """One folder per value of a SQL ``expression``, from the time that the table holds ``from_bytes``."""
-
-    name: str
-    expression: str
-    from_bytes: int = 0
-
-    @property
-    def value(self) -> Column:
-        return F.expr(f"coalesce(nullif(string({self.expression}), ''), 'none')")
-
-
-@dataclass(frozen=True)
-class Folder:
-    """Parquet files of ``size`` bytes in all. If it names an ``expression``, all rows have that ``partition``."""
-
-    path: str
-    size: int
-    expression: str | None = None
-    partition: str | None = None
+# The columns that mark a merged row as a deletion, and tell which merge wrote it.
+DELETED, SEQUENCE = "_deleted", "_sequence"
+# A table is rewritten as one folder when it has collected this many.
+MAX_FOLDERS = 1000
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``notes`` is whatever must change together with the rows, like the position in a feed."""
+    """One state of a table: the rows in ``folders``, overruled by ``key`` by those in ``merges``.
+
+    ``notes`` is whatever must change together with the rows, like the position in a feed.
+    """
 
     number: int = 0
     schema: dict[str, Any] | None = None
-    folders: tuple[Folder, ...] = ()
+    folders: list[str] = field(default_factory=list)
+    merges: list[str] = field(default_factory=list)
+    key: str | None = None
+    partition_by: str | None = None
+    added_columns: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
-class Part:
-    """Stored rows that a table can be made of. They may have more columns than the table shows."""
-
-    spark: SparkSession
-    schema: StructType
-    folders: tuple[Folder, ...]
-
-    @cached_property
-    def rows(self) -> DataFrame:
-        if not self.folders:
-            return self.spark.sql(no_rows_sql(self.schema))
-        return self.spark.read.schema(self.schema).parquet(*(folder.path for folder in self.folders))
-
-
 @dataclass(frozen=True)
 class Change:
-    """The next state of a table, written but not yet visible: the rows that it keeps and those that it gains."""
+    """``rows`` that are written but not yet part of ``table``. They are to be merged by ``key``, or else appended."""
 
     table: Table
-    kept: Part
-    gained: Part
+    folder: str
+    rows: DataFrame
+    key: str | None = None
 
     def publish(self, **notes: Any) -> Change:
-        self.table.publish(self.kept, self.gained, **notes)
+        """Show the change, with these notes added to the earlier ones."""
+        self.table._publish(self, notes)
         return self
 
     def labelled(self, label: str, kept_as: str | bool) -> DataFrame:
-        """The whole table with ``label``, a further column of the gained rows."""
-        gained = self.gained.rows.select(*self.kept.schema.names, label)
-        return self.kept.rows.withColumn(label, F.lit(kept_as)).union(gained)
+        """The whole table after the merge, with ``label``, a further column of the merged rows."""
+        kept = self.table.read().join(self.rows, self.key, "left_anti").withColumn(label, F.lit(kept_as))
+        return self.rows.where(~F.col(DELETED)).select(*self.table.schema.names, label).unionByName(kept)
 
 
 class Table:
     """A table as of the moment it was first used, plus the writes made through this object.
 
-    ``replace``, ``append`` and ``replace_partition`` change it in one step. A job that changes several tables
-    first writes all their parts, which it can do side by side, and then publishes them in a safe order.
+    A job that changes several tables first prepares all changes, which it can do side by side, and then publishes
+    them in a safe order.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, partitioning: Partitioning | None = None) -> None:
+    def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
         self.name = name
         self.folder = folder
-        self.partitioning = partitioning
         self._spark = spark
         self._files = Files(spark, folder)
+        self._last_merge = 0
 
     @cached_property
     def version(self) -> Version:
         latest = self._files.last_match(f"{self.folder}/versions/*.json")
-        if latest is None:
-            return Version()
-        record = json.loads(self._files.read_text(latest))
-        return Version(**record | {"folders": tuple(Folder(**folder) for folder in record["folders"])})
+        return Version(**json.loads(self._files.read_text(latest))) if latest else Version()
 
     @property
     def exists(self) -> bool:
@@ -133,146 +101,152 @@ class Table:
         return StructType.fromJson(self.version.schema)
 
     def read(self) -> DataFrame:
-        return self._part(self.version.folders).rows
-
-    def read_partition(self, partition: str) -> DataFrame:
-        return self._part(self._holding({partition})).rows.where(self.partitioning.value == partition)
-
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """At least the stored rows that share a key with ``keys``. A large table is spared its other partitions."""
-        return self._part(self._holding(self._partitions_of(keys))).rows if self._is_partitioned else self.read()
-
-    def create(self, schema: StructType) -> Table:
+        rows, key = self._scan(self.version.folders, self.schema), self.version.key
+        if not self.version.merges:
+            return rows
+        merged = self._merged_rows(self.version.merges)
+        newest = lookup_by(merged, [key], F.max(SEQUENCE).alias(SEQUENCE))
+        current = merged.where(~F.col(DELETED)).join(newest, [key, SEQUENCE], "left_semi")
+        return union_all(part.select(*rows.columns) for part in (rows.join(newest, key, "left_anti"), current))
+
+    def read_near(self, rows: DataFrame, key: str) -> DataFrame:
+        """At least the stored rows that share the id ``key`` with ``rows``. Parquet skips most of the others."""
+        is_empty = not self.version.folders and not self.version.merges
+        return self.read() if is_empty else near_ids(self.read(), key, rows.select(key))
+
+    def as_of(self, number: int) -> Table:
+        """An earlier version, for reading."""
+        earlier = Table(self._spark, self.name, self.folder)
+        earlier.version = Version(**json.loads(self._files.read_text(self._version_file(number))))
+        return earlier
+
+    def merges_since(self, number: int | None) -> list[str] | None:
+        """The merges after a version, or None if there is no such version or the table has changed in another way."""
+        earlier = self.as_of(number).version if number else None
+        if earlier is None or earlier.folders != self.version.folders:
+            return None
+        return self.version.merges[len(earlier.merges) :]
+
+    def keys_since(self, number: int) -> DataFrame:
+        """The keys that were merged or deleted after that version."""
+        return self._merged_rows(self.merges_since(number)).select(self.version.key)
+
+    def states_since(self, number: int) -> DataFrame:
+        """Every state that a row merged after that version has had since then. A deletion has little but its key."""
+        merged, key = self._merged_rows(self.merges_since(number)).select(*self.schema.names), self.version.key
+        if not self.merges_since(number):
+            return merged
+        before = self.as_of(number).read_near(merged, key).join(merged, key, "left_semi")
+        return merged.unionByName(before, allowMissingColumns=True)
+
+    def create(self, schema: StructType, partition_by: str | None = None) -> Table:
         """Start as an empty table, unless there is one already."""
         if not self.exists:
-            self._commit(schema, (), {})
+            self._commit(schema=_declared(schema), partition_by=partition_by)
         return self
 
-    def adopt(self, path: str, schema: StructType) -> Table:
+    def adopt(self, path: str, schema: StructType, **notes: Any) -> Table:
         """Start as the Parquet files at ``path``, without copying them, unless there is a table already."""
         if not self.exists:
-            files = Files(self._spark, path)
-            self._commit(schema, (Folder(files.qualify(path), files.size(path)),), {})
+            self._commit(schema=_declared(schema), folders=[Files(self._spark, path).qualify(path)], notes=notes)
+        return self
+
+    def add_columns(self, columns: StructType) -> Table:
+        """Add those of ``columns`` that the table lacks. They are null in the stored rows."""
+        if missing := [column for column in columns if column.name not in self.schema.names]:
+            added = [*self.version.added_columns, *(column.name for column in missing)]
+            self._commit(schema=_declared(StructType([*self.schema, *missing])), added_columns=added)
         return self
 
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a null for each added column that they lack."""
+        missing = (name for name in self.version.added_columns if name not in rows.columns)
+        return rows.select("*", *(F.lit(None).cast(self.schema[name].dataType).alias(name) for name in missing))
+
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, with no other notes than these, and return them as stored."""
-        written = self.write(rows)
-        self._commit(written.schema, written.folders, notes)
-        return written.rows
+        added = [name for name in self.version.added_columns if name in rows.columns]
+        whole = {"folders": [self._write(rows)], "merges": [], "key": None, "added_columns": added}
+        self._commit(schema=_declared(rows.schema), notes=notes, **whole)
+        return self.read()
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which spares its readers the merging."""
+        if self.version.merges or len(self.version.folders) > 1:
+            self.replace(self.read(), **self.notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self.create(rows.schema).extend(self.write(rows), **notes)
-
-    def extend(self, written: Part, **notes: Any) -> None:
-        """Append rows that have been written already."""
-        self.publish(self.compacted(), written, **notes)
-
-    def replace_partition(self, partition: str, rows: DataFrame) -> None:
-        """Put ``rows`` in place of one partition. Files of the others are neither read nor written."""
-        self.publish(self._rewritten({partition}, rows))
-
-    def merged(self, rows: DataFrame, key: str) -> Change:
-        """Prepare to put ``rows`` in place of the stored rows that have the same ``key``."""
-        gained = self.write(rows)
-        return Change(self, self.without_keys(gained.rows.select(key)), gained)
-
-    def write(self, rows: DataFrame, gather: bool = True) -> Part:
-        """Write ``rows`` to new folders, which no reader sees yet."""
-        path = f"{self.folder}/data/{uuid.uuid4().hex}"
-        if not self._is_partitioned:
-            rows.write.parquet(path)
-            return Part(self._spark, rows.schema, (Folder(path, self._files.size(path)),))
-        column, expression = self.partitioning.name, self.partitioning.expression
-        placed = rows.withColumn(column, self.partitioning.value)
-        # Rebalancing gathers each partition into few files, and still splits a busy one over many tasks.
-        (placed.hint("rebalance", column) if gather else placed).write.partitionBy(column).parquet(path)
-        written = {f"{path}/{name}": unquote(name.partition("=")[2]) for name in self._files.names_in(path)}
-        folders = (Folder(path, self._files.size(path), expression, partition) for path, partition in written.items())
-        return Part(self._spark, rows.schema, tuple(folders))
-
-    def without_keys(self, keys: DataFrame) -> Part:
-        """The stored rows but those that match a row of ``keys``, whose columns must decide the partition."""
-        return self._keeping(lambda rows: rows.join(keys, keys.columns, "left_anti"), affected=keys)
-
-    def without_rows(self, condition: Column) -> Part:
-        """The stored rows but those that meet ``condition``."""
-        return self._keeping(lambda rows: rows.where(~condition.eqNullSafe(True)), self.read().where(condition))
-
-    def compacted(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> Part:
-        """The stored rows. They are rewritten where appends have scattered them, or are due to be partitioned."""
-        folders = Counter(map(self._partition_in, self.version.folders))
-        due = {partition for partition, count in folders.items() if count > max_folders}
-        if self._is_partitioned:
-            due.add(None)
-        stale = [folder for folder in self.version.folders if self._partition_in(folder) in due]
-        return self._exchanged(stale, self.write(self._part(stale).rows) if stale else self._part(()))
-
-    def publish(self, *parts: Part, **notes: Any) -> None:
-        """Make ``parts`` the table. Earlier notes stay, unless they are given anew."""
-        needed = {column.simpleString() for column in self.schema}
-        for part in parts:
-            if lacking := needed - {column.simpleString() for column in part.schema}:
-                raise TypeError(f"Rows for {self.name} lack {', '.join(sorted(lacking))}.")
-        self._commit(self.schema, tuple(folder for part in parts for folder in part.folders), self.notes | notes)
+        self.create(rows.schema).appended(rows).publish(**notes)
+
+    def appended(self, rows: DataFrame) -> Change:
+        """Prepare to add ``rows``. They may have more columns than the table shows."""
+        if lacking := {column.simpleString() for column in self.schema} - {c.simpleString() for c in rows.schema}:
+            raise TypeError(f"Rows for {self.name} lack {', '.join(sorted(lacking))}.")
+        folder = self._write(rows)
+        return Change(self, folder, self._scan([folder], rows.schema))
+
+    def merged(self, rows: DataFrame, key: str, deleting: DataFrame | None = None) -> Change:
+        """Prepare to put ``rows`` in place of the stored rows whose ``key`` is among them, or among ``deleting``."""
+        if self.version.key not in (None, key):
+            raise ValueError(f"{self.name} is merged by {self.version.key}, not by {key}.")
+        marked = rows.withColumn(DELETED, F.lit(False))
+        if deleting is not None:
+            marked = marked.unionByName(deleting.select(key, F.lit(True).alias(DELETED)), allowMissingColumns=True)
+        self._last_merge = max(self._last_merge, self.version.number) + 1
+        return replace(self.appended(marked.withColumn(SEQUENCE, F.lit(self._last_merge).cast("long"))), key=key)
+
+    def deleted(self, keys: DataFrame, key: str) -> Change:
+        """Prepare to delete the stored rows whose ``key`` is among ``keys``."""
+        return self.merged(self._scan([], self.schema), key, deleting=keys)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of unfinished writes that the current version does not need."""
-        used, unused = {folder.path for folder in self.version.folders}, []
-        for write in (f"{self.folder}/data/{name}" for name in self._files.names_in(f"{self.folder}/data")):
-            if not any(path.startswith(write) for path in used):
-                unused.append(write)
-            elif write not in used:
-                unused.extend(path for name in self._files.names_in(write) if (path := f"{write}/{name}") not in used)
-        return unused
+        """What a retention job may remove: the folders of earlier versions and of unfinished writes."""
+        written = {f"{self.folder}/data/{name}" for name in self._files.names_in(f"{self.folder}/data")}
+        return sorted(written - {*self.version.folders, *self.version.merges})
 
-    @property
-    def _is_partitioned(self) -> bool:
-        size = sum(folder.size for folder in self.version.folders)
-        return self.partitioning is not None and size >= self.partitioning.from_bytes
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        """Few enough to collect: there is one per month, or at most some hundred ranges of 64-bit ids."""
-        return {row[0] for row in rows.select(self.partitioning.value).distinct().collect()}
-
-    def _partition_in(self, folder: Folder) -> str | None:
-        """None if the folder may mix partitions."""
-        return folder.partition if self.partitioning and folder.expression == self.partitioning.expression else None
-
-    def _holding(self, partitions: Collection[str]) -> list[Folder]:
-        """The folders of those partitions, and the ones that may hold any."""
-        return [folder for folder in self.version.folders if self._partition_in(folder) in (None, *partitions)]
-
-    def _keeping(self, keep: Callable[[DataFrame], DataFrame], affected: DataFrame) -> Part:
-        if not self.version.folders:
-            return self._part(())
-        if not self._is_partitioned:
-            return self._part(self.write(keep(self.read())).folders)
-        touched = self._partitions_of(affected)
-        inside = self._part(self._holding(touched)).rows.where(self.partitioning.value.isin(*touched))
-        return self._rewritten(touched, keep(inside))
-
-    def _rewritten(self, partitions: Collection[str], rows: DataFrame) -> Part:
-        """The table with ``rows`` in place of ``partitions``. Mixed folders are sorted into partitions on the way."""
-        mixed = self._holding(())
-        others = self._part(mixed).rows.where(~self.partitioning.value.isin(*partitions))
-        written = self.write(others.unionByName(rows), gather=bool(mixed) or len(partitions) > FEW_PARTITIONS)
-        return self._exchanged(self._holding(partitions), written)
-
-    def _exchanged(self, old: Collection[Folder], new: Part) -> Part:
-        staying = (folder for folder in self.version.folders if folder not in old)
-        return replace(new, folders=(*staying, *new.folders))
-
-    def _part(self, folders: Iterable[Folder]) -> Part:
-        return Part(self._spark, self.schema, tuple(folders))
-
-    def _commit(self, schema: StructType, folders: tuple[Folder, ...], notes: dict[str, Any]) -> None:
-        version = Version(self.version.number + 1, schema.toNullable().jsonValue(), folders, notes)
-        self._files.publish_text(f"{self.folder}/versions/{version.number:010}.json", json.dumps(asdict(version)))
+    def _write(self, rows: DataFrame) -> str:
+        folder, column = f"{self.folder}/data/{uuid.uuid4().hex}", self.version.partition_by
+        # Rebalancing gathers each partition into few files, and still splits a busy one over many tasks.
+        (rows.hint("rebalance", column) if column else rows).write.parquet(folder, partitionBy=column)
+        return folder
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self._spark.sql(no_rows_sql(schema))
+        reader = self._spark.read.schema(schema)
+        if self.version.partition_by:
+            return union_all(reader.parquet(folder).select(*schema.names) for folder in folders)
+        return reader.parquet(*folders)
+
+    def _merged_rows(self, folders: list[str]) -> DataFrame:
+        marks = StructField(DELETED, BooleanType()), StructField(SEQUENCE, LongType())
+        return self._scan(folders, StructType([*self.schema, *marks]))
+
+    def _publish(self, change: Change, notes: dict[str, Any]) -> None:
+        folders, merges, notes = self.version.folders, self.version.merges, self.notes | notes
+        if change.key is None:
+            self._commit(folders=[*folders, change.folder], notes=notes)
+        elif change.rows.isEmpty():
+            self._commit(notes=notes)
+        else:
+            self._commit(merges=[*merges, change.folder], key=change.key, notes=notes)
+        if len(folders) + len(merges) >= MAX_FOLDERS:
+            self.compact()
+
+    def _commit(self, **changes: Any) -> None:
+        version = replace(self.version, number=self.version.number + 1, **changes)
+        self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         self.version = version
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:010}.json"
+
 
 def no_rows_sql(schema: StructType) -> str:
     """A query with those columns that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
     return f"SELECT {', '.join(nulls)} WHERE false"
+
+
+def _declared(schema: StructType) -> dict[str, Any]:
+    return schema.toNullable().jsonValue()

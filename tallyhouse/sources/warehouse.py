@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.files import Files
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import with_defaults
-from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
-from tallyhouse.sources.tables import Partitioning, Table
+from tallyhouse.sources.tables import Table
 
 TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*\.[a-z][a-z0-9_]*")
 
-# Id ranges widen as the ids rise, so that the newest holds about one row in this many at any size of the table.
-RANGE_FRACTION = 32
-
 
 class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -27,16 +23,10 @@ class Warehouse:
         self.folder = self.files.qualify(folder)
         self.runs_folder = f"{self.folder}/_runs"
 
-    def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
+    def table(self, name: str) -> Table:
         if not TABLE_NAME.fullmatch(name):
             raise ValueError(f"A table is named layer.table, in lower case: {name!r}")
-        return Table(self.spark, name, f"{self.folder}/{name.replace('.', '/')}", partitioning)
-
-    def table_by_id(self, name: str, column: str) -> Table:
-        """A table that is kept in ranges of an id once it is large. Changes gather in the newest ranges."""
-        scale = IDS_PER_RANGE.of(self.spark) * RANGE_FRACTION
-        id_range = f"floor({RANGE_FRACTION} * ln(1 + greatest({column}, 0) / {scale}))"
-        return self.table(name, Partitioning("id_range", id_range, LARGE_TABLE_BYTES.of(self.spark)))
+        return Table(self.spark, name, f"{self.folder}/{name.replace('.', '/')}")
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -14,7 +14,7 @@ LIVE_ORDERS = StructType([*SCHEMAS["orders"], StructField("last_change_id", ID)]
 
 def land_changes(changes: DataFrame, runner: Runner) -> DataFrame:
     """Append each change to ``raw.order_changes`` once, however often and however late it is delivered."""
-    landed = runner.warehouse.table_by_id("raw.order_changes", "change_id").create(changes.schema)
+    landed = runner.warehouse.table("raw.order_changes").create(changes.schema)
     runner.run("land_changes", changes, lambda batch: batch.append_new(landed, batch.rows, "change_id"))
     return landed.read()
 
@@ -24,10 +24,10 @@ def merge_changes(changes: DataFrame, orders_path: str, runner: Runner) -> DataF
 
     A row remembers the change that wrote it, so an older version that arrives later cannot overwrite it.
     """
-    orders = runner.warehouse.table_by_id("raw.live_orders", "id").adopt(orders_path, LIVE_ORDERS)
+    orders = runner.warehouse.table("raw.live_orders").adopt(orders_path, LIVE_ORDERS)
 
     def process(batch: Batch) -> None:
-        winners = superseding(orders.read_near(batch.rows), batch.rows, "id", ["updated_at", "last_change_id"])
+        winners = superseding(orders.read_near(batch.rows, "id"), batch.rows, "id", ["updated_at", "last_change_id"])
         batch.merge(orders, winners.drop("replaced"), "id")
 
     versions = changes.withColumnRenamed("change_id", "last_change_id").select(*LIVE_ORDERS.names)

@@ -27,8 +27,8 @@ def match_orders_with_lines(orders: DataFrame, items: DataFrame, runner: Runner,
     """
     headers = orders.selectExpr("id AS order_id", "created_at AS entered_at", "total_amount")
     lines = items.select("order_id", "created_at", "total_price")
-    verdicts = runner.warehouse.table_by_id("live.order_verdicts", "order_id").create(StructType.fromDDL(VERDICTS))
-    early = runner.warehouse.table_by_id("state.early_lines", "order_id").create(lines.schema)
+    verdicts = runner.warehouse.table("live.order_verdicts").create(StructType.fromDDL(VERDICTS))
+    early = runner.warehouse.table("state.early_lines").create(lines.schema)
 
     def keep_early(batch: Batch, new_lines: DataFrame, known: DataFrame) -> None:
         with materialized(pack(known, "order_id")) as known_ids:
@@ -40,9 +40,9 @@ def match_orders_with_lines(orders: DataFrame, items: DataFrame, runner: Runner,
             return
         new_orders = batch.rows.where("is_order").select(*headers.columns)
         new_lines = batch.rows.where("NOT is_order").select(*lines.columns)
-        known = verdicts.read_near(batch.rows).unionByName(new_orders, allowMissingColumns=True)
+        known = verdicts.read_near(batch.rows, "order_id").unionByName(new_orders, allowMissingColumns=True)
         were_waiting = bool(early.version.folders)
-        picked_up = early.read_near(new_orders).join(new_orders, "order_id", "left_semi")
+        picked_up = early.read_near(new_orders, "order_id").join(new_orders, "order_id", "left_semi")
         arrivals = batch.rows.select("is_order", *lines.columns).unionByName(picked_up, allowMissingColumns=True)
         revised, _ = together(
             runner.warehouse.spark,
@@ -52,7 +52,7 @@ def match_orders_with_lines(orders: DataFrame, items: DataFrame, runner: Runner,
         revised.publish(batch=batch.id)
         # Only now may the lines that were picked up go. If a stop leaves them behind, nothing picks them up again.
         if were_waiting:
-            early.publish(early.without_keys(new_orders.select("order_id")))
+            early.deleted(picked_up.select("order_id").distinct(), "order_id").publish()
 
     both = headers.withColumn("is_order", F.lit(True)).unionByName(
         lines.withColumn("is_order", F.lit(False)), allowMissingColumns=True

@@ -29,8 +29,8 @@ def monitor_quality(changes: DataFrame, runner: Runner, late_after_hours: float)
     judged = changes.withColumn("reasons", labels_where(breaches))
     columns = schema_of(extract_day=DateType(), rows_received=LongType(), **dict.fromkeys(counted, LongType()))
     counts = runner.warehouse.table("live.feed_quality").create(columns)
-    quarantine = runner.warehouse.table_by_id("quarantine.order_changes", "change_id").create(judged.schema)
-    seen = runner.warehouse.table_by_id("state.checked_changes", "change_id").create(schema_of(change_id=LongType()))
+    quarantine = runner.warehouse.table("quarantine.order_changes").create(judged.schema)
+    seen = runner.warehouse.table("state.checked_changes").create(schema_of(change_id=LongType()))
 
     def process(batch: Batch) -> None:
         if batch.is_in(seen):
@@ -39,13 +39,13 @@ def monitor_quality(changes: DataFrame, runner: Runner, late_after_hours: float)
         delivered = batch.rows.select("change_id", utc_day("extracted_at").alias("extract_day"), *marks)
         fresh, _ = together(
             runner.warehouse.spark,
-            lambda: seen.write(unseen(delivered, seen, "change_id")),
+            lambda: seen.appended(unseen(delivered, seen, "change_id")),
             lambda: batch.append_new(quarantine, batch.rows.where("reasons <> ''"), "change_id"),
         )
         received = delivered.selectExpr("extract_day", "1 AS rows_received")
         batch.add_up(counts, received.unionByName(fresh.rows, allowMissingColumns=True), ["extract_day"])
         # Last, because a repeat of this batch must find the same changes new until the counts have them.
-        seen.extend(fresh, batch=batch.id)
+        fresh.publish(batch=batch.id)
 
     runner.run("monitor_quality", judged, process)
     return counts.read()

@@ -21,8 +21,8 @@ def alert_on_overdue_orders(changes: DataFrame, runner: Runner, allowed_hours: f
         "if(status = 'pending', updated_at, NULL) AS pending_since",
         "if(status <> 'pending', updated_at, NULL) AS resolved_at",
     )
-    alerts = runner.warehouse.table_by_id("live.overdue_orders", "order_id").create(sightings.schema)
-    milestones = runner.warehouse.table_by_id("state.order_milestones", "order_id").create(sightings.schema)
+    alerts = runner.warehouse.table("live.overdue_orders").create(sightings.schema)
+    milestones = runner.warehouse.table("state.order_milestones").create(sightings.schema)
     allowed, pending_since = round(allowed_hours * MICROS_PER_HOUR), F.col("pending_since")
 
     def process(batch: Batch) -> None:
@@ -42,13 +42,10 @@ def alert_on_overdue_orders(changes: DataFrame, runner: Runner, allowed_hours: f
         ids = to_review.select("order_id").distinct()
         is_due = pending_since <= F.timestamp_micros(F.lit(due_up_to))
         in_time = F.coalesce(micros_between(pending_since, "resolved_at") <= allowed, F.lit(False))
-        reviewed = _earliest(milestones.read_near(to_review).join(ids, "order_id"))
-        parts = together(
-            runner.warehouse.spark,
-            lambda: alerts.without_keys(ids),
-            lambda: alerts.write(reviewed.where(is_due & ~in_time)),
-        )
-        alerts.publish(*parts, batch=batch.id, due_up_to=due_up_to)
+        reviewed = _earliest(milestones.read_near(to_review, "order_id").join(ids, "order_id"))
+        raised = alerts.read_near(to_review, "order_id").join(ids, "order_id", "left_semi")
+        revised = alerts.merged(reviewed.where(is_due & ~in_time), "order_id", deleting=raised)
+        revised.publish(batch=batch.id, due_up_to=due_up_to)
 
     runner.run("overdue_orders", sightings, process)
     return alerts.read()

@@ -1,8 +1,8 @@
 """Running a stream into warehouse tables, exactly once.
 
 The feeds deliver rows weeks late and none may be dropped, so no watermark could ever release state. What a
-stream must remember is therefore kept in tables under ``state``, and once those are large a micro-batch reads
-only the id ranges that it touches. Nothing accumulates in executor memory.
+stream must remember is therefore kept in tables under ``state``. A micro-batch reads only the id ranges that it
+touches, and writes only the rows that it changes. Nothing accumulates in executor memory.
 
 After a stop, Spark repeats the unfinished micro-batch with the same id and rows. Every table notes the last
 id together with the rows that it wrote, so the repeat skips the tables that the first attempt had reached.
@@ -78,4 +78,4 @@ class Runner:
 
 def unseen(rows: DataFrame, table: Table, key: str) -> DataFrame:
     """One of ``rows`` for each ``key`` that is not in ``table``."""
-    return rows.dropDuplicates([key]).join(table.read_near(rows), key, "left_anti")
+    return rows.dropDuplicates([key]).join(table.read_near(rows, key), key, "left_anti")

@@ -30,17 +30,17 @@ def live_sales_daily(changes: DataFrame, runner: Runner) -> DataFrame:
         or_zero(F.when(is_paid(), non_negative("total_amount", STORED_TOTAL))).alias("revenue"),
     )
     daily = runner.warehouse.table("live.sales_daily").create(StructType.fromDDL(DAILY_SALES))
-    counted = runner.warehouse.table_by_id("state.counted_versions", "id").create(contributions.schema)
+    counted = runner.warehouse.table("state.counted_versions").create(contributions.schema)
 
     def process(batch: Batch) -> None:
         if batch.is_in(counted):
             return
-        earlier = counted.read_near(batch.rows).join(batch.rows.select("id").distinct(), "id")
-        newer = counted.write(superseding(newest(earlier, "id", VERSION_ORDER), batch.rows, "id", VERSION_ORDER))
+        earlier = counted.read_near(batch.rows, "id").join(batch.rows.select("id").distinct(), "id")
+        newer = counted.appended(superseding(newest(earlier, "id", VERSION_ORDER), batch.rows, "id", VERSION_ORDER))
         replaced = newer.rows.select("replaced.*").where("id IS NOT NULL")
         batch.add_up(daily, _signed(newer.rows, 1).union(_signed(replaced, -1)), ["sale_date"])
         # Last, because a repeat of this batch must find the same earlier versions until the totals have it.
-        counted.extend(newer, batch=batch.id)
+        newer.publish(batch=batch.id)
 
     runner.run("sales_daily", contributions, process)
     return daily.read()

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
-from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward_shop import awkward_tables
 from tests.exports import write_export
@@ -44,12 +43,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
         yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
-@pytest.fixture
-def narrow_ranges(configure: Callable[[dict[str, object]], None]) -> None:
-    """Let tiny tables be kept as large ones are: in ranges of their id, here about ten wide."""
-    configure({LARGE_TABLE_BYTES.key: 0, IDS_PER_RANGE.key: 10})
-
-
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -13,9 +13,6 @@ from tallyhouse import settings
 AS_IF_LARGE = {
     settings.HOT_GROUP_ROWS.key: 3,
     settings.LISTED_BASKET_SIZE.key: 4,
-    settings.BROADCAST_SCORES.key: 0,
-    settings.LARGE_TABLE_BYTES.key: 0,
-    settings.IDS_PER_RANGE.key: 50,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 3,

@@ -1,12 +1,17 @@
 """The paths that spread a hot key over many tasks give the same results as the plain ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition
 from tallyhouse.jobs import JOBS
+from tallyhouse.layers.facts import line_facts
+from tallyhouse.layers.sales import Sales
 from tallyhouse.operators.keys import lookup_by
 from tallyhouse.operators.ordering import SLICE, SlicedWindows, per_group, with_position
+from tallyhouse.plans.assets import open_tables
 from tallyhouse.settings import HOT_GROUP_ROWS
 from tests.comparison import ask, assert_same_rows
 
@@ -18,6 +23,11 @@ SLICING_JOBS = [
     "product_abc_classes",
     "line_price_outliers",
 ]
+SPLITTING_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 @pytest.fixture
@@ -47,14 +57,19 @@ def test_positions_run_through_all_slices(spark, thin_slices):
     assert dict(numbered.collect()) == {number: 100 - number for number in range(100)}
 
 
+def test_the_line_facts_split_the_best_seller_and_the_marketplace_account(spark, configure, large_shop):
+    configure(SPLITTING_EARLY | {"spark.sql.shuffle.partitions": 32})
+    tables = open_tables(spark, large_shop)
+    # Spark can split a key only along the tasks that wrote it, and each of these tables is a single file.
+    facts = line_facts(Sales.of(lambda name: tables(name).repartition(8)), tables("stg.customers"))
+    checksum = facts.agg(F.bit_xor(F.xxhash64(*facts.columns)))
+    checksum.collect()
+    plan = checksum._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"\(skew=true\) \[([a-z_]+)", plan)) == {"variant_id", "customer_id"}
+
+
 def test_spark_can_split_a_hot_key_that_is_joined_with_a_lookup(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+    configure(SPLITTING_EARLY)
     rows = spark.range(0, 40_000, numPartitions=8).selectExpr("id", "if(id % 4 > 0, 0, id) AS key")
     joined = rows.join(lookup_by(rows, ["key"], F.count("*").alias("rows")), "key")
     assert joined.toArrow().num_rows == 40_000

@@ -4,16 +4,7 @@ import random
 
 import pytest
 
-from tallyhouse.operators.ids import (
-    count_by_parent,
-    count_repeats,
-    in_id_range,
-    join_packed,
-    pack,
-    tally_for,
-    with_membership,
-)
-from tallyhouse.scratch import materialize
+from tallyhouse.operators.ids import count_by_parent, count_repeats, join_packed, near_ids, pack, with_membership
 from tests.comparison import assert_same_rows
 
 
@@ -52,14 +43,15 @@ def test_a_packed_join_equals_a_plain_one(spark, configure, chance, pool, broadc
     assert_same_rows(count_by_parent(rows, table, "id", "label"), rows.join(table, "id").groupBy("label").count())
 
 
-@pytest.mark.parametrize(("broadcast_limit", "rows_to_join"), [("10m", 500), (100, 1)])
-def test_a_hot_id_is_counted_before_it_would_be_shuffled(spark, configure, broadcast_limit, rows_to_join):
-    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    masks = materialize(pack(spark.range(10), "id"))
-    assert tally_for(spark.range(500).selectExpr("7L AS id"), "id", masks).count() == rows_to_join
+@pytest.mark.parametrize(
+    ("ids", "expected"),
+    [([3, None, -1], [-1, 3]), ([-(2**63), 1, 3, 2**63 - 1], [-(2**63), 1, 2, 3, 2**63 - 1]), ([], [])],
+)
+def test_the_ranges_around_some_ids(spark, pool, ids, expected):
+    found = near_ids(id_table(spark, pool), "id", id_table(spark, ids))
+    assert sorted(row.id for row in found.collect()) == expected
 
 
-@pytest.mark.parametrize(("ids", "expected"), [([3, None, -1], [-1, 0, 1, 2, 3]), ([-(2**63)], [-(2**63)]), ([], [])])
-def test_the_range_of_some_ids(spark, pool, ids, expected):
-    found = in_id_range(id_table(spark, pool), "id", id_table(spark, ids))
-    assert sorted(row.id for row in found.collect()) == expected
+def test_one_old_id_does_not_bring_along_all_later_ones(spark):
+    ids = id_table(spark, [10**12 + 5, *range(10**12 + 99_000, 10**12 + 100_000)])
+    assert near_ids(spark.range(10**12, 10**12 + 100_000), "id", ids).count() == 1001

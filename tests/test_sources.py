@@ -4,14 +4,14 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.loads.incremental import ingest_increment
-from tallyhouse.sources.catalog import register_tables, run_sql
+from tallyhouse.sources.catalog import run_sql
 from tallyhouse.sources.database import CONNECTION_PREFIX, Database, connection_names
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.jobs import ingest_live_database, ingest_order_dump, ingest_raw_layer
 from tallyhouse.sources.schemas import SHOP_TABLES
-from tallyhouse.sources.tables import Partitioning
 from tests.awkward_shop import GOOD_DUMP_FIELDS
 from tests.comparison import assert_same_rows
 
@@ -43,7 +43,7 @@ def test_an_increment_comes_from_a_database_too(spark, awkward_shop, empty_shop,
     ingest_raw_layer(spark, empty_shop, warehouse.folder)
     for _ in range(2):
         counts = ingest_increment(warehouse, Database.named(spark, connection)).collect()
-    assert [(row.rows_inserted, row.rows_updated) for row in counts if row.asset == "raw.orders"] == [(0, 1)]
+    assert [(row.rows_inserted, row.rows_updated) for row in counts if row.asset == "raw.orders"] == [(0, 0)]
     assert_same_rows(warehouse.read("raw.orders"), Export(spark, awkward_shop).read("orders"))
 
 
@@ -51,7 +51,8 @@ def test_a_connection_is_listed_tested_and_read_in_ranges(spark, connection):
     database = Database.named(spark, connection)
     assert connection_names(spark) == [connection]
     assert database.missing_columns() == []
-    assert database.read("orders").rdd.getNumPartitions() == 3
+    shares = [row["count"] for row in database.read("orders").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 3 and max(shares) - min(shares) <= 3
     assert "jdbc" not in repr(database)
 
 
@@ -77,12 +78,23 @@ def test_bad_lines_of_a_dump_file_are_quarantined_with_their_text(spark, warehou
     assert (bad.file_name, bad.line, bad.error) == ("orders.tsv", "9\t8\t2022", "field_count")
 
 
-def test_sql_sees_the_current_version_of_partitioned_appended_and_empty_tables(spark, warehouse):
-    numbers = warehouse.table("raw.numbers", Partitioning("remainder", "id % 3"))
-    numbers.replace(spark.range(6))
-    warehouse.table("mart.nothing").create(numbers.schema)
-    text = "SELECT count(*) FROM `RAW`.`Numbers` LEFT JOIN mart.nothing USING (id)"
-    assert run_sql(warehouse, text).first()[0] == 6
-    numbers.append(spark.range(2))
-    register_tables(warehouse)
-    assert spark.sql(text).first()[0] == 8
+def test_sql_sees_the_current_version_of_every_kind_of_table(spark, warehouse):
+    def numbers(start, stop):
+        return spark.range(start, stop).selectExpr("id", "int(id % 3) AS remainder")
+
+    schema = numbers(0, 0).schema
+    warehouse.table("mart.nothing").create(schema)
+    partitioned = warehouse.table("mart.partitioned").create(schema, partition_by="remainder")
+    partitioned.replace(numbers(0, 6))
+    for start in (9, 10):
+        partitioned.merged(numbers(start, start + 1), "remainder").publish()
+    merged = warehouse.table("raw.numbers")
+    for start in (0, 3):
+        merged.append(numbers(start, start + 3))
+    merged.deleted(numbers(0, 2), "id").publish()
+    labelled = numbers(5, 7).selectExpr("*", "'new' AS label")
+    merged.add_columns(labelled.schema).merged(labelled, "id").publish()
+    for name in warehouse.table_names():
+        assert_same_rows(run_sql(warehouse, f"SELECT * FROM {name.upper()}"), warehouse.read(name))
+    assert [row.tableName for row in run_sql(warehouse, "SHOW TABLES IN mart").collect()] == ["nothing", "partitioned"]
+    assert not spark.catalog.databaseExists("mart")

@@ -6,7 +6,6 @@ import pytest
 
 from tallyhouse.definitions import definition
 from tallyhouse.jobs import JOBS
-from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
 from tallyhouse.streaming.jobs import stream_order_line_match, stream_overdue_orders, stream_quality_monitor
 from tallyhouse.streaming.runner import Batch
 from tests.awkward_shop import awkward_tables
@@ -27,14 +26,11 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_and_a_stop_at_every_write(spark, warehouse, configure, tmp_path, name):
+def test_shuffled_deliveries_and_a_stop_at_every_write(spark, warehouse, tmp_path, name):
     (followed, written), tables, chance = STREAMS[name], awkward_tables(), random.Random(name)
     feeds = {table: chance.sample(tables[table], len(tables[table])) for table in followed}
     export = write_export(tmp_path / "export", **{table: tables[table] for table in tables if table not in feeds})
     for delivery in range(4):
-        if delivery == 2:
-            # From here on the tables count as large, and are kept in ranges.
-            configure({LARGE_TABLE_BYTES.key: 0, IDS_PER_RANGE.key: 60 if "line" in name else 10})
         for table, rows in feeds.items():
             deliver(export, table, rows[delivery::4])
         for table in written if delivery == 2 else []:
@@ -43,6 +39,19 @@ def test_shuffled_deliveries_and_a_stop_at_every_write(spark, warehouse, configu
         assert_same_rows(JOBS[name](spark, export, warehouse.folder), ask(export, definition(name)))
 
 
+@pytest.mark.parametrize("name", ["stream_order_upserts", "stream_order_line_match", "stream_overdue_orders"])
+def test_a_batch_of_one_row_writes_next_to_nothing(spark, warehouse, tmp_path, name):
+    ids = range(10**12, 10**12 + 20_000)
+    changes = [change(number, number, "2025-01-01", status="pending") for number in ids] + [change(1, 1, "2025-01-09")]
+    export = write_export(tmp_path / "export", orders=list(map(order, ids)), order_changes=changes)
+    JOBS[name](spark, export, warehouse.folder)
+    before = warehouse.files.size(warehouse.folder)
+    deliver(export, "order_changes", [change(2, ids[7], "2025-01-01T01:00")])
+    deliver(export, "order_items", [line(1, ids[7])])
+    JOBS[name](spark, export, warehouse.folder)
+    assert 0 < warehouse.files.size(warehouse.folder) - before < 20_000 < before / 4
+
+
 def test_a_stream_that_has_lost_its_checkpoint_fails_rather_than_skipping_rows(spark, warehouse):
     table = warehouse.table("raw.numbers")
     Batch(spark.range(3), id=5).append(table, spark.range(3))

@@ -1,4 +1,4 @@
-"""Tables change all at once, and a change touches only its partitions."""
+"""Tables change all at once, and a change writes only its own rows."""
 
 from pathlib import Path
 from urllib.parse import urlparse
@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
+from tallyhouse.sources import tables
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -16,19 +16,16 @@ def numbers(spark):
 
 
 @pytest.fixture
-def by_tens(warehouse, narrow_ranges):
-    """Its ranges begin at 0, 11, 21, 32, 43, 55 and 66."""
-    return warehouse.table_by_id("raw.numbers", "id")
+def thirty(warehouse, numbers):
+    table = warehouse.table("raw.numbers")
+    table.replace(numbers(0, 30), position=1)
+    return table
 
 
 def labels(table):
     return dict(table.read().collect())
 
 
-def folders_by_partition(table):
-    return {folder.partition: folder.path for folder in table.version.folders}
-
-
 def test_a_failed_write_leaves_the_earlier_table(spark, warehouse, numbers):
     warehouse.table("raw.numbers").replace(numbers(0, 3), position=1)
     with pytest.raises(Exception, match="broken row"):
@@ -60,18 +57,16 @@ def test_rows_of_another_type_are_refused(warehouse, numbers):
         table.append(numbers(1, 2).selectExpr("int(id)", "label"))
 
 
-def test_a_merge_rewrites_only_the_ranges_that_it_touches(by_tens, numbers):
-    by_tens.replace(numbers(0, 30))
-    before = folders_by_partition(by_tens)
-    by_tens.merged(numbers(28, 34, "new"), "id").publish()
-    after = folders_by_partition(by_tens)
-    assert labels(by_tens) == {number: "old" if number < 28 else "new" for number in range(34)}
-    assert {partition for partition in after if after[partition] != before.get(partition)} == {"2", "3"}
-    assert by_tens.unused_folders() == [before["2"]]
+def test_a_merge_writes_only_its_rows_and_the_newest_merge_wins(thirty, numbers):
+    stored = thirty.version.folders
+    thirty.merged(numbers(28, 34, "new"), "id").publish()
+    change = thirty.merged(numbers(33, 35, "newer"), "id").publish()
+    assert labels(thirty) == {n: "old" if n < 28 else "new" if n < 33 else "newer" for n in range(35)}
+    assert (thirty.version.folders, thirty.unused_folders(), change.rows.count()) == (stored, [], 2)
 
 
 def test_a_change_shows_only_when_published_and_keeps_its_labels_out_of_the_table(warehouse, numbers):
-    table = warehouse.table_by_id("raw.numbers", "id")
+    table = warehouse.table("raw.numbers")
     table.replace(numbers(0, 2))
     change = table.merged(numbers(1, 3, "new").withColumn("origin", F.lit("loaded")), "id")
     assert labels(warehouse.table("raw.numbers")) == {0: "old", 1: "old"}
@@ -80,59 +75,37 @@ def test_a_change_shows_only_when_published_and_keeps_its_labels_out_of_the_tabl
     assert labels(warehouse.table("raw.numbers")) == {0: "old", 1: "new", 2: "new"}
 
 
-def test_deleting_can_empty_a_whole_range(by_tens, numbers):
-    by_tens.replace(numbers(0, 30))
-    by_tens.publish(by_tens.without_keys(numbers(9, 21).select("id")))
-    by_tens.publish(by_tens.without_rows(F.expr("nullif(id, 29) > 25")))
-    assert sorted(labels(by_tens)) == [*range(9), *range(21, 26), 29]
-    assert set(folders_by_partition(by_tens)) == {"0", "2"}
+def test_deleted_rows_are_gone_until_they_are_merged_again(thirty, numbers):
+    thirty.deleted(numbers(9, 21), "id").publish()
+    thirty.merged(numbers(20, 23, "new"), "id", deleting=numbers(22, 29)).publish()
+    assert labels(thirty) == dict.fromkeys([*range(9), 29], "old") | dict.fromkeys([20, 21, 22], "new")
 
 
-def test_adopted_files_are_sorted_into_ranges_by_the_first_change_and_left_alone(by_tens, numbers, spark, tmp_path):
+def test_adopted_files_are_merged_into_and_left_alone(warehouse, numbers, spark, tmp_path):
     source = str(tmp_path / "source")
     numbers(-15, 70).write.parquet(source)
-    by_tens.adopt(source, numbers(0, 0).schema)
-    assert by_tens.read_partition("1").count() == 10
-    by_tens.merged(numbers(5, 6, "new"), "id").publish()
-    assert labels(by_tens) == {number: "old" for number in range(-15, 70)} | {5: "new"}
-    assert set(folders_by_partition(by_tens)) == set("0123456")
-    assert by_tens.read_near(numbers(15, 16)).count() == 10
+    table = warehouse.table("raw.numbers").adopt(source, numbers(0, 0).schema)
+    table.merged(numbers(5, 6, "new"), "id").publish()
+    assert labels(table) == {number: "old" for number in range(-15, 70)} | {5: "new"}
     assert spark.read.parquet(source).where("label = 'old'").count() == 85
 
 
-def test_the_width_of_the_ranges_can_change(by_tens, warehouse, configure, numbers):
-    by_tens.replace(numbers(0, 30))
-    configure({IDS_PER_RANGE.key: 20})
-    wider = warehouse.table_by_id("raw.numbers", "id")
-    wider.append(numbers(30, 32))
-    wider.merged(numbers(15, 16, "new"), "id").publish()
-    assert labels(wider) == {number: "old" for number in range(32)} | {15: "new"}
-    assert wider.read_partition("0").count() == 21
-
-
-def test_a_table_is_sorted_into_ranges_once_it_has_grown_large(warehouse, configure, numbers):
-    configure({IDS_PER_RANGE.key: 10_000, LARGE_TABLE_BYTES.key: 50_000})
-    table = warehouse.table_by_id("raw.numbers", "id")
-    table.append(numbers(0, 5))
-    table.append(numbers(5, 20_000))
-    assert set(folders_by_partition(table)) == {None}
-    table.append(numbers(20_000, 20_001))
-    assert set(folders_by_partition(table)) == {"0", "1"}
-    assert sorted(labels(table)) == list(range(20_001))
-
-
-def test_ranges_stay_few_and_the_newest_small_for_ids_of_any_size(spark, warehouse):
-    id_range = warehouse.table_by_id("raw.numbers", "id").partitioning.value.cast("int")
-    ids = spark.createDataFrame([(-(2**63),), (10**12 * 96 // 100,), (10**12,), (2**63 - 1,)], "id bigint")
-    lowest, recent, newest, highest = (row[0] for row in ids.select(id_range).collect())
-    assert 0 == lowest < recent < newest < highest < 1000
+def test_a_table_tells_which_states_its_merged_rows_have_had(thirty, numbers):
+    thirty.merged(numbers(0, 0), "id").publish(position=2)
+    assert thirty.merges_since(1) == []
+    for label in ("new", "newer"):
+        thirty.merged(numbers(4, 5, label), "id").publish()
+    assert sorted(thirty.states_since(1).collect()) == [(4, "new"), (4, "newer"), (4, "old")]
+    thirty.replace(numbers(0, 1))
+    assert thirty.merges_since(1) is None
 
 
-def test_compacting_keeps_rows_and_notes(by_tens, numbers):
+def test_a_table_with_many_folders_is_compacted_and_keeps_rows_and_notes(thirty, numbers, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     for start in range(3):
-        by_tens.append(numbers(start, start + 1), batch=start)
-    by_tens.publish(by_tens.compacted(max_folders=2))
-    assert (len(by_tens.version.folders), sorted(labels(by_tens)), by_tens.notes) == (1, [0, 1, 2], {"batch": 2})
+        thirty.deleted(numbers(start, start + 1), "id").publish(batch=start)
+    assert (len(thirty.version.folders), thirty.version.merges) == (1, [])
+    assert (sorted(labels(thirty)), thirty.notes) == (list(range(3, 30)), {"position": 1, "batch": 2})
 
 
 def test_earlier_versions_are_listed_for_removal_but_stay(warehouse, numbers):
@@ -140,8 +113,8 @@ def test_earlier_versions_are_listed_for_removal_but_stay(warehouse, numbers):
     table.replace(numbers(0, 1))
     (first,) = table.version.folders
     table.replace(numbers(0, 2))
-    assert table.unused_folders() == [first.path]
-    assert Path(urlparse(first.path).path).exists()
+    assert table.unused_folders() == [first]
+    assert Path(urlparse(first).path).exists()
 
 
 @pytest.mark.parametrize("name", ["orders", "Raw.orders", "raw.../orders", "raw.orders.old"])
