@@ -38,12 +38,14 @@ def product_variants(raw_variants: DataFrame, staged_products: DataFrame) -> Dat
 
 def orders(raw_orders: DataFrame) -> DataFrame:
     """Every order. A missing total stays missing."""
-    return _floor(raw_orders, "total_amount").withColumnRenamed("id", "order_id").drop("created_at", "updated_at")
+    own = raw_orders.select("id", "customer_id", "order_date", "status", "total_amount")
+    return _floor(own, "total_amount").withColumnRenamed("id", "order_id")
 
 
 def order_items(raw_items: DataFrame) -> DataFrame:
     """Every line. The two prices are floored each on its own, and the quantity not at all."""
-    return _floor(raw_items, "unit_price", "total_price").withColumnRenamed("id", "order_item_id")
+    own = raw_items.select("id", "order_id", "variant_id", "quantity", "unit_price", "total_price", "created_at")
+    return _floor(own, "unit_price", "total_price").withColumnRenamed("id", "order_item_id")
 
 
 def _floor(rows: DataFrame, *columns: str) -> DataFrame:

@@ -1,22 +1,19 @@
-"""Incremental loads: merge only the rows that changed, and recompute only the days that they touch.
+"""Incremental ingests that select rows by the time at which they were written.
 
-The last ingest time, and for orders the touched days, are notes of the raw table. They become visible together
-with the merged rows and never before, so a stop at any point loses nothing.
+How far an ingest has come is a note of the raw table. It becomes visible together with the merged rows and never
+before, so a stop at any point loses nothing. A row that is dated after its own extract never moves that mark,
+since it would hide everything written until then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import Interval, instant_at, is_among, utc_day
+from tallyhouse.functions.dates import Interval, instant_at, parse_instant
 from tallyhouse.functions.shop import VERSION_ORDER
-from tallyhouse.layers import marts, staging
 from tallyhouse.operators.keys import superseding, union_all
+from tallyhouse.scratch import materialized
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.export import Source
 from tallyhouse.sources.schemas import SHOP_TABLES
@@ -24,38 +21,45 @@ from tallyhouse.sources.tables import Change, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def ingest_changes(
-    table: Table, changes: DataFrame, copied_at: str | None = None, order: Sequence[str] = VERSION_ORDER
-) -> Change:
-    """Merge the changes written since the last ingest. Gained rows have an ``action``: 'inserted' or 'updated'.
+def ingest_changes(table: Table, changes: DataFrame, copied_at: str) -> Change:
+    """Merge the changes of a feed that were written since the last ingest, or else since ``copied_at``.
 
-    ``order`` tells which of two versions is newer, and begins with the time of writing. A table that has had no
-    ingest since its last full copy goes on from ``copied_at``, or else from its newest row.
+    Merged rows have an ``action``: 'inserted' or 'updated'.
     """
-    written_at = order[0]
-    since = table.notes.get("last_ingest_time") or copied_at or _latest(table.read(), written_at)
-    recent = changes.where(Interval.parse(since, None).contains(written_at))
-    has_days = "order_date" in table.schema.names
-    applied = superseding(table.read_near(recent), recent, "id", order).selectExpr(
-        *table.schema.names,
-        "if(replaced.id IS NULL, 'inserted', 'updated') AS action",
-        *(["replaced.order_date AS earlier_order_date"] if has_days else []),
-    )
-    change = table.merged(applied, "id")
-    day_notes = _touched_days(table, change.gained.rows) if has_days else {}
-    return change.publish(last_ingest_time=_latest(change.gained.rows, written_at) or since, **day_notes)
+    mark = table.notes.get("last_ingest_time")
+    recent = changes.where(Interval.parse(mark or copied_at, None).contains("updated_at"))
+    columns = [column for column in table.schema.names if column in changes.columns]
+    applied = superseding(table.read_near(recent, "id").select(*columns), recent, "id", VERSION_ORDER)
+    if mark:
+        # The instant of the mark is read again, since more may have been written in it, but it is not merged again.
+        applied = applied.where((F.col("updated_at") > parse_instant(mark)) | (F.struct(*columns) != F.col("replaced")))
+    action = "if(replaced.id IS NULL, 'inserted', 'updated') AS action"
+    change = table.merged(table.completed(applied.selectExpr(*columns, "extracted_at", action)), "id")
+    reached = _latest(change.rows.where("updated_at <= extracted_at"), "updated_at")
+    return change.publish(last_ingest_time=reached or mark or copied_at)
 
 
 def ingest_increment(warehouse: Warehouse, source: Source) -> DataFrame:
-    """Bring all five raw tables up to date with the rows written since their last ingest, and count those.
+    """Bring all five raw tables up to date with the rows written since their last copy or ingest, and count those.
 
-    A row that the source has deleted stays until the next full copy.
+    A table that does not say when it was extracted in full, such as the copy of one interval, is compared with the
+    whole source. A row that the source has deleted stays until the next full copy.
     """
+    extracted_at = source.extracted_at
 
     def ingest(name: str) -> DataFrame:
-        table, rows = warehouse.table_by_id(f"raw.{name}", "id"), source.read(name)
-        change = ingest_changes(table, rows, order=["updated_at" if "updated_at" in rows.columns else "created_at"])
-        return change.labelled("action", kept_as="kept").selectExpr(
+        table, rows = warehouse.table(f"raw.{name}"), source.read(name)
+        written_at = "updated_at" if "updated_at" in rows.columns else "created_at"
+        if last_extract := table.notes.get("extracted_at"):
+            mark = _latest(table.read().where(F.col(written_at) <= parse_instant(last_extract)), written_at)
+            rows = rows.where(Interval.parse(mark, None).contains(written_at))
+        with materialized(rows) as recent:
+            stored = table.read_near(recent, "id").select("id", F.struct(*rows.columns).alias("stored"))
+            differing = recent.join(stored, "id", "left").where(~F.struct(*rows.columns).eqNullSafe(F.col("stored")))
+            action = "if(stored IS NULL, 'inserted', 'updated') AS action"
+            change = table.merged(table.completed(differing.selectExpr(*rows.columns, action)), "id")
+        labelled = change.publish(extracted_at=extracted_at).labelled("action", kept_as="kept")
+        return labelled.selectExpr(
             f"'{table.name}' AS asset",
             *(f"count_if(action = '{action}') AS rows_{action}" for action in ("inserted", "updated", "kept")),
         )
@@ -65,46 +69,6 @@ def ingest_increment(warehouse: Warehouse, source: Source) -> DataFrame:
     return union_all([*in_parallel(warehouse.spark, ingest, parents), ingest(lines)])
 
 
-def refresh_sales_daily(mart: Table, orders: Table, items: Table) -> list[date] | None:
-    """Bring the daily sales mart up to date with the raw tables, and return the days that were recomputed.
-
-    The mart is built in full, and None returned, unless nothing but ingests has changed since its last refresh.
-    """
-    days = _stale_days(mart, orders, items)
-    staged_orders, staged_items = staging.orders(orders.read()), staging.order_items(items.read())
-    if days is None:
-        rows = marts.sales_daily(staged_orders, staged_items)
-    elif days:
-        # The interval adds nothing to the list of days, except that Parquet can skip row groups by it.
-        span = Interval.parse(days[0].isoformat(), days[-1].isoformat())
-        dated, is_stale = staged_orders.withColumn("sale_date", utc_day("order_date")), is_among("sale_date", days)
-        fresh = marts.sales_on_some_days(dated, staged_items, span.contains("order_date") & is_stale)
-        rows = mart.read().where(~is_stale).unionByName(fresh)
-    else:
-        return days
-    mart.replace(rows, orders_version=orders.version.number, items_version=items.version.number)
-    return days
-
-
 def _latest(rows: DataFrame, column: str) -> str | None:
     (micros,) = rows.agg(F.unix_micros(F.max(column))).first()
     return None if micros is None else instant_at(micros).isoformat()
-
-
-def _touched_days(orders: Table, applied: DataFrame) -> dict[str, Any]:
-    """The notes that tell, for each day, the last version of ``orders`` in which an order left or reached it."""
-    dated = F.explode(F.array(utc_day("order_date"), utc_day("earlier_order_date")))
-    days, version = applied.select(dated).dropna().distinct().collect(), orders.version.number
-    return {
-        "last_full_version": orders.notes.get("last_full_version", version),
-        "day_versions": orders.notes.get("day_versions", {}) | {day.isoformat(): version + 1 for (day,) in days},
-    }
-
-
-def _stale_days(mart: Table, orders: Table, items: Table) -> list[date] | None:
-    seen = mart.notes.get("orders_version", 0)
-    recopied = seen < orders.notes.get("last_full_version", orders.version.number)
-    if recopied or mart.notes.get("items_version") != items.version.number:
-        return None
-    changed = orders.notes.get("day_versions", {})
-    return sorted(date.fromisoformat(day) for day, version in changed.items() if version > seen)

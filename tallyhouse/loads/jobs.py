@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Interval, is_among
 from tallyhouse.layers import marts
-from tallyhouse.loads.incremental import ingest_changes, ingest_increment, refresh_sales_daily
+from tallyhouse.layers.refresh import refresh_sales_daily
+from tallyhouse.loads.deliveries import CUT_OFFS, ingest_line_deliveries, ingest_order_deliveries
+from tallyhouse.loads.incremental import ingest_changes, ingest_increment
 from tallyhouse.loads.shop import BATCHES, LoadedShop, ShopLoad
 from tallyhouse.loads.totals import deletion_summary, load_summary, recompute_totals
 from tallyhouse.operators.keys import union_all
-from tallyhouse.plans.assets import ASSETS, derived_tables
+from tallyhouse.plans.assets import ASSETS, appending, derived_tables
 from tallyhouse.plans.run import Run
 from tallyhouse.sources.export import COPIED_AT, Export
 from tallyhouse.sources.warehouse import Warehouse
@@ -122,9 +124,33 @@ def recompute_order_totals(
     return corrected.labelled("changed", kept_as=False)
 
 
-def ingest_raw_increment(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+def ingest_raw_increment(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, copied_at: str = COPIED_AT
+) -> DataFrame:
     """Bring an existing raw layer up to date from a newer export, with only the rows written since the last one."""
-    return ingest_increment(Warehouse(spark, warehouse_dir), Export(spark, data_dir))
+    return ingest_increment(Warehouse(spark, warehouse_dir), Export(spark, data_dir, copied_at))
+
+
+def ingest_orders_by_delivery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cut_offs: Sequence[str] = CUT_OFFS
+) -> DataFrame:
+    """Merge the order feed into the raw orders by time of delivery: one run up to each cut-off, one for the rest."""
+    export = Export(spark, data_dir)
+    orders = export.seed(Warehouse(spark, warehouse_dir).table("raw.orders"), "orders")
+    for cut_off in (*cut_offs, None):
+        ingest_order_deliveries(orders, export, cut_off)
+    return orders.read()
+
+
+def ingest_line_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cut_offs: Sequence[str] = CUT_OFFS
+) -> DataFrame:
+    """Merge the line feed into the raw lines in the same runs. A deleted line stays deleted when old versions come."""
+    warehouse, export = Warehouse(spark, warehouse_dir), Export(spark, data_dir)
+    lines = export.seed(warehouse.table("raw.order_items"), "order_items")
+    for cut_off in (*cut_offs, None):
+        ingest_line_deliveries(lines, warehouse, export, cut_off)
+    return lines.read().drop("last_updated_at")
 
 
 def ingest_incremental_orders(
@@ -132,7 +158,7 @@ def ingest_incremental_orders(
 ) -> DataFrame:
     """Bring the raw order table up to date with only the rows changed since the last ingest."""
     export = Export(spark, data_dir)
-    orders = export.seed(Warehouse(spark, warehouse_dir).table_by_id("raw.orders", "id"), "orders")
+    orders = export.seed(Warehouse(spark, warehouse_dir).table("raw.orders"), "orders")
     return ingest_changes(orders, export.read("order_changes"), copied_at).labelled("action", kept_as="kept")
 
 
@@ -141,7 +167,7 @@ def sales_daily_incremental_refresh(
 ) -> DataFrame:
     """Ingest the changed orders, and recompute only the days of the sales mart that they leave or reach."""
     warehouse, export = Warehouse(spark, warehouse_dir), Export(spark, data_dir)
-    orders = export.seed(warehouse.table_by_id("raw.orders", "id"), "orders")
+    orders = export.seed(warehouse.table("raw.orders"), "orders")
     items = export.seed(warehouse.table("raw.order_items"), "order_items")
     mart = warehouse.table("mart.sales_daily")
     # This builds the mart the first time. Later it finds nothing to do, unless a run was stopped halfway.
@@ -165,7 +191,7 @@ def sales_daily_append(
     for period in periods:
         interval = Interval.parse(*period.split("/"))
         days = partial(marts.sales_on_some_days, wanted=interval.contains("order_date"))
-        Run(warehouse).start([replace(ASSETS["mart.sales_daily"], transform=days, appends=True)], tables)
+        Run(warehouse).start([replace(ASSETS["mart.sales_daily"], transform=days, write=appending)], tables)
     return warehouse.read("mart.sales_daily")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -48,16 +49,16 @@ UPSERTS = {
 
 @dataclass(frozen=True)
 class Reload:
-    """What a reload makes of the ``orders`` and of their ``lines``. Gained rows have the ``origin`` 'loaded'."""
+    """What a reload makes of the ``orders`` and of their lines. New rows have the ``origin`` 'loaded'."""
 
+    old_lines: Change
     orders: Change
     lines: Change
 
     def publish(self) -> Reload:
         """Old lines go before their orders and new ones come after theirs, so no stop leaves lines behind."""
-        self.lines.table.publish(self.lines.kept)
-        self.orders.publish()
-        self.lines.publish()
+        for change in (self.old_lines, self.orders, self.lines):
+            change.publish()
         return self
 
 
@@ -67,6 +68,10 @@ class LoadedShop:
 
     warehouse: Warehouse
 
+    @property
+    def extracted_at(self) -> str:
+        return datetime.now(UTC).isoformat()
+
     def read(self, table: str) -> DataFrame:
         return self.warehouse.read(f"shop.{table}")
 
@@ -79,10 +84,10 @@ class ShopLoad:
         self.export = export
 
     def table(self, name: str) -> Table:
-        return self.export.seed(self._open(name), name)
+        return self.export.seed(self.warehouse.table(f"shop.{name}"), name)
 
     def read(self, name: str) -> DataFrame:
-        table = self._open(name)
+        table = self.warehouse.table(f"shop.{name}")
         return table.read() if table.exists else self.export.read(name)
 
     def run(self, window: Interval) -> None:
@@ -104,7 +109,7 @@ class ShopLoad:
         return dict(zip(screened, refused))
 
     def prepare_upsert(self, name: str, reserved_ids: Sequence[DataFrame] = ()) -> Change:
-        """Merge a table's batch into it by business key. Gained rows have an ``action``."""
+        """Merge a table's batch into it by business key. Merged rows have an ``action``."""
         table, screened, (key, updates) = self.table(name), self._screen(name), UPSERTS[name]
 
         def merge() -> Change:
@@ -118,37 +123,33 @@ class ShopLoad:
         """Replace the orders of ``window`` and their lines with the batches, and total each order from its lines."""
         orders, items = self.table("orders"), self.table("order_items")
         screened_orders, cleared = self._screen_orders(window)
-        kept_orders, kept_lines, _ = together(
+        remaining_lines = items.read().join(cleared, "order_id", "left_anti")
+        old_lines, screened_lines, _ = together(
             self.warehouse.spark,
-            lambda: orders.without_rows(window.contains("order_date")),
-            lambda: items.without_keys(cleared),
+            lambda: items.deleted(self._lines_of(cleared), "id"),
+            lambda: materialize(self._screen_lines(screened_orders, remaining_lines)),
             lambda: self._set_aside("orders", screened_orders),
         )
-        screened_lines = materialize(self._screen_lines(screened_orders, kept_lines.rows))
+        loaded = F.lit("loaded")
         lines = with_line_total(screening.accepted(screened_lines))
         untotalled = screening.accepted(screened_orders).withColumn("total_amount", stored_total(F.lit(0)))
+        totalled = with_recomputed_total(untotalled, lines).withColumn("origin", loaded)
         new_orders, new_lines, _ = together(
             self.warehouse.spark,
-            lambda: orders.write(with_recomputed_total(untotalled, lines).withColumn("origin", F.lit("loaded"))),
-            lambda: items.write(lines.withColumn("origin", F.lit("loaded"))),
+            lambda: orders.merged(totalled, "id", deleting=orders.read().where(window.contains("order_date"))),
+            lambda: items.merged(lines.withColumn("origin", loaded), "id"),
             lambda: self._set_aside("order_items", screened_lines),
         )
-        return Reload(Change(orders, kept_orders, new_orders), Change(items, kept_lines, new_lines))
+        return Reload(old_lines, new_orders, new_lines)
 
     def delete_window(self, window: Interval) -> None:
         """Delete the orders of ``window``, and before them their lines."""
-        orders, items = self.table("orders"), self.table("order_items")
-        kept_orders, kept_lines = together(
-            self.warehouse.spark,
-            lambda: orders.without_rows(window.contains("order_date")),
-            lambda: items.without_keys(self._order_ids_in(window)),
-        )
-        items.publish(kept_lines)
-        orders.publish(kept_orders)
+        orders = self.table("orders").deleted(self._order_ids_in(window).toDF("id"), "id")
+        self.table("order_items").deleted(self._lines_of(orders.rows.selectExpr("id AS order_id")), "id").publish()
+        orders.publish()
 
-    def _open(self, name: str) -> Table:
-        # Lines are kept by their order, so that deleting an order touches the same range in both tables.
-        return self.warehouse.table_by_id(f"shop.{name}", "order_id" if name == "order_items" else "id")
+    def _lines_of(self, order_ids: DataFrame) -> DataFrame:
+        return self.read("order_items").join(order_ids, "order_id", "left_semi")
 
     def _screen(self, name: str) -> DataFrame:
         """The screened batch of a table that is upserted."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import price_of, stored_total
 from tallyhouse.functions.dates import Interval
 from tallyhouse.layers import staging
-from tallyhouse.operators.ids import in_id_range
+from tallyhouse.operators.ids import near_ids
 from tallyhouse.operators.keys import union_all
 from tallyhouse.quality.rules import with_line_totals
 from tallyhouse.quality.sizes import invalid_by_category
@@ -28,9 +28,9 @@ def with_recomputed_total(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def recompute_totals(orders: Table, items: DataFrame, window: Interval) -> Change:
-    """Correct the stored totals of the orders in ``window``. Gained rows are marked as ``changed``."""
+    """Correct the stored totals of the orders in ``window``. Merged rows are marked as ``changed``."""
     in_window = orders.read().where(window.contains("order_date"))
-    lines = in_id_range(items, "order_id", in_window.select("id"))
+    lines = near_ids(items, "order_id", in_window.select("id"))
     return orders.merged(with_recomputed_total(in_window, lines).where("changed"), "id").publish()
 
 
@@ -38,7 +38,7 @@ def load_summary(shop: Source, window: Interval) -> DataFrame:
     """Customers and catalogue in all, the orders and lines of ``window``, and invalid sizes per category."""
     products, variants = shop.read("products"), shop.read("product_variants")
     orders = shop.read("orders").where(window.contains("order_date")).selectExpr("id AS order_id")
-    lines = in_id_range(shop.read("order_items"), "order_id", orders).groupBy("order_id").count()
+    lines = near_ids(shop.read("order_items"), "order_id", orders).groupBy("order_id").count()
     counted = {
         "customers": (shop.read("customers"), "count(*)"),
         "products": (products, "count(*)"),

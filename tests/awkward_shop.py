@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import UTC, datetime, timedelta
 
-from tests.exports import Row, change, customer, line, order, product, variant
+from tests.exports import Row, change, customer, line, line_change, order, product, variant
 
 HUGE_ID, UNKNOWN_ID = 2**62 + 3, 777_777
 GOOD_DUMP_FIELDS = ["7", "8", "2022-05-29 12:57:13.098+02", "paid", "19.90", *["2022-05-30 00:00:00-14"] * 2]
@@ -44,6 +44,7 @@ def awkward_tables() -> dict[str, list[Row]]:
         "orders": _orders() + orders,
         "order_items": _lines() + lines,
         "order_changes": _changes(),
+        "order_item_changes": _line_changes(),
         "order_dump": _dump(),
         **_upsert_batches(),
         **_window_batches(),
@@ -141,6 +142,24 @@ def _regular_sales(chance: random.Random) -> tuple[list[Row], list[Row]]:
     return orders, lines
 
 
+def _line_changes() -> list[Row]:
+    deleted = line_change(5, 1, "2025-01-05", is_deleted=True)
+    return [
+        # Deleted, and not brought back by an older version that comes two runs later.
+        deleted,
+        deleted,
+        line_change(4, 1, "2025-01-05", quantity=9, extracted_at="2025-01-25"),
+        # Deleted and restored under another order and variant.
+        line_change(6, 2, "2025-01-10T23:59:59.999999", is_deleted=True),
+        line_change(7, 2, "2025-01-11", order_id=30, variant_id=11),
+        line_change(1, 3, "2024-12-31T23:59:59.999999", is_deleted=True, extracted_at="2025-01-12"),
+        line_change(8, 30, "2025-01-21", is_deleted=True),
+        line_change(9, 99, "2025-01-02", is_deleted=True),
+        line_change(3, 99, "2025-01-01", extracted_at="2025-01-15"),
+        line_change(10, 98, "2025-01-03", order_id=4, variant_id=10, unit_price=-2),
+    ]
+
+
 def _changes() -> list[Row]:
     pending = {"status": "pending"}
     repeated = change(3, 30, "2025-01-02", total_amount=-1, order_date="2023-01-05")

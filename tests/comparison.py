@@ -9,20 +9,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.export import EXPORT_NAMES
-from tallyhouse.sources.schemas import SCHEMAS
-
 
 def ask(export: str | Path, sql: str) -> pa.Table:
     """Run ``sql`` in DuckDB over the tables of an export."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        name = EXPORT_NAMES.get(table, table)
-        path = Path(export) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(export).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return pa.table(connection.sql(sql))
 
 

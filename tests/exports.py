@@ -52,6 +52,11 @@ def change(change_id: int, order_id: int, updated_at: str, **values: object) ->
     return order(order_id) | {"change_id": change_id, "updated_at": updated_at, "extracted_at": updated_at} | values
 
 
+def line_change(change_id: int, line_id: int, updated_at: str, **values: object) -> Row:
+    fed = {"change_id": change_id, "updated_at": updated_at, "extracted_at": updated_at, "is_deleted": False}
+    return line(line_id, **fed | values)
+
+
 def sound_tables() -> dict[str, list[Row]]:
     """A shop that passes every check."""
     return {

@@ -25,6 +25,7 @@ ROWS = {
     "variant_batch": 40,
     "order_batch": 60,
     "order_item_batch": 150,
+    "order_item_changes": 400,
 }
 NULLABLE = {"email", "country", "age", "color", "size", "is_active", "total_amount"}
 NEVER_NULL_IN_A_BATCH = {"id", "batch_seq", "order_id", "created_at", "updated_at"}
@@ -41,6 +42,7 @@ POOLS = {
     "quantity": [1, 1, 1, 2, 3, 0, -1, 17],
     "stock_quantity": [-(2**31), 0, 5, 2**31 - 1],
     "is_active": [True, False],
+    "is_deleted": [True, False, False],
 }
 PRICES = ["0", "0.01", "-0.01", "3.33", "10", "10", "10", "19.99", "-7"]
 EXTREME_PRICES = ["99999999.99", "-99999999.99"]
@@ -54,7 +56,8 @@ def random_tables(seed: int) -> dict[str, list[Row]]:
         if (column not in NEVER_NULL_IN_A_BATCH if is_batch else column in NULLABLE) and chance.random() < 0.06:
             return None
         if column in PARENTS or column == "id":
-            parent = "order_batch" if is_batch and column == "order_id" else PARENTS.get(column, "orders")
+            own = "order_items" if table == "order_item_changes" else "orders"
+            parent = "order_batch" if is_batch and column == "order_id" else PARENTS.get(column, own)
             return chance.choice(tables[parent])["id"] if chance.random() < 0.9 else chance.randrange(-3, 400)
         if column.endswith(("_at", "_date")):
             return _instant(chance, in_november=is_batch)

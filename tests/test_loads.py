@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from tallyhouse.definitions import definition
+from tallyhouse.layers.refresh import refresh_sales_daily
 from tallyhouse.loads import jobs
-from tallyhouse.loads.incremental import ingest_changes, refresh_sales_daily
+from tallyhouse.loads.incremental import ingest_changes
 from tallyhouse.operators.upsert import upserted_rows
-from tallyhouse.settings import IDS_PER_RANGE, LARGE_TABLE_BYTES
+from tallyhouse.plans.jobs import warehouse_run_window
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.jobs import ingest_raw_layer
 from tallyhouse.sources.schemas import SHOP_TABLES
@@ -54,8 +55,7 @@ def test_new_ids_fit_however_far_apart_the_positions_of_a_batch_lie(spark):
     assert sorted(found.collect()) == [(2**62 + 1, "b", 1, "inserted"), (2**62 + 2, "c", 2, "inserted")]
 
 
-def test_a_load_ends_the_same_after_stops_and_when_repeated(spark, awkward_shop, warehouse, loaded_once, configure):
-    configure({LARGE_TABLE_BYTES.key: 0, IDS_PER_RANGE.key: 50})
+def test_a_load_ends_the_same_after_stops_and_when_repeated(spark, awkward_shop, warehouse, loaded_once):
     # The later stops fall after the old lines are gone, and between the new orders and their lines.
     for table, version in (("shop.product_variants", 2), ("shop.orders", 2), ("shop.order_items", 4)):
         with stopped_before(table, version):
@@ -76,6 +76,13 @@ def test_new_rows_do_not_take_an_id_that_orphans_refer_to(spark, tmp_path):
     assert sorted(row.id for row in warehouse.read("shop.customers").collect()) == [1, 2, 5]
 
 
+def test_a_far_off_reference_is_set_aside_and_does_not_move_the_new_ids(spark, warehouse, tmp_path):
+    batches = {"customer_batch": [customer(7)], "order_batch": [order(9, 2**63 - 1, "2024-11-05")]}
+    jobs.source_load_run(spark, write_export(tmp_path / "export", **sound_tables(), **batches), warehouse.folder)
+    assert sorted(row.id for row in warehouse.read("shop.customers").collect()) == [1, 2, 3]
+    assert warehouse.read("quarantine.order_batch").select("id", "reason").collect() == [(9, "unknown_parent")]
+
+
 def test_refused_rows_are_kept_whole(loaded_once):
     refused = {row.batch_seq: row for row in loaded_once.read("quarantine.customer_batch").collect()}
     assert {seq: (row.reason, row.copies) for seq, row in refused.items()} == {
@@ -147,17 +154,36 @@ def test_increments_leave_the_raw_layer_equal_to_the_newer_export(spark, warehou
     tables["orders"].append(order(3, 1, "2024-09-02"))
     tables["order_items"].append(line(3, 3, created_at="2024-09-02"))
     newer = Export(spark, write_export(tmp_path / "newer", **tables))
-    # The newest row of the copy is fetched again, since others may have been written in the same instant.
-    for order_counts in [(1, 1, 1), (0, 1, 2)]:
+    for order_counts in [(1, 0, 2), (0, 0, 3)]:
         counts = jobs.ingest_raw_increment(spark, newer.folder, warehouse.folder).collect()
         assert ("raw.orders", *order_counts) in counts
         for table in SHOP_TABLES:
             assert_same_rows(warehouse.read(f"raw.{table}"), newer.read(table))
 
 
+def test_neither_a_windowed_copy_nor_a_row_from_the_future_makes_an_increment_miss_rows(spark, warehouse, tmp_path):
+    tables = sound_tables()
+    tables["customers"].append(customer(3, updated_at="2099-01-01"))
+    tables["orders"].append(order(3, 1, "2024-01-15"))
+    export = Export(spark, write_export(tmp_path / "export", **tables))
+    warehouse_run_window(spark, export.folder, warehouse.folder)
+    for number, day in ((4, "2025-01-02"), (5, "2025-01-03")):
+        deliver(export.folder, "customers", [customer(number, updated_at=day)])
+        jobs.ingest_raw_increment(spark, export.folder, warehouse.folder, copied_at=day)
+    for table in SHOP_TABLES:
+        assert_same_rows(warehouse.read(f"raw.{table}"), export.read(table))
+
+
+def test_a_change_dated_after_its_delivery_hides_no_later_one(spark, warehouse, tmp_path):
+    export = write_export(tmp_path / "export", order_changes=[change(1, 1, "2099-01-01", extracted_at="2025-01-02")])
+    jobs.ingest_incremental_orders(spark, export, warehouse.folder)
+    deliver(export, "order_changes", [change(2, 2, "2025-01-03")])
+    assert jobs.ingest_incremental_orders(spark, export, warehouse.folder).count() == 2
+
+
 def test_a_refresh_recomputes_the_touched_days_and_after_a_new_copy_all(spark, warehouse, tmp_path):
     export = Export(spark, write_export(tmp_path / "export", **sound_tables()))
-    orders = export.seed(warehouse.table_by_id("raw.orders", "id"), "orders")
+    orders = export.seed(warehouse.table("raw.orders"), "orders")
     items, mart = export.seed(warehouse.table("raw.order_items"), "order_items"), warehouse.table("mart.sales_daily")
     assert refresh_sales_daily(mart, orders, items) is None
     assert refresh_sales_daily(mart, orders, items) == []
@@ -167,6 +193,12 @@ def test_a_refresh_recomputes_the_touched_days_and_after_a_new_copy_all(spark, w
     assert refresh_sales_daily(mart, orders, items) == [date(2024, 5, 5), date(2024, 5, 7)]
     assert sorted(row.sale_date for row in mart.read().collect()) == [date(2024, 5, 7), date(2024, 8, 1)]
 
+    ingest_changes(orders, export.read("order_changes"), "2025-01-01")
+    items.merged(items.read().limit(0), "id").publish()
+    assert refresh_sales_daily(mart, orders, items) == []
+    items.deleted(items.read().where("id = 2"), "id").publish()
+    assert refresh_sales_daily(mart, orders, items) == [date(2024, 8, 1)]
+
     orders.replace(export.read("orders"))
     assert refresh_sales_daily(mart, orders, items) is None
 
