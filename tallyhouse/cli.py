@@ -13,11 +13,14 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.loads.incremental import ingest_increment
 from tallyhouse.loads.shop import LoadedShop
 from tallyhouse.plans.assets import ASSETS, LAYER_OF_PREFIX, select_assets
+from tallyhouse.plans.figures import first_rows
+from tallyhouse.plans.increments import run_backfill, run_increment
 from tallyhouse.plans.run import Run, resume_run, run_warehouse
+from tallyhouse.quality.declared import read_checks
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import run_sql
 from tallyhouse.sources.database import Database, connection_names
-from tallyhouse.sources.export import Export, Source
+from tallyhouse.sources.export import COPIED_AT, Export, Source
 from tallyhouse.sources.warehouse import Warehouse
 
 Command = Callable[[SparkSession, Namespace], int | None]
@@ -26,8 +29,20 @@ Command = Callable[[SparkSession, Namespace], int | None]
 def run(spark: SparkSession, args: Namespace) -> int:
     """Build and check all assets, one layer or single assets. Ends with status 1 if a check fails."""
     selection = {"layer": args.layer, "names": args.asset, "start": args.start, "end": args.end}
-    on_failure = {"gated": not args.no_gate, "quarantine": args.quarantine}
-    return _report(run_warehouse(Warehouse(spark, args.warehouse_dir), _source(spark, args), **selection, **on_failure))
+    declared = read_checks(spark, args.checks) if args.checks else []
+    checking = {"gated": not args.no_gate, "quarantine": args.quarantine, "checks": declared}
+    return _report(run_warehouse(Warehouse(spark, args.warehouse_dir), _source(spark, args), **selection, **checking))
+
+
+def backfill(spark: SparkSession, args: Namespace) -> int:
+    """A gated run that replaces the orders of one day or interval, and keeps all other history."""
+    warehouse = Warehouse(spark, args.warehouse_dir)
+    return _report(run_backfill(warehouse, _needed_source(spark, args), args.start, args.end or args.start))
+
+
+def refresh(spark: SparkSession, args: Namespace) -> int:
+    """Carry what the feeds have delivered since the last refresh through raw, staging and marts."""
+    return _report(run_increment(Warehouse(spark, args.warehouse_dir), Export(spark, args.data_dir), args.cut_off))
 
 
 def resume(spark: SparkSession, args: Namespace) -> int:
@@ -39,10 +54,14 @@ def resume(spark: SparkSession, args: Namespace) -> int:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Merge into the raw layer only the rows that were written since it was last copied or ingested."""
-    source = _source(spark, args)
-    if source is None:
-        raise ValueError("An ingest needs a source.")
-    ingest_increment(Warehouse(spark, args.warehouse_dir), source).show(truncate=False)
+    ingest_increment(Warehouse(spark, args.warehouse_dir), _needed_source(spark, args)).show(truncate=False)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the named tables, or all, so that their readers no longer have to merge changes."""
+    warehouse = Warehouse(spark, args.warehouse_dir)
+    for name in args.table or warehouse.table_names():
+        warehouse.table(name).compact()
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -51,11 +70,11 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def preview(spark: SparkSession, args: Namespace) -> None:
-    """Show the first rows of the named tables, or of the five marts."""
+    """Show the first rows, in order, of the named tables or of the five marts."""
     warehouse = Warehouse(spark, args.warehouse_dir)
     for name in args.table or [asset.name for asset in select_assets("mart")]:
         print(name)
-        warehouse.read(name).show(args.show, truncate=False)
+        first_rows(warehouse.table(name), args.show).show(args.show, truncate=False)
 
 
 def tables(spark: SparkSession, args: Namespace) -> None:
@@ -99,6 +118,7 @@ def build_parser() -> ArgumentParser:
     origin.add_argument("--data-dir", help="copy the raw layer from this export")
     origin.add_argument("--connection", help="copy the raw layer from this database")
     origin.add_argument("--loaded", action="store_true", help="copy the raw layer from the warehouse's shop tables")
+    source.add_argument("--copied-at", default=COPIED_AT, help="when the export was taken")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     result.add_argument("--output", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
 
@@ -109,6 +129,14 @@ def build_parser() -> ArgumentParser:
     running.add_argument("--end", help="copy only the orders placed up to this UTC date or instant")
     running.add_argument("--no-gate", action="store_true", help="record failed checks, but build on regardless")
     running.add_argument("--quarantine", action="store_true", help="set bad rows aside and build from the clean ones")
+    running.add_argument("--checks", metavar="FILE", help="further checks, declared as SQL in a TOML file")
+    filling = add(backfill, warehouse, source)
+    filling.add_argument("--start", required=True, help="the first UTC day")
+    filling.add_argument("--end", help="the last UTC day, if it is another")
+    refreshing = add(refresh, warehouse)
+    refreshing.add_argument("--data-dir", required=True, help="the export that holds the feeds")
+    refreshing.add_argument("--cut-off", help="leave the deliveries from this UTC instant on for the next refresh")
+    add(compact, warehouse).add_argument("table", nargs="*")
     add(resume, warehouse, source).add_argument("--run-id")
     add(ingest, warehouse, source)
     add(sql, warehouse, result).add_argument("text")
@@ -160,7 +188,13 @@ def _source(spark: SparkSession, args: Namespace) -> Source | None:
         return Database.named(spark, args.connection)
     if args.loaded:
         return LoadedShop(Warehouse(spark, args.warehouse_dir))
-    return Export(spark, args.data_dir) if args.data_dir else None
+    return Export(spark, args.data_dir, args.copied_at) if args.data_dir else None
+
+
+def _needed_source(spark: SparkSession, args: Namespace) -> Source:
+    if (source := _source(spark, args)) is None:
+        raise ValueError("This command needs a source: --data-dir, --connection or --loaded.")
+    return source
 
 
 def _report(finished: Run) -> int:

@@ -8,18 +8,24 @@ from functools import cache
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Interval
 from tallyhouse.layers import marts, staging
+from tallyhouse.layers.refresh import Lineage
 from tallyhouse.layers.sales import SALES_TABLES, Sales
-from tallyhouse.operators.ids import in_id_range, join_packed
+from tallyhouse.operators.ids import join_packed, near_ids
 from tallyhouse.operators.keys import union_all
 from tallyhouse.quality import sizes
-from tallyhouse.quality.checks import ColumnRules, CustomCheck, check_columns, count_where
+from tallyhouse.quality.checks import ColumnRules, CustomCheck, check_columns, count_repeated, count_where
+from tallyhouse.quality.declared import DeclaredCheck
 from tallyhouse.quality.glossary import KEY, inherit, required
-from tallyhouse.quality.quarantine import bad_rows, clean_rows, with_failed_checks
+from tallyhouse.quality.quarantine import bad_rows, with_failed_checks, with_quarantined_parent
+from tallyhouse.reports import kpis
 from tallyhouse.scratch import materialize
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.export import Export, Source
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 # Looks a table up by its name, such as "stg.orders". "source.orders" is a table of the operational side.
@@ -30,12 +36,33 @@ LAYER_OF_PREFIX = {"raw": "raw", "stg": "staging", "mart": "mart"}
 # Not a table of the warehouse, but the step that all product marts begin with: the paid sales of each variant.
 VARIANT_SALES = "step.variant_sales"
 
+KEYS = {
+    "stg.customers": "customer_id",
+    "stg.products": "product_id",
+    "stg.product_variants": "variant_id",
+    "stg.orders": "order_id",
+    "stg.order_items": "order_item_id",
+    "mart.sales_daily": "sale_date",
+    "mart.product_performance": "product_id",
+    "mart.variant_profitability": "variant_id",
+    "mart.customers_by_age": "age_group",
+    "mart.customers_by_country": "country",
+}
+
+
+def replacing(asset: Asset, table: Table, tables: Tables) -> None:
+    table.replace(asset.build(tables))
+
+
+def appending(asset: Asset, table: Table, tables: Tables) -> None:
+    table.append(asset.build(tables))
+
 
 @dataclass(frozen=True)
 class Asset:
-    """A table that ``transform`` makes from ``inputs``.
+    """A table that ``transform`` makes from ``inputs``, and that a run stores by calling ``write``.
 
-    ``after`` names further tables that it has to wait for. A run replaces the table, unless it ``appends``.
+    ``after`` names further tables that it has to wait for. Its checks see all its rows, or the ``checked_rows``.
     """
 
     name: str
@@ -44,7 +71,14 @@ class Asset:
     after: tuple[str, ...] = ()
     rules: ColumnRules = field(default_factory=dict)
     custom_checks: tuple[CustomCheck, ...] = ()
-    appends: bool = False
+    declared_checks: tuple[DeclaredCheck, ...] = ()
+    write: Callable[[Asset, Table, Tables], None] = replacing
+    checked_rows: Callable[[Tables], DataFrame] | None = None
+
+    @property
+    def key(self) -> str:
+        """The column that tells the rows of a regular asset apart."""
+        return "id" if self.layer == "raw" else KEYS[self.name]
 
     @property
     def layer(self) -> str:
@@ -55,11 +89,17 @@ class Asset:
         return self.transform(*map(tables, self.inputs))
 
     def check(self, tables: Tables) -> DataFrame | None:
-        """The results of all its checks, or None if it has none."""
-        results = [check.run(tables) for check in self.custom_checks]
-        if self.rules:
-            results.append(check_columns(self.name, tables(self.name), self.rules))
-        return union_all(results) if results else None
+        """The results of its column checks and custom checks, or None if it has none."""
+        if not self.rules and not self.custom_checks:
+            return None
+        rows = self.checked_rows(tables) if self.checked_rows else tables(self.name)
+        results = [check.run(lambda name: rows if name == self.name else tables(name)) for check in self.custom_checks]
+        return union_all([*results, check_columns(self.name, rows, self.rules)] if self.rules else results)
+
+    def lineage(self, table: Table, warehouse: Warehouse) -> Lineage:
+        """Its ``table`` with the stored tables that it is made from."""
+        names = SALES_TABLES if VARIANT_SALES in self.inputs else self.inputs
+        return Lineage.of(table, (warehouse.table(name) for name in names if not name.startswith("source.")))
 
     def flag(self, *inputs: DataFrame) -> DataFrame:
         """The rows that ``transform`` makes of ``inputs``, each with the ``failed_checks`` that it is to blame for."""
@@ -81,6 +121,19 @@ def _product_mart(name: str, transform: Callable[[DataFrame], DataFrame], **chec
     return Asset(name, transform, (VARIANT_SALES,), after=SALES_TABLES, **checks)
 
 
+def _kpi(name: str, transform: Callable[..., DataFrame], inputs: tuple[str, ...], key: str, values: str) -> Asset:
+    """A stored key figure. Its ``key`` columns must not repeat, and neither they nor its ``values`` may be null."""
+    table, keys = f"mart.kpi_{name}", key.split()
+    unique = (CustomCheck(table, "unique_key", (table,), count_repeated(keys)),) if keys else ()
+    after = SALES_TABLES if VARIANT_SALES in inputs else ()
+    return Asset(table, transform, inputs, after, required(*keys, *values.split()), unique)
+
+
+def _of_sales(report: Callable[[Sales], DataFrame]) -> Callable[..., DataFrame]:
+    return lambda *staged: report(Sales(*staged))
+
+
+BUYER_TABLES = ("stg.customers", "stg.orders")
 RAW_CATALOG_TABLES = ("raw.order_items", "raw.product_variants", "raw.products")
 
 # The assets of a regular run, each after those it depends on.
@@ -152,7 +205,29 @@ OPTIONAL_ASSETS = (
     _product_mart("mart.revenue_by_product_variant", marts.revenue_by_product_variant),
 )
 
-ASSETS = {asset.name: asset for asset in WAREHOUSE_ASSETS + OPTIONAL_ASSETS}
+KPI_ASSETS = (
+    _kpi("aov_daily", kpis.average_order_value, ("stg.orders",), "sale_date", "paid_orders priced_orders revenue aov"),
+    _kpi(
+        "units_per_order",
+        kpis.units_per_order,
+        ("stg.orders", "stg.order_items"),
+        "sale_date",
+        "orders_with_items units units_per_order",
+    ),
+    _kpi("top_skus", kpis.top_skus, (VARIANT_SALES,), "position", "variant_sku items_sold revenue"),
+    _kpi("repeat_purchase_rate", kpis.repeat_purchase_rate, BUYER_TABLES, "", "repeat_customers buyers rate"),
+    _kpi(
+        "profit_monthly",
+        _of_sales(kpis.profit_monthly),
+        SALES_TABLES,
+        "month",
+        "items_sold revenue cost profit margin_pct",
+    ),
+    _kpi("customer_ltv", kpis.lifetime_values, BUYER_TABLES, "customer_id", "paid_orders revenue"),
+    _kpi("category_daily", _of_sales(kpis.category_daily), SALES_TABLES, "sale_date category", "items_sold revenue"),
+)
+
+ASSETS = {asset.name: asset for asset in WAREHOUSE_ASSETS + OPTIONAL_ASSETS + KPI_ASSETS}
 
 
 def select_assets(layer: str | None = None, names: Sequence[str] = ()) -> list[Asset]:
@@ -166,6 +241,18 @@ def select_assets(layer: str | None = None, names: Sequence[str] = ()) -> list[A
     return [asset for asset in WAREHOUSE_ASSETS if layer in (None, asset.layer)]
 
 
+def tracked(assets: Iterable[Asset], warehouse: Warehouse, source: Source | None) -> list[Asset]:
+    """The same assets, each noting what it was built from, so that increments can go on from there."""
+
+    def write(asset: Asset, table: Table, tables: Tables) -> None:
+        if asset.layer == "raw":
+            table.replace(asset.build(tables), extracted_at=source.extracted_at)
+        else:
+            table.replace(asset.build(tables), **asset.lineage(table, warehouse).notes)
+
+    return [replace(asset, write=write) for asset in assets]
+
+
 def within(interval: Interval | None, assets: Iterable[Asset]) -> list[Asset]:
     """The same assets, copying only the orders placed in ``interval`` and their lines. None is all time."""
     if interval is None:
@@ -173,24 +260,38 @@ def within(interval: Interval | None, assets: Iterable[Asset]) -> list[Asset]:
 
     def lines_of(items: DataFrame, orders: DataFrame) -> DataFrame:
         ids = orders.selectExpr("id AS order_id")
-        return join_packed(in_id_range(items, "order_id", ids), ids, "order_id")
+        return join_packed(near_ids(items, "order_id", ids), ids, "order_id")
 
+    # Written without a time of extraction, these two do not pass for complete when an ingest follows.
     changes = {
-        "raw.orders": {"transform": lambda orders: orders.where(interval.contains("order_date"))},
-        "raw.order_items": {"transform": lines_of, "inputs": ("source.order_items", "raw.orders")},
+        "raw.orders": {"transform": lambda orders: orders.where(interval.contains("order_date")), "write": replacing},
+        "raw.order_items": {"transform": lines_of, "inputs": ("source.order_items", "raw.orders"), "write": replacing},
     }
     return [replace(asset, **changes.get(asset.name, {})) for asset in assets]
 
 
 def quarantining(assets: Iterable[Asset]) -> list[Asset]:
-    """The same assets, with the rows that would fail a staging table moved to ``quarantine.<table>``."""
+    """The same assets, with the rows that would fail a staging table moved to ``quarantine.<table>``.
+
+    Rows are judged once, for the quarantine, and the staging table gets all the others. A variant cannot be staged
+    without its product, so it follows that into quarantine. Lines stay, since staging asks for no order.
+    """
 
     def split(asset: Asset) -> list[Asset]:
         name = asset.name.replace("stg.", "quarantine.")
-        return [
-            Asset(name, lambda *inputs: bad_rows(asset.flag(*inputs)), asset.inputs, asset.after),
-            replace(asset, transform=lambda *inputs: clean_rows(asset.flag(*inputs))),
-        ]
+
+        def bad_variants(variants: DataFrame, products: DataFrame, bad_products: DataFrame) -> DataFrame:
+            flagged = asset.flag(variants, products.unionByName(bad_products.drop("failed_checks")))
+            return bad_rows(with_quarantined_parent(flagged, bad_products, "product_id"))
+
+        def rest(*inputs: DataFrame) -> DataFrame:
+            rows = asset.transform(*inputs[:-1]).where(F.col(asset.key).isNotNull())
+            return rows.join(inputs[-1], asset.key, "left_anti")
+
+        bad = Asset(name, lambda *inputs: bad_rows(asset.flag(*inputs)), asset.inputs, asset.after)
+        if asset.name == "stg.product_variants":
+            bad = replace(bad, transform=bad_variants, inputs=(*asset.inputs, "quarantine.products"))
+        return [bad, replace(asset, transform=rest, inputs=(*asset.inputs, name), write=replacing)]
 
     return [part for asset in assets for part in (split(asset) if asset.layer == "staging" else [asset])]
 
@@ -213,24 +314,48 @@ def with_variant_sales(tables: Tables, building: Iterable[Asset]) -> Tables:
     return look_up
 
 
-def derived_tables(source: Source, building: Iterable[Asset] = ()) -> Tables:
-    """Every asset as a plan over ``source``, for work that needs a table's rows but no stored copy of it.
+def derived_tables(source: Source | None, building: Iterable[Asset] = (), stored: Warehouse | None = None) -> Tables:
+    """Every asset as a plan, for work that needs a table's rows but no stored copy of it.
 
-    Assets that are listed in ``building`` share the steps that they have in common.
+    The plans begin at the tables that are ``stored``, and where there are none at ``source``. Assets that are
+    listed in ``building`` share the steps that they have in common.
     """
 
     @cache
     def derive(name: str) -> DataFrame:
         prefix, _, table = name.partition(".")
-        return source.read(table) if prefix == "source" else ASSETS[name].build(tables)
+        if prefix == "source":
+            return source.read(table)
+        if stored and (stored.table(name).exists or prefix == "raw" and source is None):
+            return stored.read(name)
+        return ASSETS[name].build(tables)
 
     tables = with_variant_sales(derive, building)
     return tables
 
 
 def open_tables(spark: SparkSession, folder: str, building: Iterable[Asset] = ()) -> Tables:
-    """The stored tables if a warehouse has been run in ``folder``, or else the same derived from the export there."""
+    """The tables of the warehouse or the export in ``folder``. Those that are not stored there are derived."""
     warehouse = Warehouse(spark, folder)
     if warehouse.files.exists(warehouse.runs_folder):
-        return warehouse.read
-    return derived_tables(Export(spark, folder), building=building)
+        return derived_tables(None, building, warehouse)
+    return derived_tables(Export(spark, folder), building)
+
+
+def stored_tables(assets: Iterable[Asset], warehouse: Warehouse, export: Export) -> dict[str, Table]:
+    """The stored table of each asset by name. One that the warehouse lacks is built, unchecked, in a trial warehouse.
+
+    So nothing that a run has held back ever appears in the warehouse itself.
+    """
+    tables = {asset.name: warehouse.table(asset.name) for asset in assets}
+    missing = [ASSETS[name] for name, table in tables.items() if not table.exists]
+    trial, derived = Warehouse(warehouse.spark), derived_tables(export, missing, warehouse)
+
+    def stand_in(asset: Asset) -> Table:
+        table = trial.table(asset.name)
+        if asset.layer == "raw":
+            return export.seed(table, asset.name.removeprefix("raw."))
+        table.replace(derived(asset.name))
+        return table
+
+    return tables | {table.name: table for table in in_parallel(warehouse.spark, stand_in, missing)}

@@ -6,17 +6,21 @@ the cluster's shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import MONEY, sum_money
+from tallyhouse.loads.deliveries import CUT_OFFS, ReplayedExport
 from tallyhouse.operators.keys import union_all
-from tallyhouse.operators.ordering import top
-from tallyhouse.plans.assets import ASSETS, Asset, derived_tables, select_assets
+from tallyhouse.plans import figures
+from tallyhouse.plans.assets import ASSETS, KEYS, KPI_ASSETS, Asset, derived_tables, select_assets, stored_tables
+from tallyhouse.plans.increments import run_backfill, run_increment
 from tallyhouse.plans.run import Run, resume_run, run_warehouse
+from tallyhouse.quality.declared import read_checks
 from tallyhouse.quality.sizes import SpoiledSource
-from tallyhouse.session import in_parallel
-from tallyhouse.sources.catalog import may_use, run_sql
+from tallyhouse.sources.catalog import tables_by_name
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.schemas import SHOP_TABLES
 from tallyhouse.sources.warehouse import Warehouse
@@ -24,15 +28,6 @@ from tallyhouse.sources.warehouse import Warehouse
 # The quarter that a run for an interval covers unless it is told otherwise.
 QUARTER_START, QUARTER_END = "2024-04-01", "2024-06-30"
 
-# The key of each mart, and the column that sums it up.
-MART_HEADLINES = {
-    "mart.sales_daily": ("sale_date", "revenue"),
-    "mart.product_performance": ("product_id", "gross_revenue"),
-    "mart.variant_profitability": ("variant_id", "revenue"),
-    "mart.customers_by_age": ("age_group", "total_customers"),
-    "mart.customers_by_country": ("country", "total_customers"),
-}
-
 # Paid revenue per UTC month, once from each layer. The raw figure includes negative totals; the others agree.
 REVENUE_THROUGH_LAYERS = """
     WITH figures AS (
@@ -57,9 +52,12 @@ REVENUE_THROUGH_LAYERS = """
 """
 
 
-def warehouse_run_gated(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_run_gated(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, checks_file: str | None = None
+) -> DataFrame:
     """Run all fifteen assets over all dates, skipping whatever depends on a table that fails its checks."""
-    return run_warehouse(Warehouse(spark, warehouse_dir), Export(spark, data_dir)).report()
+    checks = read_checks(spark, checks_file) if checks_file else []
+    return run_warehouse(Warehouse(spark, warehouse_dir), Export(spark, data_dir), checks=checks).report()
 
 
 def warehouse_run_window(
@@ -80,17 +78,64 @@ def warehouse_run_quarantined(spark: SparkSession, data_dir: str, warehouse_dir:
     return run_warehouse(Warehouse(spark, warehouse_dir), Export(spark, data_dir), quarantine=True).report()
 
 
-def warehouse_run_chaos(
+def warehouse_run_chaos(spark: SparkSession, data_dir: str, percent: float = 5, seed: int = 42) -> DataFrame:
+    """Rehearse a failure: spoil some sizes, run a trial warehouse on them, and show what the checks hold back.
+
+    The run covers all dates. ``violations_before`` is what an asset's checks find in the unspoiled data, and
+    ``violations_injected`` the rest. Sizes play no part outside the variants, so only those are checked twice.
+    """
+    export, variants = Export(spark, data_dir), ASSETS["stg.product_variants"]
+    outcomes = run_warehouse(Warehouse(spark), SpoiledSource(export, percent, seed)).outcomes().drop("start")
+    unspoiled = variants.check(derived_tables(export)).agg(F.sum("actual")).scalar()
+    was_checked = (F.col("asset") == variants.name) & (F.col("checks_run") > 0)
+    compared = outcomes.withColumn("violations_before", F.when(was_checked, unspoiled).otherwise(F.col("violations")))
+    return compared.withColumn("violations_injected", F.col("violations") - F.col("violations_before"))
+
+
+def warehouse_run_incremental(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cut_offs: Sequence[str] = CUT_OFFS
+) -> DataFrame:
+    """Carry the feeds through all three layers, one run up to each cut-off and one for the rest, and count changes."""
+    export = Export(spark, data_dir)
+    warehouse = _with_history(Warehouse(spark, warehouse_dir), export, select_assets())
+    reports = [figures.with_change_counts(run_increment(warehouse, export, cut_off)) for cut_off in (*cut_offs, None)]
+    counts = [f"rows_{action}" for action in figures.ACTIONS]
+    return _numbered(reports).select("run", "asset", *counts, "row_count", "control_total", "checks_failed")
+
+
+def warehouse_run_backfill(
     spark: SparkSession,
     data_dir: str,
-    percent: float = 5,
-    seed: int = 42,
-    start: str = QUARTER_START,
-    end: str = QUARTER_END,
+    warehouse_dir: str | None = None,
+    periods: Sequence[str] = ("2024-05-01/2024-05-31", "2025-01-01/2025-01-01", "2024-12-01/2024-12-31"),
 ) -> DataFrame:
-    """Rehearse a failure: spoil some sizes, run a trial warehouse on them, and show what the checks hold back."""
-    spoiled = SpoiledSource(Export(spark, data_dir), percent, seed)
-    return run_warehouse(Warehouse(spark), spoiled, start=start, end=end).outcomes().drop("start")
+    """One gated run per ``start/end`` period, which replaces its orders with their newest state and keeps the rest."""
+    export = Export(spark, data_dir)
+    warehouse, source = _with_history(Warehouse(spark, warehouse_dir), export, select_assets()), ReplayedExport(export)
+    reports = [figures.with_totals(run_backfill(warehouse, source, *period.split("/"))) for period in periods]
+    return _numbered(reports).select("run", "asset", "status", "row_count", "control_total", "checks_failed")
+
+
+def product_marts_incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Ingest both feeds, and recompute only the rows of the two product marts that their changes touch."""
+    marts = ["mart.product_performance", "mart.variant_profitability"]
+    inputs = [f"{layer}.{table}" for layer in ("raw", "stg") for table in SHOP_TABLES if table != "customers"]
+    export, assets = Export(spark, data_dir), select_assets(names=inputs + marts)
+    warehouse = _with_history(Warehouse(spark, warehouse_dir), export, assets)
+    run = run_increment(warehouse, export, assets=assets)
+
+    def labelled(mart: str) -> DataFrame:
+        table, key, revenue = warehouse.table(mart), KEYS[mart], figures.MART_TOTALS[mart]
+        actions = figures.row_changes(table, run.request["versions"][mart], key, ["items_sold", revenue])
+        rows = table.read().join(actions, key, "left").fillna("kept", ["action"])
+        return rows.withColumns({"mart": F.lit(mart), "row_id": F.col(key), "revenue": F.col(revenue)})
+
+    products, variants = map(labelled, marts)
+    described = ["mart", "row_id", "product_id", "product_name", "category", "variant_sku"]
+    amounts = ["items_sold", "revenue", "avg_item_price", "cost", "profit", "margin_pct", "selling_price_below_cost"]
+    return products.unionByName(variants, allowMissingColumns=True).select(*described, *amounts, "action")
 
 
 def warehouse_run_resume(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
@@ -112,30 +157,31 @@ def build_staging_layer(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def build_mart_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the mart layer alone from stored staging tables, and give a control total for each mart."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    _store_missing(select_assets("staging"), warehouse, Export(spark, data_dir))
-    run = run_warehouse(warehouse, layer="mart")
-    totals = {mart: (mart, sum_money(value)) for mart, (_, value) in MART_HEADLINES.items()}
-    joined = run.outcomes().join(_per_asset(warehouse, totals, "control_total"), "asset")
+    run = _run_on_staging(select_assets("mart"), Warehouse(spark, warehouse_dir), Export(spark, data_dir))
+    totals = {mart: (mart, sum_money(value)) for mart, value in figures.MART_TOTALS.items()}
+    joined = run.outcomes().join(_per_asset(run.warehouse, totals, "control_total"), "asset")
     return joined.select("asset", "status", "row_count", "control_total", "checks_run", "checks_failed")
 
 
+def build_kpi_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store and check the seven key figures as marts, so that SQL and dashboards can read them."""
+    run = _run_on_staging(KPI_ASSETS, Warehouse(spark, warehouse_dir), Export(spark, data_dir))
+    report = figures.with_totals(run)
+    return report.select("asset", "status", "row_count", "control_total", "checks_run", "checks_failed")
+
+
 def preview_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rows: int = 10) -> DataFrame:
-    """The first days of the sales mart and the leaders of the other four, read from the stored tables."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    _store_missing(select_assets("mart"), warehouse, Export(spark, data_dir))
-    previews = []
-    for mart, (key, value) in (MART_HEADLINES | {"mart.variant_profitability": ("variant_id", "profit")}).items():
-        order = [F.asc(key)] if key == "sale_date" else [F.desc(value), F.asc(key)]
-        previews.append(
-            top(warehouse.read(mart), order, rows).select(
-                F.lit(mart).alias("mart"),
-                "position",
-                F.col(key).cast("string").alias("row_key"),
-                F.col(value).cast(MONEY).alias("value"),
-            )
+    """The first days of the sales mart and the leaders of the other four. The warehouse is only read."""
+    stored = stored_tables(select_assets("mart"), Warehouse(spark, warehouse_dir), Export(spark, data_dir))
+    return union_all(
+        figures.first_rows(stored[mart], rows).select(
+            F.lit(mart).alias("mart"),
+            "position",
+            F.col(KEYS[mart]).cast("string").alias("row_key"),
+            F.col(value).cast(MONEY).alias("value"),
         )
-    return union_all(previews)
+        for mart, value in figures.MART_HEADLINES.items()
+    )
 
 
 def adhoc_sql_layers(
@@ -143,12 +189,12 @@ def adhoc_sql_layers(
 ) -> DataFrame:
     """Answer ``sql`` over the raw, staging and mart tables; by default, trace paid revenue through them.
 
-    A table that the warehouse does not have yet is built when a query first names it.
+    The warehouse is only read. Those of the fifteen tables that it lacks are built for this query alone.
     """
-    warehouse, export = Warehouse(spark, warehouse_dir), Export(spark, data_dir)
-    _adopt_raw_layer(warehouse, export)
-    _store_missing([asset for asset in ASSETS.values() if may_use(sql, asset.name)], warehouse, export)
-    return run_sql(warehouse, sql)
+    warehouse = Warehouse(spark, warehouse_dir)
+    stored = {name: warehouse.table(name) for name in warehouse.table_names()}
+    with tables_by_name(spark, (stored | stored_tables(select_assets(), warehouse, Export(spark, data_dir))).values()):
+        return spark.sql(sql)
 
 
 def _adopt_raw_layer(warehouse: Warehouse, export: Export) -> None:
@@ -156,16 +202,27 @@ def _adopt_raw_layer(warehouse: Warehouse, export: Export) -> None:
         export.seed(warehouse.table(f"raw.{table}"), table)
 
 
-def _store_missing(assets: list[Asset], warehouse: Warehouse, export: Export) -> None:
-    """Give a job the stored tables that it starts from, unchecked, where the warehouse lacks them."""
-    missing = [asset for asset in assets if not warehouse.table(asset.name).exists]
-    tables = derived_tables(export, building=missing)
-    in_parallel(warehouse.spark, lambda asset: warehouse.table(asset.name).replace(tables(asset.name)), missing)
+def _with_history(warehouse: Warehouse, export: Export, assets: Sequence[Asset]) -> Warehouse:
+    """A warehouse that has never been run starts with one ungated run over the export's copy."""
+    if not warehouse.files.exists(warehouse.runs_folder):
+        run_warehouse(warehouse, export, names=[asset.name for asset in assets], gated=False)
+    elif (latest := Run.latest(warehouse)).request["kind"] == "full":
+        resume_run(latest, export)
+    return warehouse
+
+
+def _run_on_staging(assets: Sequence[Asset], warehouse: Warehouse, export: Export) -> Run:
+    staged = stored_tables(select_assets("staging"), warehouse, export)
+    return Run.begin(warehouse, kind="marts").start(assets, lambda name: staged[name].read())
+
+
+def _numbered(reports: list[DataFrame]) -> DataFrame:
+    return union_all(report.withColumn("run", F.lit(number)) for number, report in enumerate(reports, 1))
 
 
-def _per_asset(warehouse: Warehouse, figures: dict[str, tuple[str, Column]], name: str) -> DataFrame:
+def _per_asset(warehouse: Warehouse, aggregates: dict[str, tuple[str, Column]], name: str) -> DataFrame:
     """One row per asset, with an aggregate over some stored table."""
     return union_all(
         warehouse.read(table).agg(F.lit(asset).alias("asset"), aggregate.alias(name))
-        for asset, (table, aggregate) in figures.items()
+        for asset, (table, aggregate) in aggregates.items()
     )

@@ -10,8 +10,10 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,7 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Interval
-from tallyhouse.plans.assets import Asset, Tables, quarantining, select_assets, with_variant_sales, within
+from tallyhouse.plans.assets import (
+    ASSETS,
+    Asset,
+    Tables,
+    quarantining,
+    select_assets,
+    tracked,
+    with_variant_sales,
+    within,
+)
+from tallyhouse.quality.declared import DeclaredCheck, run_checks
 from tallyhouse.sources.export import Source
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -31,7 +43,7 @@ RECORD_SCHEMA = """
     asset string, layer string, status string, row_count bigint, start int,
     checks array<struct<
         table_name string, column_name string, check_name string,
-        rows_checked bigint, actual bigint, expected bigint, passed boolean
+        rows_checked bigint, actual bigint, expected bigint, passed boolean, error string
     >>
 """
 
@@ -44,6 +56,14 @@ class Run:
         self.id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:6]}"
         self.folder = f"{warehouse.runs_folder}/{self.id}"
 
+    @classmethod
+    def begin(cls, warehouse: Warehouse, **request: Any) -> Run:
+        """A new run that has recorded its ``request``, and the ``versions`` of the tables as it found them."""
+        run = cls(warehouse)
+        versions = {name: warehouse.table(name).version.number for name in warehouse.table_names()}
+        warehouse.files.publish_text(f"{run.folder}/request.json", json.dumps(request | {"versions": versions}))
+        return run
+
     @classmethod
     def latest(cls, warehouse: Warehouse) -> Run:
         run_ids = warehouse.files.names_in(warehouse.runs_folder)
@@ -51,6 +71,23 @@ class Run:
             raise LookupError(f"Nothing has been run in {warehouse.folder} yet.")
         return cls(warehouse, run_ids[-1])
 
+    @cached_property
+    def request(self) -> dict[str, Any]:
+        return json.loads(self.warehouse.files.read_text(f"{self.folder}/request.json"))
+
+    def upstream(self, source: Source | None) -> Tables:
+        """The tables of ``source``, and those of the warehouse as they stand."""
+
+        def look_up(name: str) -> DataFrame:
+            prefix, _, table = name.partition(".")
+            if prefix != "source":
+                return self.warehouse.read(name)
+            if source is None:
+                raise ValueError("The raw layer cannot be built without a source.")
+            return source.read(table)
+
+        return look_up
+
     def start(self, assets: Sequence[Asset], upstream: Tables, gated: bool = True) -> Run:
         """Build the assets that this run has not finished yet, independent ones at the same time.
 
@@ -63,11 +100,14 @@ class Run:
         files.publish_text(f"{self.folder}/starts/{number}", datetime.now(UTC).isoformat())
         tables = with_variant_sales(lambda name: self.warehouse.read(name) if name in names else upstream(name), assets)
 
-        def finish(asset: Asset, dependencies: list[Future[str]]) -> str:
-            statuses = [dependency.result() for dependency in dependencies]
+        def finish(asset: Asset, earlier: dict[str, Future[str]]) -> str:
+            statuses = [earlier[name].result() for name in asset.inputs + asset.after if name in names]
+            if asset.declared_checks:
+                # Their SQL may name any table, so everything that is listed before the asset has to be settled.
+                wait(earlier.values())
             path = f"{self.folder}/assets/{asset.name}.json"
             if files.exists(path):
-                return json.loads(files.read_text(path))["status"]
+                return self.status_of(asset.name)
             record = {"asset": asset.name, "layer": asset.layer, "start": number, "status": SKIPPED, "checks": []}
             if not gated or all(status == PASSED for status in statuses):
                 record |= self._build(asset, tables)
@@ -79,13 +119,19 @@ class Run:
         started: dict[str, Future[str]] = {}
         with ThreadPoolExecutor(max_workers=len(assets)) as pool:
             for asset in assets:
-                dependencies = [started[name] for name in asset.inputs + asset.after if name in names]
                 task = inheritable_thread_target(self.warehouse.spark)(finish)
-                started[asset.name] = pool.submit(task, asset, dependencies)
+                started[asset.name] = pool.submit(task, asset, dict(started))
         for status in started.values():
             status.result()
         return self
 
+    def finished(self) -> list[str]:
+        """The assets that have an outcome."""
+        return [name.removesuffix(".json") for name in self.warehouse.files.names_in(f"{self.folder}/assets")]
+
+    def status_of(self, asset: str) -> str:
+        return json.loads(self.warehouse.files.read_text(f"{self.folder}/assets/{asset}.json"))["status"]
+
     def outcomes(self) -> DataFrame:
         """One row per finished asset, with the number of the ``start`` that finished it."""
         return self._records().selectExpr(
@@ -95,7 +141,7 @@ class Run:
             "row_count",
             "size(checks) AS checks_run",
             "size(filter(checks, result -> NOT result.passed)) AS checks_failed",
-            "aggregate(checks, 0L, (total, result) -> total + result.actual) AS violations",
+            "aggregate(checks, 0L, (total, result) -> total + ifnull(result.actual, 0)) AS violations",
             "start",
         )
 
@@ -108,11 +154,13 @@ class Run:
 
     def _build(self, asset: Asset, tables: Tables) -> dict[str, Any]:
         table = self.warehouse.table(asset.name)
-        write = table.append if asset.appends else table.replace
-        write(asset.build(tables))
+        asset.write(asset, table, tables)
         results = asset.check(tables)
         checks = [] if results is None else [row.asDict() for row in results.collect()]
-        counted = [check["rows_checked"] for check in checks if check["rows_checked"] is not None]
+        counted = [check["rows_checked"] for check in checks if check["rows_checked"] and not asset.checked_rows]
+        if asset.declared_checks:
+            stored = map(self.warehouse.table, self.warehouse.table_names())
+            checks += run_checks(self.warehouse.spark, asset.declared_checks, stored)
         return {
             "status": PASSED if all(check["passed"] for check in checks) else FAILED,
             "row_count": counted[0] if counted else table.read().count(),
@@ -133,31 +181,30 @@ def run_warehouse(
     end: str | None = None,
     gated: bool = True,
     quarantine: bool = False,
+    checks: Sequence[DeclaredCheck] = (),
 ) -> Run:
     """Run all assets, one ``layer`` or the ``names`` given; for all orders, or those from ``start`` to ``end``.
 
     Only raw assets need a ``source``. Any other input that the run does not build is read from the warehouse
-    as it stands. With ``quarantine``, bad rows are moved out of a staging table instead of failing it.
+    as it stands. With ``quarantine``, bad rows are moved out of a staging table instead of failing it. Declared
+    ``checks`` count among those of their tables.
     """
-    run = Run(warehouse)
+    if unknown := {check.table_name for check in checks} - set(ASSETS):
+        raise LookupError(f"Checks are declared on unknown assets: {', '.join(sorted(unknown))}")
     selected = [asset.name for asset in select_assets(layer, names)]
     request = {"assets": selected, "start": start, "end": end, "gated": gated, "quarantine": quarantine}
-    warehouse.files.publish_text(f"{run.folder}/request.json", json.dumps(request))
-    return resume_run(run, source)
+    return resume_run(Run.begin(warehouse, kind="full", checks=list(map(asdict, checks)), **request), source)
 
 
 def resume_run(run: Run, source: Source | None = None) -> Run:
     """Do what ``run`` was asked to do and has not done yet. A finished run is left as it is."""
-
-    def upstream(name: str) -> DataFrame:
-        prefix, _, table = name.partition(".")
-        if prefix != "source":
-            return run.warehouse.read(name)
-        if source is None:
-            raise ValueError("The raw layer cannot be built without a source.")
-        return source.read(table)
-
-    request = json.loads(run.warehouse.files.read_text(f"{run.folder}/request.json"))
+    request = run.request
+    if request["kind"] != "full":
+        raise ValueError(f"Run {run.id} is of the kind {request['kind']}, which is repeated rather than resumed.")
     interval = Interval.parse(request["start"], request["end"]) if request["start"] or request["end"] else None
-    assets = within(interval, select_assets(names=request["assets"]))
-    return run.start(quarantining(assets) if request["quarantine"] else assets, upstream, request["gated"])
+    checks = [DeclaredCheck(**check) for check in request["checks"]]
+    assets = [
+        replace(asset, declared_checks=tuple(check for check in checks if check.table_name == asset.name))
+        for asset in within(interval, tracked(select_assets(names=request["assets"]), run.warehouse, source))
+    ]
+    return run.start(quarantining(assets) if request["quarantine"] else assets, run.upstream(source), request["gated"])

@@ -1,8 +1,11 @@
--- The report of a run that leaves its bad rows out. Variants are staged, and judged, only if their product is clean.
-WITH as_copied AS {warehouse_run_gated}, first_look AS {quarantine_bad_rows}, shop_products AS (
-    FROM main.shop_products ANTI JOIN (FROM first_look WHERE table_name = 'stg.products') ON row_id = id
-), bad AS (
-    FROM first_look WHERE table_name = 'stg.products' UNION ALL FROM {quarantine_bad_rows}
+-- The report of a run that leaves its bad rows out. A variant goes with its product.
+WITH as_copied AS {warehouse_run_gated}, at_fault AS {quarantine_bad_rows}, bad AS (
+    SELECT table_name, row_id FROM at_fault
+    UNION
+    SELECT 'stg.product_variants', id FROM main.shop_variants
+    WHERE product_id IN (SELECT row_id FROM at_fault WHERE table_name = 'stg.products')
+), shop_products AS (
+    FROM main.shop_products ANTI JOIN (FROM bad WHERE table_name = 'stg.products') ON row_id = id
 ), shop_customers AS (
     FROM main.shop_customers ANTI JOIN (FROM bad WHERE table_name = 'stg.customers') ON row_id = id
 ), shop_variants AS (

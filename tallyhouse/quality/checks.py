@@ -65,17 +65,20 @@ def derived_from(formula: str) -> Rule:
 
 
 def check_columns(table_name: str, rows: DataFrame, rules: ColumnRules) -> DataFrame:
-    """Count the breaches of every rule: one scan for all rules on single rows, and one per unique column."""
-    results, per_row = [], []
-    for column, column_rules in rules.items():
-        for rule in column_rules:
-            if rule == UNIQUE:
-                verdict = _verdict(table_name, column, rule.name, "rows", "repeats")
-                results.append(_as_rows(count_repeats(rows, column), [verdict]))
-            else:
-                breaches = f"count_if({rule.broken_by(column)})"
-                per_row.append(_verdict(table_name, column, rule.name, "count(*)", breaches))
-    return union_all([*results, _as_rows(rows, per_row)] if per_row else results)
+    """Count the breaches of every rule, in one scan per unique column. The first also counts all other rules."""
+    declared = [(column, rule) for column, column_rules in rules.items() for rule in column_rules]
+    per_row = {f"breaches{number}": pair for number, pair in enumerate(declared) if pair[1] != UNIQUE}
+    conditions = {name: rule.broken_by(column) for name, (column, rule) in per_row.items()}
+    verdicts = [_verdict(table_name, column, rule.name, "rows", name) for name, (column, rule) in per_row.items()]
+    results = []
+    for column in (column for column, rule in declared if rule == UNIQUE):
+        verdicts.append(_verdict(table_name, column, UNIQUE.name, "rows", "repeats"))
+        results.append(_as_rows(count_repeats(rows, column, **conditions), verdicts))
+        conditions, verdicts = {}, []
+    if verdicts:
+        counts = (f"count_if({condition}) AS {name}" for name, condition in conditions.items())
+        results.append(_as_rows(rows.selectExpr("count(*) AS rows", *counts), verdicts))
+    return union_all(results)
 
 
 @dataclass(frozen=True)
@@ -106,6 +109,11 @@ def count_where(condition: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.where(condition).selectExpr("count(*)")
 
 
+def count_repeated(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """The query of a custom check that counts the rows of one table whose ``keys`` an earlier row has."""
+    return lambda rows: rows.groupBy(*keys).count().selectExpr("coalesce(sum(count - 1), 0)")
+
+
 def _verdict(table: str, column: str | None, check: str, rows_checked: str, actual: str, expected: int = 0) -> str:
     """One result as a SQL struct, in which ``rows_checked`` and ``actual`` are expressions."""
     return f"""struct(

@@ -6,13 +6,15 @@ warehouse in the cluster's shared folder.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_instant
 from tallyhouse.operators.keys import union_all
-from tallyhouse.plans.assets import WAREHOUSE_ASSETS, Asset, open_tables, select_assets
-from tallyhouse.quality import arrival, rules, sizes, suspects
+from tallyhouse.plans.assets import WAREHOUSE_ASSETS, Asset, open_tables, select_assets, stored_tables
+from tallyhouse.quality import arrival, declared, rules, sizes, suspects
 from tallyhouse.quality.profile import column_profile
 from tallyhouse.quality.quarantine import split_table
 from tallyhouse.scratch import materialize
@@ -43,6 +45,21 @@ def check_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.drop("column_name", "rows_checked")
 
 
+def check_declared_sql(
+    spark: SparkSession, data_dir: str, checks_file: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Run the checks that a file declares as SQL, and record their results and errors in ``audit.declared_checks``."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    stored = {name: warehouse.table(name) for name in warehouse.table_names()}
+    tables = stored | stored_tables(WAREHOUSE_ASSETS, warehouse, Export(spark, data_dir))
+    results = declared.run_checks(spark, declared.read_checks(spark, checks_file), tables.values())
+    columns = "check_name string, table_name string, actual bigint, expected bigint, passed boolean, error string"
+    rows = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(results)), f"array<struct<{columns}>>")))
+    status = "CASE WHEN error IS NOT NULL THEN 'ERROR' WHEN passed THEN 'PASS' ELSE 'FAILED' END"
+    recorded = warehouse.table("audit.declared_checks").replace(rows.withColumn("status", F.expr(status)))
+    return recorded.drop("passed", "error")
+
+
 def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that order totals are not negative, match their lines, and are zero when cancelled."""
     tables = open_tables(spark, data_dir)
@@ -93,7 +110,8 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_price_outliers(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFrame:
     """List the lines whose price is ``factor`` times off their variant's usual one, such as a slipped decimal point."""
-    return suspects.price_outliers(open_tables(spark, data_dir)("stg.order_items"), factor)
+    as_entered = open_tables(spark, data_dir)("raw.order_items").withColumnRenamed("id", "order_item_id")
+    return suspects.price_outliers(as_entered, factor)
 
 
 def bad_variant_rows(spark: SparkSession, data_dir: str) -> DataFrame:

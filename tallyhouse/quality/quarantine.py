@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ids import count_repeats
 from tallyhouse.operators.keys import hot_keys
 from tallyhouse.quality.checks import UNIQUE, ColumnRules
+from tallyhouse.scratch import materialized
 from tallyhouse.session import in_parallel, together
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -37,6 +38,13 @@ def with_failed_checks(rows: DataFrame, rules: ColumnRules, culprits: Mapping[st
     return flagged.select(*rows.columns, labels_where(breaches).alias("failed_checks"))
 
 
+def with_quarantined_parent(flagged: DataFrame, bad_parents: DataFrame, column: str) -> DataFrame:
+    """Add ``column:quarantined_parent`` to the ``failed_checks`` of the rows that refer to one of ``bad_parents``."""
+    reasons = bad_parents.select(column, F.lit(f"{column}:quarantined_parent").alias("reason")).distinct()
+    labels = F.sort_array(F.array_append(F.array_remove(F.split("failed_checks", ","), ""), F.col("reason")))
+    return flagged.join(reasons, column, "left").withColumn("failed_checks", F.concat_ws(",", labels))[flagged.columns]
+
+
 def clean_rows(flagged: DataFrame) -> DataFrame:
     return flagged.where("failed_checks = ''").drop("failed_checks")
 
@@ -47,11 +55,12 @@ def bad_rows(flagged: DataFrame) -> DataFrame:
 
 def split_table(flagged: DataFrame, table: str, warehouse: Warehouse) -> DataFrame:
     """Write ``clean.<table>`` and ``quarantine.<table>``, and return the latter."""
-    _, quarantined = together(
-        warehouse.spark,
-        lambda: warehouse.table(f"clean.{table}").replace(clean_rows(flagged)),
-        lambda: warehouse.table(f"quarantine.{table}").replace(bad_rows(flagged)),
-    )
+    with materialized(flagged) as judged:
+        _, quarantined = together(
+            warehouse.spark,
+            lambda: warehouse.table(f"clean.{table}").replace(clean_rows(judged)),
+            lambda: warehouse.table(f"quarantine.{table}").replace(bad_rows(judged)),
+        )
     return quarantined
 
 

@@ -69,6 +69,10 @@ class SpoiledSource:
     percent: float
     seed: int
 
+    @property
+    def extracted_at(self) -> str:
+        return self.source.extracted_at
+
     def read(self, table: str) -> DataFrame:
         rows = self.source.read(table)
         if table != "product_variants":

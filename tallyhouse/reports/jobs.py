@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import parse_instant
-from tallyhouse.layers.history import status_history
 from tallyhouse.layers.sales import Sales
 from tallyhouse.plans.assets import open_tables
 from tallyhouse.reports import baskets, bridges, customers, estimates, fulfillment, identity, kpis, products, revenue
@@ -31,7 +30,7 @@ def kpi_units_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_top_skus(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The variant skus with the highest paid revenue."""
-    return kpis.top_skus(_sales(spark, data_dir), count)
+    return kpis.top_skus(_sales(spark, data_dir).by_variant(), count)
 
 
 def kpi_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +45,7 @@ def kpi_profit_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's lifetime value so far: paid orders, revenue, and first and last purchase."""
-    staged_customers, orders = _customers_and_orders(spark, data_dir)
-    return kpis.with_lifetime_value(staged_customers.select("customer_id"), orders)
+    return kpis.lifetime_values(*_customers_and_orders(spark, data_dir))
 
 
 def kpi_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +89,10 @@ def order_fulfillment_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfillment.weekly_funnel(Export(spark, data_dir).read("order_changes"))
 
 
-def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_backlog_daily(spark: SparkSession, data_dir: str, copied_at: str = COPIED_AT) -> DataFrame:
     """How many orders wait for payment, and how many for shipment, at the end of each day."""
-    return fulfillment.daily_backlog(status_history(Export(spark, data_dir).read("order_changes")))
+    export = Export(spark, data_dir)
+    return fulfillment.daily_backlog(export.read("orders"), export.read("order_changes"), parse_instant(copied_at))
 
 
 def segment_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,9 @@ def units_per_order(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def top_skus(sales: Sales, count: int) -> DataFrame:
+def top_skus(variant_sales: DataFrame, count: int = 10) -> DataFrame:
     """The skus with the most revenue. Variants that share a sku are added together."""
-    return top(roll_up(sales.by_variant(), "variant_sku"), [F.desc("revenue"), F.asc("variant_sku")], count)
+    return top(roll_up(variant_sales, "variant_sku"), [F.desc("revenue"), F.asc("variant_sku")], count)
 
 
 def repeat_purchase_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -70,6 +70,10 @@ def with_lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return valued.withColumns({"paid_orders": or_zero("paid_orders"), "revenue": money("revenue")})
 
 
+def lifetime_values(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    return with_lifetime_value(customers.select("customer_id"), orders)
+
+
 def category_daily(sales: Sales) -> DataFrame:
     """Units and revenue for each day and category that had a sale."""
     lines = sales.paid_lines(utc_day("order_date").alias("sale_date"))

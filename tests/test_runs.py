@@ -1,18 +1,22 @@
 """The gated run: what is built, what is held back, and how a stopped run goes on."""
 
+import re
+
 import pytest
 
 from tallyhouse.definitions import definition
-from tallyhouse.layers.facts import fact_table
+from tallyhouse.jobs import JOBS
 from tallyhouse.layers.jobs import order_line_facts, stg_orders
 from tallyhouse.layers.sales import SALES_TABLES
 from tallyhouse.plans.assets import VARIANT_SALES, WAREHOUSE_ASSETS, select_assets
 from tallyhouse.plans.jobs import warehouse_run_chaos, warehouse_run_resume, warehouse_run_window
 from tallyhouse.plans.run import FAILED, PASSED, SKIPPED, Run, run_warehouse
+from tallyhouse.quality.declared import DeclaredCheck
 from tallyhouse.reports.jobs import kpi_profit_monthly
+from tallyhouse.sources.catalog import run_sql
 from tallyhouse.sources.export import Export
 from tests.comparison import ask, assert_same_rows
-from tests.exports import deliver, line, order, sound_tables, variant, write_export
+from tests.exports import deliver, line, order, product, sound_tables, variant, write_export
 from tests.failures import stopped_before
 
 
@@ -109,12 +113,13 @@ def test_building_one_table_records_its_checks(spark, warehouse, awkward_shop):
 
 def test_one_month_of_facts_is_read_and_replaced_alone(spark, warehouse, export):
     order_line_facts(spark, export.folder, warehouse.folder)
-    may_files = fact_table(warehouse).read_partition("202405").inputFiles()
+    files = set(warehouse.read("mart.order_line_facts").inputFiles())
+    may = warehouse.read("mart.order_line_facts").where("sale_month = 202405")
+    assert re.search(r"PartitionFilters: \[.*= 202405", may._jdf.queryExecution().executedPlan().toString())
     deliver(export.folder, "order_items", [line(3, 1), line(4, 2)])
     facts = order_line_facts(spark, export.folder, warehouse.folder, month="2024-08")
     assert sorted(row.order_item_id for row in facts.collect()) == [1, 2, 4]
-    assert len(may_files) == 1
-    assert fact_table(warehouse).read_partition("202405").inputFiles() == may_files
+    assert {file.split("/")[-2] for file in set(facts.inputFiles()) ^ files} == {"sale_month=202408"}
 
 
 def test_mistaken_requests_are_refused(warehouse):
@@ -124,3 +129,38 @@ def test_mistaken_requests_are_refused(warehouse):
         select_assets("gold")
     with pytest.raises(ValueError, match="without a source"):
         run_warehouse(warehouse, layer="raw")
+
+
+def test_the_variants_of_a_quarantined_product_go_with_it(warehouse, export):
+    deliver(export.folder, "products", [product(3, sku="SKU-0001-AA")])
+    run_warehouse(warehouse, export, quarantine=True)
+    set_aside = warehouse.read("quarantine.product_variants").select("variant_id", "failed_checks")
+    assert set_aside.collect() == [(1, "product_id:quarantined_parent")]
+    assert [row.variant_id for row in warehouse.read("stg.product_variants").collect()] == [2]
+
+
+def test_looking_at_a_warehouse_publishes_nothing_that_was_held_back(spark, warehouse, awkward_shop):
+    run_warehouse(warehouse, Export(spark, awkward_shop))
+    before = versions(warehouse)
+    assert "mart.sales_daily" not in before
+    for name in ("preview_marts", "adhoc_sql_layers"):
+        assert_same_rows(JOBS[name](spark, awkward_shop, warehouse.folder), ask(awkward_shop, definition(name)))
+    for name in ("check_mart_columns", "check_custom_rules"):
+        assert_same_rows(JOBS[name](spark, warehouse.folder), ask(awkward_shop, definition(name)))
+    assert versions(warehouse) == before
+    assert run_sql(warehouse, "SHOW TABLES IN stg").count() == 5
+
+
+def test_declared_checks_count_among_those_of_their_tables(spark, warehouse, export):
+    checks = [
+        DeclaredCheck("two_days", "mart.sales_daily", "SELECT count(*) FROM mart.sales_daily;", expected=2),
+        DeclaredCheck("all_young", "stg.customers", "SELECT count(*) FROM stg.customers WHERE age > 50"),
+        DeclaredCheck("fraction", "stg.products", "SELECT avg(product_id) FROM stg.products"),
+        DeclaredCheck("no_query", "stg.products", "DROP VIEW stg.products"),
+    ]
+    names = [asset.name for asset in WAREHOUSE_ASSETS] + ["mart.kpi_customer_ltv", "mart.kpi_aov_daily"]
+    run = run_warehouse(warehouse, export, names=names, checks=checks)
+    results = {row.check_name: (row.actual, row.passed, bool(row.error)) for row in run.check_results().collect()}
+    expected = [(2, True, False), (1, False, False), (None, False, True), (None, False, True)]
+    assert [results[check.check_name] for check in checks] == expected
+    assert [run.status_of(name) for name in ("stg.customers", *names[-2:])] == [FAILED, SKIPPED, PASSED]
