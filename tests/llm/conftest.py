@@ -2,6 +2,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(configure):
+    configure({"spark.sql.shuffle.partitions": 3})
+
+
 @pytest.fixture
 def as_if_large(configure):
     """Join by shuffles and keep their partitions apart, as on a large corpus."""

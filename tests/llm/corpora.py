@@ -6,7 +6,10 @@ import random
 import re
 from collections.abc import Hashable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SYLLABLES = "ka lo mi ne su ta vor wen dé ßu pra chi".split()
 
@@ -50,12 +53,19 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
     return " ".join(changed)
 
 
+def table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """The rows in three partitions. They go through Arrow, which spares every scan a Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema)).coalesce(3)
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
-    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return table(spark, enumerate(texts), "doc_id long, text string")
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:
-    docs = spark.createDataFrame(ODD_ROWS, "doc_id long, text string, source string")
+    docs = table(spark, ODD_ROWS, "doc_id long, text string, source string")
     return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
 
 
