@@ -64,6 +64,16 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    def rolling_folders(self, parent: str) -> Iterator[str]:
+        """``folder_until_exit`` again and again. Only the last two are kept."""
+        earlier = self.folder_until_exit(parent)
+        yield earlier
+        while True:
+            later = self.folder_until_exit(parent)
+            yield later
+            self._system.delete(self._path(earlier), True)
+            earlier = later
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new path under ``parent``. Whatever is written there is removed when the block ends."""

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tallyhouse.layers.sales import Sales, known
 from tallyhouse.operators.keys import lookup_by
 from tallyhouse.operators.ordering import SlicedWindows, top_per_group
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import iteration_store, materialize
 
-ROUNDS = 4
+SWEEPS = 4
 # Imagined purchases, spread like those of the whole shop, that every customer has on top of their own.
 PRIOR_PURCHASES = 15
 
@@ -58,9 +58,10 @@ def recommend(sales: Sales, customers: DataFrame, cutoff: date, count: int) -> D
 def product_groups(owned: DataFrame, purchases: int) -> DataFrame:
     """Each ``product_id`` with its number of buyers as ``degree``, and the ``label`` of its group."""
     products = lookup_by(owned, ["product_id"], F.count("*").alias("degree")).withColumn("label", F.col("product_id"))
-    for _ in range(ROUNDS):
-        buyers = _adopted(_ties(owned, products, "product_id", "customer_id"), "customer_id", purchases)
-        products = _adopted(_ties(owned, buyers, "customer_id", "product_id"), "product_id", purchases)
+    store = iteration_store(owned.sparkSession)
+    for _ in range(SWEEPS):
+        buyers = store(_adopted(_ties(owned, products, "product_id", "customer_id"), "customer_id", purchases))
+        products = store(_adopted(_ties(owned, buyers, "customer_id", "product_id"), "product_id", purchases))
     return products
 
 
@@ -74,4 +75,4 @@ def _adopted(ties: DataFrame, side: str, purchases: int) -> DataFrame:
     """Each member takes the label to which it has the most ties beyond those that chance would give it."""
     counted = ties.join(lookup_by(ties, [side], F.sum("ties").alias("degree")), side)
     surplus = F.col("ties") - F.col("volume") / purchases * F.col("degree")
-    return materialize(counted.groupBy(side, "degree").agg(F.min(F.struct(-surplus, "label"))["label"].alias("label")))
+    return counted.groupBy(side, "degree").agg(F.min(F.struct(-surplus, "label"))["label"].alias("label"))

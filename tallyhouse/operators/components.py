@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import lookup_by
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import iteration_store
 
 
 def edges_on(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -31,9 +31,10 @@ def components(edges: DataFrame) -> DataFrame:
 
     Every edge leads from a ``node`` to a smaller ``parent``.
     """
-    edges = materialize(edges.distinct())
+    store = iteration_store(edges.sparkSession)
+    edges = store(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_join_parents(_skip_to_grandparents(edges)).distinct())
+        edges = store(_join_parents(_skip_to_grandparents(edges)).distinct())
     return edges.select("node", F.col("parent").alias("root"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets, both_ways, count_pairs
 from tallyhouse.operators.keys import lookup_by
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import iteration_store, materialize
 
 # Planning time grows with the number of iterations in one query.
 ITERATIONS_PER_QUERY = 5
@@ -36,6 +36,7 @@ def rank_items(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
     # The share of an item is the score that it passes on for each unit of weight.
     shares = items.select("item", (1 / count / F.col("total_weight")).alias("share"))
     next_share = (((1 - damping) / count + damping * F.sum("received")) / F.sum("total_weight")).alias("share")
+    store = iteration_store(edges.sparkSession)
     for iteration in range(1, iterations + 1):
         flows = links.join(shares.hint("shuffle_hash"), "item").selectExpr(
             "is_pool", "target", "weight * share AS received"
@@ -43,7 +44,7 @@ def rank_items(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
         received = flows.selectExpr("target AS item", "received") if members is None else _paid_out(flows, members)
         shares = received.unionByName(items, allowMissingColumns=True).groupBy("item").agg(next_share)
         if iteration % ITERATIONS_PER_QUERY == 0 or iteration == iterations:
-            shares = materialize(shares)
+            shares = store(shares)
     links.unpersist()
     ranked = baskets.partners(edges).join(items, "item").join(shares, "item")
     return ranked.selectExpr("item", "partners AS neighbours", "total_weight", "share * total_weight AS score")

@@ -7,7 +7,7 @@ computes a shared step once, and shows the optimizer its true size.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+def iteration_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """``materialize`` for an iteration in which each step reads only the one before. Older ones are removed."""
+    parent = shared_folder(spark)
+    folders = Files(spark, parent).rolling_folders(parent)
+    return lambda rows: _store(rows, next(folders))
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` as a table that lasts as long as the block, for work that repeats without end."""
