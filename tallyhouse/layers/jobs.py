@@ -20,7 +20,7 @@ from tallyhouse.sources.warehouse import Warehouse
 def _build_table(name: str, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run one asset straight from the export, without storing the tables in between."""
     warehouse = Warehouse(spark, warehouse_dir)
-    Run(warehouse).start([ASSETS[name]], derived_tables(Export(spark, data_dir)))
+    Run.begin(warehouse, kind="table").start([ASSETS[name]], derived_tables(Export(spark, data_dir)))
     return warehouse.read(name)
 
 

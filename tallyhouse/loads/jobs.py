@@ -191,7 +191,8 @@ def sales_daily_append(
     for period in periods:
         interval = Interval.parse(*period.split("/"))
         days = partial(marts.sales_on_some_days, wanted=interval.contains("order_date"))
-        Run(warehouse).start([replace(ASSETS["mart.sales_daily"], transform=days, write=appending)], tables)
+        mart = replace(ASSETS["mart.sales_daily"], transform=days, write=appending)
+        Run.begin(warehouse, kind="append", period=period).start([mart], tables)
     return warehouse.read("mart.sales_daily")
 
 

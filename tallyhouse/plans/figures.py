@@ -44,7 +44,8 @@ def with_totals(run: Run) -> DataFrame:
         summed = next((F.col(column) for column in CONTROL_COLUMNS if column in rows.columns), F.lit(0))
         return rows.agg(F.lit(name), F.count("*"), sum_money(summed)).toDF("asset", "row_count", "control_total")
 
-    return run.outcomes().drop("row_count").join(materialize(union_all(map(totals, run.finished()))), "asset")
+    stored = [totals(name) for name in run.finished() if run.warehouse.table(name).exists]
+    return run.outcomes().drop("row_count").join(materialize(union_all(stored)), "asset", "left")
 
 
 def with_change_counts(run: Run) -> DataFrame:

@@ -31,7 +31,10 @@ ORDER_TABLES = ("raw.orders", "raw.order_items", "stg.orders", "stg.order_items"
 def run_increment(
     warehouse: Warehouse, export: Export, cut_off: str | None = None, assets: Sequence[Asset] = WAREHOUSE_ASSETS
 ) -> Run:
-    """Merge what the feeds delivered before ``cut_off``, and refresh what that touches. Checks hold nothing back."""
+    """Merge what the feeds delivered before ``cut_off``, and refresh what that touches.
+
+    Checks hold nothing back and nothing is quarantined: afterwards each table is what an ungated run would build.
+    """
     shared, lock = {}, Lock()
 
     def touched_catalog(lineage: refresh.Lineage) -> tuple[DataFrame, DataFrame]:
@@ -90,7 +93,7 @@ def run_backfill(warehouse: Warehouse, source: Source, start: str, end: str) ->
         return orders if name == "stg.orders" else _rows_of(tables(name), "order_id", orders.select("order_id"))
 
     changes = {name: {"write": replace_taken} for name in ORDER_TABLES}
-    changes["mart.sales_daily"] = {"write": recompute_days}
+    changes["mart.sales_daily"] = {"write": recompute_days} if warehouse.table("mart.sales_daily").exists else {}
     for name in ("stg.orders", "stg.order_items", "mart.sales_daily"):
         changes[name]["checked_rows"] = partial(checked_rows, name)
     assets = [replace(asset, **changes.get(asset.name, {})) for asset in tracked(WAREHOUSE_ASSETS, warehouse, source)]

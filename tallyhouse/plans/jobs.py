@@ -128,7 +128,7 @@ def product_marts_incremental_refresh(
 
     def labelled(mart: str) -> DataFrame:
         table, key, revenue = warehouse.table(mart), KEYS[mart], figures.MART_TOTALS[mart]
-        actions = figures.row_changes(table, run.request["versions"][mart], key, ["items_sold", revenue])
+        actions = figures.row_changes(table, run.request["versions"].get(mart), key, ["items_sold", revenue])
         rows = table.read().join(actions, key, "left").fillna("kept", ["action"])
         return rows.withColumns({"mart": F.lit(mart), "row_id": F.col(key), "revenue": F.col(revenue)})
 
@@ -203,11 +203,12 @@ def _adopt_raw_layer(warehouse: Warehouse, export: Export) -> None:
 
 
 def _with_history(warehouse: Warehouse, export: Export, assets: Sequence[Asset]) -> Warehouse:
-    """A warehouse that has never been run starts with one ungated run over the export's copy."""
-    if not warehouse.files.exists(warehouse.runs_folder):
-        run_warehouse(warehouse, export, names=[asset.name for asset in assets], gated=False)
-    elif (latest := Run.latest(warehouse)).request["kind"] == "full":
+    """A warehouse that lacks raw tables first gets its missing assets, in one ungated run over the export's copy."""
+    if warehouse.files.exists(warehouse.runs_folder) and (latest := Run.latest(warehouse)).request["kind"] == "full":
         resume_run(latest, export)
+    missing = [asset for asset in assets if not warehouse.table(asset.name).exists]
+    if any(asset.layer == "raw" for asset in missing):
+        run_warehouse(warehouse, export, names=[asset.name for asset in missing], gated=False)
     return warehouse
 
 
