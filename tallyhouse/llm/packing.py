@@ -63,6 +63,8 @@ def pack_documents(
         for some in batched(enumerate(sequences, TaskContext.get().partitionId() << 32), SEQUENCES_PER_BATCH):
             rows = (row for sequence_id, pieces in some for row in _placed(sequence_id, pieces, capacity))
             yield pa.record_batch([list(column) for column in zip(*rows)], arrow_schema)
+        # The worker lives on beside later stages, which need the memory.
+        pa.default_memory_pool().release_unused()
 
     # Holding a piece costs about as much memory as the ids of 200 bytes of text.
     weight = texts.agg(F.sum(F.octet_length("text") + F.lit(200).cast("long"))).first()[0] or 1

@@ -22,9 +22,9 @@ from tallyhouse.llm.wordhash import WITHOUT_PUNCTUATION, Words, distinct
 # So many columns that a harmless word almost never shares one with a toxic word. Only those in use are stored.
 HASH_BITS = 30
 STEM_BYTES = 6
-ROUNDS = 6
-NEW_COLUMNS_PER_ROUND = 1000
-STEPS_PER_ROUND = 250
+SWEEPS = 6
+NEW_COLUMNS_PER_SWEEP = 1000
+STEPS_PER_SWEEP = 250
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def text_features(batch: pa.RecordBatch) -> SparseRows:
 
 
 def fit_ordinal(sample: pa.Table, penalty: float) -> SeverityModel:
-    """Maximise the penalised likelihood. Each round admits the columns that would raise it most."""
+    """Maximise the penalised likelihood. Each sweep admits the columns that would raise it most."""
     grades = sample["label"].to_numpy()
     top = grades.max(initial=0)
     at_most = np.cumsum(np.bincount(grades, minlength=top + 1) + 0.5)
@@ -84,7 +84,7 @@ def fit_ordinal(sample: pa.Table, penalty: float) -> SeverityModel:
         return model
     # Only a word of some toxic text can earn a positive weight.
     candidates = distinct(SparseRows.from_arrow(sample.filter(grades > 0)).columns)
-    for _ in range(ROUNDS):
+    for _ in range(SWEEPS):
         gain, spread = np.full(len(candidates), -penalty), np.zeros(len(candidates))
         for part in slices(sample, 1024):
             features = SparseRows.from_arrow(part)
@@ -93,7 +93,7 @@ def fit_ordinal(sample: pa.Table, penalty: float) -> SeverityModel:
             known = _restricted(features, candidates)
             gain += np.bincount(known.columns, known.values * surprise[known.rows], len(gain))
             spread += np.bincount(known.columns, known.values**2, len(gain))
-        best = np.argsort(-gain / np.sqrt(spread))[:NEW_COLUMNS_PER_ROUND]
+        best = np.argsort(-gain / np.sqrt(spread))[:NEW_COLUMNS_PER_SWEEP]
         columns = np.union1d(model.columns, candidates[best[gain[best] > 0]])
         model = _descend(model, columns, sample, penalty)
     return model
@@ -109,7 +109,7 @@ def _descend(model: SeverityModel, columns: np.ndarray, sample: pa.Table, penalt
     floor = np.concatenate([np.zeros(len(columns)), [-np.inf], np.full(len(gaps) - 1, 1e-3)])
     between = np.bincount(grades)[1:-1]
     mean, square = np.zeros_like(variables), np.zeros_like(variables)
-    for step in range(1, STEPS_PER_ROUND + 1):
+    for step in range(1, STEPS_PER_SWEEP + 1):
         below, above = _slopes(sigmoid(features.dot(weights)[:, None] - np.cumsum(gaps)), grades)
         by_weight = np.bincount(features.columns, features.values * (below + above)[features.rows], len(columns))
         by_threshold = -np.bincount(grades, below)[1:] - np.bincount(grades, above)[:-1]
@@ -117,7 +117,7 @@ def _descend(model: SeverityModel, columns: np.ndarray, sample: pa.Table, penalt
         gradient = np.concatenate([by_weight + penalty, by_gap])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-        np.maximum(variables - 0.3 * (1 - step / STEPS_PER_ROUND) * direction, floor, out=variables)
+        np.maximum(variables - 0.3 * (1 - step / STEPS_PER_SWEEP) * direction, floor, out=variables)
     return SeverityModel(columns[weights > 0], weights[weights > 0], np.cumsum(gaps))
 
 

@@ -2,7 +2,6 @@
 
 import duckdb
 import pyarrow as pa
-import pytest
 
 from tallyhouse.definitions import definition
 from tallyhouse.llm import jobs
