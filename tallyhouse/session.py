@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results do not depend on any of these settings; speed does.
+# Results do not depend on any of these settings.
 SQL_DEFAULTS = {
     # Split a skewed join partition early, and even if that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,6 +24,9 @@ SQL_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Sketches are kept per day or per month and category, which is more groups than the default of 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Spark 4.1 takes a union of equally partitioned inputs for partitioned like them. A join on top then fails if
+    # adaptive execution deals one of the inputs anew, and every table with merges is read as such a union.
+    "spark.sql.unionOutputPartitioning": "false",
     # The default, INT96, has no statistics, so a filter on time could never skip a row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
