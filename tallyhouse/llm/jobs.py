@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import fuzzy_lines, mixing, near_duplicates, packing, quality_rules, substrings
-from tallyhouse.llm.corpus import words
 from tallyhouse.llm.neighbours import HashIndex
 from tallyhouse.llm.quality_classifier import FactorisationMachine
 from tallyhouse.llm.toxicity import SeverityModel
@@ -75,9 +74,10 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to passages that occur earlier, with a digest of the words that stay."""
-    cleaned = substrings.remove_repeated_passages(read(spark, folder, "documents")).withColumn("kept", words("text"))
-    return cleaned.selectExpr(
-        "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(concat_ws(' ', kept), 256) AS kept_sha256"
+    cleaned = substrings.remove_repeated_passages(read(spark, folder, "documents"))
+    n_kept = "octet_length(kept) - octet_length(replace(kept, ' ')) + int(kept <> '')"
+    return cleaned.withColumn("kept", substrings.single_spaced("text")).selectExpr(
+        "doc_id", f"{n_kept} + n_removed AS n_words", "n_removed", "sha2(kept, 256) AS kept_sha256"
     )
 
 

@@ -8,24 +8,25 @@ origin of its path before anything is removed.
 
 Most windows never enter the graph. Equal windows have the same minimiser, the least hash among their short runs
 of words, and neighbouring windows mostly share theirs. Counting minimisers therefore clears unrepeated text with
-a seventh of the rows, and misses nothing.
+a seventh of the rows, and misses nothing. Of the stretches that remain, equal ones are walked only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import WORD, Store, keep, keyed, once, unkeyed, words, workspace
+from tallyhouse.llm.corpus import Store, keep, keyed, once, unkeyed, workspace
 from tallyhouse.llm.wordhash import Words, window_hashes
 from tallyhouse.operators.keys import lookup_by, union_all
 
 HASH_SEEDS = (0, 1, 2)
-WORD_AND_SPACE = WORD + r"[\x20\x09-\x0D]*"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, passes: int = 2) -> DataFrame:
@@ -43,29 +44,50 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, passes: int = 2)
     rows = keyed(docs)
     with workspace() as store:
         stretches = _suspect_stretches(rows, window, store)
-        repeats = _verified_walks(stretches, window, passes, store).where("struct(key, start) <> origin")
-        removed = keep(_merged_spans(repeats))
+        copies = store(_later_copies(stretches))
+        different = store(stretches.join(copies, ["key", "stretch"], "left_anti").select("key", "stretch", "text"))
+        repeats = _verified_walks(different, window, passes, store).where("struct(key, start) <> origin")
+        removed = keep(_merged_spans(repeats.select("key", "start", "end").union(copies)))
     spans = F.coalesce("spans", F.array())
     return unkeyed(
         rows.join(removed, "key", "left"),
-        text=F.when(F.col("spans").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("spans"))),
+        text=F.arrow_udf(_without, "string")("text", "spans"),
         n_removed=F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]),
         removed_spans=spans,
     )
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text joined by single spaces. A null text has none."""
+
+    def respace(texts: pa.Array) -> pa.Array:
+        encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return pa.array([b" ".join(text.split()) for text in encoded], texts.type)
+
+    return F.arrow_udf(respace, "string")(text)
+
+
 def _suspect_stretches(rows: DataFrame, window: int, store: Store) -> DataFrame:
     """The parts of documents whose minimisers occur more than once: ``key``, first word as ``stretch``, ``text``."""
     with workspace() as store_runs:
         runs = store_runs(_minimiser_runs(rows, window))
-        repeated = lookup_by(runs, ["minimiser"], F.count("*").alias("runs")).where("runs > 1")
-        suspects = rows.join(store_runs(_merged_spans(runs.join(repeated, "minimiser"))), "key")
-        excerpts = suspects.select("key", F.inline(_excerpts(F.col("text"), F.col("spans"))))
-        return store(excerpts.select("key", F.col("span.start").alias("stretch"), "text"))
+        repeated = lookup_by(runs, ["minimiser"], F.sum("places").alias("total")).where("total > 1")
+        spans = store_runs(_merged_spans(runs.join(repeated.hint("shuffle_hash"), "minimiser")))
+        excerpts = rows.join(spans, "key").select("key", F.inline(_excerpts(single_spaced("text"), F.col("spans"))))
+        stretches = excerpts.selectExpr("key", "span.start AS stretch", "span.end", "text")
+        return store(stretches.withColumn("digest", F.sha2("text", 256)))
+
+
+def _later_copies(stretches: DataFrame) -> DataFrame:
+    firsts = lookup_by(stretches, ["digest"], F.min(F.struct("key", "stretch")).alias("first"))
+    return stretches.join(firsts, "digest").where("struct(key, stretch) <> first").select("key", "stretch", "end")
 
 
 def _minimiser_runs(rows: DataFrame, window: int) -> DataFrame:
-    """The words from ``start`` to ``end`` that are covered by consecutive windows with one ``minimiser``."""
+    """The words from ``start`` to ``end`` that are covered by consecutive windows with one ``minimiser``.
+
+    ``places`` counts where in the run they find it. Two equal windows never find it in the same place.
+    """
     width = max(1, window * 2 // 5)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,19 +95,20 @@ def _minimiser_runs(rows: DataFrame, window: int) -> DataFrame:
             text = Words.of(batch["text"])
             owner, first = text.windows(window)
             least, place = _sliding_minimum(window_hashes(text.hashes(), width), window - width + 1)
-            # Runs end where the minimiser moves, even to an equal value, so equal windows never share a run.
-            begins = np.flatnonzero(np.diff(place[first], prepend=-1))
+            least, moves = least[first], np.diff(place[first], prepend=-1) != 0
+            begins = np.flatnonzero((least != np.roll(least, 1)) | (np.diff(owner, prepend=-1) != 0))
             start = first[begins] - text.bounds[owner[begins]]
             yield pa.record_batch(
                 {
-                    "minimiser": least[first[begins]].view(np.int64),
+                    "minimiser": least[begins].view(np.int64),
+                    "places": np.add.reduceat(moves, begins, dtype=np.int32),
                     "key": batch["key"].take(owner[begins]),
                     "start": start.astype(np.int32),
                     "end": (start + np.diff(begins, append=len(first)) + window - 1).astype(np.int32),
                 }
             )
 
-    return rows.select("key", "text").mapInArrow(cut, "minimiser long, key long, start int, end int")
+    return rows.select("key", "text").mapInArrow(cut, "minimiser long, places int, key long, start int, end int")
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,19 +125,18 @@ def _sliding_minimum(values: np.ndarray, width: int) -> tuple[np.ndarray, np.nda
 def _verified_walks(stretches: DataFrame, window: int, passes: int, store: Store) -> DataFrame:
     """Every walk along a repeated path, as ``key``, ``start``, ``end`` and the ``origin`` of the path."""
     for seed in HASH_SEEDS:
-        edges = _edges(stretches, window, seed)
         with workspace() as store_edges:
-            parts = (edges.where(F.pmod("source", F.lit(passes)) == part) for part in range(passes))
+            parts = (_edges(stretches, window, seed, part, passes) for part in range(passes))
             paths = store(_compacted(union_all(store_edges(_repeated_edges(part)) for part in parts), window))
-        entered = edges.join(paths, ["source", "target"])
+        entered = _edges(stretches, window, seed).join(paths.hint("shuffle_hash"), ["source", "target"])
         walks = store(entered.selectExpr("key", "stretch", "start", "start + length AS end", "origin"))
         if _walks_agree(walks, stretches):
             return walks
     raise RuntimeError("Different passages had equal hashes under every seed.")
 
 
-def _edges(stretches: DataFrame, window: int, seed: int) -> DataFrame:
-    """Each window as an edge from ``source`` to ``target``, with its coordinates and the word ``before`` it."""
+def _edges(stretches: DataFrame, window: int, seed: int, part: int = 0, parts: int = 1) -> DataFrame:
+    """One of the ``parts`` of all edges from ``source`` to ``target``, with coordinates and the word ``before``."""
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,6 +144,8 @@ def _edges(stretches: DataFrame, window: int, seed: int) -> DataFrame:
             owner, first = text.windows(window)
             hashes = text.hashes(seed)
             nodes = window_hashes(hashes, window - 1).view(np.int64)
+            chosen = nodes[first] % parts == part
+            owner, first = owner[chosen], first[chosen]
             stretch, offset = batch["stretch"].to_numpy()[owner], first - text.bounds[owner]
             yield pa.record_batch(
                 {
@@ -155,7 +179,7 @@ def _compacted(edges: DataFrame, window: int) -> DataFrame:
     follow one another. So the first and last edges of the paths alternate there, and no iteration is needed.
     """
     arriving = edges.selectExpr("target AS source", "key", "start + 1 AS start", "walks", "true AS same_way")
-    joints = edges.join(arriving.withColumn("arrives", F.lit(True)), arriving.columns, "full")
+    joints = edges.join(arriving.withColumn("arrives", F.lit(True)).hint("shuffle_hash"), arriving.columns, "full")
     loose_ends = joints.where("arrives IS NULL OR target IS NULL")
     in_document = Window.partitionBy("key").orderBy("start", F.col("arrives").isNull())
     length = F.lead("start").over(in_document) - F.col("start") + window - 1
@@ -173,13 +197,13 @@ def _walks_agree(walks: DataFrame, stretches: DataFrame) -> bool:
 
 
 def _excerpts(text: Column, spans: Column) -> Column:
-    """Each ``span`` with its words, joined by single spaces, as ``text``."""
+    """Each ``span`` of a single-spaced text, with its words as ``text``."""
 
     def excerpt(all_words: Column, span: Column) -> Column:
         chosen = F.slice(all_words, span["start"] + 1, span["end"] - span["start"])
         return F.struct(span.alias("span"), F.concat_ws(" ", chosen).alias("text"))
 
-    return once(words(text), lambda all_words: F.transform(spans, lambda span: excerpt(all_words, span)))
+    return once(F.split(text, " "), lambda all_words: F.transform(spans, lambda span: excerpt(all_words, span)))
 
 
 def _merged_spans(spans: DataFrame) -> DataFrame:
@@ -192,9 +216,13 @@ def _merged_spans(spans: DataFrame) -> DataFrame:
     return merged.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def _without(text: Column, spans: Column) -> Column:
-    def rest(pieces: Column) -> Column:
-        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(pieces))
-        return F.concat_ws("", F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(pieces, a + 1, b - a))))
-
-    return once(F.regexp_extract_all(text, F.lit(WORD_AND_SPACE), 0), rest)
+def _without(texts: pa.Array, removals: pa.Array) -> pa.Array:
+    """Each text without its spans of words. Those that have none are passed through unread."""
+    is_cut = removals.is_valid()
+    cut = texts.filter(is_cut)
+    split, rests = Words.of(cut), []
+    for row, (text, spans) in enumerate(zip(cut.cast(pa.large_binary()).to_pylist(), removals.drop_null().to_pylist())):
+        word_starts = np.append(split.starts_in(row), len(text))
+        edges = [0, *word_starts[[span[end] for span in spans for end in ("start", "end")]], len(text)]
+        rests.append(b"".join(text[start:end] for start, end in batched(edges, 2)))
+    return pc.replace_with_mask(texts, is_cut, pa.array(rests, texts.type))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    text_starts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, translation: bytes = AS_WRITTEN) -> Words:
@@ -71,7 +72,8 @@ class Words:
         data = np.frombuffer(b" ".join([b"", *encoded, b" " * 8]).translate(translation), np.uint8)
         inside = data != SPACE
         starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T.copy()
-        return cls(data, starts, ends, np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in encoded)])))
+        text_starts = np.cumsum([1, *(len(text) + 1 for text in encoded)])
+        return cls(data, starts, ends, np.searchsorted(starts, text_starts), text_starts)
 
     @property
     def counts(self) -> np.ndarray:
@@ -83,9 +85,13 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def starts_in(self, text: int) -> np.ndarray:
+        """Where the words of one text begin, in bytes from its own beginning."""
+        return self.starts[self.bounds[text] : self.bounds[text + 1]] - self.text_starts[text]
+
     def beginnings(self, length: int) -> Words:
         """Every word cut to its first ``length`` bytes."""
-        return Words(self.data, self.starts, np.minimum(self.ends, self.starts + length), self.bounds)
+        return replace(self, ends=np.minimum(self.ends, self.starts + length))
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word."""

@@ -43,18 +43,18 @@ def test_a_graph_full_of_branches_and_cycles(spark, window, alphabet):
 
 
 def test_colliding_hashes_are_noticed_and_remove_nothing(spark, monkeypatch):
-    edges, seeds = substrings._edges, []
+    edges, seeds = substrings._edges, set()
 
-    def weak_at_first(stretches, window, seed):
-        seeds.append(seed)
-        found = edges(stretches, window, seed)
+    def weak_at_first(stretches, window, seed, *part):
+        seeds.add(seed)
+        found = edges(stretches, window, seed, *part)
         return found if seed else found.withColumns({"source": found.source % 3, "target": found.target % 3})
 
     monkeypatch.setattr(substrings, "_edges", weak_at_first)
     chance = random.Random(2)
     text = prose(chance, 100)
     assert_exact(spark, [text, edited(chance, text, 3)], 20)
-    assert seeds == [0, 1]
+    assert seeds == {0, 1}
 
 
 def test_the_layout_of_the_rest_is_kept(spark):
