@@ -66,18 +66,20 @@ class FactorisationMachine:
         A null text scores like an empty one, and null metadata is a value of its own. Repeated rows and rows
         without a ``doc_id`` are scored like any other, and other columns are ignored.
         """
+        parameters = self.parameters
 
         def predict(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-            return {"score": sigmoid(self.margins(document_features(batch))[0])}
+            return {"score": sigmoid(log_odds(parameters, document_features(batch))[0])}
 
         return scored(_inputs(docs, self.metadata), predict, "score double")
 
-    def margins(self, features: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        """The log-odds of each row, and its sum of value times factors. Every row must have an entry."""
-        terms = self.parameters.take(features.columns, axis=0) * features.values[:, None]
-        sums = np.add.reduceat(terms, np.searchsorted(features.rows, np.arange(features.height)), dtype=np.float64)
-        squares = features.row_sums(np.einsum("ij,ij->i", terms[:, 1:], terms[:, 1:]))
-        return sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares), sums[:, 1:]
+
+def log_odds(parameters: np.ndarray, features: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of each row, and its sum of value times factors. Every row must have an entry."""
+    terms = parameters.take(features.columns, axis=0) * features.values[:, None]
+    sums = np.add.reduceat(terms, np.searchsorted(features.rows, np.arange(features.height)), dtype=np.float64)
+    squares = features.row_sums(np.einsum("ij,ij->i", terms[:, 1:], terms[:, 1:]))
+    return sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares), sums[:, 1:]
 
 
 def fit_machine(sample: pa.Table, rank: int) -> FactorisationMachine:
@@ -91,7 +93,7 @@ def fit_machine(sample: pa.Table, rank: int) -> FactorisationMachine:
     for _ in range(min(math.ceil(MIN_STEPS / len(batches)), MAX_EPOCHS)):
         for batch in random.permutation(len(batches)):
             features = SparseRows.from_arrow(batches[batch])
-            margins, sums = model.margins(features)
+            margins, sums = log_odds(model.parameters, features)
             error = (sigmoid(margins) - batches[batch]["label"].to_numpy())[features.rows] * features.values
             used, place = np.unique(features.columns, return_inverse=True)
             errors = np.zeros((len(used), features.height))

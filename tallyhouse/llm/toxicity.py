@@ -8,7 +8,7 @@ severity. Weights are sparse and never negative, so harmless text around an insu
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -53,18 +53,15 @@ class SeverityModel:
         Texts are read whole. A null text scores like an empty one, which is as low as any. Repeated rows and
         rows without a ``doc_id`` are scored like any other, and other columns are ignored.
         """
+        parameters = astuple(self)
 
         def predict(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-            exceeds = self.exceedances(text_features(batch))
+            exceeds = _exceedances(text_features(batch), *parameters)
             grade = (exceeds >= 0.5).sum(axis=1, dtype=np.int32)
             return {"expected_severity": exceeds.sum(axis=1), "grade": grade, "toxic": grade > 0}
 
         return scored(_texts(docs), predict, "expected_severity double, grade int, toxic boolean")
 
-    def exceedances(self, features: SparseRows) -> np.ndarray:
-        """Per text, the chances of a grade above 0, above 1, and so on."""
-        return sigmoid(_restricted(features, self.columns).dot(self.weights)[:, None] - self.thresholds)
-
 
 def text_features(batch: pa.RecordBatch) -> SparseRows:
     """Words, and their stems so that inflections share a weight. Repeating one adds less and less, up to 2."""
@@ -88,7 +85,7 @@ def fit_ordinal(sample: pa.Table, penalty: float) -> SeverityModel:
         gain, spread = np.full(len(candidates), -penalty), np.zeros(len(candidates))
         for part in slices(sample, 1024):
             features = SparseRows.from_arrow(part)
-            exceeds = model.exceedances(features)
+            exceeds = _exceedances(features, *astuple(model))
             surprise = -_slopes(exceeds, part["label"].to_numpy()).sum(axis=0)
             known = _restricted(features, candidates)
             gain += np.bincount(known.columns, known.values * surprise[known.rows], len(gain))
@@ -121,6 +118,11 @@ def _descend(model: SeverityModel, columns: np.ndarray, sample: pa.Table, penalt
     return SeverityModel(columns[weights > 0], weights[weights > 0], np.cumsum(gaps))
 
 
+def _exceedances(features: SparseRows, columns: np.ndarray, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Per text, the chances of a grade above 0, above 1, and so on."""
+    return sigmoid(_restricted(features, columns).dot(weights)[:, None] - thresholds)
+
+
 def _slopes(exceeds: np.ndarray, grades: np.ndarray) -> np.ndarray:
     """How each text's loss changes with its score, through the threshold below its grade and the one above."""
     padded, texts = np.pad(exceeds, ((0, 0), (1, 1)), constant_values=(1, 0)), np.arange(len(grades))

@@ -1,5 +1,25 @@
+import io
+import pickle
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.sql.udf import _wrap_function
+
+
+class BareExecutor(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("tallyhouse"), f"A task needs {module}.{name} to be installed on the executors."
+        return super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def tasks_carry_their_code(monkeypatch):
+    def checked(context, task, *rest):
+        BareExecutor(io.BytesIO(cloudpickle.dumps(task))).load()
+        return _wrap_function(context, task, *rest)
+
+    monkeypatch.setattr("pyspark.sql.udf._wrap_function", checked)
 
 
 @pytest.fixture(autouse=True)

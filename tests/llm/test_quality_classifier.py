@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyhouse.llm.quality_classifier import FactorisationMachine
+from tallyhouse.llm.quality_classifier import FactorisationMachine, log_odds
 from tallyhouse.llm.training import SparseRows
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents
 
@@ -15,7 +15,7 @@ def test_the_sum_of_squares_identity_gives_all_pairs():
     random = np.random.default_rng(1)
     parameters, values = random.normal(size=(12, 4)), random.normal(size=12)
     pairs = sum(parameters[a, 1:] @ parameters[b, 1:] * values[a] * values[b] for a, b in combinations(range(12), 2))
-    margins, _ = FactorisationMachine(parameters).margins(SparseRows(1, np.zeros(12, int), np.arange(12), values))
+    margins, _ = log_odds(parameters, SparseRows(1, np.zeros(12, int), np.arange(12), values))
     assert margins == pytest.approx([parameters[:, 0] @ values + pairs])
 
 
