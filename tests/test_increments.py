@@ -2,18 +2,24 @@
 
 from datetime import date
 
+import duckdb
 import pytest
 
 from tallyhouse.definitions import definition
 from tallyhouse.plans import jobs
-from tallyhouse.plans.assets import KEYS
+from tallyhouse.plans.assets import KEYS, WAREHOUSE_ASSETS
 from tallyhouse.plans.increments import ORDER_TABLES, run_backfill, run_increment
 from tallyhouse.plans.run import FAILED, PASSED, SKIPPED, run_warehouse
-from tallyhouse.sources.export import Export
+from tallyhouse.sources.export import EXPORT_NAMES, Export
 from tests.comparison import ask, assert_same_rows
 from tests.exports import change, line, line_change, order, sound_tables, write_export
 from tests.failures import stopped_before
 
+FEEDS = [
+    ("orders", "order_changes", "ingest_orders_by_delivery"),
+    ("order_items", "order_item_changes", "ingest_line_changes"),
+]
+
 
 def assert_rebuilt_after_the_feeds(warehouse, export):
     for name in KEYS:
@@ -26,6 +32,40 @@ def assert_rebuilt_after_the_feeds(warehouse, export):
         assert_same_rows(warehouse.read(name), ask(export, rebuilt))
 
 
+class PlainWarehouse:
+    """The raw tables in DuckDB, from which every other table is rebuilt by its definition whenever it is asked for."""
+
+    def __init__(self, export):
+        self.sql = duckdb.connect(config={"threads": 2}).execute
+        self.sql("SET TimeZone = 'UTC'")
+        for table in (*EXPORT_NAMES.values(), "order_changes", "order_item_changes"):
+            self.sql(f"CREATE TABLE {table} AS FROM '{export}/{table}.parquet'")
+
+    def replay(self, name, cut_off="infinity"):
+        """Store as ``<name>_orders`` and ``<name>_order_items`` what the deliveries before ``cut_off`` lead to."""
+        for table, feed, job in FEEDS:
+            delivered = f"WITH {feed} AS (FROM main.{feed} WHERE extracted_at < '{cut_off}')"
+            merged = f"SELECT * EXCLUDE (last_change_id, last_run) FROM ({definition(job)})"
+            self.sql(f"CREATE TABLE {name}_{table} AS {delivered} {merged}")
+
+    def rows(self, asset):
+        layer, _, table = asset.name.partition(".")
+        found = self.sql(f"FROM {EXPORT_NAMES[table]}" if layer == "raw" else definition(f"{layer}_{table}"))
+        rows = (dict(zip((column[0] for column in found.description), row)) for row in found.fetchall())
+        return {row[asset.key]: row for row in rows}
+
+    def failed_checks(self, among=""):
+        return dict(self.sql(f"{among} SELECT asset, checks_failed FROM ({definition('asset_outcomes')})").fetchall())
+
+    def values(self, query):
+        return {value for (value,) in self.sql(query).fetchall()}
+
+
+def totals(rows):
+    amounts = ("total_amount", "total_price", "revenue", "gross_revenue")
+    return len(rows), sum(row.get(column) or 0 for row in rows.values() for column in amounts)
+
+
 @pytest.fixture
 def export(tmp_path):
     """Order 1 of May moves to June, order 2 of August loses its line, and order 3 of December has no total."""
@@ -85,3 +125,54 @@ def test_a_stopped_backfill_still_finds_the_order_that_it_moved_out_of_the_inter
     run_backfill(warehouse, newer, "2024-05-05", "2024-05-05")
     days = sorted(warehouse.read("mart.sales_daily").collect())
     assert days == [(date(2024, 6, 1), 1, 1, 10), (date(2024, 8, 1), 1, 2, 10)]
+
+
+def test_increments_report_the_differences_between_rebuilds(spark, medium_shop):
+    plain, expected = PlainWarehouse(medium_shop), []
+    for run, cut_off in enumerate(("2025-01-11", "2025-01-21", "infinity"), 1):
+        plain.replay(f"run{run}", cut_off)
+    for run in (1, 2, 3):
+        before = {asset.name: plain.rows(asset) for asset in WAREHOUSE_ASSETS}
+        for table, *_ in FEEDS:
+            plain.sql(f"CREATE OR REPLACE TABLE shop_{table} AS FROM run{run}_{table}")
+        failed = plain.failed_checks()
+        for asset in WAREHOUSE_ASSETS:
+            old, new = before[asset.name], plain.rows(asset)
+            updated = sum(old.get(key, row) != row for key, row in new.items())
+            counts = len(new.keys() - old), updated, len(old.keys() - new)
+            expected.append((run, asset.name, *counts, *totals(new), failed[asset.name]))
+    assert sorted(jobs.warehouse_run_incremental(spark, medium_shop).collect()) == sorted(expected)
+
+
+def test_backfills_equal_deleting_and_inserting_their_rows(spark, medium_shop):
+    plain, expected = PlainWarehouse(medium_shop), []
+    plain.replay("source")
+    stored = {asset.name: plain.rows(asset) for asset in WAREHOUSE_ASSETS}
+    periods = ("'2024-05-01' AND '2024-05-31'", "'2025-01-01' AND '2025-01-01'", "'2024-12-01' AND '2024-12-31'")
+    for run, period in enumerate(periods, 1):
+        inside = f"order_date::DATE BETWEEN {period}"
+        for table, wanted in (("orders", inside), ("order_items", "order_id IN (SELECT id FROM taken_orders)")):
+            either = f"(FROM shop_{table} UNION FROM source_{table})"
+            taken = f"FROM {either} WHERE id IN (SELECT id FROM {either} WHERE {wanted})"
+            plain.sql(f"CREATE OR REPLACE TABLE taken_{table} AS {taken}")
+            plain.sql(f"DELETE FROM shop_{table} WHERE id IN (SELECT id FROM taken_{table})")
+            plain.sql(f"INSERT INTO shop_{table} FROM source_{table} SEMI JOIN taken_{table} USING (id)")
+        parents = "FROM shop_orders WHERE id IN (SELECT order_id FROM taken_order_items)"
+        days = plain.values(f"SELECT order_date::DATE FROM (FROM taken_orders UNION {parents})")
+        narrow = plain.failed_checks(f"""
+            WITH shop_orders AS (FROM main.shop_orders WHERE {inside}),
+                 shop_order_items AS (FROM main.shop_order_items WHERE order_id IN (SELECT id FROM shop_orders))
+        """)
+        failed = plain.failed_checks() | {name: narrow[name] for name in (*ORDER_TABLES, "mart.sales_daily")}
+        status = {}
+        for asset in WAREHOUSE_ASSETS:
+            name, rows = asset.name, plain.rows(asset)
+            if name == "mart.sales_daily":
+                untouched = {day: row for day, row in stored[name].items() if day not in days}
+                rows = untouched | {day: rows[day] for day in days & rows.keys()}
+            if all(status.get(needed, PASSED) == PASSED for needed in asset.inputs + asset.after):
+                stored[name], status[name] = rows, FAILED if failed[name] else PASSED
+            else:
+                status[name], failed[name] = SKIPPED, 0
+            expected.append((run, name, status[name], *totals(stored[name]), failed[name]))
+    assert sorted(jobs.warehouse_run_backfill(spark, medium_shop).collect()) == sorted(expected)
