@@ -18,14 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import WORD, Store, keep, keyed, once, unkeyed, workspace
-from tallyhouse.operators.components import components
+from tallyhouse.operators.components import components, with_more_edges
 from tallyhouse.operators.keys import lookup_by
 
 LINE_WORD = r"[\p{L}\p{M}\p{N}]+"
 # Words vote with their length up to this weight, so that a changed day or counter moves a hash only a little.
 FULL_WEIGHT = 4
-# Edit distance costs the length times the distance allowed, so small distances are tried first.
-EDIT_BANDS = (8, 32, 128, 512, 2048, 8192)
+# The lowest bit of each byte, and of each half, of a 64-bit number.
+BYTES, HALVES = 0x0101010101010101, 0x0000000100000001
+WORDS_PER_ROW = 8
+# Edit distance costs the length times the distance allowed, so long lines are first compared in pieces this long.
+PIECE_CHARS = 1024
+# Beyond this length one exact comparison would take many minutes, and the distance is that of the pieces.
+EXACT_CHARS = 150_000
 
 
 @dataclass(frozen=True)
@@ -103,54 +108,64 @@ def _occurrences(rows: DataFrame) -> DataFrame:
     """Each line with words, by ``key`` and ``number``. ``digest`` and ``simhash`` together identify its wording."""
     lines = rows.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     split = lines.select("key", "number", _line_words(F.col("line")).alias("words"))
-    described = split.selectExpr("*", "xxhash64(words) AS digest", "length(concat_ws(' ', words)) AS length")
-    votes = described.selectExpr("*", "explode(array_distinct(words)) AS word").selectExpr(
-        "*", "xxhash64(word) AS bits", f"least(octet_length(word), {FULL_WEIGHT}) AS weight"
+    worded = split.withColumn("wording", F.concat_ws(" ", "words"))
+    described = worded.selectExpr("*", "xxhash64(wording) AS digest", "length(wording) AS length")
+    voters = described.withColumn("voters", F.array_distinct("words")).withColumn("left", F.size("voters"))
+    starts = f"explode(if(left > 0, sequence(0, left - 1, {WORDS_PER_ROW}), array())) AS start"
+    places = range(WORDS_PER_ROW)
+    votes = voters.selectExpr("*", starts).selectExpr(
+        "*",
+        *(f"xxhash64(get(voters, start + {place})) AS bits{place}" for place in places),
+        *(f"least(ifnull(octet_length(get(voters, start + {p})), 0), {FULL_WEIGHT}L) AS weight{p}" for p in places),
     )
-    # One sum counts the votes for two bits, in its two halves.
-    tallies = (F.expr(f"sum((shiftright(bits, {bit}) & {1 << 32 | 1}) * weight) AS tally{bit}") for bit in range(32))
-    counted = votes.groupBy("key", "number", "digest", "length").agg(F.sum("weight").alias("total"), *tallies)
-    majorities = " | ".join(
-        f"if((shiftright(tally{bit % 32}, {bit // 32 * 32}) & {2**32 - 1}) * 2 > total, shiftleft(1L, {bit}), 0)"
-        for bit in range(64)
-    )
-    return counted.selectExpr("key", "number", "digest", "length", f"{majorities} AS simhash")
+
+    def tally(bit: int) -> Column:
+        """Within a row, a number counts the votes for 8 bits in its bytes. Across rows, for 2 bits in its halves."""
+        in_row = " + ".join(f"(shiftright(bits{place}, {bit % 8}) & {BYTES}) * weight{place}" for place in places)
+        return F.expr(f"sum(shiftright({in_row}, {bit // 8 * 8}) & {255 * HALVES}) AS tally{bit}")
+
+    total = F.expr(f"sum({' + '.join(f'weight{place}' for place in places)}) AS total")
+    counted = votes.groupBy("key", "number", "digest", "length").agg(total, *map(tally, range(32)))
+    # Adding the bias carries into bit 30 of a half exactly if that half has a majority.
+    biased = counted.withColumn("bias", F.expr(f"({2**30 - 1} - shiftright(total, 1)) * {HALVES}"))
+    majorities = (f"shiftleft(shiftright(tally{bit} + bias, 30) & {HALVES}, {bit})" for bit in range(32))
+    return biased.selectExpr("key", "number", "digest", "length", f"{' | '.join(majorities)} AS simhash")
 
 
 def _groups(lines: DataFrame, rows: DataFrame, match: LineMatch, store: Store) -> DataFrame:
     """The earliest line of its group as ``root``, for each ``node`` that has an earlier one."""
     members = store(_bucket_members(lines, match, store))
     wordings = store(_wordings(members.select("line.node"), rows))
-    usual = lookup_by(members, ["mask", "bits"], F.max("line").alias("b"))
-    led = store(members.withColumnRenamed("line", "a").join(usual, ["mask", "bits"]).where("a.node <> b.node"))
+    usual = lookup_by(members, ["mask", "bucket"], F.max("line").alias("b"))
+    led = store(members.withColumnRenamed("line", "a").join(usual, ["mask", "bucket"]).where("a.node <> b.node"))
     roots = components(_verified(led.where(match.plausible()), wordings, match))
 
     for side in ("a", "b"):
         named = roots.toDF(f"{side}_node", f"{side}_root")
         led = led.join(named, F.col(f"{side}.node") == F.col(f"{side}_node"), "left")
     families = led.withColumn("family", F.coalesce("a_root", "a.node"))
-    placed = store(families.selectExpr("mask", "bits", "a", "family", "family = coalesce(b_root, b.node) AS led"))
-    others = placed.toDF("mask", "bits", "b", "other_family", "other_led")
+    placed = store(families.selectExpr("mask", "bucket", "a", "family", "family = coalesce(b_root, b.node) AS led"))
+    others = placed.toDF("mask", "bucket", "b", "other_family", "other_led")
     # Two lines may share many buckets. Only the first of them reports the pair.
     shared = (F.when(F.expr(f"(a.simhash ^ b.simhash) & {mask}L") == 0, mask) for mask in match.masks)
     apart = (
         placed.where("NOT led")
-        .join(others, ["mask", "bits"])
+        .join(others, ["mask", "bucket"])
         .where(match.plausible() & F.expr("other_led OR family < other_family"))
         .where(F.coalesce(*shared) == F.col("mask"))
     )
     late_links = store(_verified(apart, wordings, match))
-    return roots if late_links.isEmpty() else components(roots.toDF("node", "parent").unionByName(late_links))
+    return roots if late_links.isEmpty() else with_more_edges(roots, late_links)
 
 
 def _bucket_members(lines: DataFrame, match: LineMatch, store: Store) -> DataFrame:
-    """Each ``line`` once for every bucket (``mask``, ``bits``) that it shares. Until then only hashes travel."""
+    """Each ``line`` once for every ``bucket`` that it shares, with its ``mask``. Until then only hashes travel."""
     entries = lines.select("simhash", F.explode(F.lit(match.masks)).alias("mask"))
-    bits = F.expr("simhash & mask")
-    shared = store(entries.groupBy("mask", bits.alias("bits")).count().where("count > 1").select("mask", "bits"))
-    crowded = entries.join(shared.toDF("its_mask", "bits"), F.expr("mask = its_mask") & (bits == F.col("bits")))
+    bucket = F.xxhash64("mask", F.expr("simhash & mask"))
+    shared = store(entries.groupBy(bucket.alias("bucket")).count().where("count > 1").select("bucket"))
+    crowded = entries.join(shared.hint("shuffle_hash"), bucket == F.col("bucket")).distinct()
     described = lines.select("simhash", F.struct("copies", "node", "simhash", "length").alias("line"))
-    return crowded.select("mask", "bits", "simhash").distinct().join(described, "simhash").drop("simhash")
+    return crowded.join(described, "simhash").drop("simhash")
 
 
 def _wordings(nodes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -173,10 +188,33 @@ def _verified(pairs: DataFrame, wordings: DataFrame, match: LineMatch) -> DataFr
         match.edits_allowed().alias("allowed"),
     )
     worded = edges.distinct().join(wordings, "node").join(wordings.toDF("parent", "other"), "parent")
-    # If one line continues the other, the distance is the difference in length, which is known to be allowed.
-    tests = [
-        "startswith(wording, other) OR startswith(other, wording)",
-        *(f"{band * 2} < allowed AND levenshtein(wording, other, {band}) >= 0" for band in EDIT_BANDS),
-        "levenshtein(wording, other, allowed) >= 0",
-    ]
-    return worded.where(" OR ".join(tests)).select("node", "parent")
+    return worded.where(_within(F.col("wording"), F.col("other"), F.col("allowed"))).select("node", "parent")
+
+
+def _within(one: Column, other: Column, allowed: Column) -> Column:
+    """Whether two lines, whose lengths differ by no more than ``allowed``, are within that edit distance.
+
+    Three ways of editing that are quick to find settle most pairs: cutting off the end, exchanging the words that
+    differ, and editing piece by piece. The rest get the exact test, up to ``EXACT_CHARS``.
+    """
+    pieces = F.floor(F.length(one) / PIECE_CHARS).cast("int")
+
+    def exchange(word: Column, other_word: Column) -> Column:
+        return F.when(word == other_word, 0).otherwise(F.greatest(F.length(word), F.length(other_word)) + 1)
+
+    def cut(line: Column) -> Column:
+        return F.regexp_extract_all(line, F.format_string(".{1,%d}", F.ceil(F.length(line) / pieces)), 0)
+
+    def edit(piece: Column, other_piece: Column) -> Column:
+        return F.levenshtein(F.coalesce(piece, F.lit("")), F.coalesce(other_piece, F.lit("")))
+
+    def suffices(edits: Column) -> Column:
+        return F.aggregate(edits, F.lit(0), lambda total, more: total + more) <= allowed
+
+    return (
+        F.when(one.startswith(other) | other.startswith(one), True)
+        .when(suffices(F.zip_with(F.split(one, " "), F.split(other, " "), exchange)), True)
+        .when(F.when(pieces > 3, suffices(F.zip_with(cut(one), cut(other), edit))), True)
+        .when(F.length(one) > EXACT_CHARS, False)
+        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
+    )

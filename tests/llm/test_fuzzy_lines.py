@@ -34,7 +34,8 @@ def brute_force(texts, match):
         return meet and 100 * edit_distance(a, b) <= (100 - match.percent) * max(len(a), len(b))
 
     root = smallest_connected(lines, (pair for pair in combinations(wordings, 2) if linked(*pair)))
-    return ["\n".join(line for at, line in lines.items() if at[0] == doc and root[at] == at) for doc in range(len(texts))]
+    kept = {at: line for at, line in lines.items() if root[at] == at}
+    return ["\n".join(line for at, line in kept.items() if at[0] == doc) for doc in range(len(texts))]
 
 
 def cleaned(spark, texts, *match):
@@ -60,6 +61,13 @@ def test_a_notice_with_changing_details_stays_once(spark):
     assert cleaned(spark, texts) == [texts[0], *(text.rpartition("\n")[0] for text in texts[1:])]
 
 
+def test_long_lines_are_compared_whole(spark):
+    chance = random.Random(2)
+    line = prose(chance, 3000)
+    shuffled = " ".join(chance.sample(line.split(), 3000))
+    assert cleaned(spark, [line, f"ka {line} lo", shuffled]) == [line, "", shuffled]
+
+
 def test_hashes_within_the_radius_always_share_a_bucket():
     masks = LineMatch().masks
     for bits in combinations(range(64), 3):
