@@ -7,8 +7,9 @@ enough collisions are compared in full. The collisions are counted without listi
 * Prefix. A pair that collides ``t`` times must collide outside the ``t - 1`` longest lists of either set. Those
   lists, which hold the boilerplate, are never merged; they are only looked up for pairs met elsewhere.
 * Skip. Members are first compared with the most typical member of their lists, which connects a family of copies
-  in linear time. What is left of the lists is then merged in tiles, skipping every run of members that are
-  already connected. No partner is capped, so the components are those of all links.
+  in linear time. What is left of the lists is then merged in tiles, skipping the members that are already
+  connected. A tile has the full sets at hand and returns only the links that join two components, so no pair is
+  ever shuffled. It caps nothing, so the components are those of all links.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import Store, keep, keyed, unkeyed, workspace
-from tallyhouse.llm.wordhash import LOWER_CASE, Words, distinct, scramble, window_hashes
+from tallyhouse.llm.wordhash import LOWER_CASE, Words, distinct, ranges, scramble, window_hashes
 from tallyhouse.operators.components import components, with_more_edges
 from tallyhouse.operators.keys import lookup_by
 from tallyhouse.operators.ordering import top_per_group
@@ -34,6 +35,8 @@ COORDINATE_BITS = 8
 SHINGLES_PER_STEP = 512
 # How many typical members a set is compared with before the lists are merged. The result does not depend on it.
 FIRST_PARTNERS = 2
+# A block of long documents is closed at about this many shingles.
+BLOCK_SHINGLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class MinHash:
     percent: int = 75
     coordinates: int = 128
     miss_rate: float = 1e-7
-    block_rows: int = 1024
+    block_rows: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.coordinates <= 1 << COORDINATE_BITS or self.min_collisions < 1:
@@ -117,9 +120,9 @@ def _classes(rows: DataFrame, minhash: MinHash) -> DataFrame:
         sets = store(_sets(rows.join(prefixes.select(F.col("node").alias("key")), "key", "left_semi"), minhash))
 
         roots = components(_confirmed(_pairs_with_typical_members(prefixes, minhash), sets, minhash))
-        late_links = store(_confirmed(_unconnected_pairs(prefixes, roots, sets, minhash, store), sets, minhash))
-        if not late_links.isEmpty():
-            roots = with_more_edges(roots, late_links)
+        postings = _hopeful_postings(prefixes, roots, sets, minhash, store)
+        if not postings.isEmpty():
+            roots = with_more_edges(roots, _merged_lists(postings, prefixes.join(sets, "node"), minhash))
         rooted = members.join(roots, "node", "left")
         return keep(rooted.select("key", "n_shingles", F.coalesce("root", "node", "key").alias("root")))
 
@@ -177,77 +180,86 @@ def _pairs_with_typical_members(prefixes: DataFrame, minhash: MinHash) -> DataFr
     collisions = F.expr("size(filter(zip_with(signature, other_signature, (a, b) -> a = b), same -> same))")
     counted = _with_both(pairs, prefixes, "signature").select("node", "other", collisions.alias("collisions"))
     matches = counted.where(F.col("collisions") >= minhash.min_collisions)
-    return top_per_group(matches, ["node"], [F.desc("collisions"), "other"], FIRST_PARTNERS).select("node", "other")
+    return top_per_group(matches, ["node"], [F.desc("collisions"), "other"], FIRST_PARTNERS)
 
 
-def _unconnected_pairs(
+def _hopeful_postings(
     prefixes: DataFrame, roots: DataFrame, sets: DataFrame, minhash: MinHash, store: Store
 ) -> DataFrame:
-    """Every pair above the match threshold that might still join two components."""
+    """The postings that might still join two components.
+
+    Pages filled into one template resemble each other without being linked. What no other set has can be part of
+    no overlap, and that takes them off their lists before any pair is formed.
+    """
     placed = prefixes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     postings = store(_in_mixed_lists(placed.select("node", "root", "n_shingles", F.explode("prefix").alias("list"))))
-    # Pages filled into one template resemble each other without being linked. What no other set has can be part
-    # of no overlap, and that takes them off their lists before any pair is formed.
-    bounded = postings.join(_common_shingles(sets.join(postings, "node", "left_semi")), "node")
-    hopeful = bounded.where(minhash.reaches(F.col("n_common"), F.col("n_shingles") + F.col("smallest")))
-    remaining = store(_in_mixed_lists(hopeful.drop("smallest")))
-    if remaining.isEmpty():
-        return remaining.select("node", F.col("root").alias("other")).limit(0)
+    bounded = postings.join(_common_shingles(sets.join(postings.select("node").distinct(), "node")), "node")
+    return store(bounded.where(minhash.reaches(F.col("n_common"), F.col("n_shingles") + F.col("smallest"))))
+
+
+def _merged_lists(postings: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Enough confirmed links, as ``node`` and ``parent``, to join all components that any link joins."""
 
     def merge(tile: pa.Table) -> pa.Table:
         return _merge(tile, minhash, threshold)
 
     threshold = minhash.min_collisions
     in_prefix = F.transform("signature", lambda entry: F.array_contains("prefix", entry))
-    entries = remaining.join(prefixes.select("node", "signature", in_prefix.alias("in_prefix")), "node")
-    tiles = _tiles(entries, remaining, minhash.block_rows)
-    return tiles.groupBy("list", "low", "high").applyInArrow(merge, "node long, other long")
+    contents = sets.select("node", "signature", in_prefix.alias("in_prefix"), "shingles")
+    tiles = _tiles(postings, minhash.block_rows).join(contents, "node").selectExpr("*", "explode(partners) AS partner")
+    named = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    by_tile = named.drop("partners").repartition("list", "low", "high").groupBy("list", "low", "high")
+    return by_tile.applyInArrow(merge, "node long, parent long")
 
 
-def _tiles(entries: DataFrame, postings: DataFrame, block_rows: int) -> DataFrame:
-    """Cut each list into blocks, and send an entry to every pair of blocks (``low``, ``high``) that it is part of.
+def _tiles(postings: DataFrame, block_rows: int) -> DataFrame:
+    """Cut the lists into blocks. Each posting gets its ``block`` and the ``partners`` that this has to meet.
 
-    The largest component of a list has the last blocks to itself, and those are never paired with each other.
+    The largest component of a list has the last blocks to itself, and those never meet each other. Of lists with
+    the same members, only the first is needed.
     """
-    sizes = postings.groupBy("list", "root").count()
-    lists = lookup_by(
-        sizes,
-        ["list"],
-        F.max(F.struct("count", "root"))["root"].alias("largest"),
-        F.ceil(F.max("count") / block_rows).alias("last_blocks"),
-        F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("first_blocks"),
+    load = F.sum(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_rows)))
+    parts = postings.groupBy("list", "root").agg(load.alias("load"), F.bit_xor(F.xxhash64("node")).alias("who"))
+    lists = parts.groupBy("list").agg(
+        F.max(F.struct("load", "root"))["root"].alias("largest"),
+        F.ceil(F.max("load") / BLOCK_SHINGLES).alias("last_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES).alias("first_blocks"),
+        F.bit_xor("who").alias("who"),
     )
+    needed = top_per_group(lists.where("first_blocks > 0"), ["who"], ["list"], 1)
     block = "if(root = largest, first_blocks + pmod(xxhash64(node), last_blocks), pmod(xxhash64(node), first_blocks))"
     partners = "sequence(0, first_blocks + if(root = largest, 0, last_blocks) - 1)"
-    paired = entries.join(lists, "list").selectExpr(
-        *entries.columns, f"{block} AS block", f"explode({partners}) AS partner"
-    )
-    return paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    return postings.join(needed, "list").selectExpr(*postings.columns, f"{block} AS block", f"{partners} AS partners")
 
 
 def _merge(tile: pa.Table, minhash: MinHash, threshold: int) -> pa.Table:
-    """Count the collisions between the two blocks of a tile, and return the pairs that reach the ``threshold``.
+    """Count the collisions between the two blocks of a tile, and confirm the pairs that reach the ``threshold``.
 
-    A pair meets in every list that both have in their prefix, and only the first of these reports it.
+    A pair meets in every list that both have in their prefix, and only the first of these looks at its sets.
     """
     node, root, block, size, common = (
-        tile[name].to_numpy() for name in ("node", "root", "block", "n_shingles", "n_common")
+        tile[name].to_numpy().copy() for name in ("node", "root", "block", "n_shingles", "n_common")
     )
     signature, in_prefix = (np.stack(tile[name].to_numpy()) for name in ("signature", "in_prefix"))
     this_list, low, high = (tile[name][0].as_py() for name in ("list", "low", "high"))
-    across = np.flatnonzero(block == high)
-    across = across[np.argsort(root[across])]
-    run_starts, run_ends = (np.searchsorted(root[across], root, side) for side in ("left", "right"))
-    pairs = [np.empty((2, 0), np.int64)]
+    shingles = tile["shingles"].combine_chunks().flatten().dictionary_encode().indices.to_numpy()
+    starts, held = np.cumsum(size) - size, np.full(len(shingles), -1)
+    across, links = np.flatnonzero(block == high), []
     for row in np.flatnonzero(block == low):
-        # Skip the run of the row's own component, and within one block the runs that have already met it.
-        others = np.concatenate([across[: run_starts[row] if low < high else 0], across[run_ends[row] :]])
+        others = across[(root[across] != root[row]) & ((low < high) | (across > row))]
         others = others[minhash.reaches(np.minimum(common[row], common[others]), size[row] + size[others])]
         collides = signature[others] == signature[row]
-        first_met = signature[row][(collides & in_prefix[others] & in_prefix[row]).argmax(axis=1)]
-        others = others[(collides.sum(axis=1) >= threshold) & (first_met == this_list)]
-        pairs.append(np.stack([np.full(len(others), node[row]), node[others]]))
-    return pa.table(list(np.concatenate(pairs, axis=1)), ["node", "other"])
+        met_before = (collides & in_prefix[others] & in_prefix[row] & (signature[row] < this_list)).any(axis=1)
+        others = others[(collides.sum(axis=1) >= threshold) & ~met_before]
+        if len(others):
+            held[shingles[starts[row] : starts[row] + size[row]]] = row
+            shared = held[shingles[ranges(starts[others], size[others])]] == row
+            overlaps = np.add.reduceat(shared, np.cumsum(size[others]) - size[others], dtype=np.int64)
+            for other in others[minhash.reaches(overlaps, size[row] + size[others])]:
+                if root[other] != root[row]:
+                    links.append((node[row], node[other]))
+                    root[root == root[other]] = root[row]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "parent"])
 
 
 def _in_mixed_lists(postings: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -34,14 +35,16 @@ def families():
 
 @pytest.fixture
 def compared(monkeypatch):
-    """How many pairs each step compares in full."""
-    counts, confirm = [], near_duplicates._confirmed
+    """How many pairs each step hands on."""
+    counts = []
 
-    def counting(pairs, *rest):
+    def counting(step, *arguments):
+        pairs = step(*arguments)
         counts.append(pairs.count())
-        return confirm(pairs, *rest)
+        return pairs
 
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    for name in ("_pairs_with_typical_members", "_merged_lists"):
+        monkeypatch.setattr(near_duplicates, name, partial(counting, getattr(near_duplicates, name)))
     return counts
 
 
@@ -65,6 +68,15 @@ def test_a_large_family_of_near_copies_costs_linear_work(spark, compared):
     assert sum(compared) <= 3 * len(texts)
 
 
+def test_so_does_a_tree_of_copies_of_copies(spark, compared):
+    chance = random.Random(4)
+    texts = [prose(chance, 150)]
+    for _ in range(2000):
+        texts.append(edited(chance, chance.choice(texts), 2))
+    assert near_duplicate_classes(documents(spark, texts)).where("kept").count() == 1
+    assert sum(compared) <= 3 * len(texts)
+
+
 def test_pages_of_one_template_are_kept_apart_in_linear_work(spark, compared):
     chance = random.Random(3)
     template = prose(chance, 170)
