@@ -62,6 +62,11 @@ def unkeyed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*original, *(value.alias(name) for name, value in results.items()))
 
 
+def joined(rows: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+    """Keyed ``rows`` with narrow ``results`` per key. A hash join has one plan at every size, and sorts no text."""
+    return rows.join(results.hint("shuffle_hash"), "key", how)
+
+
 def keep(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder until the application ends."""
     with _freeing_shuffles(rows.sparkSession):

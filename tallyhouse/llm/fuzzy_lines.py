@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import WORD, Store, keep, keyed, once, unkeyed, workspace
+from tallyhouse.llm.corpus import WORD, Store, joined, keep, keyed, once, unkeyed, workspace
 from tallyhouse.operators.components import components, with_more_edges
 from tallyhouse.operators.keys import lookup_by
 
@@ -97,7 +97,7 @@ def _cleaned(docs: DataFrame, match: LineMatch) -> DataFrame:
         return F.concat_ws("\n", F.transform(numbers, lambda number: all_lines[number]))
 
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(once(F.split("text", "\n"), rest))
-    return rows.join(removed, "key", "left").withColumn("text", text)
+    return joined(rows, removed, "left").withColumn("text", text)
 
 
 def _line_words(line: Column) -> Column:
@@ -175,7 +175,7 @@ def _wordings(nodes: DataFrame, rows: DataFrame) -> DataFrame:
         wording = F.concat_ws(" ", _line_words(all_lines[number]))
         return F.struct(F.struct("key", number.alias("number")).alias("node"), wording.alias("wording"))
 
-    wanted = rows.join(nodes.groupBy("node.key").agg(F.collect_set("node.number").alias("numbers")), "key")
+    wanted = joined(rows, nodes.groupBy("node.key").agg(F.collect_set("node.number").alias("numbers")))
     found = once(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: read(lines, number)))
     return wanted.select(F.inline(found))
 

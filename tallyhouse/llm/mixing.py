@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import Store, keep, keyed, unkeyed, words, workspace
+from tallyhouse.llm.corpus import Store, joined, keep, keyed, unkeyed, words, workspace
 from tallyhouse.operators.ordering import SlicedWindows, with_position
 
 MAX_NEWTON_STEPS = 60
@@ -83,7 +83,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row of ``docs`` as many times as ``plan_mix`` says, with all its columns."""
     rows = keyed(docs)
-    chosen = rows.join(_plan(rows, mix).where("copies > 0"), "key")
+    chosen = joined(rows, _plan(rows, mix).where("copies > 0"))
     return unkeyed(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 

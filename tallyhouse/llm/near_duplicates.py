@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import Store, keep, keyed, unkeyed, workspace
+from tallyhouse.llm.corpus import Store, joined, keep, keyed, unkeyed, workspace
 from tallyhouse.llm.wordhash import LOWER_CASE, Words, distinct, ranges, scramble, window_hashes
 from tallyhouse.operators.components import components, with_more_edges
 from tallyhouse.operators.keys import lookup_by
@@ -106,7 +106,7 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, with all their columns."""
     rows = keyed(docs)
-    return unkeyed(rows.join(_classes(rows, minhash).where("key <> root"), "key", "left_anti"))
+    return unkeyed(joined(rows, _classes(rows, minhash).where("key <> root"), "left_anti"))
 
 
 def _classes(rows: DataFrame, minhash: MinHash) -> DataFrame:
@@ -117,7 +117,7 @@ def _classes(rows: DataFrame, minhash: MinHash) -> DataFrame:
         members = store(sketches.join(firsts, "digest", "left").select("key", "n_shingles", "node"))
         signed = sketches.select(F.col("key").alias("node"), "n_shingles", "signature")
         prefixes = store(_prefixes(signed.join(members.where("key = node"), "node", "left_semi"), minhash, store))
-        sets = store(_sets(rows.join(prefixes.select(F.col("node").alias("key")), "key", "left_semi"), minhash))
+        sets = store(_sets(joined(rows, prefixes.select(F.col("node").alias("key")), "left_semi"), minhash))
 
         roots = components(_confirmed(_pairs_with_typical_members(prefixes, minhash), sets, minhash))
         postings = _hopeful_postings(prefixes, roots, sets, minhash, store)

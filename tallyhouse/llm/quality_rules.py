@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import WORD, keep, keyed, once, unkeyed, words
+from tallyhouse.llm.corpus import WORD, joined, keep, keyed, once, unkeyed, words
 
 KEEP, ABSTAIN, REJECT = 1, 0, -1
 MAX_RULES = 12
@@ -148,7 +148,7 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: fl
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
     rows = keyed(docs)
-    return unkeyed(rows.join(_verdicts(rows, rules, threshold).where("NOT kept"), "key", "left_anti"))
+    return unkeyed(joined(rows, _verdicts(rows, rules, threshold).where("NOT kept"), "left_anti"))
 
 
 def _verdicts(rows: DataFrame, rules: Sequence[Rule], threshold: float) -> DataFrame:
