@@ -27,6 +27,10 @@ FULL_WEIGHT = 4
 # The lowest bit of each byte, and of each half, of a 64-bit number.
 BYTES, HALVES = 0x0101010101010101, 0x0000000100000001
 WORDS_PER_ROW = 8
+# A task holds this many bucket entries in a hash table of some 128 MB. With more it sorts them, which can spill.
+HASHED_ENTRIES = 2_000_000
+# How many words ahead in one line the next word of the other is looked for.
+LOOK_AHEAD = 4
 # Edit distance costs the length times the distance allowed, so long lines are first compared in pieces this long.
 PIECE_CHARS = 1024
 # Beyond this length one exact comparison would take many minutes, and the distance is that of the pieces.
@@ -86,10 +90,12 @@ def _cleaned(docs: DataFrame, match: LineMatch) -> DataFrame:
     rows = keyed(docs)
     with workspace() as store:
         occurrences = store(_occurrences(rows))
+        buckets = store(_shared_buckets(occurrences, match, store))
+        suspects = store(occurrences.join(buckets.hint("shuffle_hash"), "simhash", "left_semi"))
         first_and_copies = F.min(F.struct("key", "number")).alias("node"), F.count("*").alias("copies")
-        lines = store(occurrences.groupBy("digest", "simhash", "length").agg(*first_and_copies))
-        grouped = lines.join(_groups(lines, rows, match, store), "node", "left").where("copies > 1 OR root IS NOT NULL")
-        later = occurrences.join(grouped, ["digest", "simhash"]).where("struct(key, number) <> coalesce(root, node)")
+        lines = store(suspects.groupBy("digest", "simhash", "length").agg(*first_and_copies))
+        grouped = lines.join(_groups(lines, buckets, rows, match, store), "node", "left")
+        later = suspects.join(grouped, ["digest", "simhash"]).where("struct(key, number) <> coalesce(root, node)")
         removed = keep(later.groupBy("key").agg(F.sort_array(F.collect_list("number")).alias("removed")))
 
     def rest(all_lines: Column) -> Column:
@@ -132,9 +138,29 @@ def _occurrences(rows: DataFrame) -> DataFrame:
     return biased.selectExpr("key", "number", "digest", "length", f"{' | '.join(majorities)} AS simhash")
 
 
-def _groups(lines: DataFrame, rows: DataFrame, match: LineMatch, store: Store) -> DataFrame:
+def _shared_buckets(occurrences: DataFrame, match: LineMatch, store: Store) -> DataFrame:
+    """Each ``simhash`` with every ``bucket`` in which it meets a close one, and the ``mask`` of that bucket.
+
+    Only hashes travel, and the search of a bucket ends at the first close one. Different lines with one hash share
+    all their buckets, so the first is enough for them. A hash that only copies of one line have gets a null bucket.
+    """
+    uses = F.count("*").alias("uses"), (F.min("digest") < F.max("digest")).alias("ambiguous")
+    hashes = store(occurrences.groupBy("simhash").agg(*uses))
+    entries = hashes.select("simhash", F.explode(F.lit(match.masks)).alias("mask"))
+    per_task = hashes.count() * len(match.masks) / int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # No column is renamed, so that both sides of the join read one shuffle.
+    others = entries.alias("b").hint("merge" if per_task > HASHED_ENTRIES else "shuffle_hash")
+    bucket, other_bucket = (F.expr(f"xxhash64({side}.mask, {side}.simhash & {side}.mask)") for side in "ab")
+    close = F.expr(f"a.simhash <> b.simhash AND bit_count(a.simhash ^ b.simhash) <= {match.max_bits}")
+    met = entries.alias("a").join(others, (bucket == other_bucket) & close, "left_semi")
+    repeated = hashes.where("uses > 1").select("simhash", F.when(F.col("ambiguous"), match.masks[0]).alias("mask"))
+    return met.union(repeated).alias("a").withColumn("bucket", F.when(F.col("mask").isNotNull(), bucket))
+
+
+def _groups(lines: DataFrame, buckets: DataFrame, rows: DataFrame, match: LineMatch, store: Store) -> DataFrame:
     """The earliest line of its group as ``root``, for each ``node`` that has an earlier one."""
-    members = store(_bucket_members(lines, match, store))
+    line = F.struct("copies", "node", "simhash", "length").alias("line")
+    members = store(lines.join(buckets.dropna(), "simhash").select("mask", "bucket", line))
     wordings = store(_wordings(members.select("line.node"), rows))
     usual = lookup_by(members, ["mask", "bucket"], F.max("line").alias("b"))
     led = store(members.withColumnRenamed("line", "a").join(usual, ["mask", "bucket"]).where("a.node <> b.node"))
@@ -158,16 +184,6 @@ def _groups(lines: DataFrame, rows: DataFrame, match: LineMatch, store: Store) -
     return roots if late_links.isEmpty() else with_more_edges(roots, late_links)
 
 
-def _bucket_members(lines: DataFrame, match: LineMatch, store: Store) -> DataFrame:
-    """Each ``line`` once for every ``bucket`` that it shares, with its ``mask``. Until then only hashes travel."""
-    entries = lines.select("simhash", F.explode(F.lit(match.masks)).alias("mask"))
-    bucket = F.xxhash64("mask", F.expr("simhash & mask"))
-    shared = store(entries.groupBy(bucket.alias("bucket")).count().where("count > 1").select("bucket"))
-    crowded = entries.join(shared.hint("shuffle_hash"), bucket == F.col("bucket")).distinct()
-    described = lines.select("simhash", F.struct("copies", "node", "simhash", "length").alias("line"))
-    return crowded.join(described, "simhash").drop("simhash")
-
-
 def _wordings(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """The normalised ``wording`` of each ``node``, read from its document."""
 
@@ -194,8 +210,9 @@ def _verified(pairs: DataFrame, wordings: DataFrame, match: LineMatch) -> DataFr
 def _within(one: Column, other: Column, allowed: Column) -> Column:
     """Whether two lines, whose lengths differ by no more than ``allowed``, are within that edit distance.
 
-    Three ways of editing that are quick to find settle most pairs: cutting off the end, exchanging the words that
-    differ, and editing piece by piece. The rest get the exact test, up to ``EXACT_CHARS``.
+    Four ways of editing that are quick to find settle most pairs: cutting off the end, exchanging the words that
+    differ, inserting and deleting words, and editing piece by piece. The rest get the exact test, up to
+    ``EXACT_CHARS``.
     """
     pieces = F.floor(F.length(one) / PIECE_CHARS).cast("int")
 
@@ -214,7 +231,29 @@ def _within(one: Column, other: Column, allowed: Column) -> Column:
     return (
         F.when(one.startswith(other) | other.startswith(one), True)
         .when(suffices(F.zip_with(F.split(one, " "), F.split(other, " "), exchange)), True)
+        .when((_word_edits(one, other) <= allowed) | (_word_edits(other, one) <= allowed), True)
         .when(F.when(pieces > 3, suffices(F.zip_with(cut(one), cut(other), edit))), True)
         .when(F.length(one) > EXACT_CHARS, False)
         .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
     )
+
+
+def _word_edits(one: Column, other: Column) -> Column:
+    """An upper bound of the edit distance, in linear time.
+
+    Both lines are walked together. The words that they have in step are kept, and all others deleted or inserted.
+    """
+
+    def walk(other_words: Column) -> Column:
+        def step(state: Column, word: Column) -> Column:
+            def match_at(ahead: int) -> Column:
+                passed, kept = state["passed"] + (ahead + 1), state["kept"] + F.length(word) + 1
+                found = F.get(other_words, state["passed"] + ahead) == word
+                return F.when(found, F.struct(passed.alias("passed"), kept.alias("kept")))
+
+            return F.coalesce(*map(match_at, range(LOOK_AHEAD)), state)
+
+        return F.aggregate(F.split(one, " "), F.expr("struct(0 AS passed, 0 AS kept)"), step)["kept"]
+
+    # Every word counts with the space after it, the last one too.
+    return F.length(one) + F.length(other) + 2 - 2 * once(F.split(other, " "), walk)

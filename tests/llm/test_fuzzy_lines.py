@@ -5,8 +5,9 @@ from itertools import combinations
 import duckdb
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.fuzzy_lines import LineMatch, drop_repeated_lines, remove_repeated_lines
+from tallyhouse.llm.fuzzy_lines import LineMatch, _within, drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpora import ODD_ROWS, documents, edited, odd_documents, prose, smallest_connected
 
 pytestmark = pytest.mark.usefixtures("no_python_tasks")
@@ -68,6 +69,21 @@ def test_long_lines_are_compared_whole(spark):
     assert cleaned(spark, [line, f"ka {line} lo", shuffled]) == [line, "", shuffled]
 
 
+def test_quick_ways_of_editing_never_understate_the_distance(spark):
+    chance = random.Random(3)
+    lines = [prose(chance, chance.randint(3, 40)) for _ in range(300)]
+    shortened = [" ".join(word for word in line.split() if chance.random() < 0.9) or line for line in lines]
+    pairs = [*zip(lines, shortened), *zip(shortened, lines), *((line, edited(chance, line, 2)) for line in lines)]
+    cases = [
+        (a, b, allowed, slack == 0)
+        for a, b in pairs
+        for slack in (-1, 0)
+        if (allowed := edit_distance(a, b) + slack) >= abs(len(a) - len(b))
+    ]
+    judged = spark.createDataFrame(cases, "a string, b string, allowed int, within boolean")
+    assert judged.where(_within(F.col("a"), F.col("b"), F.col("allowed")) != F.col("within")).collect() == []
+
+
 def test_hashes_within_the_radius_always_share_a_bucket():
     masks = LineMatch().masks
     for bits in combinations(range(64), 3):
