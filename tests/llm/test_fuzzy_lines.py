@@ -56,7 +56,9 @@ def test_groups_are_those_of_all_pairs(spark, as_if_large, match):
     assert cleaned(spark, texts, match) == brute_force(texts, match)
 
 
-def test_a_notice_with_changing_details_stays_once(spark):
+@pytest.mark.parametrize("hashed_entries", [0, 1000], ids=["sorted buckets", "hashed buckets"])
+def test_a_notice_with_changing_details_stays_once(spark, monkeypatch, hashed_entries):
+    monkeypatch.setattr("tallyhouse.llm.fuzzy_lines.HASHED_ENTRIES", hashed_entries)
     notice = "This page was last changed on day {} and its text may be shared under the terms that are named below"
     texts = [f"Story {chr(97 + day) * 9}\n\n{notice.format(day)}" for day in range(1, 20)]
     assert cleaned(spark, texts) == [texts[0], *(text.rpartition("\n")[0] for text in texts[1:])]
