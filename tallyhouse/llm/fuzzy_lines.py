@@ -2,8 +2,9 @@
 
 A line is reduced to its lower-case words and gets a 64-bit SimHash of them. The bits are cut into blocks. By the
 pigeonhole principle, hashes that differ in at most r bits agree in all but r blocks, so lines are joined on every
-choice of that many blocks (Manku et al., 2007). The pairs that meet are verified by edit distance, and of each
-connected group only the first occurrence stays.
+choice of that many blocks (Manku et al., 2007). That reaches only the closest lines, and a radius wide enough for the
+others would let nearly all lines meet. So lines are also joined on bands of MinHashes of their character n-grams. The
+pairs that meet either way are verified by edit distance, and of each connected group only the first occurrence stays.
 
 Equal lines enter the join once. A bucket's members are first compared with its most frequent line alone, which
 connects a family of variants in linear time. Only those left outside that family then meet the other members.
@@ -12,7 +13,9 @@ connects a family of variants in linear time. Only those left outside that famil
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,16 @@ BYTES, HALVES = 0x0101010101010101, 0x0000000100000001
 WORDS_PER_ROW = 8
 # A task holds this many bucket entries in a hash table of some 128 MB. With more it sorts them, which can spill.
 HASHED_ENTRIES = 2_000_000
+# The lengths of a pair's longer line, from and below, with the size of its n-grams. Long lines share most short n-grams
+# by chance. The shortest lines lose the largest share of theirs to an edit, so they are hashed four times over.
+GRAM_SIZES = [(0, 15, 2)] * 4 + [(15, 30, 3), (30, 60, 4), (60, 300, 5), (300, 4000, 6), (4000, 2**31, 8)]
+# Lines with a Jaccard similarity of j in their n-grams share a band with a chance of 1 - (1 - j ** 3) ** 32.
+BANDS, BAND_HASHES = 32, 3
+# The bands are searched in turns, so that only this many are shuffled to disk at a time.
+BANDS_AT_ONCE = 8
+# A sketch holds two bits of each of the 96 MinHashes. Unrelated lines differ in about 72 of these places, and lines
+# with a Jaccard similarity of a half in about 36.
+SKETCH, SKETCH_DISTANCE = ("sketch0", "sketch1", "sketch2"), 52
 # How many words ahead in one line the next word of the other is looked for.
 LOOK_AHEAD = 4
 # Edit distance costs the length times the distance allowed, so long lines are first compared in pieces this long.
@@ -41,8 +54,9 @@ EXACT_CHARS = 150_000
 class LineMatch:
     """When two normalised lines are linked.
 
-    Their hashes agree in all but ``radius`` of the ``blocks`` blocks, which is certain if they differ in at most
-    ``radius`` bits; they differ in at most ``max_bits``; and the edit distance leaves ``percent`` of the longer line.
+    The edit distance has to leave ``percent`` of the longer line. The other fields steer the SimHash search alone,
+    and do not restrict the search by n-grams. It pairs hashes that agree in all but ``radius`` of the ``blocks``
+    blocks, which is certain if they differ in at most ``radius`` bits, and that differ in at most ``max_bits``.
     The default keys have 32 bits, which keeps chance meetings rare up to some ten billion different lines. Beyond
     that, more blocks make longer keys under the same guarantee.
     """
@@ -62,10 +76,13 @@ class LineMatch:
     def edits_allowed(self) -> Column:
         return F.expr(f"int(greatest(a.length, b.length) * {100 - self.percent}L div 100)")
 
+    def lengths_fit(self) -> Column:
+        return F.expr("abs(a.length - b.length)") <= self.edits_allowed()
+
     def plausible(self) -> Column:
-        """Whether the hashes and lengths of the lines ``a`` and ``b`` allow a link."""
+        """Whether the lengths of the lines ``a`` and ``b`` allow a link, and their hashes or sketches suggest one."""
         close = F.expr("bit_count(a.simhash ^ b.simhash)") <= self.max_bits
-        return close & (F.expr("abs(a.length - b.length)") <= self.edits_allowed())
+        return (close | _sketches_close()) & self.lengths_fit()
 
 
 def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -90,12 +107,15 @@ def _cleaned(docs: DataFrame, match: LineMatch) -> DataFrame:
     rows = keyed(docs)
     with workspace() as store:
         occurrences = store(_occurrences(rows))
-        buckets = store(_shared_buckets(occurrences, match, store))
-        suspects = store(occurrences.join(buckets.hint("shuffle_hash"), "simhash", "left_semi"))
         first_and_copies = F.min(F.struct("key", "number")).alias("node"), F.count("*").alias("copies")
-        lines = store(suspects.groupBy("digest", "simhash", "length").agg(*first_and_copies))
-        grouped = lines.join(_groups(lines, buckets, rows, match, store), "node", "left")
-        later = suspects.join(grouped, ["digest", "simhash"]).where("struct(key, number) <> coalesce(root, node)")
+        lines = store(occurrences.groupBy("digest", "simhash", "length").agg(*first_and_copies))
+        by_words = lines.join(store(_shared_buckets(lines, match, store)), "simhash")
+        sketches = store(_sketches(_wordings(lines, rows), match))
+        by_grams = lines.join(_shared_bands(sketches, match, store), ["digest", "length"])
+        candidates = by_words.unionByName(by_grams, allowMissingColumns=True)
+        grouped = lines.join(_groups(candidates, rows, match, store), "node", "left")
+        repeated = occurrences.join(grouped.where("copies > 1 OR root IS NOT NULL"), ["digest", "simhash"])
+        later = repeated.where("struct(key, number) <> coalesce(root, node)")
         removed = keep(later.groupBy("key").agg(F.sort_array(F.collect_list("number")).alias("removed")))
 
     def rest(all_lines: Column) -> Column:
@@ -138,30 +158,79 @@ def _occurrences(rows: DataFrame) -> DataFrame:
     return biased.selectExpr("key", "number", "digest", "length", f"{' | '.join(majorities)} AS simhash")
 
 
-def _shared_buckets(occurrences: DataFrame, match: LineMatch, store: Store) -> DataFrame:
+def _shared_buckets(lines: DataFrame, match: LineMatch, store: Store) -> DataFrame:
     """Each ``simhash`` with every ``bucket`` in which it meets a close one, and the ``mask`` of that bucket.
 
     Only hashes travel, and the search of a bucket ends at the first close one. Different lines with one hash share
-    all their buckets, so the first is enough for them. A hash that only copies of one line have gets a null bucket.
+    all their buckets, so the first is enough for them.
     """
-    uses = F.count("*").alias("uses"), (F.min("digest") < F.max("digest")).alias("ambiguous")
-    hashes = store(occurrences.groupBy("simhash").agg(*uses))
+    hashes = store(lines.groupBy("simhash").agg(F.count("*").alias("uses")))
     entries = hashes.select("simhash", F.explode(F.lit(match.masks)).alias("mask"))
-    per_task = hashes.count() * len(match.masks) / int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # No column is renamed, so that both sides of the join read one shuffle.
-    others = entries.alias("b").hint("merge" if per_task > HASHED_ENTRIES else "shuffle_hash")
+    others = _other_side(entries, hashes.count() * len(match.masks))
     bucket, other_bucket = (F.expr(f"xxhash64({side}.mask, {side}.simhash & {side}.mask)") for side in "ab")
     close = F.expr(f"a.simhash <> b.simhash AND bit_count(a.simhash ^ b.simhash) <= {match.max_bits}")
     met = entries.alias("a").join(others, (bucket == other_bucket) & close, "left_semi")
-    repeated = hashes.where("uses > 1").select("simhash", F.when(F.col("ambiguous"), match.masks[0]).alias("mask"))
-    return met.union(repeated).alias("a").withColumn("bucket", F.when(F.col("mask").isNotNull(), bucket))
+    repeated = hashes.where("uses > 1").select("simhash", F.lit(match.masks[0]).alias("mask"))
+    return met.union(repeated).alias("a").withColumn("bucket", bucket)
+
 
+def _other_side(entries: DataFrame, count: int) -> DataFrame:
+    """``entries`` as side ``b`` of a join with themselves. No column is renamed, so both sides read one shuffle."""
+    per_task = count / int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return entries.alias("b").hint("merge" if per_task > HASHED_ENTRIES else "shuffle_hash")
 
-def _groups(lines: DataFrame, buckets: DataFrame, rows: DataFrame, match: LineMatch, store: Store) -> DataFrame:
+
+def _sketches(wordings: DataFrame, match: LineMatch) -> DataFrame:
+    """The ``bands`` and the sketch of each line, in its own ``scale`` of n-grams and in those of longer matches."""
+    scales = ", ".join(
+        f"if(length(wording) < {end} AND length(wording) * 100L >= {start * match.percent}, "
+        f"struct({scale} AS scale, {gram} AS gram), NULL)"
+        for scale, (start, end, gram) in enumerate(GRAM_SIZES)
+    )
+    # With two bytes to a character, an n-gram is cut out without walking the line from its start.
+    padded = "encode(concat(space(s.gram - 1), wording, space(s.gram - 1)), 'UTF-16BE')"
+    fields = "'digest', xxhash64(wording), 'length', length(wording), 'scale', s.scale, 'gram', s.gram"
+    scaled = f"transform(array_compact(array({scales})), s -> named_struct({fields}, 'padded', {padded}))"
+    sized = wordings.selectExpr("key", f"inline({scaled})")
+    places = sized.selectExpr("*", "explode(sequence(1, length(padded) - 2 * gram + 1, 2)) AS start")
+    grams = places.selectExpr("*", f"xxhash64(scale, substring(padded, start, 2 * gram)) & {2**32 - 1} AS bits")
+
+    factors = Random(0).sample(range(2**30 + 1, 2**31, 2), BANDS * BAND_HASHES)
+    names = [f"least{number}" for number in range(len(factors))]
+    minima = (F.expr(f"min(bits * {factor} & {2**32 - 1}) AS {name}") for factor, name in zip(factors, names))
+    # The lines are already partitioned by key, so naming it spares a shuffle.
+    hashed = grams.groupBy("key", "digest", "length", "scale").agg(*minima)
+    bands = ", ".join(f"hash({', '.join(names[band::BANDS])})" for band in range(BANDS))
+    bits = [f"shiftleft(shiftright({name}, 8) & 3, {number % 32 * 2})" for number, name in enumerate(names)]
+    sketch = (f"{' | '.join(bits[32 * number : 32 * number + 32])} AS {part}" for number, part in enumerate(SKETCH))
+    return hashed.selectExpr("digest", "length", "scale", f"array({bands}) AS bands", *sketch)
+
+
+def _sketches_close() -> Column:
+    differing = (f"(a.{part} ^ b.{part})" for part in SKETCH)
+    places = (f"bit_count(({bits} | shiftright({bits}, 1)) & {0x55 * BYTES})" for bits in differing)
+    return F.expr(" + ".join(places)) <= SKETCH_DISTANCE
+
+
+def _shared_bands(sketches: DataFrame, match: LineMatch, store: Store) -> DataFrame:
+    """Each line with every ``bucket`` in which it meets a close sketch. No SimHash bit counts, so ``mask`` is 0."""
+    # An entry takes twice the room of one that holds just a SimHash.
+    count = 2 * sketches.count() * BANDS_AT_ONCE
+    meet = F.expr("a.bucket = b.bucket AND a.digest <> b.digest") & _sketches_close() & match.lengths_fit()
+
+    def search(first: int) -> DataFrame:
+        bands = sketches.select("*", F.posexplode(F.slice("bands", first + 1, BANDS_AT_ONCE)).alias("place", "band"))
+        entries = bands.selectExpr(f"xxhash64({first} + place, scale, band) AS bucket", "digest", "length", *SKETCH)
+        return store(entries.alias("a").join(_other_side(entries, count), meet, "left_semi"))
+
+    return reduce(DataFrame.union, map(search, range(0, BANDS, BANDS_AT_ONCE))).withColumn("mask", F.lit(0))
+
+
+def _groups(candidates: DataFrame, rows: DataFrame, match: LineMatch, store: Store) -> DataFrame:
     """The earliest line of its group as ``root``, for each ``node`` that has an earlier one."""
-    line = F.struct("copies", "node", "simhash", "length").alias("line")
-    members = store(lines.join(buckets.dropna(), "simhash").select("mask", "bucket", line))
-    wordings = store(_wordings(members.select("line.node"), rows))
+    line = F.struct("copies", "node", "simhash", "length", *SKETCH).alias("line")
+    members = store(candidates.select("mask", "bucket", line))
+    wordings = store(_wordings(members.select("line.node"), rows).drop("key"))
     usual = lookup_by(members, ["mask", "bucket"], F.max("line").alias("b"))
     led = store(members.withColumnRenamed("line", "a").join(usual, ["mask", "bucket"]).where("a.node <> b.node"))
     roots = components(_verified(led.where(match.plausible()), wordings, match))
@@ -172,20 +241,20 @@ def _groups(lines: DataFrame, buckets: DataFrame, rows: DataFrame, match: LineMa
     families = led.withColumn("family", F.coalesce("a_root", "a.node"))
     placed = store(families.selectExpr("mask", "bucket", "a", "family", "family = coalesce(b_root, b.node) AS led"))
     others = placed.toDF("mask", "bucket", "b", "other_family", "other_led")
-    # Two lines may share many buckets. Only the first of them reports the pair.
+    # Two lines may share many SimHash buckets. Only the first of them reports the pair.
     shared = (F.when(F.expr(f"(a.simhash ^ b.simhash) & {mask}L") == 0, mask) for mask in match.masks)
     apart = (
         placed.where("NOT led")
         .join(others, ["mask", "bucket"])
-        .where(match.plausible() & F.expr("other_led OR family < other_family"))
-        .where(F.coalesce(*shared) == F.col("mask"))
+        .where(F.expr("other_led OR family < other_family") & match.plausible())
+        .where((F.col("mask") == 0) | (F.coalesce(*shared) == F.col("mask")))
     )
     late_links = store(_verified(apart, wordings, match))
     return roots if late_links.isEmpty() else with_more_edges(roots, late_links)
 
 
 def _wordings(nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The normalised ``wording`` of each ``node``, read from its document."""
+    """The normalised ``wording`` of each ``node``, read from the document with its ``key``."""
 
     def read(all_lines: Column, number: Column) -> Column:
         wording = F.concat_ws(" ", _line_words(all_lines[number]))
@@ -193,7 +262,7 @@ def _wordings(nodes: DataFrame, rows: DataFrame) -> DataFrame:
 
     wanted = joined(rows, nodes.groupBy("node.key").agg(F.collect_set("node.number").alias("numbers")))
     found = once(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: read(lines, number)))
-    return wanted.select(F.inline(found))
+    return wanted.select("key", F.inline(found))
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, match: LineMatch) -> DataFrame:

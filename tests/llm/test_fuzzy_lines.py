@@ -4,7 +4,6 @@ from itertools import combinations
 
 import duckdb
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.fuzzy_lines import LineMatch, _within, drop_repeated_lines, remove_repeated_lines
@@ -12,29 +11,26 @@ from tests.llm.corpora import ODD_ROWS, documents, edited, odd_documents, prose,
 
 pytestmark = pytest.mark.usefixtures("no_python_tasks")
 
-
-def simhash(wording):
-    votes = [(xxhash.xxh64_intdigest(word.encode(), 42), min(len(word.encode()), 4)) for word in set(wording.split())]
-    return sum((sum(weight if bits >> bit & 1 else -weight for bits, weight in votes) > 0) << bit for bit in range(64))
+# DuckDB counts bytes, so each of the two accented letters of the made-up prose gets a one-byte stand-in.
+NARROW = str.maketrans("éß", "12")
 
 
 def edit_distance(a, b):
-    # DuckDB counts bytes, so each of the two accented letters of the made-up prose gets a one-byte stand-in.
-    narrow = str.maketrans("éß", "12")
-    return duckdb.execute("SELECT levenshtein(?, ?)", [a.translate(narrow), b.translate(narrow)]).fetchone()[0]
+    return duckdb.execute("SELECT levenshtein(?, ?)", [a.translate(NARROW), b.translate(NARROW)]).fetchone()[0]
 
 
 def brute_force(texts, match):
     lines = {(doc, n): line for doc, text in enumerate(texts) for n, line in enumerate(text.split("\n"))}
     wordings = {at: wording for at, line in lines.items() if (wording := " ".join(re.findall(r"\w+", line.lower())))}
-    hashes, masks = {at: simhash(wording) for at, wording in wordings.items()}, match.masks
-
-    def linked(one, other):
-        a, b, differing = wordings[one], wordings[other], hashes[one] ^ hashes[other]
-        meet = differing.bit_count() <= match.max_bits and any(differing & mask == 0 for mask in masks)
-        return meet and 100 * edit_distance(a, b) <= (100 - match.percent) * max(len(a), len(b))
-
-    root = smallest_connected(lines, (pair for pair in combinations(wordings, 2) if linked(*pair)))
+    names = list(wordings)
+    narrow = [wording.translate(NARROW) for wording in wordings.values()]
+    similar = """
+        WITH lines AS (SELECT unnest($1) AS line, unnest(range(len($1))) AS place)
+        SELECT a.place, b.place FROM lines a, lines b
+        WHERE a.place < b.place AND 100 * levenshtein(a.line, b.line) <= $2 * greatest(len(a.line), len(b.line))
+    """
+    links = duckdb.execute(similar, [narrow, 100 - match.percent]).fetchall()
+    root = smallest_connected(lines, ((names[one], names[other]) for one, other in links))
     kept = {at: line for at, line in lines.items() if root[at] == at}
     return ["\n".join(line for at, line in kept.items() if at[0] == doc) for doc in range(len(texts))]
 
@@ -56,6 +52,27 @@ def test_groups_are_those_of_all_pairs(spark, as_if_large, match):
     assert cleaned(spark, texts, match) == brute_force(texts, match)
 
 
+def test_lines_with_many_changed_words_or_letters_are_found(spark):
+    chance = random.Random(4)
+    texts = []
+    for length in (2, 4, 8, 16, 32, 64) * 8:
+        line, other = prose(chance, length), prose(chance, length)
+        # The typing errors are made up for the test.
+        mistyped = "".join("x" if place % 20 == 3 else letter for place, letter in enumerate(other))
+        texts += [line, edited(chance, line, max(1, length // 6)), other, mistyped]
+    expected = brute_force(texts, LineMatch())
+    assert expected.count("") > 70
+    assert cleaned(spark, texts) == expected
+
+
+def test_lines_meet_across_gram_sizes_up_to_exactly_the_threshold(spark):
+    chance = random.Random(5)
+    lines = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=length)) for length in (15, 30, 60, 300, 4000) * 2]
+    similar = [line[len(line) // 5 :] for line in lines[:5]]
+    different = [line[len(line) // 5 + 1 :] for line in lines[5:]]
+    assert cleaned(spark, lines + similar + different) == lines + [""] * 5 + different
+
+
 @pytest.mark.parametrize("hashed_entries", [0, 1000], ids=["sorted buckets", "hashed buckets"])
 def test_a_notice_with_changing_details_stays_once(spark, monkeypatch, hashed_entries):
     monkeypatch.setattr("tallyhouse.llm.fuzzy_lines.HASHED_ENTRIES", hashed_entries)
