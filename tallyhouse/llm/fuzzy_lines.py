@@ -13,7 +13,7 @@ connects a family of variants in linear time. Only those left outside that famil
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 from random import Random
 
@@ -46,8 +46,8 @@ SKETCH, SKETCH_DISTANCE = ("sketch0", "sketch1", "sketch2"), 52
 LOOK_AHEAD = 4
 # Edit distance costs the length times the distance allowed, so long lines are first compared in pieces this long.
 PIECE_CHARS = 1024
-# Beyond this length one exact comparison would take many minutes, and the distance is that of the pieces.
-EXACT_CHARS = 150_000
+# This many characters from the start of a piece are looked up in the other line, to cut both at the same text.
+ANCHOR_CHARS = 24
 
 
 @dataclass(frozen=True)
@@ -279,9 +279,9 @@ def _verified(pairs: DataFrame, wordings: DataFrame, match: LineMatch) -> DataFr
 def _within(one: Column, other: Column, allowed: Column) -> Column:
     """Whether two lines, whose lengths differ by no more than ``allowed``, are within that edit distance.
 
-    Four ways of editing that are quick to find settle most pairs: cutting off the end, exchanging the words that
-    differ, inserting and deleting words, and editing piece by piece. The rest get the exact test, up to
-    ``EXACT_CHARS``.
+    Five ways of editing that are quick to find settle most pairs: cutting off the end, exchanging the words that
+    differ, inserting and deleting words, and editing piece by piece, cut at shared text or evenly. The rest get the
+    exact test, however long they are.
     """
     pieces = F.floor(F.length(one) / PIECE_CHARS).cast("int")
 
@@ -301,12 +301,47 @@ def _within(one: Column, other: Column, allowed: Column) -> Column:
         F.when(one.startswith(other) | other.startswith(one), True)
         .when(suffices(F.zip_with(F.split(one, " "), F.split(other, " "), exchange)), True)
         .when((_word_edits(one, other) <= allowed) | (_word_edits(other, one) <= allowed), True)
+        .when(F.when(pieces > 3, suffices(_anchored_edits(one, other))), True)
         .when(F.when(pieces > 3, suffices(F.zip_with(cut(one), cut(other), edit))), True)
-        .when(F.length(one) > EXACT_CHARS, False)
         .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
     )
 
 
+def _anchored_edits(one: Column, other: Column) -> Column:
+    """The edits of each piece when both lines are cut at text that they share. Their sum bounds the edit distance."""
+
+    def cut(here: Column, there: Column) -> Column:
+        return F.struct(here.alias("here"), there.alias("there"))
+
+    def in_order(anchors: Column) -> Column:
+        """Of two anchors that cross, only one that crosses fewer others can stay. That drops those in moved text."""
+
+        def cross(a: Column, b: Column) -> Column:
+            return (a["here"] < b["here"]) != (a["there"] < b["there"])
+
+        def stays(a: Column, rivals: Column) -> Column:
+            return ~F.exists(rivals, lambda b: cross(a, b) & (b["crossings"] <= a["crossings"]))
+
+        rated = F.transform(anchors, lambda a: a.withField("crossings", F.size(F.filter(anchors, partial(cross, a)))))
+        kept = once(rated, lambda rivals: F.filter(rivals, lambda a: stays(a, rivals)))
+        return F.transform(kept, lambda a: cut(a["here"], a["there"]))
+
+    def edit(start: Column, end: Column) -> Column:
+        size, other_size = end["here"] - start["here"], end["there"] - start["there"]
+        exact = F.levenshtein(one.substr(start["here"], size), other.substr(start["there"], other_size))
+        # A long stretch without anchors counts as rewritten, which keeps the bound quick.
+        return F.when(F.least(size, other_size) <= 8 * PIECE_CHARS, exact).otherwise(F.greatest(size, other_size))
+
+    def edits(cuts: Column) -> Column:
+        return F.transform(F.slice(cuts, 2, F.size(cuts) - 1), lambda end, place: edit(cuts[place], end))
+
+    starts = F.sequence(F.lit(1), F.length(one), F.lit(PIECE_CHARS))
+    sought = F.transform(starts, lambda start: cut(start, F.position(one.substr(start, F.lit(ANCHOR_CHARS)), other)))
+    inner = once(F.filter(sought, lambda anchor: anchor["there"] > 0), in_order)
+    first, last = cut(F.lit(1), F.lit(1)), cut(F.length(one) + 1, F.length(other) + 1)
+    return once(F.concat(F.array(first), inner, F.array(last)), edits)
+
+
 def _word_edits(one: Column, other: Column) -> Column:
     """An upper bound of the edit distance, in linear time.
 

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.fuzzy_lines import LineMatch, _within, drop_repeated_lines, remove_repeated_lines
+from tallyhouse.llm.fuzzy_lines import LineMatch, _anchored_edits, _within, drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpora import ODD_ROWS, documents, edited, odd_documents, prose, smallest_connected
 
 pytestmark = pytest.mark.usefixtures("no_python_tasks")
@@ -88,6 +88,24 @@ def test_long_lines_are_compared_whole(spark):
     assert cleaned(spark, [line, f"ka {line} lo", shuffled]) == [line, "", shuffled]
 
 
+def test_a_very_long_line_matches_its_copy_with_a_moved_passage(spark):
+    words = prose(random.Random(6), 30_000).split()
+    line, moved = " ".join(words), " ".join(words[100:15_000] + words[:100] + words[15_000:])
+    assert len(line) > 200_000
+    assert cleaned(spark, [line, moved]) == [line, ""]
+
+
+def test_cuts_at_shared_text_bound_the_distance_closely(spark):
+    chance = random.Random(7)
+    line = prose(chance, 1000)
+    near = [line[300:4000] + line[:300] + line[4000:], line[5000:5300] + line[:5000] + line[5300:], line[900:]]
+    far = [line[::-1], line[:1100] * 6, line[3500:] + line[:3500]]
+    pairs = spark.createDataFrame([(line, other) for other in near + far], "a string, b string")
+    for other, edits in pairs.select("b", _anchored_edits(F.col("a"), F.col("b"))).collect():
+        assert sum(edits) >= edit_distance(line, other)
+        assert other in far or sum(edits) <= 900
+
+
 def test_quick_ways_of_editing_never_understate_the_distance(spark):
     chance = random.Random(3)
     lines = [prose(chance, chance.randint(3, 40)) for _ in range(300)]
