@@ -6,6 +6,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import fuzzy_lines
+from tallyhouse.llm.corpus import keep
 from tallyhouse.llm.fuzzy_lines import LineMatch, _anchored_edits, _within, drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpora import ODD_ROWS, documents, edited, odd_documents, prose, smallest_connected
 
@@ -121,6 +123,28 @@ def test_quick_ways_of_editing_never_understate_the_distance(spark):
     assert judged.where(_within(F.col("a"), F.col("b"), F.col("allowed")) != F.col("within")).collect() == []
 
 
+def test_sketches_that_agree_only_in_their_first_bits_make_no_pair(spark):
+    def sketch(later_bits):
+        return F.struct(*(F.lit(later_bits * (n > 2)).cast("long").alias(f"sketch{n}") for n in range(9)))
+
+    pairs = (spark.range(1).select(sketch(0).alias("a"), sketch(bits).alias("b")) for bits in (0, -1))
+    assert [pair.where(fuzzy_lines._sketches_close()).count() for pair in pairs] == [1, 0]
+
+
+def test_pairs_with_more_text_than_their_lines_are_verified_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "TURN_CHARS", 1)
+    lines = spark.range(8).selectExpr("id AS node", "concat('notice no', id) AS wording", "10 AS length")
+    pairs, stored = lines.alias("a").join(lines.alias("b"), F.expr("a.node < b.node")), []
+
+    def store(rows):
+        stored.append(keep(rows))
+        return stored[-1]
+
+    links = fuzzy_lines._verified(pairs, lines.drop("length"), LineMatch(), store)
+    assert sorted((parent, node) for node, parent in links.collect()) == list(combinations(range(8), 2))
+    assert max(turn.count() for turn in stored[1:]) < 14
+
+
 def test_hashes_within_the_radius_always_share_a_bucket():
     masks = LineMatch().masks
     for bits in combinations(range(64), 3):
