@@ -145,6 +145,26 @@ def test_pairs_with_more_text_than_their_lines_are_verified_in_turns(spark, monk
     assert max(turn.count() for turn in stored[1:]) < 14
 
 
+def test_a_gram_of_a_long_line_is_hashed_in_one_bin_only(spark):
+    sized = spark.range(4, 6).selectExpr("int(id) AS gram", "0 AS scale", "encode(repeat('a', id), 'UTF-16BE') padded")
+    assert dict(fuzzy_lines._minhashes(sized, ["gram"]).groupBy("gram").count().collect()) == {4: 8, 5: 1}
+
+
+def test_sketches_and_bands_agree_as_often_as_the_grams_of_two_lines_suggest(spark):
+    chance = random.Random(8)
+    lines = [prose(chance, length) for length in (14, 20, 26) * 40]
+    texts = lines + [edited(chance, line, line.count(" ") // 5) for line in lines]
+    grams = [{f"    {text}    "[start : start + 5] for start in range(len(text) + 4)} for text in texts]
+    shared = [len(a & b) / len(a | b) for a, b in zip(grams, grams[len(lines) :])]
+    wordings = documents(spark, texts).selectExpr("doc_id AS key", "text AS wording", "xxhash64(text) AS digest")
+    sketches = keep(fuzzy_lines._sketches(wordings, LineMatch()).join(wordings, "digest"))
+    pairs = sketches.alias("a").join(sketches.alias("b"), "scale").where(f"scale = 6 AND a.key + {len(lines)} = b.key")
+    bands = F.expr(" + ".join(f"int(a.band{number} = b.band{number})" for number in range(32)))
+    found = pairs.orderBy("a.key").select(fuzzy_lines._differing_places(fuzzy_lines.FINE_SKETCH), bands).collect()
+    assert [1 - differing / 96 for differing, _ in found] == pytest.approx(shared, abs=0.2)
+    assert sum(equal for _, equal in found) == pytest.approx(sum(32 * share**3 for share in shared), rel=0.1)
+
+
 def test_hashes_within_the_radius_always_share_a_bucket():
     masks = LineMatch().masks
     for bits in combinations(range(64), 3):
