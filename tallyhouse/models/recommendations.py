@@ -39,19 +39,30 @@ def recommend(sales: Sales, customers: DataFrame, cutoff: date, count: int) -> D
     ranked = SlicedWindows(["is_shop", "list"]).with_running_totals(
         listed, [F.desc("degree"), "product_id"], {"place": F.lit(1)}
     )
-    holdings = affinities.selectExpr("*", "stack(2, false, label, true, 0L) AS (is_shop, list)")
-    wanted = holdings.groupBy("customer_id", "is_shop", "list").agg((F.sum("ties") + count).alias("places"))
+    ranked = materialize(ranked.select("is_shop", "list", "place", *products.columns))
+    holdings = affinities.selectExpr(
+        "*", "stack(2, false, label, ties / volume, true, 0L, 0D) AS (is_shop, list, affinity)"
+    )
+    wanted = materialize(
+        holdings.groupBy("customer_id", "is_shop", "list", "affinity").agg((F.sum("ties") + count).alias("places"))
+    )
+    score = F.expr(f"degree * (affinity + {PRIOR_PURCHASES} / {purchases})")
+    # A list that reaches its last wanted place holds ``count`` new products that score at least as well as that one.
+    last = wanted.join(ranked.withColumnRenamed("place", "places"), ["is_shop", "list", "places"])
+    assured = lookup_by(last, ["customer_id"], F.max(score).alias("assured"))
     # Counted out in two steps, so that no array grows with a marketplace account.
     candidates = (
-        wanted.selectExpr("*", "explode(sequence(1L, places, 1000L)) AS first")
+        wanted.join(assured.hint("merge"), "customer_id", "left")
+        .selectExpr("*", "explode(sequence(1L, places, 1000L)) AS first")
         .selectExpr("*", "explode(sequence(first, least(first + 999, places))) AS place")
         .join(ranked, ["is_shop", "list", "place"])
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-        .join(affinities, ["customer_id", "label"], "left")
-        .where("NOT is_shop OR ties IS NULL")
+        .withColumn("score", score)
+        .where("assured IS NULL OR score >= assured")
     )
-    score = F.expr(f"degree * (ifnull(ties / volume, 0) + {PRIOR_PURCHASES} / {purchases})")
-    best = top_per_group(candidates, ["customer_id"], [score.desc(), "product_id"], count)
+    # Without the hints, Spark would judge these tables by their compressed files and broadcast millions of rows.
+    familiar = candidates.where("NOT is_shop").join(owned.hint("merge"), ["customer_id", "product_id"], "left_anti")
+    untried = candidates.where("is_shop").join(affinities.hint("merge"), ["customer_id", "label"], "left_anti")
+    best = top_per_group(familiar.unionByName(untried), ["customer_id"], [F.desc("score"), "product_id"], count)
     return best.select("customer_id", "position", "product_id")
 
 
@@ -59,6 +70,7 @@ def product_groups(owned: DataFrame, purchases: int) -> DataFrame:
     """Each ``product_id`` with its number of buyers as ``degree``, and the ``label`` of its group."""
     products = lookup_by(owned, ["product_id"], F.count("*").alias("degree")).withColumn("label", F.col("product_id"))
     store = iteration_store(owned.sparkSession)
+    products = store(products)
     for _ in range(SWEEPS):
         buyers = store(_adopted(_ties(owned, products, "product_id", "customer_id"), "customer_id", purchases))
         products = store(_adopted(_ties(owned, buyers, "customer_id", "product_id"), "product_id", purchases))
