@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import sum_money
 from tallyhouse.loads.deliveries import LINE_BOOKKEEPING
+from tallyhouse.operators.ids import rows_of
 from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.ordering import top
 from tallyhouse.plans.assets import ASSETS
@@ -40,9 +41,11 @@ def with_totals(run: Run) -> DataFrame:
     """The run's outcomes with the ``row_count`` and ``control_total`` of each whole table, built by it or not."""
 
     def totals(name: str) -> DataFrame:
-        rows = run.warehouse.read(name)
+        table = run.warehouse.table(name)
+        rows = table.read()
         summed = next((F.col(column) for column in CONTROL_COLUMNS if column in rows.columns), F.lit(0))
-        return rows.agg(F.lit(name), F.count("*"), sum_money(summed)).toDF("asset", "row_count", "control_total")
+        figures = rows.agg(F.lit(name), F.count("*"), sum_money(summed)).toDF("asset", "row_count", "control_total")
+        return _on_its_own(table, figures)
 
     stored = [totals(name) for name in run.finished() if run.warehouse.table(name).exists]
     return run.outcomes().drop("row_count").join(materialize(union_all(stored)), "asset", "left")
@@ -54,10 +57,10 @@ def with_change_counts(run: Run) -> DataFrame:
     def counts(name: str) -> DataFrame:
         table, key = run.warehouse.table(name), ASSETS[name].key
         actions = row_changes(table, run.request["versions"].get(name), key, table.schema.names)
-        return actions.select(F.lit(name).alias("asset"), "action")
+        figures = (F.count_if(F.col("action") == action).alias(f"rows_{action}") for action in ACTIONS)
+        return _on_its_own(table, actions.agg(F.lit(name).alias("asset"), *figures))
 
-    figures = (F.count_if(F.col("action") == action).alias(f"rows_{action}") for action in ACTIONS)
-    counted = materialize(union_all(map(counts, run.finished())).groupBy("asset").agg(*figures))
+    counted = materialize(union_all(map(counts, run.finished())))
     return with_totals(run).join(counted, "asset", "left").fillna(0, counted.columns[1:])
 
 
@@ -71,8 +74,13 @@ def row_changes(table: Table, since: int | None, key: str, columns: list[str]) -
     if (merges := table.merges_since(since)) == []:
         return after.select(key, F.lit("kept").alias("action")).limit(0)
     if merges:
-        before, after = (rows.join(table.keys_since(since), key, "left_semi") for rows in (before, after))
+        before, after = rows_of(before, key, table.keys_since(since)), table.rows_since(since)
     values = F.struct(*(column for column in columns if column not in LINE_BOOKKEEPING.names))
     both = before.select(key, values.alias("old")).join(after.select(key, values.alias("new")), key, "full")
     action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS action"
     return both.where("NOT old <=> new").selectExpr(key, action)
+
+
+def _on_its_own(table: Table, figures: DataFrame) -> DataFrame:
+    """The figures of a table with merges are stored at once. One query over all tables would hold all broadcasts."""
+    return materialize(figures) if table.version.merges else figures

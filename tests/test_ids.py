@@ -4,7 +4,15 @@ import random
 
 import pytest
 
-from tallyhouse.operators.ids import count_by_parent, count_repeats, join_packed, near_ids, pack, with_membership
+from tallyhouse.operators.ids import (
+    count_by_parent,
+    count_repeats,
+    join_packed,
+    near_ids,
+    pack,
+    rows_of,
+    with_membership,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -55,3 +63,8 @@ def test_the_ranges_around_some_ids(spark, pool, ids, expected):
 def test_one_old_id_does_not_bring_along_all_later_ones(spark):
     ids = id_table(spark, [10**12 + 5, *range(10**12 + 99_000, 10**12 + 100_000)])
     assert near_ids(spark.range(10**12, 10**12 + 100_000), "id", ids).count() == 1001
+
+
+def test_the_rows_of_some_ids_are_those_of_a_plain_join(spark, chance, pool):
+    rows, ids = id_table(spark, pool * 2), id_table(spark, [None, -(2**63), 2**63 - 1, *chance.choices(pool, k=150)])
+    assert_same_rows(rows_of(rows, "id", ids), rows.join(ids, "id", "left_semi"))

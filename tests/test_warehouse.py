@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import tables
 from tallyhouse.sources.warehouse import Warehouse
+from tests.plans import broadcast_join_keys
 
 
 @pytest.fixture
@@ -100,6 +101,19 @@ def test_a_table_tells_which_states_its_merged_rows_have_had(thirty, numbers):
     assert thirty.merges_since(1) is None
 
 
+def test_reading_merges_broadcasts_only_their_packed_ids(thirty, numbers):
+    for label in ("new", "newer"):
+        thirty.merged(numbers(4, 9, label), "id").publish()
+    assert broadcast_join_keys(thirty.read()) == {"_block"}
+
+
+def test_merges_that_were_stored_without_masks_still_count(thirty, numbers):
+    thirty.merged(numbers(0, 2, "new"), "id").publish()
+    thirty._commit(masks=[])
+    thirty.deleted(numbers(1, 29), "id").publish()
+    assert sorted(thirty.read().collect()) == [(0, "new"), (29, "old")]
+
+
 def test_a_table_with_many_folders_is_compacted_and_keeps_rows_and_notes(thirty, numbers, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     for start in range(3):
