@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.layers.refresh import Lineage, restage
 from tallyhouse.sources import tables
 from tallyhouse.sources.warehouse import Warehouse
 from tests.plans import broadcast_join_keys
@@ -114,6 +115,16 @@ def test_merges_that_were_stored_without_masks_still_count(thirty, numbers):
     assert sorted(thirty.read().collect()) == [(0, "new"), (29, "old")]
 
 
+def test_restaging_reads_only_the_merges(warehouse, thirty, numbers):
+    lineage, files = Lineage.of(warehouse.table("stg.numbers"), [thirty]), []
+    lineage.table.replace(thirty.read(), **lineage.notes)
+    thirty.merged(numbers(4, 9, "new"), "id").publish()
+    thirty.merged(numbers(8, 9, "newer"), "id", deleting=numbers(0, 6)).publish()
+    restage(lineage, lambda rows: files.extend(rows.inputFiles()) or rows)
+    assert labels(lineage.table) == {6: "new", 7: "new", 8: "newer"} | dict.fromkeys(range(9, 30), "old")
+    assert {Path(file).parent.name for file in files} == {Path(folder).name for folder in thirty.version.merges}
+
+
 def test_a_table_with_many_folders_is_compacted_and_keeps_rows_and_notes(thirty, numbers, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     for start in range(3):
