@@ -7,7 +7,7 @@ version never overwrites a newer one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import instant_at, parse_instant
 from tallyhouse.functions.shop import VERSION_ORDER
+from tallyhouse.operators.ids import pack, without_packed
 from tallyhouse.operators.keys import newest, superseding
-from tallyhouse.scratch import materialized
+from tallyhouse.scratch import materialize, materialized
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.schemas import COUNT, ID, INSTANT, schema_of
 from tallyhouse.sources.tables import Table
@@ -60,26 +61,36 @@ def ingest_line_deliveries(lines: Table, warehouse: Warehouse, export: Export, c
 
 @dataclass(frozen=True)
 class ReplayedExport:
-    """The shop as it now stands: the tables of ``export`` with all that its feeds have delivered since the copy."""
+    """The shop as it now stands: the tables of ``export`` with all that its feeds have delivered since the copy.
+
+    Each feed is replayed once, when its table is first read. Later deliveries need a new object.
+    """
 
     export: Export
+    _replayed: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def extracted_at(self) -> str:
         return self.export.extracted_at
 
     def read(self, table: str) -> DataFrame:
-        copied = self.export.read(table)
         if table not in FEEDS:
-            return copied
-        since = parse_instant(self.extracted_at)
+            return self.export.read(table)
+        if table not in self._replayed:
+            self._replayed[table] = self._replay(table)
+        return self._replayed[table]
+
+    def _replay(self, table: str) -> DataFrame:
+        copied, since = self.export.read(table), parse_instant(self.extracted_at)
         changes = self.export.read(FEEDS[table]).where(F.col("extracted_at") >= since)
         if table == "orders":
-            winners = present = superseding(copied, changes, "id", VERSION_ORDER)
+            winners = present = materialize(superseding(copied, changes, "id", VERSION_ORDER).select(*copied.columns))
         else:
-            winners = newest(changes.where(F.col("updated_at") >= since), "id", VERSION_ORDER)
+            latest = newest(changes.where(F.col("updated_at") >= since), "id", VERSION_ORDER)
+            winners = materialize(latest.select(*copied.columns, "is_deleted"))
             present = winners.where("NOT is_deleted")
-        return copied.join(winners, "id", "left_anti").unionByName(present.select(*copied.columns))
+        unchanged = without_packed(copied, "id", materialize(pack(winners, "id")))
+        return unchanged.unionByName(present.select(*copied.columns))
 
 
 def _deliveries(table: Table, export: Export, name: str, cut_off: str | None) -> tuple[DataFrame, dict[str, Any]]:

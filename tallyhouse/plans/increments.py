@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Interval
 from tallyhouse.layers import refresh, staging
 from tallyhouse.loads.deliveries import ingest_line_deliveries, ingest_order_deliveries
-from tallyhouse.operators.ids import near_ids
+from tallyhouse.operators.ids import rows_of
 from tallyhouse.plans.assets import VARIANT_SALES, WAREHOUSE_ASSETS, Asset, Tables, tracked
 from tallyhouse.plans.run import SKIPPED, Run
 from tallyhouse.scratch import materialize
@@ -79,7 +79,7 @@ def run_backfill(warehouse: Warehouse, source: Source, start: str, end: str) ->
 
     def replace_taken(asset: Asset, table: Table, tables: Tables) -> None:
         ids = scope.where(F.col("kind") == asset.name.partition(".")[2]).select("id")
-        rows = asset.transform(_rows_of(tables(asset.inputs[0]), "id", ids))
+        rows = asset.transform(rows_of(tables(asset.inputs[0]), "id", ids))
         table.merged(table.completed(rows), asset.key, deleting=ids.toDF(asset.key)).publish()
 
     def recompute_days(asset: Asset, table: Table, tables: Tables) -> None:
@@ -90,7 +90,7 @@ def run_backfill(warehouse: Warehouse, source: Source, start: str, end: str) ->
         if name == "mart.sales_daily":
             return tables(name).where(F.col("sale_date").between(interval.start.date(), interval.end.date()))
         orders = tables("stg.orders").where(interval.contains("order_date"))
-        return orders if name == "stg.orders" else _rows_of(tables(name), "order_id", orders.select("order_id"))
+        return orders if name == "stg.orders" else rows_of(tables(name), "order_id", orders.select("order_id"))
 
     changes = {name: {"write": replace_taken} for name in ORDER_TABLES}
     changes["mart.sales_daily"] = {"write": recompute_days} if warehouse.table("mart.sales_daily").exists else {}
@@ -112,10 +112,10 @@ def _scope(warehouse: Warehouse, source: Source, interval: Interval) -> DataFram
 
     orders, lines = in_either("orders"), in_either("order_items")
     order_ids = materialize(orders.where(interval.contains("order_date")).select("id").distinct())
-    line_ids = materialize(_rows_of(lines, "order_id", order_ids).select("id").distinct())
-    parents = materialize(_rows_of(lines, "id", line_ids).select("order_id").distinct())
+    line_ids = materialize(rows_of(lines, "order_id", order_ids).select("id").distinct())
+    parents = rows_of(lines, "id", line_ids).select("order_id")
     stored_orders = staging.orders(warehouse.read("raw.orders"))
-    days = refresh.touched_days(_rows_of(orders, "id", order_ids), parents, stored_orders)
+    days = refresh.touched_days(rows_of(orders, "id", order_ids), parents, stored_orders)
     ids = order_ids.withColumn("kind", F.lit("orders")).union(line_ids.withColumn("kind", F.lit("order_items")))
     return ids.unionByName(days, allowMissingColumns=True)
 
@@ -128,7 +128,3 @@ def _remembered(pending: Table, period: str, scope: DataFrame) -> DataFrame:
     labelled, is_own = scope.withColumn("period", F.lit(period)), F.col("period") == period
     earlier = pending.create(labelled.schema).read().where(is_own)
     return pending.merged(labelled.unionByName(earlier).distinct(), "period").publish().rows
-
-
-def _rows_of(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    return near_ids(rows, column, ids).join(ids.toDF(column), column, "left_semi")

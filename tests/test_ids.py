@@ -68,3 +68,9 @@ def test_one_old_id_does_not_bring_along_all_later_ones(spark):
 def test_the_rows_of_some_ids_are_those_of_a_plain_join(spark, chance, pool):
     rows, ids = id_table(spark, pool * 2), id_table(spark, [None, -(2**63), 2**63 - 1, *chance.choices(pool, k=150)])
     assert_same_rows(rows_of(rows, "id", ids), rows.join(ids, "id", "left_semi"))
+
+
+def test_ids_that_lie_everywhere_cost_a_scan_one_range(spark):
+    near = near_ids(spark.range(-9, 200_000), "id", spark.range(0, 100_001, 5))
+    assert near.count() == 100_001
+    assert " OR " not in near._jdf.queryExecution().optimizedPlan().toString()

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from tallyhouse.definitions import definition
+from tallyhouse.loads.deliveries import ReplayedExport
 from tallyhouse.plans import jobs
 from tallyhouse.plans.assets import KEYS, WAREHOUSE_ASSETS
 from tallyhouse.plans.increments import ORDER_TABLES, run_backfill, run_increment
@@ -176,3 +177,12 @@ def test_backfills_equal_deleting_and_inserting_their_rows(spark, medium_shop):
                 status[name], failed[name] = SKIPPED, 0
             expected.append((run, name, status[name], *totals(stored[name]), failed[name]))
     assert sorted(jobs.warehouse_run_backfill(spark, medium_shop).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize(("table", "feed", "job"), FEEDS)
+def test_a_feed_is_replayed_once_however_often_its_table_is_read(spark, random_shop, table, feed, job):
+    source = ReplayedExport(Export(spark, random_shop))
+    rows = source.read(table)
+    assert not any(feed in file for file in rows.inputFiles())
+    assert set(source.read(table).inputFiles()) == set(rows.inputFiles())
+    assert_same_rows(rows, ask(random_shop, f"SELECT {', '.join(rows.columns)} FROM ({definition(job)})"))
