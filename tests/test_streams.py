@@ -79,6 +79,16 @@ def test_a_line_is_kept_only_until_its_order_arrives(spark, warehouse, tmp_path)
     assert [row.order_id for row in warehouse.read("state.early_lines").collect()] == [2]
 
 
+def test_a_large_batch_is_matched_by_as_many_tasks_as_its_rows_need(spark, warehouse, tmp_path, configure):
+    configure({"spark.tallyhouse.matchedRowsPerTask": 200, "spark.sql.shuffle.partitions": 2})
+    ids = range(1, 1001)
+    export = write_export(tmp_path / "export", orders=list(map(order, ids)), order_items=[line(n, n) for n in ids])
+    assert sorted(stream_order_line_match(spark, export, warehouse.folder).collect()) == [(n, 1, 10, True) for n in ids]
+    written = spark.read.parquet(*warehouse.table("live.order_verdicts").version.merges)
+    assert max(rows for _, rows in written.groupBy("_metadata.file_name").count().collect()) < 200
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_a_bad_change_is_quarantined_once_with_all_its_reasons(spark, warehouse, tmp_path):
     export = write_export(tmp_path / "export")
     rows = [change(1, 1, "2025-01-01", total_amount=-1, customer_id=0), change(2, 2, "2025-01-01")]
