@@ -10,6 +10,7 @@ from tallyhouse.llm import fuzzy_lines
 from tallyhouse.llm.corpus import keep
 from tallyhouse.llm.fuzzy_lines import LineMatch, _anchored_edits, _within, drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpora import ODD_ROWS, documents, edited, odd_documents, prose, smallest_connected
+from tests.plans import reused_shuffles
 
 pytestmark = pytest.mark.usefixtures("no_python_tasks")
 
@@ -145,6 +146,20 @@ def test_pairs_with_more_text_than_their_lines_are_verified_in_turns(spark, monk
     assert max(turn.count() for turn in stored[1:]) < 14
 
 
+@pytest.mark.parametrize("hashed_entries", [0, 1000], ids=["sorted buckets", "hashed buckets"])
+def test_both_sides_of_the_band_search_read_one_shuffle(spark, monkeypatch, hashed_entries):
+    monkeypatch.setattr(fuzzy_lines, "HASHED_ENTRIES", hashed_entries)
+    wordings = documents(spark, ["a notice of day 1", "a notice of day 2"]).toDF("key", "wording")
+    searches = []
+
+    def store(rows):
+        searches.append(rows)
+        return rows
+
+    fuzzy_lines._shared_bands(keep(fuzzy_lines._sketches(wordings, LineMatch())), LineMatch(), store)
+    assert reused_shuffles(searches[0]) == 1
+
+
 def test_a_gram_of_a_long_line_is_hashed_in_one_bin_only(spark):
     sized = spark.range(4, 6).selectExpr("int(id) AS gram", "0 AS scale", "encode(repeat('a', id), 'UTF-16BE') padded")
     assert dict(fuzzy_lines._minhashes(sized, ["gram"]).groupBy("gram").count().collect()) == {4: 8, 5: 1}

@@ -13,3 +13,9 @@ def broadcast_join_keys(rows: DataFrame) -> set[str]:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     joins = re.findall(r"BroadcastHashJoin \[(.*?)\], \[(.*?)\], \w+, Build(Left|Right)", plan)
     return {key for left, right, side in joins for key in re.findall(r"(\w+)#", left if side == "Left" else right)}
+
+
+def reused_shuffles(rows: DataFrame) -> int:
+    """Run ``rows``, and count how often a shuffle that was written once was read again."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().count("ReusedExchange")
