@@ -1,10 +1,13 @@
+import os
 import random
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyhouse.llm import substrings
 from tallyhouse.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import ODD_ROWS, documents, edited, odd_documents, prose, words
+from tests.plans import broadcast_join_keys
 
 
 def brute_force(texts, window):
@@ -57,6 +60,29 @@ def test_colliding_hashes_are_noticed_and_remove_nothing(spark, monkeypatch):
     assert seeds == {0, 1}
 
 
+def test_small_texts_are_joined_like_large_ones(spark):
+    assert broadcast_join_keys(remove_repeated_passages(documents(spark, ["one two three"] * 2), 3)) == set()
+
+
+def test_minimisers_leave_the_disk_before_texts_are_shuffled(spark, monkeypatch):
+    repeated_runs, excerpts, parts, left = substrings._repeated_runs, substrings._excerpts, [], []
+
+    def noting_the_part(runs):
+        parts.append((runs.count(), runs.inputFiles()))
+        return repeated_runs(runs)
+
+    def noting_what_is_left(*arguments):
+        left.extend(os.path.exists(urlparse(file).path) for _, files in parts for file in files)
+        return excerpts(*arguments)
+
+    monkeypatch.setattr(substrings, "_repeated_runs", noting_the_part)
+    monkeypatch.setattr(substrings, "_excerpts", noting_what_is_left)
+    assert_exact(spark, [prose(random.Random(3), 1000)] * 2, 20)
+    sizes = [size for size, _ in parts]
+    assert max(sizes) < 0.7 * sum(sizes)
+    assert left and not any(left)
+
+
 def test_the_layout_of_the_rest_is_kept(spark):
     docs = documents(spark, ["one two three", "Title\n\none  two\tthree\nThe  end\n"])
     assert remove_repeated_passages(docs, 3).where("doc_id = 1").first().text == "Title\n\nThe  end\n"
