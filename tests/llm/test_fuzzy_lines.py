@@ -1,12 +1,14 @@
 import random
 import re
+from contextlib import contextmanager
 from itertools import combinations
+from string import ascii_lowercase
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import fuzzy_lines
+from tallyhouse.llm import corpus, fuzzy_lines
 from tallyhouse.llm.corpus import keep
 from tallyhouse.llm.fuzzy_lines import LineMatch, _anchored_edits, _within, drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpora import ODD_ROWS, documents, edited, odd_documents, prose, smallest_connected
@@ -84,6 +86,50 @@ def test_a_notice_with_changing_details_stays_once(spark, monkeypatch, hashed_en
     assert cleaned(spark, texts) == [texts[0], *(text.rpartition("\n")[0] for text in texts[1:])]
 
 
+def lines_with_a_common_end(chance, own_lengths):
+    """Made-up lines of random letters. All end in the same 120, and the bare end is the most frequent line."""
+    end, *starts = ("".join(chance.choices(ascii_lowercase, k=length)) for length in (120, *own_lengths))
+    return [end, end, *(start + end for start in starts)]
+
+
+def test_lines_that_resemble_each_other_without_a_link_are_not_stored_as_pairs(spark, monkeypatch):
+    texts, materialized, edges = lines_with_a_common_end(random.Random(9), [50] * 150), corpus.materialized, []
+
+    @contextmanager
+    def counting_edges(rows):
+        with materialized(rows) as stored:
+            if "parent" in stored.columns:
+                edges.append(stored.count())
+            yield stored
+
+    monkeypatch.setattr(corpus, "materialized", counting_edges)
+    assert cleaned(spark, texts) == brute_force(texts, LineMatch())
+    assert max(edges) < 10 * len(texts)
+
+
+def test_links_among_outsiders_are_found_across_waves_tiles_and_turns(spark, monkeypatch, configure, as_if_large):
+    for name, value in {"WAVE": 4, "TILE_LINES": 4, "SLICE_LINES": 8, "TURN_CHARS": 500_000}.items():
+        monkeypatch.setattr(fuzzy_lines, name, value)
+    configure({"spark.sql.shuffle.partitions": 4})
+    texts = lines_with_a_common_end(random.Random(10), [30] * 5 + [37, 38, 39, 40] * 20)
+    expected = brute_force(texts, LineMatch())
+    assert 20 < expected.count("") < 70
+    assert cleaned(spark, texts) == expected
+
+
+def test_shared_starts_and_ends_do_not_change_the_distance(spark):
+    chance = random.Random(11)
+    parts = (["".join(chance.choices("aé ", k=chance.randint(0, 6))) for _ in range(4)] for _ in range(300))
+    cases = [
+        (a, b, allowed, slack == 0)
+        for a, b in ((start + one + end, start + other + end) for start, one, other, end in parts)
+        for slack in (-1, 0)
+        if (allowed := edit_distance(a, b) + slack) >= abs(len(a) - len(b))
+    ]
+    judged = spark.createDataFrame(cases, "a string, b string, allowed int, within boolean")
+    assert judged.where(~_within(F.col("a"), F.col("b"), F.col("allowed")).eqNullSafe(F.col("within"))).collect() == []
+
+
 def test_long_lines_are_compared_whole(spark):
     chance = random.Random(2)
     line = prose(chance, 3000)
