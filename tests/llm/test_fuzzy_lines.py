@@ -170,6 +170,32 @@ def test_quick_ways_of_editing_never_understate_the_distance(spark):
     assert judged.where(_within(F.col("a"), F.col("b"), F.col("allowed")) != F.col("within")).collect() == []
 
 
+def test_lines_far_apart_are_ruled_out_without_the_exact_distance(spark, monkeypatch):
+    monkeypatch.setattr(F, "call_function", lambda *_: F.raise_error("The exact distance was needed.").cast("int"))
+    chance = random.Random(12)
+    # The lines are made up for the test. Those of a pair share a passage or a repeated word.
+    start, passage, end = ("".join(chance.choices(ascii_lowercase, k=length)) for length in (200, 500, 200))
+    pairs = [(start + passage, passage + end, 140), ("ka " * 1500 + "lo " * 1500, "mi " * 1500 + "ka " * 1500, 1800)]
+    judged = spark.createDataFrame(pairs, "a string, b string, allowed int")
+    assert judged.select(_within(F.col("a"), F.col("b"), F.col("allowed"))).collect() == [(False,), (False,)]
+
+
+def test_no_pair_within_its_distance_is_ruled_out(spark):
+    chance = random.Random(13)
+    # Made-up lines with characters of one to four bytes. Those for b and c end in the same byte.
+    wide, cases = str.maketrans("bcde", "éЩ語𠀋"), []
+    for _ in range(600):
+        letters = ascii_lowercase[: chance.choice((2, 5, 26))]
+        one = other = "".join(chance.choices(letters, k=chance.randint(0, 80)))
+        for _ in range(chance.randint(0, 5)):
+            place, inserted = chance.randint(0, len(other)), "".join(chance.choices(letters, k=chance.randint(0, 6)))
+            other = other[:place] + inserted + other[place + chance.randint(0, 6) :]
+        cases.append((one.translate(wide), other.translate(wide), edit_distance(one, other)))
+    judged = spark.createDataFrame(cases, "a string, b string, allowed int")
+    ruled_out = fuzzy_lines._surely_beyond(F.col("a"), F.col("b"), F.col("allowed"))
+    assert judged.where(~ruled_out.eqNullSafe(False)).collect() == []
+
+
 def test_sketches_that_agree_only_in_their_first_bits_make_no_pair(spark):
     def sketch(later_bits):
         return F.struct(*(F.lit(later_bits * (n > 2)).cast("long").alias(f"sketch{n}") for n in range(9)))
