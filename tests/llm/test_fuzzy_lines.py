@@ -86,6 +86,26 @@ def test_a_notice_with_changing_details_stays_once(spark, monkeypatch, hashed_en
     assert cleaned(spark, texts) == [texts[0], *(text.rpartition("\n")[0] for text in texts[1:])]
 
 
+def test_lines_that_meet_in_many_buckets_are_grouped_in_one_for_each_search(spark, monkeypatch):
+    line, groups, buckets = prose(random.Random(14), 200), fuzzy_lines._groups, []
+
+    def counting_buckets(candidates, *rest):
+        buckets.extend(candidates.groupBy("mask", "bucket").count().collect())
+        return groups(candidates, *rest)
+
+    monkeypatch.setattr(fuzzy_lines, "_groups", counting_buckets)
+    assert cleaned(spark, [line, f"{line} with more words"]) == [line, ""]
+    assert sorted((mask == 0, members) for mask, _, members in buckets) == [(False, 2), (True, 2)]
+
+
+def test_every_set_of_members_keeps_a_bucket(spark):
+    sets = [members for size in (2, 3, 4, 5) for members in combinations(range(5), size)]
+    entries = [(bucket, member) for bucket, members in enumerate(sets * 3) for member in members]
+    kept = fuzzy_lines._different_buckets(spark.createDataFrame(entries, "bucket long, member long"), "member")
+    found = kept.groupBy("bucket").agg(F.sort_array(F.collect_list("member"))).collect()
+    assert sorted(tuple(members) for _, members in found) == sorted(sets)
+
+
 def lines_with_a_common_end(chance, own_lengths):
     """Made-up lines of random letters. All end in the same 120, and the bare end is the most frequent line."""
     end, *starts = ("".join(chance.choices(ascii_lowercase, k=length)) for length in (120, *own_lengths))
@@ -180,6 +200,17 @@ def test_lines_far_apart_are_ruled_out_without_the_exact_distance(spark, monkeyp
     assert judged.select(_within(F.col("a"), F.col("b"), F.col("allowed"))).collect() == [(False,), (False,)]
 
 
+def test_the_shift_of_a_shared_passage_counts_towards_ruling_a_pair_out(spark):
+    chance = random.Random(15)
+    # The lines are made up for the test. The first repeats its start, which shifts the passage by 60 characters.
+    passage, end, other_end = ("".join(chance.choices(ascii_lowercase, k=length)) for length in (380, 160, 220))
+    one, other = passage[:60] + passage + end, passage + other_end
+    cases = [(one, other, allowed) for allowed in (120, edit_distance(one, other))]
+    judged = spark.createDataFrame(cases, "a string, b string, allowed int")
+    ruled_out = fuzzy_lines._surely_beyond(F.col("a"), F.col("b"), F.col("allowed"))
+    assert judged.select(ruled_out).collect() == [(True,), (False,)]
+
+
 def test_no_pair_within_its_distance_is_ruled_out(spark):
     chance = random.Random(13)
     # Made-up lines with characters of one to four bytes. Those for b and c end in the same byte.
